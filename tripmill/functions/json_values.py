@@ -1,32 +1,52 @@
-"""Strict reading of JSON text through Spark's variant type.
+"""Strict reading of JSON text.
 
-`from_json` cannot tell a missing field from a null or a wrongly typed one, and turns numbers into
-strings on request. A variant keeps each value's own type, so all three can be told apart.
+Spark's parsers stop after the first value and overlook whatever follows it. Text is therefore parsed
+inside an array that ends with a known mark: any remainder breaks the syntax or displaces the mark.
+They also turn a number into a string on request, so strings are read as variants, which keep their type.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ends the array that a document is wrapped in while it is parsed.
-_END_MARK = "end of document 5f0c7d1e"
+from tripmill.functions.names import quoted
 
+_END_MARK = "end_of_document_5f0c7d1e"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 
-def parse_document(text: Column) -> Column:
-    """`text` as a variant, or null unless it is exactly one JSON value.
 
-    Spark's parser stops after the first value and overlooks whatever follows. Inside an array that
-    ends with a known mark, any such remainder either breaks the syntax or displaces the mark.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    parsed_once = F.transform(
-        F.array(wrapped),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", "variant")
-        ),
+def is_document(text: Column) -> Column:
+    """True if `text` is exactly one JSON value; else false or null."""
+    return _ends_with_mark(_marked_variant(text))
+
+
+def parse_document(text: Column, sql_type: str = "variant") -> Column:
+    """`text` as a variant, or as a map or array of them; null unless it is exactly one such value."""
+    return _bind(
+        _marked_variant(text), lambda pair: F.when(_ends_with_mark(pair), F.try_variant_get(pair, "$[0]", sql_type))
     )
-    return parsed_once[0]
+
+
+def parse_record(text: Column, fields: Mapping[str, str]) -> Column:
+    """A struct of `fields`, or null unless `text` is one JSON object in which each is absent, null or well typed.
+
+    Types are judged as by `typed`. Keys are case-sensitive and undeclared ones are ignored.
+    """
+    declared = [f"{quoted(name)}: {'variant' if kind == 'string' else kind}" for name, kind in fields.items()]
+    schema = f"pair array<struct<{', '.join([*declared, f'{_END_MARK}: boolean'])}>>, bad string"
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+
+    def record_of(parsed: Column) -> Column:
+        record, last = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
+        sound = parsed["bad"].isNull() & record.isNotNull() & last[_END_MARK]
+        for name in (name for name, kind in fields.items() if kind == "string"):
+            sound &= ~is_filled(record[name]) | (F.schema_of_variant(record[name]) == "STRING")
+        return F.when(sound, F.struct(*(record[name].cast(kind).alias(name) for name, kind in fields.items())))
+
+    return _bind(F.from_json(wrapped, schema, _STANDARD_JSON), record_of)
 
 
 def members(value: Column) -> Column:
@@ -64,3 +84,16 @@ def typed(value: Column, sql_type: str) -> Column:
 def is_filled(value: Column) -> Column:
     """True unless the variant is missing or a JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def _marked_variant(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def _ends_with_mark(pair: Column) -> Column:
+    return F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` mentions it."""
+    return F.transform(F.array(value), body)[0]

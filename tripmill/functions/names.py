@@ -19,3 +19,8 @@ def snake_case(name: str) -> str:
     """'Trip_Pickup_DateTime' becomes 'trip_pickup_date_time'."""
     words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name)
     return re.sub(r"\W+", "_", words).lower()
+
+
+def table_name(name: str) -> str:
+    """A name taken from data, made safe for a catalog and a path by writing other characters as their code."""
+    return re.sub(r"[^a-z0-9_]", lambda match: f"_x{ord(match[0]):x}_", name.lower())

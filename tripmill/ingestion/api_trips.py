@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.casts import parse_time
-from tripmill.functions.json_values import elements, members, parse_document, typed
+from tripmill.functions.json_values import typed
 from tripmill.functions.names import snake_case
-from tripmill.operators.columns import with_computed
 from tripmill.sinks.tables import replace_table
+from tripmill.sources.api import is_empty_page, is_page
 from tripmill.sources.dataset import read_table
-from tripmill.workspace import Workspace, checkpoint
+from tripmill.workspace import Workspace, checkpoint, materialize
 
 # The fields of one trip record as the API spells them, with their types.
 TRIP_FIELDS = {
@@ -27,28 +27,30 @@ TRIP_FIELDS = {
 }
 
 
-def responses_to_load(responses: DataFrame) -> DataFrame:
-    """The `response_id` of the latest good answer to each page before its feed's first missing or empty one.
-
-    This works on ids and page numbers only. No step orders a feed's pages, so a feed may be of any length.
-    """
-    sized = with_computed(responses.where("page_no >= 1"), records=F.array_size(_records()))
-    filled_pages = checkpoint(
-        sized.where("records IS NOT NULL")
+def page_index(responses: DataFrame) -> DataFrame:
+    """Per feed and page that was ever answered well, the latest such `response_id` and whether it is `empty`."""
+    body = F.col("body")
+    return checkpoint(
+        responses.where((F.col("page_no") >= 1) & is_page(body))
         .groupBy("feed_id", "page_no")
-        .agg(F.max("response_id").alias("response_id"), F.max_by("records", "response_id").alias("records"))
-        .where("records > 0")
+        .agg(F.max("response_id").alias("response_id"), F.max_by(is_empty_page(body), "response_id").alias("empty"))
     )
-    # A feed stops at page 1 or right after a filled page: at the first such page that is not filled itself.
-    candidates = filled_pages.selectExpr("feed_id", "stack(3, 1L, false, page_no, true, page_no + 1, false) AS (at, filled)")
-    stops = (
-        candidates.groupBy("feed_id", "at")
+
+
+def stop_pages(index: DataFrame) -> DataFrame:
+    """`stop_page`, the first missing or empty page, of every feed in a `page_index`.
+
+    It is page 1 or follows a filled page, and is the least such page that is not filled itself.
+    Finding it that way never puts a feed's pages in order, so a feed may be of any length.
+    """
+    return (
+        index.selectExpr("feed_id", "stack(3, 1L, false, page_no, NOT empty, page_no + 1, false) AS (page, filled)")
+        .groupBy("feed_id", "page")
         .agg(F.bool_or("filled").alias("filled"))
         .where("NOT filled")
         .groupBy("feed_id")
-        .agg(F.min("at").alias("stop_page"))
+        .agg(F.min("page").alias("stop_page"))
     )
-    return filled_pages.join(stops, "feed_id").where("page_no < stop_page").select("response_id")
 
 
 def api_trips(responses: DataFrame) -> DataFrame:
@@ -56,9 +58,11 @@ def api_trips(responses: DataFrame) -> DataFrame:
 
     A field that is missing, null or of the wrong JSON type is null.
     """
-    pages = responses.join(responses_to_load(responses), "response_id", "left_semi")
-    records = pages.select("feed_id", "page_no", F.posexplode(_records()).alias("record_no", "record"))
-    return records.withColumn("record", members(F.col("record"))).select(
+    index = page_index(responses)
+    to_load = index.join(stop_pages(index), "feed_id").where("page_no < stop_page").select("response_id")
+    pages = responses.join(materialize(to_load), "response_id", "left_semi")
+    records = F.parse_json("body").try_cast(f"array<struct<{', '.join(f'{name}: variant' for name in TRIP_FIELDS)}>>")
+    return pages.select("feed_id", "page_no", F.posexplode(records).alias("record_no", "record")).select(
         "feed_id", "page_no", "record_no", *(_field(name, kind) for name, kind in TRIP_FIELDS.items())
     )
 
@@ -72,10 +76,6 @@ def load_api_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(read_api_trips(spark, data_dir), Workspace(spark).table("api_trips"))
 
 
-def _records() -> Column:
-    return elements(parse_document(F.col("body")))
-
-
 def _field(name: str, kind: str) -> Column:
     value = F.col("record")[name]
     return (parse_time(typed(value, "string")) if kind == "timestamp" else typed(value, kind)).alias(snake_case(name))

@@ -6,10 +6,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.functions.json_values import elements, member, members, parse_document, typed
-from tripmill.operators.columns import union_all
-from tripmill.operators.json_tables import SEPARATOR, infer_tables
+from tripmill.functions.names import table_name
+from tripmill.operators.columns import empty_frame, union_all
+from tripmill.operators.json_tables import SEPARATOR, infer_tables, normalize
 from tripmill.operators.keyed import first_per_key
 from tripmill.session import run_together
 from tripmill.sinks.tables import replace_table
@@ -66,8 +68,13 @@ def replace_child_tables(responses: DataFrame, namespace: str) -> dict[str, Data
     """Replace one child table per list of the latest records, and return them by name."""
     records = checkpoint(latest_records(responses).where("request_id IS NOT NULL"))
     children = {SEPARATOR.join((BOOKS, *path)): child_rows(records, path) for path in BOOK_LISTS}
-    steps = [partial(replace_table, rows, f"{namespace}.{name}") for name, rows in children.items()]
-    return dict(zip(children, run_together(responses.sparkSession, steps)))
+    return _replace_tables(responses.sparkSession, children, namespace)
+
+
+def replace_inferred_tables(responses: DataFrame, namespace: str) -> dict[str, DataFrame]:
+    """Store the latest records in whatever tables they need, so that a field the API adds is not lost."""
+    tables = normalize(latest_records(responses), "record", BOOKS, key="bibkey")
+    return _replace_tables(responses.sparkSession, tables, namespace)
 
 
 def load_book_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +95,19 @@ def infer_json_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_tables(answers, "record", BOOKS)
 
 
+def load_inferred_book_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the book records without a declared schema, and list each stored table's columns and rows."""
+    stored = replace_inferred_tables(read_table(spark, data_dir, "book_responses"), Workspace(spark).namespace)
+    listing = empty_frame(spark, StructType.fromDDL("table_name string, columns string, row_count bigint"))
+    for name, rows in stored.items():
+        listing = listing.union(rows.agg(F.lit(name), F.lit(",".join(rows.columns)), F.count("*")))
+    return listing
+
+
+def _replace_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str) -> dict[str, DataFrame]:
+    steps = [partial(replace_table, rows, f"{namespace}.{table_name(name)}") for name, rows in tables.items()]
+    return dict(zip(tables, run_together(spark, steps)))
+
+
 def _answers() -> Column:
-    return members(parse_document(F.col("body")))
+    return parse_document(F.col("body"), "map<string,variant>")

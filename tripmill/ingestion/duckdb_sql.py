@@ -68,8 +68,9 @@ WHERE raw_text IS NOT NULL
                        WHEN 'timestamp' THEN {strict_time("raw_text")} IS NULL END
 """
 
-API_TRIPS = f"""
-WITH answers AS (
+# Common table expressions: `answers` has the latest good answer to each page, `pages` those that are loaded.
+API_PAGES = f"""
+answers AS (
     SELECT feed_id, page_no, arg_max(page, response_id) AS page
     FROM (SELECT *, {json_document("body", "ARRAY")} AS page FROM trip_api_pages)
     WHERE page IS NOT NULL AND page_no >= 1
@@ -79,7 +80,10 @@ pages AS (
     SELECT feed_id, page_no, json_extract(page, '$[*]') AS records
     FROM answers WHERE json_array_length(page) > 0
     QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY page_no) = page_no
-),
+)"""
+
+API_TRIPS = f"""
+WITH {API_PAGES},
 records AS (
     SELECT feed_id, page_no, generate_subscripts(records, 1)::INT - 1 AS record_no, unnest(records) AS record FROM pages
 )

@@ -1,6 +1,6 @@
 """Profile and convert CSV that has landed as a table of lines, each with its file's name and header.
 
-Columns are located from each line's own header, so any number of layouts is handled in one scan.
+Columns are located from each line's own header, so any number of layouts takes the same plan.
 The landing format has no comma or quote inside a field.
 """
 
@@ -14,11 +14,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmill.functions.casts import safe_cast
 from tripmill.functions.inference import narrowest_type, text_evidence
+from tripmill.functions.names import quoted
 from tripmill.ingestion.aliases import TRIP_ALIASES
 from tripmill.operators.columns import with_computed
 from tripmill.sinks.tables import replace_table
 from tripmill.sources.dataset import YELLOW_COLUMNS, read_table
-from tripmill.workspace import Workspace
+from tripmill.workspace import Workspace, materialize
 
 
 def canonical_lines(
@@ -28,21 +29,10 @@ def canonical_lines(
 
     A `pass_through` column keeps its own name, and is null in files where it was taken as an alias.
     """
-    places = {f"_{name}_at": F.coalesce(*map(_place_of, candidates)) for name, candidates in aliases.items()}
-
-    def untaken_place(name: str) -> Column:
-        taken = [F.col(f"_{canonical}_at") for canonical, candidates in aliases.items() if name in candidates]
-        return F.nullif(_place_of(name), *taken) if taken else _place_of(name)
-
-    return (
-        _well_formed_lines(lines)
-        .withColumns(places)
-        .select(
-            "line_id",
-            *(_field_at(F.col(f"_{name}_at")).alias(name) for name in aliases),
-            *(_field_at(untaken_place(name)).alias(name) for name in pass_through),
-        )
-    )
+    places = {name: F.coalesce(*map(_place_of, candidates)) for name, candidates in aliases.items()}
+    taken = F.array(*places.values())
+    untaken = {name: F.when(F.array_position(taken, _place_of(name)) == 0, _place_of(name)) for name in pass_through}
+    return _pick_fields(lines, places | untaken).drop("file_name")
 
 
 def column_types(lines: DataFrame) -> DataFrame:
@@ -63,9 +53,7 @@ def typed_lines(lines: DataFrame, columns: str, strict: bool = False) -> DataFra
     Such a field becomes null, or fails the job if `strict`. Nothing is trimmed.
     """
     schema = StructType.fromDDL(columns)
-    texts = _well_formed_lines(lines).select(
-        "line_id", "file_name", *(_field_at(_place_of(name.lower())).alias(f"_{name}_text") for name in schema.names)
-    )
+    texts = _pick_fields(lines, {f"_{name}_text": _place_of(name.lower()) for name in schema.names})
     typed = texts.withColumns(
         {field.name: safe_cast(F.col(f"_{field.name}_text"), StringType(), field.dataType, strict) for field in schema}
     )
@@ -103,10 +91,20 @@ def _split_fields() -> Column:
     return F.when(F.col("data_line") != "", _split(F.col("data_line")))
 
 
-def _well_formed_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines with as many `fields` as their header has `names`, which are in lower case."""
-    names = _split(F.lower("header_line"))
-    return with_computed(lines, fields=_split_fields(), names=names).where(F.size("fields") == F.size("names"))
+def _pick_fields(lines: DataFrame, places: Mapping[str, Column]) -> DataFrame:
+    """`line_id`, `file_name` and the fields at `places`, for the non-empty lines that are as wide as their header.
+
+    A place is an expression over `names`, the header in lower case. It is worked out once per distinct header.
+    """
+    headers = lines.select("header_line").distinct().withColumn("names", _split(F.lower("header_line")))
+    layouts = headers.select("header_line", F.size("names").alias("width"), F.array(*places.values()).alias("places"))
+    split = with_computed(lines.join(materialize(layouts), "header_line"), fields=_split_fields())
+    picked = F.transform("places", _field_at).alias("picked")
+    return (
+        split.where(F.size("fields") == F.col("width"))
+        .select("line_id", "file_name", picked)
+        .selectExpr("line_id", "file_name", *(f"picked[{index}] AS {quoted(name)}" for index, name in enumerate(places)))
+    )
 
 
 def _place_of(name: str) -> Column:

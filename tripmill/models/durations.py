@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import Moment, in_window, seconds_between
 from tripmill.sources.dataset import read_raw_trips
-from tripmill.workspace import checkpoint
+from tripmill.workspace import checkpoint, materialize
 
 # Outside these bounds a record is a meter or clock error.
 MAX_MILES = 100
@@ -49,9 +49,9 @@ class DurationModel:
         )
         fixed, per_mile = _line(*cells.agg(*map(F.sum, terms)).first())
         cells = cells.withColumn("expected", fixed * F.col("n") + per_mile * F.col("x"))
-        hours = checkpoint(cells.groupBy(*_HOUR).agg(_factor(HOUR_PRIOR_MINUTES).alias("hour_factor")))
+        hours = materialize(cells.groupBy(*_HOUR).agg(_factor(HOUR_PRIOR_MINUTES).alias("hour_factor")))
         cells = cells.join(hours, _HOUR).withColumn("expected", F.col("expected") * F.col("hour_factor"))
-        routes = checkpoint(cells.groupBy(*_ROUTE).agg(_factor(ROUTE_PRIOR_MINUTES).alias("route_factor")))
+        routes = materialize(cells.groupBy(*_ROUTE).agg(_factor(ROUTE_PRIOR_MINUTES).alias("route_factor")))
         return cls(fixed, per_mile, hours, routes)
 
     def predict(self, trips: DataFrame) -> DataFrame:

@@ -148,6 +148,18 @@ WAREHOUSE_TEST_RESULTS = f"WITH {_MODELS}" + "UNION ALL".join(
 
 PLAYER_STATS = "SELECT name, count(*) AS player_count FROM player_profiles GROUP BY name"
 
+PLAYER_STATS_CHECK_RESULTS = f"""
+WITH stats AS ({PLAYER_STATS}),
+counted (check_name, column_name, failures) AS (
+    SELECT 'not_null', 'name', count(*) - count(name) FROM stats
+    UNION ALL SELECT 'unique', 'name', count(name) - count(DISTINCT name) FROM stats
+    UNION ALL SELECT 'not_null', 'player_count', count(*) - count(player_count) FROM stats
+    UNION ALL SELECT 'positive', 'player_count', count(*) FROM stats WHERE player_count <= 0
+    UNION ALL SELECT 'more_than_one_row', '*', (count(*) <= 1)::BIGINT FROM stats
+)
+SELECT *, failures = 0 AS passed FROM counted
+"""
+
 TRIPS_BY_DROPOFF_DATE_AND_VENDOR = """
 SELECT tpep_dropoff_datetime::DATE AS dropoff_date, vendorid, count(*) AS trips,
        min(tpep_dropoff_datetime) AS first_dropoff, max(tpep_dropoff_datetime) AS last_dropoff,

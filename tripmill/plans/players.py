@@ -29,3 +29,9 @@ def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Workspace(spark).table("player_stats")
     build_player_stats(read_table(spark, data_dir, "player_profiles"), table)
     return spark.table(table)
+
+
+def player_stats_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the same table and give the failure count and status of each of its checks."""
+    report = build_player_stats(read_table(spark, data_dir, "player_profiles"), Workspace(spark).table("player_stats"))
+    return report.results.drop("table_name")

@@ -117,11 +117,14 @@ def check_warehouse(spark: SparkSession, namespace: str) -> CheckReport:
     )
 
 
-def build_from_dataset(spark: SparkSession, data_dir: str, namespace: str, incremental: bool = False) -> None:
-    """Build the warehouse over the files of a raw dataset."""
-    register_raw_tables(spark, data_dir, namespace, *_TAXI_TABLES.values(), "fhv_tripdata")
+def build_from_dataset(
+    spark: SparkSession, data_dir: str, namespace: str, incremental: bool = False, raw_namespace: str | None = None
+) -> None:
+    """Build the warehouse from a raw dataset, or from its lookups and the trip tables loaded into `raw_namespace`."""
+    if raw_namespace is None:
+        register_raw_tables(spark, data_dir, namespace, *_TAXI_TABLES.values(), "fhv_tripdata")
     lookups = [read_table(spark, data_dir, name) for name in ("zone_lookup", "payment_lookup")]
-    build_warehouse(spark, namespace, *lookups, namespace, incremental)
+    build_warehouse(spark, raw_namespace or namespace, *lookups, namespace, incremental)
 
 
 def staged_trip_union(spark: SparkSession, data_dir: str) -> DataFrame:

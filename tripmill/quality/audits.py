@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.casts import MONEY_TOTAL
@@ -11,8 +11,9 @@ from tripmill.ingestion.aliases import TRIP_ALIASES
 from tripmill.operators.columns import rename_aliases, union_all
 from tripmill.plans.interval import RECORD_KEY, USABLE_RECORD
 from tripmill.plans.staging import TAXI_STAGING, taxi_records, with_warehouse_types
-from tripmill.plans.trips import distinct_trips, winning_records
+from tripmill.plans.trips import TRIP_KEY, distinct_trips, winning_records
 from tripmill.sources.dataset import read_taxi_tables, with_plain_times
+from tripmill.workspace import materialize
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +70,22 @@ def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("interval_revenue").cast(MONEY_TOTAL),
         (F.col("warehouse_revenue") - F.col("interval_revenue")).cast(MONEY_TOTAL).alias("revenue_gap"),
     )
+
+
+def incremental_fact_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that the fact would miss if it were refreshed incrementally after every monthly delivery.
+
+    Per `file_month`: the fact's `mark` when it arrives, the `new_trips` first delivered in it, and the
+    `missed_trips` among them that are not after the mark. One stray future pickup makes that all of them.
+    """
+    records = taxi_records(read_taxi_tables(spark, data_dir), "file_month")
+    # The window holds one row per delivered month.
+    earlier_files = Window.orderBy("file_month").rowsBetween(Window.unboundedPreceding, -1)
+    marks = records.groupBy("file_month").agg(F.max(F.max("pickup_datetime")).over(earlier_files).alias("mark"))
+    return (
+        records.groupBy(*TRIP_KEY)
+        .agg(F.min("file_month").alias("file_month"))
+        .join(materialize(marks), "file_month")
+        .groupBy("file_month", "mark")
+        .agg(F.count("*").alias("new_trips"), F.expr("count_if(pickup_datetime <= mark)").alias("missed_trips"))
+    )

@@ -84,3 +84,17 @@ SELECT pickup_datetime::DATE AS pickup_date, count(*) FILTER (in_warehouse) AS w
        warehouse_revenue - interval_revenue AS revenue_gap
 FROM sides GROUP BY 1
 """
+
+INCREMENTAL_FACT_GAPS = f"""
+WITH {TAXI_TRIPS},
+first_seen AS (
+    SELECT pickup_datetime, min(file_month) AS file_month FROM complete
+    GROUP BY service_type, vendorid, pickup_datetime, pulocationid
+),
+marked AS (
+    SELECT *, (SELECT max(pickup_datetime) FROM complete WHERE complete.file_month < first_seen.file_month) AS mark
+    FROM first_seen
+)
+SELECT file_month, mark, count(*) AS new_trips, count(*) FILTER (pickup_datetime <= mark) AS missed_trips
+FROM marked GROUP BY 1, 2
+"""

@@ -1,4 +1,4 @@
-"""Summaries of the trips loaded from the paged API, over all feeds."""
+"""Summaries of the trips loaded from the paged API, and of how completely its feeds were read."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.measures import percent
-from tripmill.ingestion.api_trips import read_api_trips
+from tripmill.ingestion.api_trips import page_index, read_api_trips, stop_pages
+from tripmill.sources.dataset import read_table
 from tripmill.workspace import checkpoint
 
 
@@ -42,3 +43,23 @@ def api_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # The window holds one row per calendar day.
     return days.withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("trip_count"), "pickup_date")))
+
+
+def api_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, how far the load got and whether it reached an empty page or broke off at a gap.
+
+    A load ends quietly at a page that was never answered well; `pages_ignored` counts the filled pages after it.
+    """
+    responses = read_table(spark, data_dir, "trip_api_pages")
+    index = page_index(responses)
+    progress = (
+        index.join(stop_pages(index), "feed_id")
+        .groupBy("feed_id")
+        .agg(
+            F.expr("count_if(page_no < stop_page)").alias("pages_loaded"),
+            F.expr("count_if(page_no > stop_page AND NOT empty)").alias("pages_ignored"),
+            F.expr("bool_or(page_no = stop_page)").alias("reached_end"),
+        )
+    )
+    feeds = responses.groupBy("feed_id").agg(F.count("*").alias("responses"))
+    return feeds.join(progress, "feed_id", "left").fillna({"pages_loaded": 0, "pages_ignored": 0, "reached_end": False})

@@ -1,6 +1,6 @@
 """The reports with their default arguments, stated independently in DuckDB SQL. The tests compare the two."""
 
-from tripmill.ingestion.duckdb_sql import API_TRIPS
+from tripmill.ingestion.duckdb_sql import API_PAGES, API_TRIPS
 from tripmill.plans.duckdb_sql import MONTHLY_ZONE_REVENUE, TAXI_TRIPS, TRIP_FACT
 from tripmill.streaming.duckdb_sql import FIVE_MINUTE_PICKUPS, GREEN_RIDE_TABLE, HOURLY_TIPS, PICKUP_SESSIONS
 
@@ -159,6 +159,19 @@ FROM (
 )
 """
 
+API_FEED_HEALTH = f"""
+WITH {API_PAGES},
+feeds AS (
+    SELECT feed_id, count(*) AS responses,
+           (SELECT count(*) FROM pages WHERE pages.feed_id = recorded.feed_id) AS pages_loaded
+    FROM trip_api_pages recorded GROUP BY feed_id
+)
+SELECT feed_id, responses, pages_loaded, count(*) FILTER (json_array_length(page) > 0) - pages_loaded AS pages_ignored,
+       count(*) FILTER (page_no = pages_loaded + 1) > 0 AS reached_end
+FROM feeds LEFT JOIN answers USING (feed_id)
+GROUP BY 1, 2, 3
+"""
+
 _BY_TRIPS = "row_number() OVER (ORDER BY num_trips DESC, window_start, pulocationid NULLS LAST)::INT AS rank_no"
 
 BUSIEST_PICKUP_WINDOWS = f"SELECT {_BY_TRIPS}, * FROM ({FIVE_MINUTE_PICKUPS}) QUALIFY rank_no <= 3"

@@ -21,6 +21,7 @@ from tripmill.functions.times import Moment, as_datetime, in_window
 from tripmill.operators.columns import conform
 from tripmill.operators.keyed import with_keys, without_keys
 from tripmill.sinks.tables import add_new_columns, define_table, new_load_folder, write_partitions
+from tripmill.workspace import materialize
 
 PERIOD = "period"
 UNDATED = "undated"
@@ -37,12 +38,14 @@ class IncrementalTable:
     The partition column is the text `period`; rows without a time lie in the period 'undated'.
     Choose the grain nearest to the usual change, since a change rewrites the periods that it touches.
     Every write creates the table if it is absent and adds the columns that it lacks.
+    Turn `regroup` off if new rows come grouped by time, to spare the shuffle that groups them by period.
     """
 
     spark: SparkSession
     name: str
     time_column: str
     grain: str = "month"
+    regroup: bool = True
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -75,7 +78,7 @@ class IncrementalTable:
         """Full refresh: the table takes the columns and the rows of `rows`."""
         labelled = rows.withColumn(PERIOD, self._period())
         folder = new_load_folder(self.spark, self.name)
-        write_partitions(labelled, folder, PERIOD)
+        write_partitions(labelled, folder, PERIOD, regroup=self.regroup)
         define_table(self.spark, self.name, labelled.schema, folder, PERIOD)
         self._publish(folder)
 
@@ -85,7 +88,8 @@ class IncrementalTable:
             return self.replace(rows)
         # Spark puts new periods under the table's location. A fresh one holds no files of dropped periods.
         self._alter(f"SET LOCATION {sql_text(new_load_folder(self.spark, self.name))}")
-        self._as_stored(rows).hint("rebalance", PERIOD).write.insertInto(self.name)
+        new_rows = self._as_stored(rows)
+        (new_rows.hint("rebalance", PERIOD) if self.regroup else new_rows).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def replace_periods(self, rows: DataFrame) -> None:
@@ -129,7 +133,7 @@ class IncrementalTable:
             return self.replace(rows)
         folder = self._stage(rows)
         staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(escape_glob(folder))
-        new_keys = staged if unique else staged.select(*keys).distinct()
+        new_keys = staged if unique else materialize(staged.select(*keys).distinct())
         touched = self._periods_in(folder) & self.periods()
         if self.time_column not in keys:
             touched |= self.periods_of(with_keys(self.read(), new_keys, keys, nulls_equal=unique))
@@ -140,11 +144,11 @@ class IncrementalTable:
     def _stage(self, rows: DataFrame) -> str:
         """Write new rows to a folder that no reader sees yet. This is the only time they are computed."""
         folder = new_load_folder(self.spark, self.name)
-        write_partitions(self._as_stored(rows), folder, PERIOD)
+        write_partitions(self._as_stored(rows), folder, PERIOD, regroup=self.regroup)
         return folder
 
     def _carry_over(self, stored_rows: DataFrame, folder: str) -> None:
-        write_partitions(stored_rows.withColumn(PERIOD, self._period()), folder, PERIOD, mode="append")
+        write_partitions(stored_rows.withColumn(PERIOD, self._period()), folder, PERIOD, regroup=False)
 
     def _publish(self, folder: str, rewritten: Set[str] = frozenset()) -> None:
         """Point the table at the periods in `folder`, and drop the `rewritten` ones that came out empty.

@@ -10,11 +10,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tripmill.filesystem import qualified
+from tripmill.filesystem import escape_glob, glob, qualified
 from tripmill.functions.names import quoted, sql_text
 from tripmill.operators.columns import conform
 
@@ -41,15 +42,16 @@ def new_load_folder(spark: SparkSession, name: str) -> str:
 
 
 def write_partitions(
-    rows: DataFrame, folder: str, partition_by: str, cluster_by: Sequence[str] = (), mode: str = "errorifexists"
+    rows: DataFrame, folder: str, partition_by: str, cluster_by: Sequence[str] = (), regroup: bool = True
 ) -> None:
-    """Write one subfolder per value of `partition_by`, with every file sorted by `cluster_by`.
+    """Add files to one subfolder per value of `partition_by`, each file sorted by `cluster_by`.
 
-    Rebalancing gathers a small partition in one file and splits a large one over many tasks.
+    `regroup` shuffles the rows first, which gathers a small partition in one file and splits a large
+    one over many tasks. Rows that are already grouped can do without.
     """
     layout = [partition_by, *cluster_by]
-    arranged = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
-    arranged.write.mode(mode).partitionBy(partition_by).parquet(folder)
+    arranged = (rows.hint("rebalance", *layout) if regroup else rows).sortWithinPartitions(*layout)
+    arranged.write.mode("append").partitionBy(partition_by).parquet(folder)
 
 
 def define_table(
@@ -132,6 +134,25 @@ def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     return spark.table(name)
 
 
+def superseded_folders(spark: SparkSession, name: str) -> list[str]:
+    """The folders of earlier or unfinished loads from which table `name` reads nothing.
+
+    A load that is still running is among them. Each path holds its load's UTC start, so expire by age.
+    """
+
+    def within_table(path: str) -> str:
+        return unquote(path.rpartition(f"/{LOAD_PREFIX}")[2])
+
+    spark.catalog.refreshTable(name)
+    in_use = {within_table(unquote(file).rpartition("/")[0]) for file in spark.table(name).inputFiles()}
+    loads_in_use = {folder.partition("/")[0] for folder in in_use}
+    superseded = []
+    for load in glob(spark, f"{escape_glob(table_folder(spark, name))}/{LOAD_PREFIX}*"):
+        folders = glob(spark, f"{escape_glob(load)}/*=*") if within_table(load) in loads_in_use else [load]
+        superseded += [folder for folder in folders if within_table(folder) not in in_use]
+    return superseded
+
+
 def _namespace_of(spark: SparkSession, name: str) -> str:
     return name.rpartition(".")[0] or spark.catalog.currentDatabase()
 

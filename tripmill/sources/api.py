@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripmill.functions.json_values import elements, parse_document
+from tripmill.functions.json_values import is_document
 from tripmill.operators.columns import union_all
 from tripmill.operators.ordering import ranked
 from tripmill.workspace import checkpoint
@@ -25,6 +25,15 @@ from tripmill.workspace import checkpoint
 Fetcher = Callable[[str], str]
 
 
+def is_page(body: Column) -> Column:
+    """True for an answer that is one valid JSON array, unlike an error message or a cut-off page."""
+    return body.rlike(r"\A\s*\[") & is_document(body)
+
+
+def is_empty_page(body: Column) -> Column:
+    return body.rlike(r"\A\s*\[\s*\]")
+
+
 def http_fetcher(headers: Mapping[str, str] | None = None, attempts: int = 4, timeout: float = 30.0) -> Fetcher:
     """A fetcher that retries, with growing pauses, after network errors, throttling and server errors."""
 
@@ -76,8 +85,9 @@ def fetch_pages(
         pages = open_feeds.withColumn("page_no", F.explode(F.expr(f"sequence({fetched + 1}L, {fetched + length}L)")))
         url = _with_parameter(F.col("url"), page_parameter, (F.col("page_no") + first_page - 1).cast("string"))
         waves.append(fetch_bodies(pages.withColumn("url", url), fetch or http_fetcher(), connections))
-        has_records = F.coalesce(F.array_size(elements(parse_document(F.col("body")))) > 0, F.lit(False))
-        open_feeds = checkpoint(open_feeds.join(waves[-1].where(~has_records).select("feed_id"), "feed_id", "left_anti"))
+        has_records = (is_page(F.col("body")) & ~is_empty_page(F.col("body"))).eqNullSafe(True)
+        ended = waves[-1].where(~has_records).select("feed_id").distinct()
+        open_feeds = checkpoint(open_feeds.join(ended, "feed_id", "left_anti"))
         fetched, length = fetched + length, length * 2
     # Checkpointed rows keep their partition and order, so a recomputation gives them the same ids.
     return union_all(waves).select(F.monotonically_increasing_id().alias("response_id"), "feed_id", "page_no", "body")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.casts import parse_time
-from tripmill.functions.json_values import is_filled, members, parse_document, typed
+from tripmill.functions.json_values import parse_record
 from tripmill.functions.times import to_epoch_millis, valid_epoch_millis
 from tripmill.operators.columns import with_computed
 
@@ -34,15 +34,18 @@ class MessageFormat:
         The reason is the first that applies of 'not_object', 'missing_key', 'extra_key' and 'wrong_type'.
         Without `exact_keys`, an absent field is null and an undeclared one is ignored.
         """
-        found = F.col("_members")
-        parsed = with_computed(messages, _members=members(parse_document(F.col("payload"))))
-        values = with_computed(parsed, **{name.lower(): typed(found[name], kind) for name, kind in self.fields.items()})
-        reason = F.when(found.isNull(), "not_object")
+        payload, record, keys = F.col("payload"), F.col("_record"), F.col("_keys")
+        computed = {"_record": parse_record(payload, self.fields)}
+        reason = F.when(record.isNull() & parse_record(payload, {}).isNull(), "not_object")
         if exact_keys:
-            lacks_key = reduce(or_, (found[name].isNull() for name in self.fields))
-            reason = reason.when(lacks_key, "missing_key").when(F.size(found) > len(self.fields), "extra_key")
-        mistyped = reduce(or_, (F.col(name.lower()).isNull() & is_filled(found[name]) for name in self.fields))
-        return values.withColumn("reason", reason.when(mistyped, "wrong_type")).drop("_members")
+            computed["_keys"] = F.json_object_keys(payload)
+            lacks_key = reduce(or_, (~F.array_contains(keys, name) for name in self.fields))
+            reason = reason.when(lacks_key, "missing_key").when(F.size(keys) > len(self.fields), "extra_key")
+        return with_computed(messages, **computed).select(
+            *messages.columns,
+            *(record[name].alias(name.lower()) for name in self.fields),
+            reason.when(record.isNull(), "wrong_type").alias("reason"),
+        )
 
     def decode_events(self, messages: DataFrame) -> DataFrame:
         """Decode leniently and add `event_millis`. A message without one is rejected as 'no_event_time'."""

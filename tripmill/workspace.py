@@ -29,6 +29,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """As `checkpoint`, but as Parquet. Spark then knows the true size, and broadcasts the rows if they are few."""
+    folder = Workspace(rows.sparkSession).path("rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class Workspace:
     """A fresh folder and table namespace for one self-contained run of a job.
 
