@@ -1,11 +1,13 @@
 """One local Spark session for all tests, the sample datasets, and a fresh namespace per test."""
 
+import itertools
 import os
 import uuid
 
 import pytest
 
 from tripmill.session import build_session
+from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sinks.tables import ensure_namespace
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -29,18 +31,28 @@ def spark(tmp_path_factory):
     return build_session("tripmill-tests", settings)
 
 
-@pytest.fixture(scope="session")
+def sample_folder(name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if name == "odd" and not os.path.isdir(folder):
+        pytest.skip("TEST_DATA_DIR has no odd sample")
+    return folder
+
+
+@pytest.fixture
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(params=["sf0.01", "odd"])
 def data_dir(request):
     """The medium sample, and the optional one with many more nulls and repeats."""
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    if request.param == "odd" and not os.path.isdir(folder):
-        pytest.skip("TEST_DATA_DIR has no odd sample")
-    return folder
+    return sample_folder(request.param)
+
+
+@pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1", "odd"])
+def any_sample(request):
+    """Every sample, for claims of accuracy that must hold from sparse to dense data."""
+    return sample_folder(request.param)
 
 
 @pytest.fixture
@@ -48,3 +60,40 @@ def namespace(spark, tmp_path):
     name = f"test_{uuid.uuid4().hex}"
     ensure_namespace(spark, name, str(tmp_path / "tables"))
     return name
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for the application dying in the middle of a job."""
+
+
+@pytest.fixture
+def stop_at_alteration(monkeypatch):
+    """Make the n-th next ALTER TABLE of any incremental table fail, once. Counting starts at 0."""
+    alter = IncrementalTable._alter
+
+    def arm(step):
+        steps = itertools.count()
+
+        def alter_or_stop(table, clause):
+            if next(steps) == step:
+                raise Stopped
+            alter(table, clause)
+
+        monkeypatch.setattr(IncrementalTable, "_alter", alter_or_stop)
+        return Stopped
+
+    return arm

@@ -12,19 +12,11 @@ from pyspark.sql.types import StructType
 from tripmill.filesystem import glob_data_files
 from tripmill.functions.casts import parse_text
 from tripmill.functions.names import quoted
-from tripmill.operators.columns import conform, empty_frame, union_all, with_computed
+from tripmill.operators.columns import conform, empty_frame, union_all
 from tripmill.session import persisted
 from tripmill.sinks.database import DatabaseTable
 from tripmill.sinks.tables import append_table
-from tripmill.sources.csv_files import (
-    FILE_PATH,
-    MALFORMED_LINE,
-    TRIP_EXPORT,
-    VERBATIM_WRITING,
-    Header,
-    group_by_header,
-    scan_csv_text,
-)
+from tripmill.sources.csv_files import Header, group_by_header, scan_lines
 from tripmill.sources.dataset import YELLOW_COLUMNS
 from tripmill.sources.parquet_files import scan_parquet_layouts
 
@@ -52,14 +44,14 @@ def load_trip_files(
     files = _files_by_format(spark, patterns)
     parts = [conform(scan, schema) for scan in scan_parquet_layouts(spark, files["parquet"])]
     csv_parts = [
-        _typed_lines(scan_csv_text(spark, header, group, TRIP_EXPORT), header, schema)
+        _declared_fields(scan_lines(spark, header, group), header, schema)
         for header, group in group_by_header(spark, files["csv"]).items()
     ]
     if not csv_parts:
         _append(union_all(parts or [empty_frame(spark, schema)]), target)
         return
     # Parsing is the costly step, so both outputs are taken from one pass.
-    with persisted(union_all(csv_parts)) as lines:
+    with persisted(_typed_lines(union_all(csv_parts), schema)) as lines:
         append_table(lines.where("_refusal IS NOT NULL").select("_refusal.*").hint("rebalance"), set_aside_table)
         _append(union_all([*parts, lines.where("_refusal IS NULL").drop("_refusal")]), target)
 
@@ -84,22 +76,24 @@ def _format_of(path: str) -> str:
     raise ValueError(f"cannot tell the format of {path} from its suffix")
 
 
-def _typed_lines(text_rows: DataFrame, header: Header, schema: StructType) -> DataFrame:
+def _declared_fields(lines: DataFrame, header: Header, schema: StructType) -> DataFrame:
+    """Replace `fields` by `texts`, an array in the order of `schema`, so that all layouts look alike."""
+    present = {name.lower() for name in header}
+    texts = (f"fields.{quoted(name)}" if name.lower() in present else "CAST(NULL AS string)" for name in schema.names)
+    return lines.selectExpr("file_name", "line", "fits", f"array({', '.join(texts)}) AS texts")
+
+
+def _typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, and `_refusal`: null for a good line, else its file, text and reason."""
-    spelled = {name.lower(): F.col(quoted(name)) for name in header}
-    texts = [spelled.get(field.name.lower(), F.lit(None).cast("string")) for field in schema]
-    typed = F.struct(*(parse_text(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)))
-    problems = [
-        F.when(text.isNotNull() & F.col("_typed")[name].isNull(), f"wrong type in {name}")
-        for text, name in zip(texts, schema.names)
-    ]
-    reason = F.coalesce(F.when(F.col(MALFORMED_LINE).isNotNull(), "wrong number of fields"), *problems)
-    line = F.coalesce(MALFORMED_LINE, F.to_csv(F.struct(*spelled.values()), VERBATIM_WRITING))
-    refusal = F.struct(F.col(FILE_PATH).alias("file_name"), line.alias("line"), F.col("_reason").alias("reason"))
+    texts = {name: F.col("_source.texts")[place] for place, name in enumerate(schema.names)}
+    values = {field.name: parse_text(texts[field.name], field.dataType) for field in schema}
+    problems = [F.when(text.isNotNull() & F.col(name).isNull(), f"wrong type in {name}") for name, text in texts.items()]
+    refusal = F.struct("_source.file_name", "_source.line", F.col("_reason").alias("reason"))
     return (
-        with_computed(text_rows, _typed=typed)
-        .withColumn("_reason", reason)
-        .select("_typed.*", F.when(F.col("_reason").isNotNull(), refusal).alias("_refusal"))
+        lines.select(F.struct("*").alias("_source"))
+        .withColumns(values)
+        .withColumn("_reason", F.coalesce(F.when(~F.col("_source.fits"), "wrong number of fields"), *problems))
+        .select(*schema.names, F.when(F.col("_reason").isNotNull(), refusal).alias("_refusal"))
     )
 
 

@@ -78,27 +78,35 @@ def _roots(records: DataFrame, record: str, root: str, key: Column | None = None
 
 def _open_levels(nodes: DataFrame) -> DataFrame:
     for _ in range(LEVELS_PER_PASS):
-        nodes = _open_level(nodes)
+        nodes = _open_lists(_open_objects(nodes))
     return nodes.withColumn("nested", members(F.col("value")).isNotNull() | elements(F.col("value")).isNotNull())
 
 
-def _open_level(nodes: DataFrame) -> DataFrame:
-    """Replace each object by its fields, then each list by its elements. An empty one leaves a null value."""
-    value, index = F.col("value"), F.col("index")
-    fields = nodes.withColumn("inner", members(value)).select("*", F.explode_outer("inner").alias("name", "child"))
-    own_or_child = F.when(F.col("inner").isNull(), value).otherwise(F.col("child")).alias("value")
+def _open_objects(nodes: DataFrame) -> DataFrame:
+    """Replace each object by its fields. An empty one leaves a null value."""
+    fields = nodes.withColumn("inner", members(F.col("value"))).select("*", F.explode_outer("inner").alias("name", "child"))
     path = F.when(F.col("name").isNull(), F.col("path")).otherwise(F.concat_ws(SEPARATOR, "path", F.lower("name")))
-    nodes = fields.select("key", "list_path", "table_name", path.alias("path"), own_or_child)
-    items = nodes.withColumn("inner", elements(value)).select("*", F.posexplode_outer("inner").alias("index", "child"))
+    return fields.select("key", "list_path", "table_name", path.alias("path"), _own_value_or_child())
+
+
+def _open_lists(nodes: DataFrame) -> DataFrame:
+    """Move each list's elements to a child table. A null value stays behind, so that their parent has a row."""
+    with_placeholder = F.concat(F.expr("array(CAST(NULL AS variant))"), elements(F.col("value")))
+    items = nodes.withColumn("inner", with_placeholder).select("*", F.posexplode_outer("inner").alias("place", "child"))
+    moves = F.coalesce(F.col("place") > 0, F.lit(False))
     return items.select(
         "key",
-        F.when(index.isNull(), F.col("list_path")).otherwise(F.array_append("list_path", index)).alias("list_path"),
-        F.concat_ws(SEPARATOR, "table_name", F.when(index.isNotNull(), _column_name())).alias("table_name"),
-        F.when(index.isNull(), F.col("path")).alias("path"),
-        own_or_child,
+        F.when(moves, F.array_append("list_path", F.col("place") - 1)).otherwise(F.col("list_path")).alias("list_path"),
+        F.concat_ws(SEPARATOR, "table_name", F.when(moves, _column_name())).alias("table_name"),
+        F.when(~moves, F.col("path")).alias("path"),
+        _own_value_or_child(),
     )
 
 
+def _own_value_or_child() -> Column:
+    return F.when(F.col("inner").isNull(), F.col("value")).otherwise(F.col("child")).alias("value")
+
+
 def _column_name() -> Column:
     return F.coalesce("path", F.lit("value"))
 

@@ -34,7 +34,7 @@ def total_monthly_trips(
 ) -> DataFrame:
     """The mart's trip count over all zones for one service and month; null if it has no such month.
 
-    That is the month's number of distinct trip keys, so no other column is read.
+    That is the month's number of distinct trip keys, so no measure has to be read.
     """
     records = taxi_records(_one_service(spark, data_dir, service)).where(in_calendar("pickup_datetime", year, month))
     return records.select(*TRIP_KEY).distinct().agg(F.sum(F.lit(1)).alias("sum_total_monthly_trips"))
