@@ -2,7 +2,7 @@
 
 import gzip
 import json
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,13 +29,14 @@ def at(text):
 
 
 def millis(text):
-    return (at(text).replace(tzinfo=timezone.utc) - datetime.fromtimestamp(0, timezone.utc)) // timedelta(milliseconds=1)
+    return (at(text) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
 
 
 def arrow_table(columns, rows):
     """Rows are dicts, in which absent columns are null, or tuples."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, columns, rows):

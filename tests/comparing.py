@@ -21,7 +21,8 @@ def run_sql(sql, data_dir):
 def assert_matches_sql(result, sql, data_dir):
     """Same column names, order and types, and the same rows in any order. Doubles may differ by rounding."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
@@ -31,7 +32,7 @@ def assert_matches_sql(result, sql, data_dir):
         if pa.types.is_float64(field.type):
             assert got.is_null().equals(wanted.is_null()), field.name
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name)
-        else:
+        elif not got.equals(wanted):
             differing = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not differing[:5], field.name
 

@@ -5,14 +5,14 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tripmill.ingestion import api_trips, books, landed_lines
 from tripmill.ingestion import duckdb_sql as ingestion_sql
-from tripmill.models import fares, networks
 from tripmill.models import duckdb_sql as models_sql
-from tripmill.plans import dimensions, fact, mart, players, table_layouts, warehouse
+from tripmill.models import fares, networks
+from tripmill.plans import deliveries, dimensions, fact, interval_jobs, mart, players, table_layouts, warehouse
 from tripmill.plans import duckdb_sql as plans_sql
 from tripmill.quality import audits as quality_audits
 from tripmill.quality import duckdb_sql as quality_sql
 from tripmill.quality import trip_checks
-from tripmill.reports import api_feeds, estimates, green_topic, raw_trips, revenue, zones
+from tripmill.reports import api_feeds, green_topic, raw_trips, revenue, zones
 from tripmill.reports import duckdb_sql as reports_sql
 from tripmill.streaming import audits as streaming_audits
 from tripmill.streaming import borough_revenue, pass_through, sessions, window_jobs
@@ -28,8 +28,14 @@ STATEMENTS = {
     landed_lines.safe_cast_failures: ingestion_sql.CAST_FAILURES,
     fares.fare_model: models_sql.TARIFFS,
     networks.fhv_base_groups: models_sql.BASE_GROUPS,
+    deliveries.merge_trip_deliveries: plans_sql.MERGED_DELIVERIES,
     dimensions.dim_vendors: plans_sql.DIM_VENDORS,
     fact.trip_fact_build: plans_sql.TRIP_FACT,
+    fact.trip_fact_incremental: plans_sql.INCREMENTAL_TRIP_FACT,
+    interval_jobs.interval_backfill_resume: plans_sql.BACKFILLED_REPORT,
+    interval_jobs.interval_checks: plans_sql.INTERVAL_CHECK_RESULTS,
+    interval_jobs.interval_daily_report: plans_sql.DAILY_REPORT,
+    interval_jobs.interval_staged_trips: plans_sql.STAGED_OVERLAPPING_WINDOWS,
     mart.monthly_zone_revenue: plans_sql.MONTHLY_ZONE_REVENUE,
     players.player_stats: plans_sql.PLAYER_STATS,
     players.player_stats_checks: plans_sql.PLAYER_STATS_CHECK_RESULTS,

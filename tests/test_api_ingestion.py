@@ -88,7 +88,9 @@ def test_keys_are_asked_for_once_in_bounded_batches(spark):
     assert titles == [None, "isbn:0", "isbn:1", "isbn:2", "isbn:4"]
 
 
-@pytest.mark.parametrize(("statuses", "calls", "succeeds"), [([503, 429], 3, True), ([404], 1, False), ([500] * 9, 4, False)])
+@pytest.mark.parametrize(
+    ("statuses", "calls", "succeeds"), [([503, 429], 3, True), ([404], 1, False), ([500] * 9, 4, False)]
+)
 def test_http_fetcher_retries_only_what_may_pass(monkeypatch, statuses, calls, succeeds):
     seen = []
 

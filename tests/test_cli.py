@@ -37,6 +37,15 @@ def test_file_jobs(tripmill, count, tmp_path):
     assert [count(table) for table in ("loaded", "green_tripdata", "raw")] == [2, 2, 2]
 
 
+def test_lookup_layout_and_export_jobs(tripmill, count, tmp_path, capsys):
+    write_lines(tmp_path / "zones.csv", "LocationID,Borough,Zone,service_zone", "1,a,b,c", "1,d,e,f")
+    assert tripmill("load-zones {tmp}/zones.csv --table {ns}.zones") == 1
+    tripmill("register-files {data}/yellow_*.parquet --table {ns}.stored")
+    assert [count(table) for table in ("zones", "stored_external", "stored")] == [2, 1, 1]
+    tripmill("export-trips --data {data} --service green --table t --jdbc-url 'jdbc:derby:memory:{ns};create=true'")
+    assert "2024-01-10 10:00:00" in capsys.readouterr().out
+
+
 def test_window_jobs(tripmill, count, tmp_path):
     write_parquet(tmp_path / "files" / "yellow_tripdata_2024-01.parquet", YELLOW_COLUMNS, [trip(), trip("2024-01-11")])
     write_lines(tmp_path / "payments.csv", "payment_type_id,payment_type_name", "1,card")
@@ -61,7 +70,7 @@ def test_api_jobs(tripmill, count, tmp_path, monkeypatch):
 
 def test_streaming_jobs(tripmill, count, tmp_path):
     for service in ("yellow", "green"):
-        tripmill(f"publish --data {{data}} --service {service} --topic {{tmp}}/{service} --set-aside {{ns}}.aside_{service}")
+        tripmill(f"publish --data {{data}} --service {service} --topic {{tmp}}/{service} --set-aside {{ns}}.{service}")
         write_parquet(tmp_path / f"{service}_files" / "0.parquet", SCHEMAS[f"{service}_tripdata"], [trip()])
     jobs = {
         "stream-rides --service green --topic {tmp}/green": 1,
@@ -81,3 +90,11 @@ def test_a_report_takes_settings_and_can_be_stored(spark, namespace, tripmill):
     assert values_of(spark.table(f"{namespace}.answer"), "trips") == [1]
     with pytest.raises(SystemExit, match="no setting 'colour'"):
         tripmill("report trips_on_day --data {data} --set colour=green")
+
+
+def test_a_job_runs_by_name_in_the_given_namespace(spark, namespace, tripmill):
+    command = "run interval_daily_report --data {data} --namespace {ns} --set services=green,fhv full_refresh="
+    assert tripmill(command + "true") == 0
+    assert values_of(spark.table(f"{namespace}.trips_report"), "service_type") == ["green"]
+    with pytest.raises(SystemExit, match="neither true nor false"):
+        tripmill(command + "perhaps")

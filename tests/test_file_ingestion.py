@@ -14,7 +14,7 @@ from tripmill.plans.for_hire import load_for_hire_trips
 from tripmill.sources import layouts
 from tripmill.sources.csv_files import VERBATIM_WRITING, read_csv_lookup
 from tripmill.sources.dataset import FHV_COLUMNS, GREEN_COLUMNS, YELLOW_COLUMNS
-from tripmill.sources.monthly_files import last_month, months_between
+from tripmill.sources.monthly_files import MonthlyFiles, last_month, months_between
 from tripmill.sources.parquet_files import read_drifting_parquet
 
 
@@ -36,7 +36,7 @@ def load(spark, namespace, tmp_path):
 
 
 def test_columns_bind_by_name_in_every_format(load, tmp_path, either_probe):
-    write_lines(tmp_path / "t a[1].csv", "﻿ID,Fare,unlisted", '1.0,"2.5",x', "")
+    write_lines(tmp_path / "t a[1].csv", "\ufeffID,Fare,unlisted", '1.0,"2.5",x', "")
     write_lines(tmp_path / "t_b.CSV.GZ", "flag,id\r", '"a,""b",2\r', '"",3\r')
     write_lines(tmp_path / "t_header_only.csv", "id")
     write_lines(tmp_path / "t_nothing.csv.gz")
@@ -130,7 +130,8 @@ def test_for_hire_bases_survive_csv_unchanged(spark, namespace, tmp_path):
     report = load_for_hire_trips(spark, f"{tmp_path}/csv", f"{tmp_path}/parquet", namespace)
     staged = spark.table(f"{namespace}.stg_fhv_tripdata")
     assert rows_of(staged, "dispatching_base_number", "affiliated_base_number") == [(b, "007") for b in sorted(bases)]
-    assert rows_of(report.results, "column_name", "failures") == [("dispatching_base_number", 0), ("pickup_datetime", 6)]
+    failures = rows_of(report.results, "column_name", "failures")
+    assert failures == [("dispatching_base_number", 0), ("pickup_datetime", 6)]
 
 
 def test_zone_dimension_from_csv_reports_a_repeated_key(spark, namespace, tmp_path):
@@ -159,19 +160,20 @@ def test_monthly_ingestion_keeps_every_services_times(spark, namespace, tmp_path
     write_parquet(tmp_path / "green_tripdata_2024-02.parquet", GREEN_COLUMNS, [])
     (tmp_path / "yellow_tripdata_2024-02.parquet").touch()
     (tmp_path / "yellow_tripdata_2024-03.parquet").write_text("not Parquet, and outside the months asked for")
-    raw = ingest_months(spark, str(tmp_path), f"{namespace}.raw", ["yellow", "Green"], "2024-01-20", "2024-02-01")
+    files = MonthlyFiles(spark, str(tmp_path))
+    raw = ingest_months(files, f"{namespace}.raw", ["yellow", "Green"], "2024-01-20", "2024-02-01")
     assert rows_of(raw, "service_type", "pickup_datetime", "trip_type", "fee") == [
         ("green", at("2009-01-01"), 2, None),
         ("yellow", at("2024-01-10 10:00"), None, 1.75),
     ]
     assert raw.select("extracted_at").distinct().count() == 1
     with pytest.raises(FileNotFoundError, match="green_tripdata_2024-03"):
-        ingest_months(spark, str(tmp_path), f"{namespace}.raw", ["green"], "2024-01-01", "2024-03-01")
+        ingest_months(files, f"{namespace}.raw", ["green"], "2024-01-01", "2024-03-01")
 
 
 def test_monthly_ingestion_defaults_to_last_month(spark, namespace, tmp_path):
     write_parquet(tmp_path / f"fhv_tripdata_{last_month():%Y-%m}.parquet", FHV_COLUMNS, [trip()])
-    assert ingest_months(spark, str(tmp_path), f"{namespace}.raw", ["fhv"]).count() == 1
+    assert ingest_months(MonthlyFiles(spark, str(tmp_path)), f"{namespace}.raw", ["fhv"]).count() == 1
 
 
 @pytest.fixture

@@ -13,6 +13,7 @@ from tripmill.functions.inference import narrowest_type, text_evidence
 from tripmill.functions.keys import surrogate_key
 from tripmill.functions.measures import finite, percent
 from tripmill.functions.names import snake_case, sql_text, table_name
+from tripmill.streaming.messages import MessageFormat
 
 
 def evaluate(spark, sql_type, values, expression):
@@ -57,8 +58,8 @@ def test_strict_safe_cast_names_the_bad_value_and_lets_null_through(spark):
 
 def test_a_double_survives_being_widened_to_text(spark):
     values = [1e10, 1.5e-7, 123456789.25, -0.5]
-    back = evaluate(spark, "double", values, lambda x: casts.parse_text(casts.as_text(x, T.DoubleType()), T.DoubleType()))
-    assert back == values
+    double = T.DoubleType()
+    assert evaluate(spark, "double", values, lambda x: casts.parse_text(casts.as_text(x, double), double)) == values
 
 
 def test_strict_cast_rounds_floats_and_keeps_cents(spark):
@@ -66,7 +67,7 @@ def test_strict_cast_rounds_floats_and_keeps_cents(spark):
         return lambda x: F.expr(casts.strict_cast_sql("x", T.DoubleType(), target))
 
     check(spark, "double", to("int"), {2.7: 3, 2.5: 2, -2.7: -3})
-    amounts = ["0.07", "-19.99", "1.005", "147775.24", "99999999999.99"]
+    amounts = ["0.07", "-19.99", "1.005", "147775.24", "999999999.99", "99999999999.99", "-70000000000000.01"]
     check(spark, "double", to(casts.MONEY), {float(amount): Decimal(amount) for amount in amounts})
     for too_large in (1e15, float("nan")):
         with pytest.raises(PySparkException):
@@ -133,7 +134,8 @@ def test_narrowest_type_fits_all_values(spark, fields, expected):
     assert evaluate(spark, "string", fields, lambda x: narrowest_type(text_evidence(x))) == [expected]
 
 
-NOT_ONE_VALUE = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', "{'a':1}", '{"a":NaN}', '{"a":', "", None]
+WITH_REMAINDER = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]']
+NOT_ONE_VALUE = [*WITH_REMAINDER, "{'a':1}", '{"a":NaN}', '{"a":', "", None]
 
 
 def test_a_document_is_exactly_one_json_value(spark):
@@ -148,7 +150,9 @@ def test_a_record_is_one_object_with_well_typed_fields(spark):
         '{"A":"wrong case","c":null}': (None, None, None),
         **dict.fromkeys([*mistyped, '{"c":5}', '{"c":{}}', "[]", '[{"a":1}]', "null", '""', "5", *NOT_ONE_VALUE]),
     }
-    check(spark, "string", lambda x: json_values.parse_record(x, {"a": "int", "b": "double", "c": "string"}), expected)
+    message_format = MessageFormat({"a": "int", "b": "double", "c": "string"}, time_field="c")
+    decoded = message_format.decode(frame(spark, "payload string", [(text,) for text in expected]), exact_keys=False)
+    assert {row.payload: None if row.reason else (row.a, row.b, row.c) for row in decoded.collect()} == expected
 
 
 def test_typed_values_keep_their_json_type(spark):

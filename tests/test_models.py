@@ -92,7 +92,9 @@ def test_tariffs_are_recovered_or_null_where_the_fit_is_not_unique(spark):
         "exact": [(0.3 * n, 1.0 + n % 7) for n in range(40)],
         "fixed speed": [(0.1 * n, 1 + 0.3 * n) for n in range(40)],
     }
-    rows = [(name, miles, minutes, 3 + 2 * miles + 0.5 * minutes) for name in samples for miles, minutes in samples[name]]
+    rows = [
+        (name, miles, minutes, 3 + 2 * miles + 0.5 * minutes) for name in samples for miles, minutes in samples[name]
+    ]
     trips = frame(spark, "tariff string, trip_distance double, minutes double, fare_amount double", rows)
     constant, exact, fixed_speed = (row[2:] for row in rows_of(fares.fit_tariffs(trips, "tariff")))
     assert exact == pytest.approx((3, 2, 0.5, 0), abs=1e-6)
@@ -101,7 +103,8 @@ def test_tariffs_are_recovered_or_null_where_the_fit_is_not_unique(spark):
 
 def test_durations_beat_the_mean_on_held_out_trips(spark, any_sample):
     usable = """
-    SELECT avg(length) FILTER (tpep_pickup_datetime < '2025-11-01'), count(*) FILTER (tpep_pickup_datetime >= '2025-11-01')
+    SELECT avg(length) FILTER (tpep_pickup_datetime < '2025-11-01'),
+           count(*) FILTER (tpep_pickup_datetime >= '2025-11-01')
     FROM (SELECT *, (epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime)) / 60 AS length FROM yellow_tripdata)
     WHERE trip_distance > 0 AND trip_distance < 100 AND length BETWEEN 1 AND 180
     """

@@ -78,6 +78,12 @@ def test_ranks_run_without_gaps_across_ranges_and_copies(spark, many_ranges, mon
     assert rows_of(ordering.ranked(rows, [F.desc_nulls_last("v")])) == list(enumerate(in_order, 1))
 
 
+def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    copies = spark.range(50 * ordering.COPIES_PER_CHUNK).select(F.lit(1).alias("v"))
+    per_task = ordering.ranked_with_copies(copies, [F.asc("v")]).groupBy(F.spark_partition_id()).count()
+    assert max(rows for _, rows in per_task.collect()) < copies.count() / 3
+
+
 def test_running_maximum_carries_over_ranges(spark, many_ranges):
     chance = random.Random(2)
     values = [place + chance.randrange(-80, 80) for place in range(500)]
@@ -129,7 +135,8 @@ def test_pagerank_solves_its_linear_system(spark, small_graph):
         passing[target, source] = weight
     passing[:, passing.sum(axis=0) == 0] = 1
     expected = np.linalg.solve(np.eye(5) - 0.85 * passing / passing.sum(axis=0), np.full(5, 0.15 / 5))
-    found = graphs.pagerank(spark.range(5), frame(spark, "s bigint, t bigint, w bigint", edges), small_graph=small_graph)
+    weighted = frame(spark, "s bigint, t bigint, w bigint", edges)
+    found = graphs.pagerank(spark.range(5), weighted, small_graph=small_graph)
     np.testing.assert_allclose([score for _, score in rows_of(found)], expected, atol=1e-10)
 
 

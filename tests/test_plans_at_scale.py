@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, plan_of
 from tripmill import workspace
 from tripmill.functions.times import time_literal
+from tripmill.operators.placement import FILES_PER_MONTH
 from tripmill.plans.dimensions import read_zones
 from tripmill.plans.duckdb_sql import TRIP_FACT
 from tripmill.plans.fact import read_fact, trip_fact_build
@@ -32,6 +33,17 @@ def test_the_fact_takes_one_shuffle_and_drops_copies_before_it(spark, small_data
     assert steps.count("BroadcastHashJoin") == 3
 
 
+def test_with_many_shuffle_partitions_raw_trips_are_gathered_by_month(spark, small_data, configure):
+    configure("spark.sql.shuffle.partitions", str(FILES_PER_MONTH + 1))
+    steps = operators(read_fact(spark, small_data))
+    assert steps.count("Exchange") == 2 and "Exchange" not in steps[steps.index("BroadcastHashJoin") :]
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    fact = trip_fact_build(spark, small_data)
+    assert_matches_sql(fact, TRIP_FACT, small_data)
+    months = [file.rpartition("/")[0] for file in fact.inputFiles()]
+    assert len(months) == len(set(months))
+
+
 def test_lookups_beyond_the_broadcast_limit_are_shuffled_with_the_same_result(spark, small_data, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1")
     assert "BroadcastHashJoin" not in operators(read_fact(spark, small_data))
@@ -43,7 +55,9 @@ def test_the_mart_sums_per_location_before_it_joins(spark, small_data):
     assert steps.index("HashAggregate") < steps.index("BroadcastHashJoin")
 
 
-def test_a_mark_on_the_fact_reaches_both_raw_scans(spark, small_data):
+@pytest.mark.parametrize("partitions", ["8", "5000"])
+def test_a_mark_on_the_fact_reaches_both_raw_scans(spark, small_data, configure, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
     newer = read_fact(spark, small_data).where(F.col("pickup_datetime") > time_literal("2025-01-01"))
     pushed = " ".join(scan_detail(newer, "PushedFilters"))
     assert "GreaterThan(tpep_pickup_datetime" in pushed and "GreaterThan(lpep_pickup_datetime" in pushed
@@ -77,7 +91,8 @@ def test_valid_messages_are_parsed_once_and_in_the_jvm(spark, small_data):
 
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert workspace.Workspace(spark).folder.startswith(shared)
+    assert workspace.scratch_folder(spark).startswith(shared)
+    assert shared in workspace.Workspace(spark).path("any")
     assert all(shared in file for file in workspace.materialize(spark.range(3)).inputFiles())
 
 

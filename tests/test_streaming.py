@@ -21,6 +21,7 @@ from tripmill.streaming.arriving_files import keep_mart_current, mart_table
 from tripmill.streaming.audits import disorder_by_hour
 from tripmill.streaming.borough_revenue import keep_borough_revenue
 from tripmill.streaming.messages import RIDES, accepted
+from tripmill.streaming.outputs import read_appended
 from tripmill.streaming.pass_through import copy_green_rides, copy_rides
 from tripmill.streaming.running import Run
 from tripmill.streaming.sessions import SessionTables, keep_pickup_sessions
@@ -57,38 +58,10 @@ def rejects(namespace):
     return f"{namespace}.rejects"
 
 
-def read_anew(spark, table):
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
-
-
 def hours(rows):
     return [(start.hour, trips) for start, trips in rows_of(rows, "window_start", "num_trips")]
 
 
-@pytest.mark.parametrize(
-    ("payload", "strict", "lenient"),
-    [
-        (ride(DAY), None, None),
-        (ride(None, location=None), None, "no_event_time"),
-        (ride(DAY, tpep_pickup_datetime=2**63 - 1), None, "no_event_time"),
-        (ride(DAY, extra=1), "extra_key", None),
-        (ride(DAY).replace("PULocationID", "pulocationid"), "missing_key", None),
-        (ride(DAY, location=1.0), "wrong_type", "wrong_type"),
-        (ride(DAY, location="1", extra=1), "extra_key", "wrong_type"),
-        ("{}", "missing_key", "no_event_time"),
-        (ride(DAY) * 2, "not_object", "not_object"),
-        (ride(DAY, location="1")[:-1], "not_object", "not_object"),
-        (f"[{ride(DAY)}]", "not_object", "not_object"),
-        (None, "not_object", "not_object"),
-    ],
-    ids=itertools.count(),
-)
-def test_rejection_reasons(spark, payload, strict, lenient):
-    messages = raw_table(spark, "ride_messages", [(1, at(DAY), payload)])
-    assert (RIDES.decode(messages).first().reason, RIDES.decode_events(messages).first().reason) == (strict, lenient)
-
-
 @pytest.mark.parametrize(
     ("publish", "sql"),
     [
@@ -163,7 +136,9 @@ def test_a_backlog_drops_nothing_whatever_its_clocks(spark, namespace, topic, ar
 
 
 @pytest.mark.parametrize(("latest", "trips_at_ten"), [("11:00:04.999", 2), ("11:00:05", 1)])
-def test_an_hour_is_final_five_seconds_after_it_ends(spark, namespace, topic, arrive, rejects, run, latest, trips_at_ten):
+def test_an_hour_is_final_five_seconds_after_it_ends(
+    spark, namespace, topic, arrive, rejects, run, latest, trips_at_ten
+):
     results = results_table(spark, f"{namespace}.results")
     for pickups in (("10:30", latest), ("10:59", "11:30")):
         arrive(*(ride(f"{DAY} {pickup}") for pickup in pickups))
@@ -171,7 +146,9 @@ def test_an_hour_is_final_five_seconds_after_it_ends(spark, namespace, topic, ar
     assert hours(results.read()) == [(10, trips_at_ten), (11, 2)]
 
 
-def test_a_batch_that_failed_while_writing_is_counted_once(spark, namespace, topic, arrive, rejects, run, stop_at_alteration):
+def test_a_batch_that_failed_while_writing_is_counted_once(
+    spark, namespace, topic, arrive, rejects, run, stop_at_alteration
+):
     results = results_table(spark, f"{namespace}.results")
     arrive(ride(f"{DAY} 23:10"))
     HOURLY_REVENUE.upsert(topic, results, rejects, run).wait()
@@ -185,18 +162,27 @@ def test_a_batch_that_failed_while_writing_is_counted_once(spark, namespace, top
 
 def test_live_emission_appends_each_closed_hour_once(spark, namespace, tmp_path, topic, arrive, rejects):
     table, run = f"{namespace}.closed", Run(str(tmp_path / "progress"), live=True, interval="50 milliseconds")
-    steps = [(["10:30", "11:00:04"], []), (["10:59:59", "11:00:05"], [(10, 2)]), (["10:45", "12:30"], [(10, 2), (11, 2)])]
+    steps = [
+        (["10:30", "11:00:04"], []),
+        (["10:59:59", "11:00:05"], [(10, 2)]),
+        (["10:45", "12:30"], [(10, 2), (11, 2)]),
+    ]
     with HOURLY_REVENUE.emit_closed(topic, table, rejects, run) as job:
         for pickups, emitted in steps:
             arrive(*(ride(f"{DAY} {pickup}") for pickup in pickups))
             job.catch_up()
-            assert hours(read_anew(spark, table)) == emitted
+            assert hours(read_appended(spark, table)) == emitted
     assert not spark.streams.active
 
 
 def test_a_live_job_saves_progress_every_ten_seconds(namespace, tmp_path, topic, rejects, monkeypatch):
     triggers, trigger = [], DataStreamWriter.trigger
-    monkeypatch.setattr(DataStreamWriter, "trigger", lambda writer, **how: triggers.append(how) or trigger(writer, **how))
+
+    def record_trigger(writer, **how):
+        triggers.append(how)
+        return trigger(writer, **how)
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", record_trigger)
     HOURLY_REVENUE.emit_closed(topic, f"{namespace}.closed", rejects, Run(str(tmp_path / "progress"), live=True)).stop()
     assert triggers == [{"processingTime": "10 seconds"}] * 2
 
@@ -219,7 +205,9 @@ def brute_force_sessions(pickups):
     return set(sessions)
 
 
-def test_sessions_grow_across_runs_days_and_a_failure(spark, namespace, topic, arrive, rejects, run, stop_at_alteration):
+def test_sessions_grow_across_runs_days_and_a_failure(
+    spark, namespace, topic, arrive, rejects, run, stop_at_alteration
+):
     chance, moment, pickups = random.Random(5), at(f"{DAY} 22:30"), []
     for _ in range(120):
         moment += timedelta(seconds=chance.choice([0, 1, 60, 150, 150]))
@@ -241,7 +229,8 @@ def test_a_tolerably_late_ride_joins_two_sessions(spark, namespace, topic, arriv
     arrive(green_ride(f"{DAY} 10:00:00"), green_ride(f"{DAY} 10:05:01"))
     keep_pickup_sessions(topic, tables, rejects, run).wait()
     assert values_of(tables.sessions.read(), "num_trips") == [1, 1]
-    arrive(green_ride(f"{DAY} 10:04:58"), green_ride(f"{DAY} 10:10:01"), green_ride(DAY, string_lpep_pickup_datetime="?"))
+    untimed = green_ride(DAY, string_lpep_pickup_datetime="?")
+    arrive(green_ride(f"{DAY} 10:04:58"), green_ride(f"{DAY} 10:10:01"), untimed)
     keep_pickup_sessions(topic, tables, rejects, run).wait()
     assert rows_of(tables.sessions.read()) == [(at(f"{DAY} 10:00"), at(f"{DAY} 10:15:01"), 1, 4)]
     assert values_of(spark.table(rejects), "reason") == ["no_event_time"]
@@ -271,9 +260,10 @@ def test_the_streamed_mart_equals_a_full_build(spark, namespace, tmp_path, run,
         [trip(dropoff="2024-01-10 10:05", total_amount=12.0, file_month="2024-02"), trip("2024-02-02")],
     ]
     zones = zone_dimension(raw_table(spark, "zone_lookup", ZONES))
+    folders = {"Yellow": str(tmp_path / "yellow")}
     for number, rows in enumerate(files[::order]):
         write_parquet(tmp_path / "yellow" / f"{number}.parquet", SCHEMAS["yellow_tripdata"], rows)
-        keep_mart_current({"Yellow": str(tmp_path / "yellow")}, zones, f"{namespace}.trips", f"{namespace}.mart", run).wait()
+        keep_mart_current(folders, zones, f"{namespace}.trips", f"{namespace}.mart", run).wait()
     rebuilt = zone_revenue(distinct_trips(taxi_tables(spark, files[0] + files[1])), zones)
     assert rows_of(mart_table(spark, f"{namespace}.mart").read()) == rows_of(rebuilt)
 

@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, write_parquet
+from tests.builders import at, frame, raw_table, trip, write_parquet
 from tests.comparing import rows_of, values_of
+from tripmill.operators.keyed import first_per_key
+from tripmill.plans.database_export import export_trips
 from tripmill.sinks import tables
-from tripmill.sinks.database import Database
+from tripmill.sinks.database import Database, DatabaseTable
 from tripmill.sinks.files import write_even_files
-from tripmill.sinks.incremental import IncrementalTable
+from tripmill.sinks.incremental import UNDATED, IncrementalTable
 
 COLUMNS = "moment timestamp_ntz, k int, v string"
 
@@ -54,6 +56,25 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, name):
     assert values_of(spark.table(name), "id") == [0, 1, 2]
 
 
+def test_a_replacement_with_the_same_columns_never_drops_the_table(spark, name, table, timed):
+    plain = f"{name}_plain"
+    tables.replace_table(spark.range(3), plain)
+    for target in (name, plain):
+        spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES (steward = 'finance')")
+    assert values_of(tables.replace_table(spark.range(1), plain), "id") == [0]
+    table.replace(timed(("2024-02-01", 1, "kept period"), ("2025-01-01", 1, "new period")))
+    assert values_of(table.read(), "v") == ["kept period", "new period"]
+    for target in (name, plain):
+        assert spark.sql(f"SHOW TBLPROPERTIES {target} (steward)").first().value == "finance"
+
+
+def test_a_managed_tables_files_are_never_deleted(spark, name):
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="managed table"):
+        tables.replace_table(spark.range(1).toDF("other"), name)
+    assert values_of(spark.table(name), "id") == [0, 1, 2]
+
+
 def test_replacing_creates_the_namespace(spark):
     assert tables.create_empty_like(spark.range(3), f"new_{uuid.uuid4().hex}.target").collect() == []
 
@@ -94,13 +115,13 @@ def test_merge_replaces_by_key_and_leaves_other_periods_unwritten(table, timed):
     files_before = set(table.read().inputFiles())
     table.merge(timed(("2024-02-10 08:00", None, None), ("2024-05-01", 5, "may")), ["moment", "k"])
     assert values_of(table.read(), "v") == [None, "feb noon", "jan", "mar", "may", "undated"]
-    assert all("period=2024-02" in file for file in files_before - set(table.read().inputFiles()))
+    assert all("period=202402" in file for file in files_before - set(table.read().inputFiles()))
 
 
 def test_merge_follows_a_key_into_another_period(table, timed):
     table.merge(timed(("2024-03-20", 1, "moved")), ["k"])
     assert rows_of(table.read().where("k = 1"), "v") == [("moved",)]
-    assert "2024-01" not in table.periods()
+    assert table.periods() == {UNDATED, 202402, 202403}
 
 
 def test_merge_adds_new_columns(table, timed):
@@ -118,6 +139,18 @@ def test_a_merge_stopped_at_any_step_can_be_repeated(table, timed, stop_at_alter
     assert values_of(table.read(), "v") == ["feb morning", "fixed", "late", "mar", "moved", "undated"]
 
 
+@pytest.mark.parametrize("step", range(3))
+def test_merging_the_best_rows_can_be_repeated_after_a_stop(table, timed, stop_at_alteration, step):
+    def greatest(rows):
+        return first_per_key(rows, ["moment"], [F.desc("v")])
+
+    batch = timed(("2024-01-10 08:00", 1, "a"), ("2024-03-10 08:00", 3, "z"), *[("2024-04-01", 5, "new")] * 2)
+    with pytest.raises(stop_at_alteration(step)):
+        table.merge_best(batch, greatest)
+    assert table.merge_best(batch, greatest) == {202401, 202403, 202404}
+    assert values_of(table.read(), "v") == ["feb morning", "feb noon", "jan", "new", "undated", "z"]
+
+
 def test_a_window_is_replaced_exactly_where_it_splits_a_day(table, timed):
     batch = timed(("2024-02-20", 7, "new"), ("2024-03-10 08:00", 8, "at the end, so outside"))
     for _ in range(2):
@@ -152,7 +185,7 @@ def test_latest_time_of_absent_empty_and_filled_tables(spark, table, timed):
     assert IncrementalTable(spark, f"{table.name}_absent", "moment").latest_time() is None
 
 
-@pytest.mark.parametrize(("grain", "period"), [("year", "2024"), ("day", "2024-03-10"), ("hour", "2024-03-10T02")])
+@pytest.mark.parametrize(("grain", "period"), [("year", 2024), ("day", 20240310), ("hour", 2024031002)])
 def test_grains(spark, name, timed, grain, period):
     table = IncrementalTable(spark, name, "moment", grain)
     table.append(timed(("2024-03-10 02:30", 1, "x")))
@@ -164,7 +197,7 @@ def test_superseded_folders_are_exactly_those_no_longer_read(spark, table, timed
     assert tables.superseded_folders(spark, table.name) == []
     table.replace_periods(timed(("2024-02-01", 1, "new")))
     (folder,) = tables.superseded_folders(spark, table.name)
-    assert folder.endswith("/period=2024-02")
+    assert folder.endswith("/period=202402")
     assert not any(folder.partition("/load-")[2] in file for file in table.read().inputFiles())
     tables.replace_table(spark.range(1), table.name)
     assert len(tables.superseded_folders(spark, table.name)) == 2
@@ -190,3 +223,12 @@ def test_database_upsert_treats_null_keys_as_equal(database, timed):
     for _ in range(2):
         database.upsert(timed(("2024-01-01", None, "new"), ("2024-01-02", 1, "added")), "results", ["moment", "k"])
     assert values_of(database.read("results"), "v") == ["added", "kept", "new"]
+
+
+def test_exported_trips_are_summarized_from_the_database(spark, database):
+    rows = [trip(), trip(None, vendorid=None, total_amount=None), trip("2024-02-01", total_amount=None)]
+    green = raw_table(spark, "green_tripdata", rows)
+    assert rows_of(export_trips([green, green.where("file_month = '2024-02'")], DatabaseTable(database, "green"))) == [
+        ("2024-01", 2, 1, at("2024-01-10 10:00"), at("2024-01-10 10:00"), 10.0),
+        ("2024-02", 2, 0, at("2024-02-01"), at("2024-02-01"), None),
+    ]

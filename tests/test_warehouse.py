@@ -104,7 +104,8 @@ def test_incremental_fact_takes_only_trips_after_its_mark(namespace, fact_of):
     merge_newer_trips(fact_of(trip("2024-01-10")), name)
     seen = [trip("2024-01-10"), trip("2024-01-10", vendorid=2), trip("2024-01-09"), trip("2024-01-11")]
     for _ in range(2):
-        assert values_of(merge_newer_trips(fact_of(*seen), name), "pickup_datetime") == [at("2024-01-10"), at("2024-01-11")]
+        stored = merge_newer_trips(fact_of(*seen), name)
+        assert values_of(stored, "pickup_datetime") == [at("2024-01-10"), at("2024-01-11")]
 
 
 @pytest.mark.parametrize("step", range(2))
@@ -125,7 +126,8 @@ def test_a_later_delivery_replaces_a_trip_entirely(spark, namespace):
     ]
     for _ in range(2):
         stored = merge_delivery(taxi_tables(spark, corrections), name)
-        assert rows_of(stored, "pickup_location_id", "tip_amount", "file_month") == [(None, None, "2024-03"), (1, 1, "2024-01")]
+        found = rows_of(stored, "pickup_location_id", "tip_amount", "file_month")
+        assert found == [(None, None, "2024-03"), (1, 1, "2024-01")]
 
 
 def test_a_stopped_build_is_completed_and_then_tested(spark, namespace, tmp_path, stop_at_alteration):

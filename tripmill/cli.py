@@ -7,271 +7,34 @@ writes its tables, and exits with status 1.
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
-from argparse import Namespace
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tripmill.ingestion.api_trips import api_trips
-from tripmill.ingestion.books import replace_inferred_tables
-from tripmill.ingestion.csv_conversion import MonthlyCsv
-from tripmill.ingestion.file_loader import load_trip_files
-from tripmill.ingestion.monthly import ingest_months
-from tripmill.models import demand, durations, fares, networks
-from tripmill.plans.dimensions import read_zones
-from tripmill.plans.for_hire import load_for_hire_trips
-from tripmill.plans.interval import DateWindow, IntervalPipeline
-from tripmill.plans.warehouse import build_from_dataset, check_warehouse
-from tripmill.quality import audits, trip_checks
-from tripmill.quality.checks import CheckReport
-from tripmill.reports import api_feeds, estimates, green_topic, raw_trips, revenue, zones
+from tripmill.commands import batch, dataset_jobs, loading, streams
 from tripmill.session import build_session
-from tripmill.sinks.database import Database, DatabaseTable
-from tripmill.sinks.tables import replace_table
-from tripmill.sources import dataset
-from tripmill.sources.api import fetch_keyed, fetch_pages
-from tripmill.sources.csv_files import read_csv_lookup
-from tripmill.streaming import audits as topic_audits
-from tripmill.streaming import window_jobs
-from tripmill.streaming.arriving_files import keep_mart_current
-from tripmill.streaming.borough_revenue import keep_borough_revenue
-from tripmill.streaming.pass_through import copy_green_rides, copy_rides
-from tripmill.streaming.publishing import publish_green_rides, publish_rides
-from tripmill.streaming.running import Run
-from tripmill.streaming.sessions import SessionTables, keep_pickup_sessions
-from tripmill.streaming.topics import FolderTopic, KafkaTopic, Topic
 
-_REPORT_MODULES = (
-    *(api_feeds, estimates, green_topic, raw_trips, revenue, zones),
-    *(audits, trip_checks, topic_audits),
-    *(demand, durations, fares, networks),
-)
-REPORTS = {
-    name: function
-    for module in _REPORT_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and "data_dir" in inspect.signature(function).parameters
-}
-
-_FILE_COLUMNS = {"yellow": dataset.YELLOW_COLUMNS, "green": dataset.GREEN_COLUMNS, "fhv": dataset.FHV_COLUMNS}
-_PUBLISHERS = {"yellow": publish_rides, "green": publish_green_rides}
-_COPY_JOBS = {"yellow": copy_rides, "green": copy_green_rides}
-_WINDOW_JOBS = {
-    "hourly-revenue": window_jobs.HOURLY_REVENUE,
-    "five-minute-pickups": window_jobs.FIVE_MINUTE_PICKUPS,
-    "hourly-tips": window_jobs.HOURLY_TIPS,
-}
-
-
-def load_files(spark: SparkSession, args: Namespace) -> None:
-    """Append CSV, gzip CSV and Parquet trip files to one typed table."""
-    target = _database_table(spark, args) or args.table
-    load_trip_files(spark, args.patterns, target, f"{args.table}_set_aside", _FILE_COLUMNS[args.service])
-
-
-def convert_csv(spark: SparkSession, args: Namespace) -> CheckReport | None:
-    """Convert a service's new monthly gzip CSV to Parquet and rebuild its raw table."""
-    if args.service == "fhv":
-        return load_for_hire_trips(spark, args.folder, args.parquet_folder, args.namespace)
-    files = MonthlyCsv(spark, args.service, args.folder, args.parquet_folder)
-    files.convert()
-    files.replace_raw_table(f"{args.namespace}.{args.service}_tripdata")
-
-
-def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Append monthly Parquet files, by default last month's, to a raw table."""
-    ingest_months(spark, args.folder, args.table, args.services, args.start, args.end)
-
-
-def load_api(spark: SparkSession, args: Namespace) -> None:
-    """Page through trip API feeds and replace a table with their trips."""
-    feeds = spark.createDataFrame(list(enumerate(args.urls, 1)), "feed_id bigint, url string")
-    responses = replace_table(fetch_pages(feeds, connections=args.connections), f"{args.table}_responses")
-    replace_table(api_trips(responses), args.table)
-
-
-def load_books(spark: SparkSession, args: Namespace) -> None:
-    """Look up identifiers in a keyed API and replace the tables that their records need."""
-    answers = fetch_keyed(spark.read.text(args.keys), args.url, connections=args.connections)
-    replace_inferred_tables(replace_table(answers, f"{args.namespace}.book_responses"), args.namespace)
-
-
-def build_warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Build the star-schema warehouse."""
-    build_from_dataset(spark, args.data, args.namespace, args.incremental, args.raw_namespace)
-
-
-def test_warehouse(spark: SparkSession, args: Namespace) -> CheckReport:
-    """Run the warehouse's data tests."""
-    return check_warehouse(spark, args.namespace).logged()
-
-
-def run_window(spark: SparkSession, args: Namespace) -> CheckReport:
-    """Take one date window from monthly files to the daily report."""
-    return _pipeline(spark, args).run(DateWindow.of(args.start, args.end), args.full_refresh)
-
-
-def backfill(spark: SparkSession, args: Namespace) -> CheckReport | None:
-    """Run the unfinished windows between successive dates."""
-    reports = _pipeline(spark, args).backfill([DateWindow.of(*ends) for ends in pairwise(args.dates)])
-    return CheckReport.of_all(list(reports.values())) if reports else None
-
-
-def publish(spark: SparkSession, args: Namespace) -> None:
-    """Replay a service's raw trips to a topic."""
-    trips = dataset.read_table(spark, args.data, f"{args.service}_tripdata")
-    _PUBLISHERS[args.service](trips, _topic(spark, args), args.set_aside)
-
-
-def stream_rides(spark: SparkSession, args: Namespace) -> None:
-    """Append a topic's rides to a table."""
-    target = _database_table(spark, args) or args.table
-    _COPY_JOBS[args.service](_topic(spark, args), target, f"{args.table}_rejected", _run(args), not args.lenient).wait()
-
-
-def stream_windows(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of tumbling-window results from a topic."""
-    job, database_table = _WINDOW_JOBS[args.windows], _database_table(spark, args)
-    if args.closed_only:
-        start, target = job.emit_closed, database_table or args.table
-    else:
-        start, target = job.upsert, database_table or window_jobs.results_table(spark, args.table)
-    start(_topic(spark, args), target, f"{args.table}_rejected", _run(args)).wait()
-
-
-def stream_sessions(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of pickup sessions from the green topic."""
-    tables = SessionTables.named(spark, args.table)
-    keep_pickup_sessions(_topic(spark, args), tables, f"{args.table}_rejected", _run(args)).wait()
-
-
-def stream_boroughs(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of hourly revenue per borough from the ride topic, counting resent messages once."""
-    target = _database_table(spark, args) or window_jobs.results_table(spark, args.table)
-    lookup = dataset.read_table(spark, args.data, "zone_lookup")
-    side_tables = f"{args.table}_seen", f"{args.table}_rejected"
-    keep_borough_revenue(_topic(spark, args), lookup, target, *side_tables, _run(args)).wait()
-
-
-def stream_mart(spark: SparkSession, args: Namespace) -> None:
-    """Keep the monthly revenue mart current as trip files arrive."""
-    folders, run = {"Yellow": args.yellow_folder, "Green": args.green_folder}, Run(args.checkpoint, args.live)
-    keep_mart_current(folders, read_zones(spark, args.data), f"{args.table}_trips", args.table, run).wait()
-
-
-def report(spark: SparkSession, args: Namespace) -> None:
-    """Run a report, check, audit or model, and store its rows or preview them."""
-    function = REPORTS[args.name]
-    settings = dict(function.__kwdefaults__ or {})
-    for name, _, value in (setting.partition("=") for setting in args.set):
-        if name not in settings:
-            raise SystemExit(f"{args.name} has no setting {name!r}; it has {sorted(settings)}")
-        settings[name] = type(settings[name])(value)
-    rows = function(spark, args.data, **settings)
-    if args.table:
-        replace_table(rows, args.table)
-    else:
-        rows.show(truncate=False)
+COMMANDS = (*loading.COMMANDS, *batch.COMMANDS, *streams.COMMANDS, *dataset_jobs.COMMANDS)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of `COMMANDS`."""
     parser = argparse.ArgumentParser(prog="tripmill", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-
-    def command(job: Callable, *groups: dict[str, dict]) -> None:
-        subparser = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        subparser.set_defaults(job=job)
-        for flag, settings in (option for group in groups for option in group.items()):
-            subparser.add_argument(flag, **settings)
-
-    def needs(flag: str, meaning: str, **settings) -> dict[str, dict]:
-        return {flag: {"required": True, "help": meaning, **settings}}
-
-    def takes(flag: str, meaning: str, **settings) -> dict[str, dict]:
-        return {flag: {"help": meaning, **settings}}
-
-    def switch(flag: str, meaning: str) -> dict[str, dict]:
-        return takes(flag, meaning, action="store_true")
-
-    data, folder = needs("--data", "folder of the raw dataset"), needs("--folder", "folder of the monthly files")
-    table, namespace = needs("--table", "table to write"), needs("--namespace", "namespace of the tables")
-    service = needs("--service", "trip service", choices=_FILE_COLUMNS)
-    taxi_service = needs("--service", "taxi service", choices=_PUBLISHERS)
-    services = needs("--services", "trip services", nargs="+")
-    jdbc = takes("--jdbc-url", "write the table to this database instead of the catalog")
-    connections = takes("--connections", "requests under way at once", type=int, default=16)
-    pipeline = folder | services | namespace | needs("--payments", "CSV file of the payment lookup")
-    topic = needs("--topic", "topic folder, or topic name with --kafka") | takes("--kafka", "bootstrap servers")
-    progress = table | needs("--checkpoint", "folder for saved progress") | switch("--live", "keep running")
-    consumer = topic | progress | takes("--start", "first position", choices=("earliest", "latest"), default="earliest")
-
-    command(load_files, takes("patterns", "file name patterns", nargs="+"), service, table, jdbc)
-    command(convert_csv, service, folder, needs("--parquet-folder", "folder for the converted months"), namespace)
-    command(ingest, folder, services, table, takes("--start", "date in the first month"), takes("--end", "in the last"))
-    command(load_api, takes("urls", "one URL per feed", nargs="+"), table, connections)
-    command(load_books, takes("url", "lookup URL"), needs("--keys", "file of identifiers"), namespace, connections)
-    command(
-        build_warehouse,
-        data | namespace,
-        takes("--raw-namespace", "take the raw trip tables from here, and only the lookups from --data"),
-        switch("--incremental", "merge only newer trips into the fact"),
-    )
-    command(test_warehouse, namespace)
-    command(
-        run_window,
-        pipeline | needs("--start", "first day") | needs("--end", "day after the last"),
-        switch("--full-refresh", "rebuild the tables from this window alone"),
-    )
-    command(backfill, pipeline, needs("--dates", "bounds of successive windows", nargs="+"))
-    command(publish, data, taxi_service, topic, needs("--set-aside", "table for rows that cannot be encoded"))
-    command(stream_rides, taxi_service, consumer, jdbc, switch("--lenient", "accept missing and extra keys"))
-    command(
-        stream_windows,
-        takes("windows", "what to compute", choices=_WINDOW_JOBS) | consumer | jdbc,
-        switch("--closed-only", "append each window once, when it closes"),
-    )
-    command(stream_sessions, consumer)
-    command(stream_boroughs, data, consumer, jdbc)
-    command(stream_mart, data, progress, *(needs(f"--{name}-folder", "folder to watch") for name in _PUBLISHERS))
-    command(
-        report,
-        takes("name", "one of: %(choices)s", choices=sorted(REPORTS), metavar="NAME") | data,
-        takes("--set", "change a default", nargs="+", default=[], metavar="KEY=VALUE"),
-        takes("--table", "store all rows in this table"),
-    )
+    subparsers = parser.add_subparsers(required=True, metavar="JOB")
+    for command in COMMANDS:
+        subparser = subparsers.add_parser(command.name, help=command.summary, description=command.summary)
+        subparser.set_defaults(job=command.job)
+        for option in command.options:
+            subparser.add_argument(option.flag, **option.settings)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return its exit status."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(settings={"spark.sql.catalogImplementation": "hive"})
     checks = args.job(spark, args)
     return 0 if checks is None or checks.passed else 1
-
-
-def _database_table(spark: SparkSession, args: Namespace) -> DatabaseTable | None:
-    """Credentials come from Spark settings, to keep them off the command line."""
-    if not args.jdbc_url:
-        return None
-    login = {key: value for key in ("user", "password") if (value := spark.conf.get(f"spark.tripmill.jdbc.{key}", None))}
-    return DatabaseTable(Database(spark, args.jdbc_url, login), args.table)
-
-
-def _pipeline(spark: SparkSession, args: Namespace) -> IntervalPipeline:
-    payments = read_csv_lookup(spark, args.payments, dataset.SCHEMAS["payment_lookup"])
-    return IntervalPipeline(spark, args.folder, args.services, payments, args.namespace)
-
-
-def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return KafkaTopic(spark, args.kafka, args.topic) if args.kafka else FolderTopic(spark, args.topic)
-
-
-def _run(args: Namespace) -> Run:
-    return Run(args.checkpoint, args.live, args.start)

@@ -20,6 +20,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def base_name(path: str) -> str:
+    """The last part of `path`."""
     return path.rstrip("/").rpartition("/")[2]
 
 
@@ -29,11 +30,13 @@ def escape_glob(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at `path`."""
     filesystem, location = hadoop_path(spark, path)
     return filesystem.exists(location)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless `path` exists already."""
     filesystem, location = hadoop_path(spark, path)
     filesystem.createNewFile(location)
 

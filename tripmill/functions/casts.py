@@ -71,12 +71,22 @@ def as_text(value: Column, source: T.DataType) -> Column:
 def strict_cast_sql(column: str, source: T.DataType, target: str) -> str:
     """SQL that converts `column` and, under ANSI mode, fails on a value that does not fit.
 
-    Floats are rounded to the nearest integer instead of truncated. They become money by way of whole
-    thousandths, because a direct cast to decimal prints and parses every value and is four times slower.
+    Floats are rounded to the nearest integer instead of truncated.
     """
-    if isinstance(source, (T.DoubleType, T.FloatType)):
-        if target in ("int", "bigint"):
-            column = f"rint({column})"
-        elif target == MONEY:
-            column = f"CAST(CAST(rint({column} * 1000D) AS bigint) AS decimal(18,0)) * 0.001"
+    if isinstance(source, (T.DoubleType, T.FloatType)) and target in ("int", "bigint"):
+        return f"CAST(rint({column}) AS {target})"
+    if isinstance(source, T.DoubleType) and target == MONEY:
+        return _money_sql(column)
     return f"CAST({column} AS {target})"
+
+
+def _money_sql(amount: str) -> str:
+    """Spark casts a double to a decimal by printing and parsing it, and lets NaN through as null.
+
+    An interval is a fixed-point number, so the way through one is many times faster and refuses NaN.
+    Only amounts too large for it to hold exactly are cast directly.
+    """
+    return (
+        f"IF(abs({amount}) >= 1E9 AND abs({amount}) < double('inf'), CAST({amount} AS {MONEY}), "
+        f"CAST(INTERVAL '1' SECOND * {amount} AS {MONEY}))"
+    )

@@ -26,9 +26,11 @@ def strict_time(text: str) -> str:
 
 
 def whole_number(text: str) -> str:
+    """Digits, which may end in '.0', as a BIGINT; else null."""
     digits = f"TRY_CAST(split_part({text}, '.', 1) AS BIGINT)"
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+([.]0)?') THEN {digits} END"
 
 
 def number(text: str) -> str:
+    """A plain decimal number as a DOUBLE; else null."""
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+([.][0-9]+)?') THEN TRY_CAST({text} AS DOUBLE) END"

@@ -2,20 +2,26 @@
 
 Spark's parsers stop after the first value and overlook whatever follows it. Text is therefore parsed
 inside an array that ends with a known mark: any remainder breaks the syntax or displaces the mark.
-They also turn a number into a string on request, so strings are read as variants, which keep their type.
+They also turn a number into a string on request, so values are read as variants, which keep their type.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions.names import quoted
-
 _END_MARK = "end_of_document_5f0c7d1e"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+
+# For each type, a pattern that matches its everyday JSON values and nothing that `typed` would refuse.
+PLAIN_VALUES = {
+    "int": r"-?+(?:[1-9][0-9]{0,8}+|0)",
+    "bigint": r"-?+(?:[1-9][0-9]{0,14}+|0)",
+    "double": r"-?+(?:[1-9][0-9]{0,14}+|0)(?:\.[0-9]{1,20}+)?+",
+    "string": r'"[ -!#-\[\]-~]*+"',
+}
 
 
 def is_document(text: Column) -> Column:
@@ -25,28 +31,20 @@ def is_document(text: Column) -> Column:
 
 def parse_document(text: Column, sql_type: str = "variant") -> Column:
     """`text` as a variant, or as a map or array of them; null unless it is exactly one such value."""
-    return _bind(
-        _marked_variant(text), lambda pair: F.when(_ends_with_mark(pair), F.try_variant_get(pair, "$[0]", sql_type))
-    )
 
+    def first_of(pair: Column) -> Column:
+        return F.when(_ends_with_mark(pair), F.try_variant_get(pair, "$[0]", sql_type))
 
-def parse_record(text: Column, fields: Mapping[str, str]) -> Column:
-    """A struct of `fields`, or null unless `text` is one JSON object in which each is absent, null or well typed.
+    return computed_once(_marked_variant(text), first_of)
 
-    Types are judged as by `typed`. Keys are case-sensitive and undeclared ones are ignored.
-    """
-    declared = [f"{quoted(name)}: {'variant' if kind == 'string' else kind}" for name, kind in fields.items()]
-    schema = f"pair array<struct<{', '.join([*declared, f'{_END_MARK}: boolean'])}>>, bad string"
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
 
-    def record_of(parsed: Column) -> Column:
-        record, last = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
-        sound = parsed["bad"].isNull() & record.isNotNull() & last[_END_MARK]
-        for name in (name for name, kind in fields.items() if kind == "string"):
-            sound &= ~is_filled(record[name]) | (F.schema_of_variant(record[name]) == "STRING")
-        return F.when(sound, F.struct(*(record[name].cast(kind).alias(name) for name, kind in fields.items())))
+def spells_object(text: Column, value_patterns: Mapping[str, str]) -> Column:
+    """True if `text` is an object with exactly these keys, in this order, whose values match their patterns.
 
-    return _bind(F.from_json(wrapped, schema, _STANDARD_JSON), record_of)
+    It is false for any other spelling, valid or not, and costs a fraction of checking parsed values.
+    """
+    pairs = (f'"{re.escape(key)}": ?+(?:{pattern})' for key, pattern in value_patterns.items())
+    return text.isNotNull() & text.rlike(r"\A\{" + ", ?+".join(pairs) + r"\}\z")
 
 
 def members(value: Column) -> Column:
@@ -86,14 +84,17 @@ def is_filled(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` mentions it.
+
+    Spark shares a repeated expression by itself, but not one that lies inside a conditional branch.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def _marked_variant(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
 def _ends_with_mark(pair: Column) -> Column:
     return F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-
-
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]

@@ -27,6 +27,7 @@ def as_datetime(moment: Moment) -> datetime:
 
 
 def time_literal(moment: Moment) -> Column:
+    """`moment` as a zone-less constant. `F.lit` would read a datetime in the machine's zone."""
     return F.lit(as_datetime(moment).isoformat()).cast("timestamp_ntz")
 
 
@@ -50,6 +51,7 @@ def in_calendar(column: str, year: int | None = None, month: int | None = None)
 
 
 def month_start(moment: Column | str) -> Column:
+    """The date on which the month of `moment` begins."""
     return F.trunc(F.to_date(moment), "month")
 
 
@@ -59,6 +61,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def to_epoch_millis(moment: Column) -> Column:
+    """Whole milliseconds since 1970, rounded down."""
     return F.floor((moment - F.expr(_EPOCH)).cast("decimal(20,6)") * 1000).cast("bigint")
 
 
@@ -68,6 +71,7 @@ def valid_epoch_millis(millis: Column) -> Column:
 
 
 def from_epoch_millis(millis: Column) -> Column:
+    """The time that many milliseconds after 1970, or null if there is none."""
     return F.timestamp_add("MILLISECOND", valid_epoch_millis(millis), F.expr(_EPOCH))
 
 

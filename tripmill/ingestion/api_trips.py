@@ -68,12 +68,13 @@ def api_trips(responses: DataFrame) -> DataFrame:
 
 
 def read_api_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips in a raw dataset's recorded answers."""
     return api_trips(read_table(spark, data_dir, "trip_api_pages"))
 
 
-def load_api_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the trips table with every feed's trips up to its first empty page."""
-    return replace_table(read_api_trips(spark, data_dir), Workspace(spark).table("api_trips"))
+def load_api_trips(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Replace `api_trips` with every feed's trips up to its first empty page."""
+    return replace_table(read_api_trips(spark, data_dir), Workspace(spark, namespace).table("api_trips"))
 
 
 def _field(name: str, kind: str) -> Column:

@@ -48,7 +48,8 @@ def latest_records(responses: DataFrame) -> DataFrame:
 
 def book_rows(records: DataFrame) -> DataFrame:
     """The scalar fields of each record, nested ones flattened. A missing or wrongly typed one is null."""
-    fields = [typed(member(F.col("record"), *path), kind).alias(SEPARATOR.join(path)) for path, kind in BOOK_FIELDS.items()]
+    record = F.col("record")
+    fields = [typed(member(record, *path), kind).alias(SEPARATOR.join(path)) for path, kind in BOOK_FIELDS.items()]
     return records.select("bibkey", "request_id", *fields)
 
 
@@ -77,15 +78,16 @@ def replace_inferred_tables(responses: DataFrame, namespace: str) -> dict[str, D
     return _replace_tables(responses.sparkSession, tables, namespace)
 
 
-def load_book_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_book_records(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Replace the books table with one flattened row per identifier."""
     records = latest_records(read_table(spark, data_dir, "book_responses"))
-    return replace_table(book_rows(records), Workspace(spark).table(BOOKS))
+    return replace_table(book_rows(records), Workspace(spark, namespace).table(BOOKS))
 
 
-def book_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_child_rows(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Store the lists of the book records as child tables, and return their rows together."""
-    stored = replace_child_tables(read_table(spark, data_dir, "book_responses"), Workspace(spark).namespace)
+    responses = read_table(spark, data_dir, "book_responses")
+    stored = replace_child_tables(responses, Workspace(spark, namespace).namespace)
     return union_all(rows.select(F.lit(name).alias("child_table"), "*") for name, rows in stored.items())
 
 
@@ -95,9 +97,10 @@ def infer_json_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_tables(answers, "record", BOOKS)
 
 
-def load_inferred_book_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_inferred_book_tables(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Load the book records without a declared schema, and list each stored table's columns and rows."""
-    stored = replace_inferred_tables(read_table(spark, data_dir, "book_responses"), Workspace(spark).namespace)
+    responses = read_table(spark, data_dir, "book_responses")
+    stored = replace_inferred_tables(responses, Workspace(spark, namespace).namespace)
     listing = empty_frame(spark, StructType.fromDDL("table_name string, columns string, row_count bigint"))
     for name, rows in stored.items():
         listing = listing.union(rows.agg(F.lit(name), F.lit(",".join(rows.columns)), F.count("*")))

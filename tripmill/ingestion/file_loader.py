@@ -85,9 +85,13 @@ def _declared_fields(lines: DataFrame, header: Header, schema: StructType) -> Da
 
 def _typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, and `_refusal`: null for a good line, else its file, text and reason."""
-    texts = {name: F.col("_source.texts")[place] for place, name in enumerate(schema.names)}
-    values = {field.name: parse_text(texts[field.name], field.dataType) for field in schema}
-    problems = [F.when(text.isNotNull() & F.col(name).isNull(), f"wrong type in {name}") for name, text in texts.items()]
+    values = {
+        field.name: parse_text(F.expr(f"_source.texts[{place}]"), field.dataType) for place, field in enumerate(schema)
+    }
+    problems = [
+        F.when(F.expr(f"_source.texts[{place}] IS NOT NULL AND {quoted(name)} IS NULL"), f"wrong type in {name}")
+        for place, name in enumerate(schema.names)
+    ]
     refusal = F.struct("_source.file_name", "_source.line", F.col("_reason").alias("reason"))
     return (
         lines.select(F.struct("*").alias("_source"))

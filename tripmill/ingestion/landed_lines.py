@@ -6,7 +6,7 @@ The landing format has no comma or quote inside a field.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmill.functions.casts import safe_cast
 from tripmill.functions.inference import narrowest_type, text_evidence
-from tripmill.functions.names import quoted
+from tripmill.functions.names import quoted, sql_text
 from tripmill.ingestion.aliases import TRIP_ALIASES
 from tripmill.operators.columns import with_computed
 from tripmill.sinks.tables import replace_table
@@ -29,18 +29,18 @@ def canonical_lines(
 
     A `pass_through` column keeps its own name, and is null in files where it was taken as an alias.
     """
-    places = {name: F.coalesce(*map(_place_of, candidates)) for name, candidates in aliases.items()}
-    taken = F.array(*places.values())
-    untaken = {name: F.when(F.array_position(taken, _place_of(name)) == 0, _place_of(name)) for name in pass_through}
-    return _pick_fields(lines, places | untaken).drop("file_name")
+    taken = _first_places(aliases.values())
+    own_places = _first_places([name] for name in pass_through)
+    untaken = F.transform(own_places, lambda place: F.when(~F.array_contains(taken, place), place))
+    return _pick_fields(lines, [*aliases, *pass_through], F.concat(taken, untaken)).drop("file_name")
 
 
 def column_types(lines: DataFrame) -> DataFrame:
     """Per file and header column, the number of filled values and the narrowest type that fits them all."""
     fields = with_computed(lines, fields=_split_fields(), names=_split(F.col("header_line")))
     fields = fields.withColumn("fields", F.when(F.size("fields") == F.size("names"), F.col("fields")))
-    cells = fields.select("file_name", "fields", F.posexplode("names").alias("index", "column_name")).select(
-        "file_name", (F.col("index") + 1).alias("column_no"), "column_name", _field_at(F.col("index") + 1).alias("text")
+    cells = fields.select("file_name", "fields", F.posexplode("names").alias("index", "column_name")).selectExpr(
+        "file_name", "index + 1 AS column_no", "column_name", "nullif(get(fields, index), '') AS text"
     )
     return cells.groupBy("file_name", "column_no", "column_name").agg(
         narrowest_type(text_evidence(F.col("text"))).alias("inferred_type"), F.count("text").alias("filled_values")
@@ -53,12 +53,13 @@ def typed_lines(lines: DataFrame, columns: str, strict: bool = False) -> DataFra
     Such a field becomes null, or fails the job if `strict`. Nothing is trimmed.
     """
     schema = StructType.fromDDL(columns)
-    texts = _pick_fields(lines, {f"_{name}_text": _place_of(name.lower()) for name in schema.names})
-    typed = texts.withColumns(
-        {field.name: safe_cast(F.col(f"_{field.name}_text"), StringType(), field.dataType, strict) for field in schema}
+    texts = {name: f"_{name}_text" for name in schema.names}
+    picked = _pick_fields(lines, list(texts.values()), _first_places([name.lower()] for name in schema.names))
+    typed = picked.withColumns(
+        {field.name: safe_cast(F.col(texts[field.name]), StringType(), field.dataType, strict) for field in schema}
     )
-    failures = F.array_compact(F.array(*map(_failure, schema)))
-    return typed.select("line_id", "file_name", *schema.names, failures.alias("failures"))
+    failures = ", ".join(_failure_sql(field, texts[field.name]) for field in schema)
+    return typed.selectExpr("line_id", "file_name", *schema.names, f"array_compact(array({failures})) AS failures")
 
 
 def conversion_failures(typed: DataFrame) -> DataFrame:
@@ -67,9 +68,11 @@ def conversion_failures(typed: DataFrame) -> DataFrame:
     return failed.select("line_id", "column_name", "file_name", "wanted_type", "raw_text")
 
 
-def normalize_column_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the landed lines of all sources under the 20 canonical column names."""
-    return canonical_lines(read_table(spark, data_dir, "trip_csv_lines"), pass_through=("airport_fee", "total_amounts"))
+def normalize_column_aliases(
+    spark: SparkSession, data_dir: str, *, pass_through: Sequence[str] = ("airport_fee", "total_amounts")
+) -> DataFrame:
+    """Bring the landed lines of all sources under the 20 canonical column names, followed by `pass_through`."""
+    return canonical_lines(read_table(spark, data_dir, "trip_csv_lines"), pass_through=pass_through)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +80,13 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types(read_table(spark, data_dir, "trip_csv_lines"))
 
 
-def safe_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def safe_cast_failures(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, namespace: str | None = None
+) -> DataFrame:
     """Store the landed yellow lines with their declared types, and list each value that did not convert."""
     lines = read_table(spark, data_dir, "trip_csv_lines").where(F.col("file_name").startswith("yellow_"))
-    return conversion_failures(replace_table(typed_lines(lines, YELLOW_COLUMNS), Workspace(spark).table("typed_lines")))
+    typed = typed_lines(lines, YELLOW_COLUMNS, strict)
+    return conversion_failures(replace_table(typed, Workspace(spark, namespace).table("typed_yellow_lines")))
 
 
 def _split(line: Column) -> Column:
@@ -91,34 +97,27 @@ def _split_fields() -> Column:
     return F.when(F.col("data_line") != "", _split(F.col("data_line")))
 
 
-def _pick_fields(lines: DataFrame, places: Mapping[str, Column]) -> DataFrame:
-    """`line_id`, `file_name` and the fields at `places`, for the non-empty lines that are as wide as their header.
+def _pick_fields(lines: DataFrame, columns: Sequence[str], places: Column) -> DataFrame:
+    """`line_id`, `file_name` and `columns` as text, for the non-empty lines that are as wide as their header.
 
-    A place is an expression over `names`, the header in lower case. It is worked out once per distinct header.
+    `places` is an array expression over `names`, the header in lower case, with each column's place
+    in the line. It is worked out once per distinct header.
     """
     headers = lines.select("header_line").distinct().withColumn("names", _split(F.lower("header_line")))
-    layouts = headers.select("header_line", F.size("names").alias("width"), F.array(*places.values()).alias("places"))
+    layouts = headers.select("header_line", F.size("names").alias("width"), places.alias("places"))
     split = with_computed(lines.join(materialize(layouts), "header_line"), fields=_split_fields())
-    picked = F.transform("places", _field_at).alias("picked")
-    return (
-        split.where(F.size("fields") == F.col("width"))
-        .select("line_id", "file_name", picked)
-        .selectExpr("line_id", "file_name", *(f"picked[{index}] AS {quoted(name)}" for index, name in enumerate(places)))
-    )
+    picked = (f"nullif(get(fields, get(places, {index})), '') AS {quoted(name)}" for index, name in enumerate(columns))
+    return split.where("size(fields) = width").selectExpr("line_id", "file_name", *picked)
 
 
-def _place_of(name: str) -> Column:
-    return F.nullifzero(F.array_position("names", name)).cast("int")
+def _first_places(spellings: Iterable[Sequence[str]]) -> Column:
+    """For each column's spellings, the index of the first that is among `names`, or -1 if none is."""
+    lists = ", ".join(f"array({', '.join(map(sql_text, candidates))})" for candidates in spellings)
+    first_found = "aggregate(candidates, 0, (found, name) -> if(found > 0, found, int(array_position(names, name))))"
+    return F.expr(f"transform(CAST(array({lists}) AS array<array<string>>), candidates -> {first_found} - 1)")
 
 
-def _field_at(place: Column) -> Column:
-    return F.nullif(F.get("fields", place - 1), F.lit(""))
-
-
-def _failure(field: StructField) -> Column:
-    text = F.col(f"_{field.name}_text")
-    wanted_type = field.dataType.simpleString().removesuffix("_ntz")
-    details = F.struct(
-        F.lit(field.name.lower()).alias("column_name"), F.lit(wanted_type).alias("wanted_type"), text.alias("raw_text")
-    )
-    return F.when(text.isNotNull() & F.col(field.name).isNull(), details)
+def _failure_sql(field: StructField, text: str) -> str:
+    name, wanted_type = sql_text(field.name.lower()), sql_text(field.dataType.simpleString().removesuffix("_ntz"))
+    details = f"struct({name} AS column_name, {wanted_type} AS wanted_type, {quoted(text)} AS raw_text)"
+    return f"if({quoted(text)} IS NOT NULL AND {quoted(field.name)} IS NULL, {details}, NULL)"

@@ -22,24 +22,27 @@ HALF_LIFE_DAYS = 28
 WEEKDAY_PRIOR_TRIPS = 100.0
 
 
+def hourly_profiles(pickups: DataFrame) -> DataFrame:
+    """Each `pulocationid` with enough `trips`, and its `profile`: the 24 shares of them by hour of day."""
+    by_hour = pickups.dropna().groupBy("pulocationid", F.hour("pickup_datetime").alias("hour")).count()
+    shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in range(24))
+    return (
+        by_hour.groupBy("pulocationid")
+        .agg(F.sum("count").alias("trips"), F.expr(f"array({shares})").alias("profile"))
+        .where(F.col("trips") >= MIN_PROFILE_TRIPS)
+    )
+
+
 def zone_demand_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
     """Cluster the pickup locations by how their taxi pickups spread over the 24 hours of the day.
 
     Clusters are numbered from 1 in the order of their smallest location.
     """
     pickups = union_all(
-        read_raw_trips(spark, data_dir, service).select("pulocationid", F.hour("pickup_datetime").alias("hour"))
+        read_raw_trips(spark, data_dir, service).select("pulocationid", "pickup_datetime")
         for service in ("yellow", "green")
     )
-    profiles = checkpoint(
-        pickups.dropna()
-        .groupBy("pulocationid", "hour")
-        .count()
-        .groupBy("pulocationid")
-        .agg(F.sum("count").alias("trips"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"))
-        .where(F.col("trips") >= MIN_PROFILE_TRIPS)
-        .selectExpr("pulocationid", "trips", "transform(sequence(0, 23), h -> zeroifnull(by_hour[h]) / trips) AS profile")
-    )
+    profiles = checkpoint(hourly_profiles(pickups))
     assigned = k_means(profiles, "profile", clusters)
     smallest = dict(assigned.groupBy("cluster").agg(F.min("pulocationid")).collect())
     in_order = F.lit(sorted(smallest, key=smallest.get)).cast("array<int>")

@@ -42,5 +42,8 @@ def fhv_base_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     linked = look_up(trips, "base_number", connected_components(pairs.select(*bases)), "node", group_id="component")
     grouped = checkpoint(linked.withColumn("group_id", F.coalesce("group_id", "base_number")))
-    totals = grouped.groupBy("group_id").agg(F.count("*").alias("group_bases"), F.sum("base_trips").alias("group_trips"))
-    return grouped.join(totals, "group_id").select("base_number", "group_id", "group_bases", "base_trips", "group_trips")
+    totals = grouped.groupBy("group_id").agg(
+        F.count("*").alias("group_bases"), F.sum("base_trips").alias("group_trips")
+    )
+    columns = ("base_number", "group_id", "group_bases", "base_trips", "group_trips")
+    return grouped.join(totals, "group_id").select(*columns)

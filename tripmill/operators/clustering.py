@@ -71,4 +71,7 @@ def _best_start(vectors: np.ndarray, weights: np.ndarray, clusters: int) -> np.n
                 centres[cluster] = np.average(vectors[nearest == cluster], axis=0, weights=weights[nearest == cluster])
         return centres
 
-    return min((one_start() for _ in range(STARTS)), key=lambda centres: weights @ squared_distances(centres).min(axis=1))
+    def squared_error(centres: np.ndarray) -> float:
+        return weights @ squared_distances(centres).min(axis=1)
+
+    return min((one_start() for _ in range(STARTS)), key=squared_error)

@@ -62,6 +62,7 @@ def conform(rows: DataFrame, schema: T.StructType, strict: bool = True) -> DataF
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A frame with the columns of `schema` and no rows."""
     return conform(spark.range(0).drop("id"), schema)
 
 

@@ -84,7 +84,8 @@ def _open_levels(nodes: DataFrame) -> DataFrame:
 
 def _open_objects(nodes: DataFrame) -> DataFrame:
     """Replace each object by its fields. An empty one leaves a null value."""
-    fields = nodes.withColumn("inner", members(F.col("value"))).select("*", F.explode_outer("inner").alias("name", "child"))
+    objects = nodes.withColumn("inner", members(F.col("value")))
+    fields = objects.select("*", F.explode_outer("inner").alias("name", "child"))
     path = F.when(F.col("name").isNull(), F.col("path")).otherwise(F.concat_ws(SEPARATOR, "path", F.lower("name")))
     return fields.select("key", "list_path", "table_name", path.alias("path"), _own_value_or_child())
 

@@ -35,9 +35,10 @@ def ranked_with_copies(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
     counted = with_sum_before(distinct, order, F.col("_copies"), "_rows_before")
     last = F.col("_rows_before") + F.col("_copies")
-    chunks = counted.withColumn(
-        "_chunk_start", F.explode(F.sequence(F.col("_rows_before") + 1, last, F.lit(COPIES_PER_CHUNK)))
-    ).repartition("_chunk_start")
+    chunk_starts = F.sequence(F.col("_rows_before") + 1, last, F.lit(COPIES_PER_CHUNK))
+    # Without a stated number of tasks, Spark would merge the chunks again, since they are tiny until expanded.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = counted.withColumn("_chunk_start", F.explode(chunk_starts)).repartition(tasks, "_chunk_start")
     numbers = F.sequence("_chunk_start", F.least(F.col("_chunk_start") + COPIES_PER_CHUNK - 1, last))
     return chunks.select(F.explode(numbers).alias("rank_no"), *columns)
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.plans.staging import taxi_records, with_warehouse_types
-from tripmill.plans.trips import TRIP_KEY, winning_records
-from tripmill.sinks.incremental import IncrementalTable
+from tripmill.plans.trips import TRIP_KEY, monthly_trip_table, winning_records_by_month
+from tripmill.sources.dataset import read_taxi_tables
+from tripmill.workspace import Workspace
 
 DELIVERED_COLUMNS = (
     "service_type",
@@ -31,7 +33,21 @@ def merge_delivery(raw: Mapping[str, DataFrame], name: str) -> DataFrame:
     Unlike the incremental fact this takes in late trips, and a corrected trip replaces the stored one
     entirely. Within the batch the latest file wins. Only the months that the batch touches are rewritten.
     """
-    latest = winning_records(taxi_records(raw, "file_month"), F.desc("file_month"))
-    table = IncrementalTable(latest.sparkSession, name, "pickup_datetime")
+    latest = winning_records_by_month(taxi_records(raw, "file_month"), F.desc("file_month"))
+    table = monthly_trip_table(latest.sparkSession, name)
     table.merge(with_warehouse_types(latest.select(*DELIVERED_COLUMNS)), TRIP_KEY)
     return table.read()
+
+
+def merge_trip_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_ends: Sequence[str] = ("2019-11", "2024-02"),
+    namespace: str | None = None,
+) -> DataFrame:
+    """Merge all monthly files into `delivered_trips` in batches: through each of `batch_ends`, then the rest."""
+    name = Workspace(spark, namespace).table("delivered_trips")
+    for after, through in pairwise((None, *batch_ends, None)):
+        merge_delivery(read_taxi_tables(spark, data_dir, after, through), name)
+    return monthly_trip_table(spark, name).read()

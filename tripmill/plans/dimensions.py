@@ -20,10 +20,12 @@ UNKNOWN_ZONE = "Unknown Zone"
 
 
 def zone_dimension(lookup: DataFrame) -> DataFrame:
+    """The zone lookup under the warehouse's key, `location_id`."""
     return lookup.select(F.col("locationid").cast("int").alias("location_id"), "borough", "zone", "service_zone")
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone dimension of a raw dataset."""
     return zone_dimension(read_table(spark, data_dir, "zone_lookup"))
 
 
@@ -45,10 +47,11 @@ def vendor_name(vendor_id: Column) -> Column:
 
 
 def vendor_dimension(staged: DataFrame) -> DataFrame:
+    """The vendors that occur in staged trips, with their names."""
     return staged.select("vendor_id").distinct().withColumn("vendor_name", vendor_name(F.col("vendor_id")))
 
 
-def dim_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the vendors that occur in staged trips, with their names."""
+def dim_vendors(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Replace `dim_vendors` with the vendors of both taxi services."""
     vendors = vendor_dimension(unioned_trips(read_taxi_tables(spark, data_dir)))
-    return replace_table(vendors, Workspace(spark).table("dim_vendors"))
+    return replace_table(vendors, Workspace(spark, namespace).table("dim_vendors"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +13,9 @@ from tripmill.functions.keys import surrogate_key
 from tripmill.functions.times import minute_boundaries, time_literal
 from tripmill.operators.keyed import look_up
 from tripmill.plans.dimensions import read_zones
-from tripmill.plans.staging import CHARGES
-from tripmill.plans.trips import distinct_trips
-from tripmill.quality.schema_contract import enforce_contract
-from tripmill.sinks.incremental import IncrementalTable
+from tripmill.plans.staging import CHARGES, taxi_records, with_warehouse_types
+from tripmill.plans.trips import monthly_trip_table, winning_records_by_month
+from tripmill.quality.schema_contract import ContractBroken, enforce_contract
 from tripmill.sources.dataset import read_table, read_taxi_tables
 from tripmill.workspace import Workspace
 
@@ -35,6 +35,7 @@ UNKNOWN_PAYMENT = "Unknown"
 
 
 def with_default_payment(trips: DataFrame) -> DataFrame:
+    """Read a null payment type as `DEFAULT_PAYMENT_TYPE`."""
     return trips.fillna({"payment_type": DEFAULT_PAYMENT_TYPE})
 
 
@@ -50,10 +51,11 @@ def with_payment_description(trips: DataFrame, payments: DataFrame) -> DataFrame
     return described.fillna({"payment_type_description": UNKNOWN_PAYMENT})
 
 
-def keyed_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
-    """Distinct trips with their `trip_id` and payment description."""
+def keyed_trips(raw: Mapping[str, DataFrame], payments: DataFrame) -> DataFrame:
+    """The distinct trips of the raw taxi tables, with their `trip_id` and payment description."""
+    trips = with_warehouse_types(winning_records_by_month(taxi_records(raw))).drop("congestion_surcharge")
     trip_id = surrogate_key(*map(F.col, ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")))
-    return with_payment_description(trips.select(trip_id.alias("trip_id"), "*").drop("congestion_surcharge"), payments)
+    return with_payment_description(trips.select(trip_id.alias("trip_id"), "*"), payments)
 
 
 def trip_fact(keyed: DataFrame, zones: DataFrame) -> DataFrame:
@@ -67,13 +69,20 @@ def trip_fact(keyed: DataFrame, zones: DataFrame) -> DataFrame:
     return fact
 
 
-def fact_table(spark: SparkSession, name: str) -> IncrementalTable:
-    return IncrementalTable(spark, name, "pickup_datetime")
+def fact_from_raw(raw: Mapping[str, DataFrame], zones: DataFrame, payments: DataFrame) -> DataFrame:
+    """The whole path from raw taxi tables to the fact, as one plan that shuffles only raw columns."""
+    return trip_fact(keyed_trips(raw, payments), zones)
+
+
+def read_fact(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
+    """The fact of a raw dataset, or of its monthly files up to and including `through`."""
+    raw, payments = read_taxi_tables(spark, data_dir, through=through), read_table(spark, data_dir, "payment_lookup")
+    return fact_from_raw(raw, read_zones(spark, data_dir), payments)
 
 
 def replace_fact(fact: DataFrame, name: str) -> DataFrame:
     """Replace the stored fact and return it. A `fact` that breaks `FACT_COLUMNS` is refused unwritten."""
-    table = fact_table(fact.sparkSession, name)
+    table = monthly_trip_table(fact.sparkSession, name)
     table.replace(enforce_contract(fact, FACT_COLUMNS))
     return table.read()
 
@@ -84,7 +93,7 @@ def merge_newer_trips(fact: DataFrame, name: str) -> DataFrame:
     An absent or empty fact takes all trips. Late rows and corrections at or before that mark wait for
     the next full build. The mark reaches the scans under `fact`, so older records are not shuffled.
     """
-    table = fact_table(fact.sparkSession, name)
+    table = monthly_trip_table(fact.sparkSession, name)
     fact = enforce_contract(fact, FACT_COLUMNS)
     mark = table.latest_time()
     if mark is not None:
@@ -94,16 +103,40 @@ def merge_newer_trips(fact: DataFrame, name: str) -> DataFrame:
     return table.read()
 
 
-def fact_from_raw(raw: Mapping[str, DataFrame], zones: DataFrame, payments: DataFrame) -> DataFrame:
-    """The whole path from raw taxi tables to the fact, as one plan with one shuffle."""
-    return trip_fact(keyed_trips(distinct_trips(raw), payments), zones)
-
-
-def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    payments = read_table(spark, data_dir, "payment_lookup")
-    return fact_from_raw(read_taxi_tables(spark, data_dir), read_zones(spark, data_dir), payments)
+def offer_facts(spark: SparkSession, candidates: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Try to replace the stored fact with each candidate in turn, and report instead of raising.
 
-
-def trip_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the trip fact from the raw taxi tables."""
-    return replace_fact(read_fact(spark, data_dir), Workspace(spark).table("fct_trips"))
+    A candidate's row says whether it was `accepted`, else the `column_name` and `problem` of its first
+    breach, and how many `stored_rows` the table has after the attempt.
+    """
+    attempts = []
+    for candidate, fact in candidates.items():
+        column = problem = None
+        try:
+            replace_fact(fact, name)
+        except ContractBroken as refusal:
+            column, problem = refusal.breaches[0]
+        stored_rows = spark.table(name).count() if spark.catalog.tableExists(name) else 0
+        outcome = {"accepted": problem is None, "column_name": column, "problem": problem, "stored_rows": stored_rows}
+        attempts.append({"candidate": candidate, **outcome})
+    columns = "candidate string, accepted boolean, column_name string, problem string, stored_rows bigint"
+    return spark.createDataFrame(pa.Table.from_pylist(attempts), columns)
+
+
+def trip_fact_build(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Build the trip fact from the raw taxi tables and replace `fct_trips` with it."""
+    return replace_fact(read_fact(spark, data_dir), Workspace(spark, namespace).table("fct_trips"))
+
+
+def trip_fact_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    refreshed_at: Sequence[str] = ("2019-12", "2024-02"),
+    namespace: str | None = None,
+) -> DataFrame:
+    """Catch `fct_trips` up in steps: a refresh as of each monthly file in `refreshed_at`, then one over all files."""
+    name = Workspace(spark, namespace).table("fct_trips")
+    for month in refreshed_at:
+        merge_newer_trips(read_fact(spark, data_dir, through=month), name)
+    return merge_newer_trips(read_fact(spark, data_dir), name)

@@ -12,6 +12,7 @@ from tripmill.sources.dataset import FHV_COLUMNS
 
 
 def staged_fhv_checks() -> list[Check]:
+    """The data tests of `stg_fhv_tripdata`."""
     return [not_null("dispatching_base_number"), not_null("pickup_datetime")]
 
 

@@ -42,7 +42,7 @@ def zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the monthly revenue mart straight from the raw taxi tables."""
+def monthly_zone_revenue(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Build the monthly revenue mart straight from the raw taxi tables, and replace its table."""
     mart = zone_revenue(read_trips(spark, data_dir), read_zones(spark, data_dir))
-    return replace_table(mart, Workspace(spark).table("fct_monthly_zone_revenue"))
+    return replace_table(mart, Workspace(spark, namespace).table("fct_monthly_zone_revenue"))

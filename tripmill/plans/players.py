@@ -24,14 +24,14 @@ def build_player_stats(profiles: DataFrame, table: str) -> CheckReport:
     return run_checks(table, stats, suite).logged()
 
 
-def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_stats(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Store and check the number of player profiles per name."""
-    table = Workspace(spark).table("player_stats")
+    table = Workspace(spark, namespace).table("player_stats")
     build_player_stats(read_table(spark, data_dir, "player_profiles"), table)
     return spark.table(table)
 
 
-def player_stats_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_stats_checks(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Build the same table and give the failure count and status of each of its checks."""
-    report = build_player_stats(read_table(spark, data_dir, "player_profiles"), Workspace(spark).table("player_stats"))
-    return report.results.drop("table_name")
+    table = Workspace(spark, namespace).table("player_stats")
+    return build_player_stats(read_table(spark, data_dir, "player_profiles"), table).results.drop("table_name")

@@ -10,7 +10,7 @@ from tripmill.operators.columns import union_all
 from tripmill.sinks.files import write_even_files
 from tripmill.sinks.tables import register_files, replace_table
 from tripmill.sources.dataset import read_table
-from tripmill.workspace import Workspace
+from tripmill.workspace import Workspace, scratch_folder
 
 
 def register_and_store(spark: SparkSession, pattern: str, external: str, stored: str) -> DataFrame:
@@ -47,10 +47,12 @@ def read_dropoff_range(spark: SparkSession, name: str, first: Moment, last: Mome
     return spark.table(name).where(dates & times)
 
 
-def partitioned_trip_table(spark: SparkSession, data_dir: str, *, year: int = 2024) -> DataFrame:
+def partitioned_trip_table(
+    spark: SparkSession, data_dir: str, *, year: int = 2024, namespace: str | None = None
+) -> DataFrame:
     """Store a year's yellow files by drop-off date and vendor, and summarize each such cluster."""
     trips = read_table(spark, data_dir, "yellow_tripdata").where(F.col("file_month").startswith(f"{year}-"))
-    stored = store_by_dropoff_date(trips, Workspace(spark).table("yellow_trips_by_date"))
+    stored = store_by_dropoff_date(trips, Workspace(spark, namespace).table("yellow_trips_by_date"))
     return stored.groupBy("dropoff_date", "vendorid").agg(
         F.count("*").alias("trips"),
         F.min("tpep_dropoff_datetime").alias("first_dropoff"),
@@ -59,9 +61,11 @@ def partitioned_trip_table(spark: SparkSession, data_dir: str, *, year: int = 20
     )
 
 
-def repartition_trip_files(spark: SparkSession, data_dir: str, *, files: int = 4) -> DataFrame:
-    """Rewrite the yellow trips as `files` evenly filled Parquet files, and measure the written folder."""
-    trips, folder = read_table(spark, data_dir, "yellow_tripdata"), Workspace(spark).path("yellow_trips")
+def repartition_trip_files(
+    spark: SparkSession, data_dir: str, *, files: int = 4, folder: str | None = None
+) -> DataFrame:
+    """Overwrite `folder`, or a scratch one, with the yellow trips in evenly filled files, and measure them."""
+    trips, folder = read_table(spark, data_dir, "yellow_tripdata"), folder or f"{scratch_folder(spark)}/yellow_trips"
     write_even_files(trips, folder, files)
     per_file = (
         spark.read.schema(trips.schema)

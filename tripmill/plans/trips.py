@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.keyed import first_per_key
+from tripmill.operators.placement import gathered_by_month
 from tripmill.plans.staging import taxi_records, with_warehouse_types
+from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sources.dataset import read_taxi_tables
 
 # One meter cannot start two trips in the same second and place.
@@ -57,5 +59,16 @@ def distinct_trips(raw: Mapping[str, DataFrame]) -> DataFrame:
     return with_warehouse_types(winning_records(taxi_records(raw)))
 
 
+def winning_records_by_month(records: DataFrame, *first_by: Column) -> DataFrame:
+    """As `winning_records`, placed for a write to a table that is partitioned by pickup month."""
+    return gathered_by_month(winning_records(records, *first_by), "pickup_datetime")
+
+
+def monthly_trip_table(spark: SparkSession, name: str) -> IncrementalTable:
+    """A table partitioned by pickup month, for trips that come in order of time or gathered by month."""
+    return IncrementalTable(spark, name, "pickup_datetime", regroup=False)
+
+
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct yellow and green trips of a raw dataset."""
     return distinct_trips(read_taxi_tables(spark, data_dir))

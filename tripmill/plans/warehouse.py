@@ -15,7 +15,6 @@ from tripmill.plans.fact import keyed_trips, merge_newer_trips, replace_fact, tr
 from tripmill.plans.for_hire import staged_fhv_checks
 from tripmill.plans.mart import MART_KEY, zone_revenue
 from tripmill.plans.staging import FHV_STAGING, TAXI_STAGING, unioned_trips
-from tripmill.plans.trips import distinct_trips
 from tripmill.quality import checks
 from tripmill.quality.checks import CheckReport
 from tripmill.session import run_together
@@ -60,34 +59,40 @@ def build_warehouse(
     payment_lookup: DataFrame,
     namespace: str,
     incremental: bool = False,
+    store_intermediates: bool = True,
 ) -> None:
     """Build all `MODELS` in `namespace` from the three raw trip tables in `raw_namespace`.
 
     Every step replaces its table whole, so a run that stopped is completed by running it again.
     With `incremental`, the fact instead takes only the trips after its latest pickup.
+
+    The two `int_` models each hold every trip. Without `store_intermediates` they are not written,
+    and an incremental build then shuffles only the new records.
     """
 
     def store(rows: DataFrame, model: str) -> DataFrame:
         return replace_table(rows, f"{namespace}.{model}")
 
-    def build_zones() -> DataFrame:
-        return store(zone_dimension(store(zone_lookup, "zone_lookup")), "dim_zones")
-
-    def build_trips() -> DataFrame:
-        return store(keyed_trips(distinct_trips(raw), store(payment_lookup, "payment_lookup")), "int_trips")
+    def intermediate(rows: DataFrame, model: str) -> DataFrame:
+        return store(rows, model) if store_intermediates else rows
 
     def build_fact_and_mart() -> None:
-        zones, trips = run_together(spark, [build_zones, build_trips])
+        trips = intermediate(keyed_trips(raw, payments), "int_trips")
         write_fact = merge_newer_trips if incremental else replace_fact
         fact = write_fact(trip_fact(trips, zones), f"{namespace}.fct_trips")
         store(zone_revenue(fact, zones), "fct_monthly_zone_revenue")
 
     def build_vendors() -> None:
-        store(vendor_dimension(store(unioned_trips(raw), "int_trips_unioned")), "dim_vendors")
+        store(vendor_dimension(intermediate(unioned_trips(raw), "int_trips_unioned")), "dim_vendors")
 
     ensure_namespace(spark, namespace)
-    raw = create_taxi_views(spark, raw_namespace, namespace)
-    FHV_STAGING.create_view(spark, f"{namespace}.stg_fhv_tripdata", f"{raw_namespace}.fhv_tripdata")
+    preparations = [
+        lambda: create_taxi_views(spark, raw_namespace, namespace),
+        lambda: store(zone_dimension(store(zone_lookup, "zone_lookup")), "dim_zones"),
+        lambda: store(payment_lookup, "payment_lookup"),
+        lambda: FHV_STAGING.create_view(spark, f"{namespace}.stg_fhv_tripdata", f"{raw_namespace}.fhv_tripdata"),
+    ]
+    raw, zones, payments, _ = run_together(spark, preparations)
     run_together(spark, [build_fact_and_mart, build_vendors])
 
 
@@ -118,26 +123,31 @@ def check_warehouse(spark: SparkSession, namespace: str) -> CheckReport:
 
 
 def build_from_dataset(
-    spark: SparkSession, data_dir: str, namespace: str, incremental: bool = False, raw_namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str,
+    incremental: bool = False,
+    store_intermediates: bool = True,
+    raw_namespace: str | None = None,
 ) -> None:
     """Build the warehouse from a raw dataset, or from its lookups and the trip tables loaded into `raw_namespace`."""
     if raw_namespace is None:
         register_raw_tables(spark, data_dir, namespace, *_TAXI_TABLES.values(), "fhv_tripdata")
-    lookups = [read_table(spark, data_dir, name) for name in ("zone_lookup", "payment_lookup")]
-    build_warehouse(spark, raw_namespace or namespace, *lookups, namespace, incremental)
+    zones, payments = (read_table(spark, data_dir, name) for name in ("zone_lookup", "payment_lookup"))
+    build_warehouse(spark, raw_namespace or namespace, zones, payments, namespace, incremental, store_intermediates)
 
 
-def staged_trip_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer each taxi service's staging as a view and store both in one table, repeats kept."""
-    namespace = Workspace(spark).namespace
+def staged_trip_union(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Offer each taxi service's staging as a view, and store both in `int_trips_unioned` with repeats kept."""
+    namespace = Workspace(spark, namespace).namespace
     register_raw_tables(spark, data_dir, namespace, *_TAXI_TABLES.values())
     raw = create_taxi_views(spark, namespace, namespace)
     return replace_table(unioned_trips(raw), f"{namespace}.int_trips_unioned")
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Build the whole warehouse and count the rows of each model."""
-    namespace = Workspace(spark).namespace
+    namespace = Workspace(spark, namespace).namespace
     build_from_dataset(spark, data_dir, namespace)
     return union_all(
         spark.table(f"{namespace}.{model}").agg(F.lit(model).alias("model"), F.count("*").alias("row_count"))
@@ -145,9 +155,9 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse and give the failure count and status of each of its data tests."""
-    namespace = Workspace(spark).namespace
-    build_from_dataset(spark, data_dir, namespace)
+def warehouse_tests(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Build the models that have data tests, and give the failure count and status of each test."""
+    namespace = Workspace(spark, namespace).namespace
+    build_from_dataset(spark, data_dir, namespace, store_intermediates=False)
     results = check_warehouse(spark, namespace).results
     return results.selectExpr("table_name AS model", "column_name", "check_name AS test_name", "failures", "passed")

@@ -53,7 +53,8 @@ def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_taxi_tables(spark, data_dir)
     # The date-window job's key holds the total, so it does not matter here which record of a key it keeps.
     records = union_all(rename_aliases(rows, TRIP_ALIASES).select(*RECORD_KEY) for rows in raw.values())
-    sides = {"warehouse": distinct_trips(raw), "interval": with_warehouse_types(records.where(USABLE_RECORD).distinct())}
+    usable = with_warehouse_types(records.where(USABLE_RECORD).distinct())
+    sides = {"warehouse": distinct_trips(raw), "interval": usable}
     warehouse, interval = (
         trips.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
             F.count("*").alias(f"{side}_trips"), F.sum("total_amount").alias(f"{side}_revenue")

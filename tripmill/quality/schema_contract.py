@@ -18,6 +18,8 @@ class Breach(NamedTuple):
 
 
 class ContractBroken(Exception):
+    """Raised by `enforce_contract`; `breaches` lists everything that is wrong."""
+
     def __init__(self, breaches: list[Breach]) -> None:
         super().__init__(", ".join(f"{breach.column}: {breach.problem}" for breach in breaches))
         self.breaches = breaches

@@ -16,9 +16,12 @@ SKETCH_BITS = 15
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+ALL_FILES = "all"
+
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct routes and pickups of every monthly file, and of each service's files together."""
+    services = ("yellow", "green", "fhv")
     by_file = union_all(
         read_raw_trips(spark, data_dir, service)
         .groupBy(F.lit(f"{service}_tripdata").alias("table_name"), "file_month")
@@ -27,14 +30,19 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
             _sketch_of_pairs("pulocationid", "dolocationid").alias("routes"),
             _sketch_of_pairs("pickup_datetime", "pulocationid").alias("pickups"),
         )
-        for service in ("yellow", "green", "fhv")
+        for service in services
     )
+    # A service without any file still gets its 'all' row.
+    tables = F.explode(F.lit([f"{service}_tripdata" for service in services])).alias("table_name")
+    every_total = spark.range(1, numPartitions=1).select(tables, F.lit(ALL_FILES).alias("file_month"))
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in ("routes", "pickups")}
     return (
-        by_file.withColumn("file_month", F.explode(F.array("file_month", F.lit("all"))))
+        by_file.withColumn("file_month", F.explode(F.array("file_month", F.lit(ALL_FILES))))
+        .unionByName(every_total, allowMissingColumns=True)
         .groupBy("table_name", "file_month")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("routes", "pickups")),
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            *(estimate.alias(f"approx_{name}") for name, estimate in estimates.items()),
         )
     )
 

@@ -40,7 +40,8 @@ def best_tip_hours(spark: SparkSession, data_dir: str, *, count: int = 3) -> Dat
 def long_ride_count(spark: SparkSession, data_dir: str, *, miles: float = 5.0) -> DataFrame:
     """Count the strictly valid rides, and those among them that are longer than `miles`."""
     rides = accepted(GREEN_RIDES.decode(read_table(spark, data_dir, "green_messages")))
-    return rides.agg(F.count("*").alias("accepted_rides"), F.count_if(F.col("trip_distance") > miles).alias("long_rides"))
+    is_long = F.col("trip_distance") > miles
+    return rides.agg(F.count("*").alias("accepted_rides"), F.count_if(is_long).alias("long_rides"))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

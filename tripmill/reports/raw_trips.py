@@ -38,7 +38,8 @@ def longest_trips(
 
 def longest_trip_by_day(spark: SparkSession, data_dir: str, *, service: str = "yellow", count: int = 10) -> DataFrame:
     """The pickup days whose longest trip lasted the most hours."""
-    trips = read_raw_trips(spark, data_dir, service).where("pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL")
+    has_both_times = "pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL"
+    trips = read_raw_trips(spark, data_dir, service).where(has_both_times)
     seconds = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
     days = trips.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
         (F.max(seconds) / 3600).alias("longest_hours")
@@ -57,9 +58,10 @@ def largest_tip_dropoffs(
     in_scope = (F.col("pulocationid") == location) & in_calendar("pickup_datetime", year, month)
     largest_tip = trips.where(in_scope).agg(F.max("tip_amount")).scalar()
     zones = read_table(spark, data_dir, "zone_lookup")
-    tipped = look_up(trips.where(F.col("tip_amount") == largest_tip), "dolocationid", zones, "locationid", dropoff_zone="zone")
+    tipped = trips.where(F.col("tip_amount") == largest_tip)
+    named = look_up(tipped, "dolocationid", zones, "locationid", dropoff_zone="zone")
     columns = ("pickup_datetime", "pulocationid", "dolocationid", "dropoff_zone", "tip_amount")
-    return tipped.select(*columns, in_scope.eqNullSafe(True).alias("in_scope"))
+    return named.select(*columns, in_scope.eqNullSafe(True).alias("in_scope"))
 
 
 def zone_trips_by_tip(
@@ -73,7 +75,9 @@ def zone_trips_by_tip(
     return ranked_with_copies(trips.where(in_scope).select("tip_amount", *details), order)
 
 
-def trips_on_day(spark: SparkSession, data_dir: str, *, service: str = "yellow", day: Moment = "2025-11-15") -> DataFrame:
+def trips_on_day(
+    spark: SparkSession, data_dir: str, *, service: str = "yellow", day: Moment = "2025-11-15"
+) -> DataFrame:
     """Offer the trips as the session view `SERVICE_trips`, with plain time names, and count a day through it."""
     read_raw_trips(spark, data_dir, service).createOrReplaceTempView(f"{service}_trips")
     return spark.sql(

@@ -77,7 +77,9 @@ def vendor_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     vendor = ("service_type", "vendor_id")
     trips = with_payment_description(read_trips(spark, data_dir), read_table(spark, data_dir, "payment_lookup"))
     mix = trips.groupBy(*vendor, "payment_type_description").agg(
-        F.count("*").alias("trips"), money_total("total_amount").alias("revenue"), money_total("tip_amount").alias("tips")
+        F.count("*").alias("trips"),
+        money_total("total_amount").alias("revenue"),
+        money_total("tip_amount").alias("tips"),
     )
     # A partition holds one row per payment name.
     share = percent(F.col("trips"), F.sum("trips").over(Window.partitionBy(*vendor)))

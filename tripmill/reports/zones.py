@@ -28,13 +28,14 @@ def zone_activity_on_day(
     busiest_first = ranked(activity, [F.desc("trips"), F.asc_nulls_last("pulocationid")])
     zones = read_table(spark, data_dir, "zone_lookup")
     named = look_up(busiest_first, "pulocationid", zones, "locationid", pickup_zone="zone")
-    return named.select("pickup_date", "pulocationid", "pickup_zone", "trips", "total_amount", F.col("rank_no").cast("int"))
+    columns = ("pickup_date", "pulocationid", "pickup_zone", "trips", "total_amount")
+    return named.select(*columns, F.col("rank_no").cast("int"))
 
 
 def pickup_counts_by_zone(spark: SparkSession, data_dir: str, *, service: str = "yellow") -> DataFrame:
     """Raw pickups per location, with names. Locations that the lookup lacks stay, unnamed."""
-    zones = read_table(spark, data_dir, "zone_lookup")
-    named = look_up(_pickups(spark, data_dir, service), "pulocationid", zones, "locationid", zone="zone", borough="borough")
+    pickups, zones = _pickups(spark, data_dir, service), read_table(spark, data_dir, "zone_lookup")
+    named = look_up(pickups, "pulocationid", zones, "locationid", zone="zone", borough="borough")
     return named.select("pulocationid", "zone", "borough", "trip_count")
 
 

@@ -8,7 +8,7 @@ or wholly new, and repeating the change completes it. A table takes one writer a
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence, Set
+from collections.abc import Callable, Collection, Sequence, Set
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -16,18 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.filesystem import escape_glob, glob
-from tripmill.functions.names import sql_text
+from tripmill.functions.names import quoted, sql_text
 from tripmill.functions.times import Moment, as_datetime, in_window
 from tripmill.operators.columns import conform
 from tripmill.operators.keyed import with_keys, without_keys
-from tripmill.sinks.tables import add_new_columns, define_table, new_load_folder, write_partitions
+from tripmill.sinks.tables import add_new_columns, define_table, is_defined_as, new_load_folder, write_partitions
 from tripmill.workspace import materialize
 
 PERIOD = "period"
-UNDATED = "undated"
+UNDATED = -1
+
+# A period's number spells these parts of its start, down to the table's grain.
+GRAINS = ("year", "month", "day", "hour")
 
-# A period is named by the start of its ISO time: '2024', '2024-03', '2024-03-15' or '2024-03-15T08'.
-_LABEL_WIDTHS = {"year": 4, "month": 7, "day": 10, "hour": 13}
 _INSTANT = timedelta(microseconds=1)
 
 
@@ -35,10 +36,12 @@ _INSTANT = timedelta(microseconds=1)
 class IncrementalTable:
     """A catalog table with one partition per year, month, day or hour of `time_column`.
 
-    The partition column is the text `period`; rows without a time lie in the period 'undated'.
-    Choose the grain nearest to the usual change, since a change rewrites the periods that it touches.
+    The partition column `period` is a number such as 2024, 202403, 20240315 or 2024031508; rows
+    without a time lie in period -1. Choose the `grain` nearest to the usual change, since a change
+    rewrites the periods that it touches. Turn `regroup` off if new rows come grouped by time, to
+    spare the shuffle that groups them by period.
+
     Every write creates the table if it is absent and adds the columns that it lacks.
-    Turn `regroup` off if new rows come grouped by time, to spare the shuffle that groups them by period.
     """
 
     spark: SparkSession
@@ -48,19 +51,20 @@ class IncrementalTable:
     regroup: bool = True
 
     def exists(self) -> bool:
+        """True once the table has been written, even with no rows."""
         return self.spark.catalog.tableExists(self.name)
 
-    def periods(self) -> set[str]:
+    def periods(self) -> set[int]:
         """The stored periods, from the catalog alone."""
         if not self.exists():
             return set()
-        return {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        return {_period_named(row.partition) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that `rows` fall in."""
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The periods that `rows` fall in. The calendar bounds their number."""
         return {row[0] for row in rows.select(self._period()).distinct().collect()}
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some periods."""
         table = self.spark.table(self.name)
         return (table if periods is None else table.where(F.col(PERIOD).isin(sorted(periods)))).drop(PERIOD)
@@ -79,13 +83,15 @@ class IncrementalTable:
         labelled = rows.withColumn(PERIOD, self._period())
         folder = new_load_folder(self.spark, self.name)
         write_partitions(labelled, folder, PERIOD, regroup=self.regroup)
-        define_table(self.spark, self.name, labelled.schema, folder, PERIOD)
-        self._publish(folder)
+        if not is_defined_as(self.spark, self.name, labelled.schema, PERIOD):
+            define_table(self.spark, self.name, labelled.schema, folder, PERIOD)
+        self._publish(folder, rewritten=self.periods())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading or rewriting stored ones. Repeating an append repeats its rows."""
         if not self.exists():
-            return self.replace(rows)
+            self.replace(rows)
+            return
         # Spark puts new periods under the table's location. A fresh one holds no files of dropped periods.
         self._alter(f"SET LOCATION {sql_text(new_load_folder(self.spark, self.name))}")
         new_rows = self._as_stored(rows)
@@ -94,9 +100,10 @@ class IncrementalTable:
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Replace every period that has a row in `rows`, and leave the others."""
-        if not self.exists():
-            return self.replace(rows)
-        self._publish(self._stage(rows))
+        if self.exists():
+            self._publish(self._stage(rows))
+        else:
+            self.replace(rows)
 
     def replace_window(self, rows: DataFrame, start: Moment | None, end: Moment | None) -> None:
         """Make the window `start <= time < end` hold exactly those of `rows` that fall in it.
@@ -105,13 +112,14 @@ class IncrementalTable:
         """
         inside = in_window(self.time_column, start, end)
         if not self.exists():
-            return self.replace(rows.where(inside))
+            self.replace(rows.where(inside))
+            return
         folder = self._stage(rows.where(inside))
         overlapped = self._overlapping(start, end)
         bounds = [as_datetime(bound) for bound in (start, end) if bound is not None]
-        cut = overlapped & {self._label(at) for at in bounds if self._label(at) == self._label(at - _INSTANT)}
-        if cut:
-            self._carry_over(self.read(cut).where(~inside), folder)
+        cut = {self._period_at(at) for at in bounds if self._period_at(at) == self._period_at(at - _INSTANT)}
+        if cut & overlapped:
+            self._carry_over(self.read(cut & overlapped).where(~inside), folder)
         self._publish(folder, rewritten=overlapped)
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -128,16 +136,39 @@ class IncrementalTable:
         """
         self._replace_keys(rows, keys, unique=False)
 
+    def merge_best(self, rows: DataFrame, best_of: Callable[[DataFrame], DataFrame]) -> set[int]:
+        """Keep the `best_of` the stored rows and `rows` together, and return the periods of `rows`.
+
+        `best_of` picks among rows that share their time, so a stored row may outlast a newer one.
+        """
+        if not self.exists():
+            self.replace(best_of(rows))
+            return self.periods()
+        folder = self._stage(best_of(rows))
+        arrived = self._periods_in(folder)
+        contested = arrived & self.periods()
+        if contested:
+            contenders = self._read_staged(folder, contested).unionByName(self.read(contested))
+            self._publish(self._stage(best_of(contenders)))
+        self._add_periods(folder, arrived - contested)
+        return arrived
+
     def _replace_keys(self, rows: DataFrame, keys: Sequence[str], unique: bool) -> None:
         if not self.exists():
-            return self.replace(rows)
+            self.replace(rows)
+            return
         folder = self._stage(rows)
-        staged = self.spark.read.schema(self.spark.table(self.name).schema).parquet(escape_glob(folder))
-        new_keys = staged if unique else materialize(staged.select(*keys).distinct())
-        touched = self._periods_in(folder) & self.periods()
-        if self.time_column not in keys:
-            touched |= self.periods_of(with_keys(self.read(), new_keys, keys, nulls_equal=unique))
-        if touched:
+        arrived = self._periods_in(folder)
+        touched = arrived & self.periods()
+        # A key that holds the time stays in its period, so rows of new periods can replace nothing.
+        key_holds_time = self.time_column in keys
+        replacing = touched if key_holds_time else arrived
+        if replacing:
+            new_keys = self._read_staged(folder, replacing).select(*keys)
+            if not unique:
+                new_keys = materialize(new_keys.distinct())
+            if not key_holds_time:
+                touched |= self.periods_of(with_keys(self.read(), new_keys, keys, nulls_equal=unique))
             self._carry_over(without_keys(self.read(touched), new_keys, keys, nulls_equal=unique), folder)
         self._publish(folder, rewritten=touched)
 
@@ -147,24 +178,29 @@ class IncrementalTable:
         write_partitions(self._as_stored(rows), folder, PERIOD, regroup=self.regroup)
         return folder
 
+    def _read_staged(self, folder: str, periods: Set[int]) -> DataFrame:
+        paths = (escape_glob(_subfolder(folder, period)) for period in periods)
+        return self.spark.read.schema(self.read().schema).parquet(*paths)
+
     def _carry_over(self, stored_rows: DataFrame, folder: str) -> None:
         write_partitions(stored_rows.withColumn(PERIOD, self._period()), folder, PERIOD, regroup=False)
 
-    def _publish(self, folder: str, rewritten: Set[str] = frozenset()) -> None:
+    def _publish(self, folder: str, rewritten: Set[int] = frozenset()) -> None:
         """Point the table at the periods in `folder`, and drop the `rewritten` ones that came out empty.
 
         Stored periods go before new ones, each oldest first. A load that resumes from `latest_time`
         thus never finds a later period published ahead of an earlier one.
         """
         written, stored = self._periods_in(folder), self.periods()
-        partition = {period: f"PARTITION ({PERIOD} = {sql_text(period)})" for period in written | rewritten}
-        location = {period: f"LOCATION {sql_text(f'{folder}/{PERIOD}={period}')}" for period in written}
         for period in sorted(written & stored):
-            self._alter(f"{partition[period]} SET {location[period]}")
-        if written - stored:
-            self._alter("ADD " + " ".join(f"{partition[new]} {location[new]}" for new in sorted(written - stored)))
+            self._alter(f"{_partition(period)} SET {_location(folder, period)}")
+        self._add_periods(folder, written - stored)
         if rewritten - written:
-            self._alter("DROP " + ", ".join(partition[period] for period in rewritten - written))
+            self._alter("DROP " + ", ".join(map(_partition, rewritten - written)))
+
+    def _add_periods(self, folder: str, periods: Set[int]) -> None:
+        if periods:
+            self._alter("ADD " + " ".join(f"{_partition(new)} {_location(folder, new)}" for new in sorted(periods)))
 
     def _alter(self, clause: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
@@ -172,24 +208,41 @@ class IncrementalTable:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return conform(rows, add_new_columns(self.spark, self.name, rows.schema)).withColumn(PERIOD, self._period())
 
+    def _place_values(self) -> dict[str, int]:
+        """What each part of a time is worth in a period's number, such as 100 for the year and 1 for the month."""
+        last = GRAINS.index(self.grain)
+        return {part: 100 ** (last - place) for place, part in enumerate(GRAINS[: last + 1])}
+
     def _period(self) -> Column:
-        moment = F.col(self.time_column)
-        if self.grain == "hour":
-            iso_text = F.translate(moment.cast("timestamp_ntz").cast("string"), " ", "T")
-        else:
-            iso_text = moment.cast("date").cast("string")
-        return F.coalesce(F.substring(iso_text, 1, _LABEL_WIDTHS[self.grain]), F.lit(UNDATED))
+        terms = (f"{part}({quoted(self.time_column)}) * {value}L" for part, value in self._place_values().items())
+        return F.expr(f"coalesce({' + '.join(terms)}, {UNDATED})")
 
-    def _label(self, moment: datetime) -> str:
-        return moment.isoformat()[: _LABEL_WIDTHS[self.grain]]
+    def _period_at(self, moment: datetime) -> int:
+        return sum(getattr(moment, part) * value for part, value in self._place_values().items())
 
-    def _overlapping(self, start: Moment | None, end: Moment | None) -> set[str]:
+    def _overlapping(self, start: Moment | None, end: Moment | None) -> set[int]:
         return {
             period
             for period in self.periods() - {UNDATED}
-            if (start is None or period >= self._label(as_datetime(start)))
-            and (end is None or period <= self._label(as_datetime(end) - _INSTANT))
+            if (start is None or period >= self._period_at(as_datetime(start)))
+            and (end is None or period <= self._period_at(as_datetime(end) - _INSTANT))
         }
 
-    def _periods_in(self, folder: str) -> set[str]:
-        return {path.rpartition("=")[2] for path in glob(self.spark, f"{escape_glob(folder)}/{PERIOD}=*")}
+    def _periods_in(self, folder: str) -> set[int]:
+        return set(map(_period_named, glob(self.spark, f"{escape_glob(folder)}/{PERIOD}=*")))
+
+
+def _period_named(partition: str) -> int:
+    return int(partition.rpartition("=")[2])
+
+
+def _partition(period: int) -> str:
+    return f"PARTITION ({PERIOD} = {period})"
+
+
+def _subfolder(folder: str, period: int) -> str:
+    return f"{folder}/{PERIOD}={period}"
+
+
+def _location(folder: str, period: int) -> str:
+    return f"LOCATION {sql_text(_subfolder(folder, period))}"

@@ -29,14 +29,20 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{placement}")
 
 
+def namespace_folder(spark: SparkSession, namespace: str) -> str:
+    """Where the catalog keeps the tables of an existing namespace."""
+    return spark.catalog.getDatabase(namespace).locationUri
+
+
 def table_folder(spark: SparkSession, name: str) -> str:
     """The folder that holds every load of table `name`, creating its namespace if need be."""
     namespace, table = _namespace_of(spark, name), name.rpartition(".")[2]
     ensure_namespace(spark, namespace)
-    return f"{spark.catalog.getDatabase(namespace).locationUri}/{table.lower()}"
+    return f"{namespace_folder(spark, namespace)}/{table.lower()}"
 
 
 def new_load_folder(spark: SparkSession, name: str) -> str:
+    """An unused path for the next load of table `name`, named after its start in UTC."""
     started = datetime.now(timezone.utc)
     return f"{table_folder(spark, name)}/{LOAD_PREFIX}{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
@@ -57,10 +63,25 @@ def write_partitions(
 def define_table(
     spark: SparkSession, name: str, schema: StructType, location: str, partition_by: str | None = None
 ) -> None:
-    """Create or redefine `name` as an external table over the Parquet files at `location`."""
+    """Create or redefine `name` as an external table over the Parquet files at `location`.
+
+    A managed table of that name is refused, because dropping it would delete files that others wrote.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; drop it first if its data may go")
     partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+    definition = f"({_column_list(schema)}) USING parquet {partitioning} LOCATION {sql_text(location)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({_column_list(schema)}) USING parquet {partitioning} LOCATION {sql_text(location)}")
+    spark.sql(f"CREATE TABLE {name} {definition}")
+
+
+def is_defined_as(spark: SparkSession, name: str, schema: StructType, partition_by: str | None = None) -> bool:
+    """True if `name` is a Parquet table with just these columns and this partitioning."""
+    if not spark.catalog.tableExists(name) or _column_list(spark.table(name).schema) != _column_list(schema):
+        return False
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    partitioning = [partition_by] if partition_by else []
+    return details.get("Provider") == "parquet" and _partition_columns(spark, name) == partitioning
 
 
 def register_files(spark: SparkSession, name: str, pattern: str) -> DataFrame:
@@ -73,15 +94,22 @@ def register_files(spark: SparkSession, name: str, pattern: str) -> DataFrame:
 def replace_table(
     rows: DataFrame, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Create or fully replace table `name`, columns included, and return the stored table."""
+    """Create or fully replace table `name`, columns included, and return the stored table.
+
+    An unpartitioned table whose columns stay the same switches to the new rows in one catalog step,
+    and keeps its comments and properties. Any other is absent for a moment while it is defined anew.
+    """
     spark = rows.sparkSession
     folder = new_load_folder(spark, name)
     if partition_by:
         write_partitions(rows, folder, partition_by, cluster_by)
         define_table(spark, name, rows.schema, folder, partition_by)
         spark.catalog.recoverPartitions(name)
+        return spark.table(name)
+    (rows.sortWithinPartitions(*cluster_by) if cluster_by else rows).write.parquet(folder)
+    if is_defined_as(spark, name, rows.schema):
+        _point_at(spark, name, folder)
     else:
-        (rows.sortWithinPartitions(*cluster_by) if cluster_by else rows).write.parquet(folder)
         define_table(spark, name, rows.schema, folder)
     return spark.table(name)
 
@@ -120,11 +148,11 @@ def truncate_insert(rows: DataFrame, name: str) -> DataFrame:
     Values go to the column of the same name and take its type; one that does not fit fails the load.
     """
     spark = rows.sparkSession
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+    if _partition_columns(spark, name):
         raise ValueError(f"{name} is partitioned; replace its partitions instead")
     folder = new_load_folder(spark, name)
     conform(rows, spark.table(name).schema).write.parquet(folder)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+    _point_at(spark, name, folder)
     return spark.table(name)
 
 
@@ -153,6 +181,14 @@ def superseded_folders(spark: SparkSession, name: str) -> list[str]:
     return superseded
 
 
+def _point_at(spark: SparkSession, name: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+
+
+def _partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+
+
 def _namespace_of(spark: SparkSession, name: str) -> str:
     return name.rpartition(".")[0] or spark.catalog.currentDatabase()
 

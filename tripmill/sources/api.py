@@ -31,6 +31,7 @@ def is_page(body: Column) -> Column:
 
 
 def is_empty_page(body: Column) -> Column:
+    """True for a page without records, which ends its feed."""
     return body.rlike(r"\A\s*\[\s*\]")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _taxi_columns(prefix: str) -> str:
@@ -40,16 +41,31 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the raw dataset keeps table `name`."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the raw dataset. Its schema is declared, so no job has to run to find it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_taxi_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw tables of the two metered services, under the warehouse's service names."""
-    return {service: read_table(spark, data_dir, f"{service.lower()}_tripdata") for service in ("Yellow", "Green")}
+def read_taxi_tables(
+    spark: SparkSession, data_dir: str, after: str | None = None, through: str | None = None
+) -> dict[str, DataFrame]:
+    """The raw tables of the two metered services, under the warehouse's service names.
+
+    `after` and `through` ('YYYY-MM') confine them to a range of monthly files.
+    """
+    delivered = F.lit(True)
+    if after:
+        delivered &= F.col("file_month") > after
+    if through:
+        delivered &= F.col("file_month") <= through
+    return {
+        service: read_table(spark, data_dir, f"{service.lower()}_tripdata").where(delivered)
+        for service in ("Yellow", "Green")
+    }
 
 
 def read_raw_trips(spark: SparkSession, data_dir: str, service: str) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.plans.mart import zone_revenue
 from tripmill.plans.staging import taxi_records, with_warehouse_types
-from tripmill.plans.trips import winning_records
-from tripmill.session import persisted
+from tripmill.plans.trips import monthly_trip_table, winning_records_by_month
 from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sources.dataset import SCHEMAS
 from tripmill.streaming.outputs import per_batch
@@ -21,6 +20,7 @@ from tripmill.streaming.running import Run, StreamJob, start_outputs
 
 
 def mart_table(spark: SparkSession, name: str) -> IncrementalTable:
+    """The streamed mart, partitioned by month so that an arrival replaces only its own."""
     return IncrementalTable(spark, name, "revenue_month")
 
 
@@ -33,13 +33,10 @@ def keep_mart_current(
     compared with it exactly. `mart_name` holds the mart.
     """
     spark = zones.sparkSession
-    trips, mart = IncrementalTable(spark, trips_name, "pickup_datetime"), mart_table(spark, mart_name)
+    trips, mart = monthly_trip_table(spark, trips_name), mart_table(spark, mart_name)
 
     def take_in(records: DataFrame) -> None:
-        with persisted(records):
-            months = trips.periods_of(records)
-            contenders = records.unionByName(trips.read(months)) if trips.exists() else records
-            trips.replace_periods(winning_records(contenders))
+        months = trips.merge_best(records, winning_records_by_month)
         mart.replace_periods(zone_revenue(with_warehouse_types(trips.read(months)), zones))
 
     arriving = {

@@ -18,11 +18,10 @@ from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sources.dataset import read_table
 from tripmill.streaming.messages import RIDES
 from tripmill.streaming.outputs import per_batch
-from tripmill.streaming.running import Run, StreamJob
+from tripmill.streaming.running import Destination, Run, StreamJob
 from tripmill.streaming.topics import Topic, recorded_topic
 from tripmill.streaming.window_jobs import consume_events, results_table
 from tripmill.streaming.windows import HOUR, window_start_millis
-from tripmill.workspace import Workspace
 
 
 def borough_revenue(rides: DataFrame, zone_lookup: DataFrame) -> DataFrame:
@@ -66,16 +65,10 @@ def keep_borough_revenue(
     return consume_events(topic, RIDES, output, rejects_table, run)
 
 
-def stream_borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_borough_revenue(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Stream the recorded rides into hourly revenue per pickup borough, each distinct payload once."""
-    workspace = Workspace(spark)
-    results = results_table(spark, workspace.table("borough_revenue"))
-    keep_borough_revenue(
-        recorded_topic(spark, data_dir, "ride_messages"),
-        read_table(spark, data_dir, "zone_lookup"),
-        results,
-        workspace.table("seen_rides"),
-        workspace.table("rejected_messages"),
-        Run(workspace.path("progress")),
-    ).wait()
+    topic, zones = recorded_topic(spark, data_dir, "ride_messages"), read_table(spark, data_dir, "zone_lookup")
+    place = Destination.named(spark, namespace, "borough_revenue")
+    results = results_table(spark, place.table)
+    keep_borough_revenue(topic, zones, results, f"{place.table}_seen", place.rejects_table, place.run).wait()
     return results.read()

@@ -1,8 +1,13 @@
-"""The two JSON message formats, and their strict decoding. Everything here takes a batch or a stream."""
+"""The two JSON message formats, and their strict decoding. Everything here takes a batch or a stream.
+
+Validating a message and reading its fields are separate expressions, so a query pays only for what it uses.
+Nearly all messages are spelled as their producer writes them. One pattern accepts those, and only the
+others are taken apart to check the type of each field.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -10,48 +15,90 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions import json_values
 from tripmill.functions.casts import parse_time
-from tripmill.functions.json_values import parse_record
+from tripmill.functions.names import quoted
 from tripmill.functions.times import to_epoch_millis, valid_epoch_millis
-from tripmill.operators.columns import with_computed
+
+# A quoted time that exists in every year. The 29th of February is left to the full check.
+_SURE_TIME = (
+    '"[0-9]{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)'
+    ' (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"'
+)
 
 
 @dataclass(frozen=True)
 class MessageFormat:
-    """The declared fields of a topic with their types, and where a decoded message has its event time."""
+    """The declared fields of a topic with their types, in the producer's order.
+
+    `time_field` holds the event time, as epoch milliseconds or as 'yyyy-MM-dd HH:mm:ss' text.
+    """
 
     fields: Mapping[str, str]
-    event_millis: Callable[[], Column]
+    time_field: str
 
     def encode(self, **values: Column) -> Column:
         """A payload with exactly the declared fields, given by name. Nulls are written out."""
         record = F.struct(*(values[name].cast(kind).alias(name) for name, kind in self.fields.items()))
         return F.to_json(record, {"ignoreNullFields": "false"})
 
+    def with_fields(self, messages: DataFrame) -> DataFrame:
+        """Add the declared fields under lower-case names, unchecked. They mean nothing for an invalid message."""
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in self.fields.items())
+        fields = (f"_record.{quoted(name)} AS {quoted(name.lower())}" for name in self.fields)
+        return messages.withColumn("_record", F.from_json("payload", schema)).selectExpr(*messages.columns, *fields)
+
     def decode(self, messages: DataFrame, exact_keys: bool = True) -> DataFrame:
-        """Add the declared fields under lower-case names, and `reason`: why a message is rejected, or null.
+        """Add the declared fields and `reason`: why a message is rejected, or null.
 
         The reason is the first that applies of 'not_object', 'missing_key', 'extra_key' and 'wrong_type'.
         Without `exact_keys`, an absent field is null and an undeclared one is ignored.
         """
-        payload, record, keys = F.col("payload"), F.col("_record"), F.col("_keys")
-        computed = {"_record": parse_record(payload, self.fields)}
-        reason = F.when(record.isNull() & parse_record(payload, {}).isNull(), "not_object")
-        if exact_keys:
-            computed["_keys"] = F.json_object_keys(payload)
-            lacks_key = reduce(or_, (~F.array_contains(keys, name) for name in self.fields))
-            reason = reason.when(lacks_key, "missing_key").when(F.size(keys) > len(self.fields), "extra_key")
-        return with_computed(messages, **computed).select(
-            *messages.columns,
-            *(record[name].alias(name.lower()) for name in self.fields),
-            reason.when(record.isNull(), "wrong_type").alias("reason"),
-        )
+        return self.with_fields(messages).withColumn("reason", self._reason(exact_keys, needs_time=False))
 
     def decode_events(self, messages: DataFrame) -> DataFrame:
         """Decode leniently and add `event_millis`. A message without one is rejected as 'no_event_time'."""
-        decoded = with_computed(self.decode(messages, exact_keys=False), event_millis=self.event_millis())
-        untimed = F.when(F.col("event_millis").isNull(), "no_event_time")
-        return decoded.withColumn("reason", F.coalesce("reason", untimed))
+        event_millis = self._event_millis(F.col(self.time_field.lower()))
+        reason = self._reason(exact_keys=False, needs_time=True)
+        return self.with_fields(messages).withColumns({"event_millis": event_millis, "reason": reason})
+
+    @property
+    def _time_is_text(self) -> bool:
+        return self.fields[self.time_field] == "string"
+
+    def _event_millis(self, time: Column) -> Column:
+        return to_epoch_millis(parse_time(time)) if self._time_is_text else valid_epoch_millis(time)
+
+    def _reason(self, exact_keys: bool, needs_time: bool) -> Column:
+        def first_fault(record: Column) -> Column:
+            reason = F.when(record.isNull(), "not_object")
+            if exact_keys:
+                absent = F.array_except(F.lit(list(self.fields)), F.map_keys(record))
+                reason = reason.when(F.size(absent) > 0, "missing_key")
+                reason = reason.when(F.size(record) > len(self.fields), "extra_key")
+            reason = reason.when(self._has_wrong_type(record), "wrong_type")
+            if needs_time:
+                time = json_values.typed(record[self.time_field], self.fields[self.time_field])
+                reason = reason.when(self._event_millis(time).isNull(), "no_event_time")
+            return reason
+
+        record = json_values.parse_document(F.col("payload"), "map<string,variant>")
+        return F.when(~self._is_surely_valid(), json_values.computed_once(record, first_fault))
+
+    def _has_wrong_type(self, record: Column) -> Column:
+        def among_fields_of(kind: str) -> Column:
+            def is_wrong(name: Column) -> Column:
+                return json_values.is_filled(record[name]) & json_values.typed(record[name], kind).isNull()
+
+            return F.exists(F.lit([name for name in self.fields if self.fields[name] == kind]), is_wrong)
+
+        return reduce(or_, map(among_fields_of, sorted(set(self.fields.values()))))
+
+    def _is_surely_valid(self) -> Column:
+        """True for a payload in the producer's own spelling that has an event time."""
+        patterns = {name: f"{json_values.PLAIN_VALUES[kind]}|null" for name, kind in self.fields.items()}
+        patterns[self.time_field] = _SURE_TIME if self._time_is_text else json_values.PLAIN_VALUES["bigint"]
+        return json_values.spells_object(F.col("payload"), patterns)
 
 
 RIDES = MessageFormat(
@@ -62,7 +109,7 @@ RIDES = MessageFormat(
         "total_amount": "double",
         "tpep_pickup_datetime": "bigint",
     },
-    event_millis=lambda: valid_epoch_millis(F.col("tpep_pickup_datetime")),
+    time_field="tpep_pickup_datetime",
 )
 
 GREEN_RIDES = MessageFormat(
@@ -78,13 +125,15 @@ GREEN_RIDES = MessageFormat(
         "tip_amount": "double",
         "total_amount": "double",
     },
-    event_millis=lambda: to_epoch_millis(parse_time(F.col("string_lpep_pickup_datetime"))),
+    time_field="string_lpep_pickup_datetime",
 )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull())
+    """The decoded messages that are valid."""
+    return decoded.where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
+    """The other messages as they arrived, each with its `reason`."""
     return decoded.where(F.col("reason").isNotNull()).select("message_id", "appended_at", "payload", "reason")

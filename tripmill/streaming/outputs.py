@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.sinks.database import DatabaseTable
@@ -18,7 +18,7 @@ def appending(rows: DataFrame, target: str | DatabaseTable) -> DataStreamWriter:
     """Append a stream to a catalog table exactly once, or to a database table at least once.
 
     Spark's file sink logs the files of each batch, and readers see only logged files. A catalog table
-    therefore belongs to one checkpoint, and a session that has read it must REFRESH it to see more.
+    therefore belongs to one checkpoint.
     """
     if isinstance(target, DatabaseTable):
         return per_batch(rows, target.append)
@@ -28,6 +28,12 @@ def appending(rows: DataFrame, target: str | DatabaseTable) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", folder)
 
 
+def read_appended(spark: SparkSession, table: str) -> DataFrame:
+    """All rows that a stream has appended to `table` so far. A plain read may reuse an older list of files."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def upserting(rows: DataFrame, target: IncrementalTable | DatabaseTable, keys: Sequence[str]) -> DataStreamWriter:
     """Write each changed result by key, so that open windows show and a replayed batch changes nothing."""
     return per_batch(rows, lambda batch: target.merge(batch, keys)).outputMode("update")

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import from_epoch_millis
 from tripmill.sinks.database import DatabaseTable
 from tripmill.streaming.messages import GREEN_RIDES, RIDES, accepted, rejected
-from tripmill.streaming.outputs import appending
-from tripmill.streaming.running import Outputs, Run, StreamJob, consume
+from tripmill.streaming.outputs import appending, read_appended
+from tripmill.streaming.running import Destination, Outputs, Run, StreamJob, consume
 from tripmill.streaming.topics import Topic, recorded_topic
-from tripmill.workspace import Workspace
 
 
 def ride_rows(decoded: DataFrame) -> DataFrame:
+    """The accepted `RIDES` as table rows, with the pickup as a time."""
     pickup = from_epoch_millis(F.col("tpep_pickup_datetime")).alias("pickup_datetime")
     return accepted(decoded).select("pulocationid", "dolocationid", "trip_distance", "total_amount", pickup)
 
 
 def green_ride_rows(decoded: DataFrame) -> DataFrame:
+    """The accepted `GREEN_RIDES` as table rows. The two `_date` columns keep the messages' text unchecked."""
     return accepted(decoded).select(
         from_epoch_millis(F.col("lpep_pickup_datetime")).alias("pickup_datetime"),
         from_epoch_millis(F.col("lpep_dropoff_datetime")).alias("dropoff_datetime"),
@@ -61,17 +60,15 @@ def copy_green_rides(
     return consume(topic, outputs, run)
 
 
-def stream_rides_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the recorded ride topic from its start, decoding strictly, and return the table of rides."""
-    return _copy_backlog(copy_rides, recorded_topic(spark, data_dir, "ride_messages"))
-
-
-def stream_green_rides_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the recorded green topic from its start, decoding strictly, and return the table of rides."""
-    return _copy_backlog(copy_green_rides, recorded_topic(spark, data_dir, "green_messages"))
+def stream_rides_to_table(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Consume the recorded ride topic from its start, decoding strictly, into the table `rides`."""
+    topic, place = recorded_topic(spark, data_dir, "ride_messages"), Destination.named(spark, namespace, "rides")
+    copy_rides(topic, place.table, place.rejects_table, place.run).wait()
+    return read_appended(spark, place.table)
 
 
-def _copy_backlog(job: Callable[..., StreamJob], topic: Topic) -> DataFrame:
-    workspace = Workspace(topic.spark)
-    job(topic, workspace.table("rides"), workspace.table("rejected_messages"), Run(workspace.path("progress"))).wait()
-    return topic.spark.table(workspace.table("rides"))
+def stream_green_rides_to_table(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Consume the recorded green topic from its start, decoding strictly, into the table `green_rides`."""
+    topic, place = recorded_topic(spark, data_dir, "green_messages"), Destination.named(spark, namespace, "green_rides")
+    copy_green_rides(topic, place.table, place.rejects_table, place.run).wait()
+    return read_appended(spark, place.table)

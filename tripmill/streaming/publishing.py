@@ -41,19 +41,19 @@ def publish_green_rides(green: DataFrame, topic: Topic, set_aside_table: str) ->
     _publish(green, [*times, "pulocationid", "dolocationid"], payload, topic, set_aside_table)
 
 
-def publish_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the yellow trips to a new topic and read the messages back, decoded."""
-    workspace = Workspace(spark)
+def publish_ride_messages(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Replay the yellow trips to the workspace's topic `rides`, and read its messages back with their values."""
+    workspace = Workspace(spark, namespace)
     topic = FolderTopic(spark, workspace.path("rides"))
-    publish_rides(read_table(spark, data_dir, "yellow_tripdata"), topic, workspace.table("unpublished_trips"))
+    publish_rides(read_table(spark, data_dir, "yellow_tripdata"), topic, workspace.table("unpublished_yellow"))
     return _read_back(topic, RIDES)
 
 
-def publish_green_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the green trips to a new topic and read the messages back, decoded."""
-    workspace = Workspace(spark)
+def publish_green_messages(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Replay the green trips to the workspace's topic `green_rides`, and read its messages back with their values."""
+    workspace = Workspace(spark, namespace)
     topic = FolderTopic(spark, workspace.path("green_rides"))
-    publish_green_rides(read_table(spark, data_dir, "green_tripdata"), topic, workspace.table("unpublished_trips"))
+    publish_green_rides(read_table(spark, data_dir, "green_tripdata"), topic, workspace.table("unpublished_green"))
     return _read_back(topic, GREEN_RIDES)
 
 
@@ -67,4 +67,4 @@ def _publish(trips: DataFrame, required: list[str], payload: Column, topic: Topi
 
 
 def _read_back(topic: Topic, message_format: MessageFormat) -> DataFrame:
-    return message_format.decode(topic.read()).select("payload", *map(str.lower, message_format.fields))
+    return message_format.with_fields(topic.read()).select("payload", *map(str.lower, message_format.fields))

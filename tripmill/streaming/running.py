@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.filesystem import create_marker, exists
 from tripmill.streaming.topics import FolderTopic, Topic
+from tripmill.workspace import Workspace
 
 Outputs = Mapping[str, DataStreamWriter]
 
@@ -33,6 +34,21 @@ class Run:
             raise ValueError(f"start must be 'earliest' or 'latest', not {self.start!r}")
 
 
+@dataclass(frozen=True)
+class Destination:
+    """A job's table, with its rejected messages and saved progress under names derived from it."""
+
+    table: str
+    rejects_table: str
+    run: Run
+
+    @classmethod
+    def named(cls, spark: SparkSession, namespace: str | None, name: str) -> Destination:
+        """The destination `name` in a `Workspace`. A job given the same one again resumes."""
+        workspace = Workspace(spark, namespace)
+        return cls(workspace.table(name), workspace.table(f"{name}_rejected"), Run(workspace.path(f"{name}_progress")))
+
+
 @dataclass
 class StreamJob:
     """The running queries of one job. As a context manager it stops them on leaving."""
@@ -52,6 +68,7 @@ class StreamJob:
             query.processAllAvailable()
 
     def stop(self) -> None:
+        """Stop all queries. A batch that is cut short is repeated at the next start."""
         for query in self.queries:
             query.stop()
 

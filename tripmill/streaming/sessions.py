@@ -21,7 +21,7 @@ from tripmill.sources.dataset import read_table
 from tripmill.streaming.messages import GREEN_RIDES
 from tripmill.streaming.outputs import per_batch
 from tripmill.streaming.publishing import publish_green_rides
-from tripmill.streaming.running import Run, StreamJob
+from tripmill.streaming.running import Destination, Run, StreamJob
 from tripmill.streaming.topics import FolderTopic, Topic, recorded_topic
 from tripmill.streaming.window_jobs import consume_events
 from tripmill.streaming.windows import LOCATION, SESSION_GAP, pickup_slots, sessions_from_slots
@@ -37,6 +37,7 @@ class SessionTables:
 
     @classmethod
     def named(cls, spark: SparkSession, name: str, grain: str = "day") -> SessionTables:
+        """The tables `name` and `name_slots`, partitioned by `grain`."""
         return cls(
             IncrementalTable(spark, name, "window_end", grain),
             IncrementalTable(spark, f"{name}_slots", "slot_start", grain),
@@ -71,20 +72,26 @@ def keep_pickup_sessions(topic: Topic, tables: SessionTables, rejects_table: str
     return consume_events(topic, GREEN_RIDES, output, rejects_table, run)
 
 
-def stream_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pickup_sessions(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Stream the recorded green rides into pickup sessions."""
-    return _sessions_of_backlog(recorded_topic(spark, data_dir, "green_messages"), Workspace(spark), grain="day")
+    place = Destination.named(spark, namespace, "pickup_sessions")
+    return _sessions_of_backlog(recorded_topic(spark, data_dir, "green_messages"), place, grain="day")
 
 
-def replay_trips_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole streaming path: publish years of green trips, consume the topic and keep their sessions."""
-    workspace = Workspace(spark)
-    topic = FolderTopic(spark, workspace.path("green_rides"))
-    publish_green_rides(read_table(spark, data_dir, "green_tripdata"), topic, workspace.table("unpublished_trips"))
-    return _sessions_of_backlog(topic, workspace, grain="month")
+def replay_trips_to_sessions(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """The whole streaming path: publish years of green trips, consume the topic and keep their sessions.
 
+    A run that finds the publication finished does not repeat it, and only resumes consuming.
+    """
+    workspace = Workspace(spark, namespace)
+    topic = FolderTopic(spark, workspace.path("replayed_green_rides"))
+    if not topic.has_publication():
+        publish_green_rides(read_table(spark, data_dir, "green_tripdata"), topic, workspace.table("unreplayed_trips"))
+    place = Destination.named(spark, workspace.namespace, "replayed_sessions")
+    return _sessions_of_backlog(topic, place, grain="month")
 
-def _sessions_of_backlog(topic: Topic, workspace: Workspace, grain: str) -> DataFrame:
-    tables = SessionTables.named(topic.spark, workspace.table("pickup_sessions"), grain)
-    keep_pickup_sessions(topic, tables, workspace.table("rejected_messages"), Run(workspace.path("progress"))).wait()
+
+def _sessions_of_backlog(topic: Topic, place: Destination, grain: str) -> DataFrame:
+    tables = SessionTables.named(topic.spark, place.table, grain)
+    keep_pickup_sessions(topic, tables, place.rejects_table, place.run).wait()
     return tables.sessions.read()

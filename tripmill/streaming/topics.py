@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.filesystem import escape_glob
+from tripmill.filesystem import escape_glob, exists
 from tripmill.functions.times import from_epoch_millis, time_literal
 from tripmill.sources.dataset import MESSAGE_COLUMNS, table_path
 
@@ -22,6 +22,7 @@ class FolderTopic:
     path: str
 
     def publish(self, payloads: DataFrame) -> None:
+        """Add one message per `payload`. Their ids are unique within this publication."""
         messages = payloads.select(
             F.monotonically_increasing_id().alias("message_id"),
             time_literal(datetime.now(timezone.utc)).alias("appended_at"),
@@ -29,7 +30,12 @@ class FolderTopic:
         )
         messages.write.mode("append").parquet(self.path)
 
+    def has_publication(self) -> bool:
+        """True once a publication has run to its end."""
+        return exists(self.spark, f"{self.path}/_SUCCESS")
+
     def read(self) -> DataFrame:
+        """All messages so far, as a batch."""
         return self.spark.read.schema(MESSAGE_COLUMNS).parquet(escape_glob(self.path), recursiveFileLookup=True)
 
     def subscribe(self, start: str = "earliest") -> DataFrame:
@@ -54,13 +60,16 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, payloads: DataFrame) -> None:
+        """Send one record per `payload`, at least once."""
         writer = payloads.select(F.col("payload").alias("value")).write.format("kafka")
         writer.options(topic=self.name, **self._connection()).save()
 
     def read(self) -> DataFrame:
+        """All messages that the broker still holds, as a batch."""
         return kafka_messages(self.spark.read.load(format="kafka", subscribe=self.name, **self._connection()))
 
     def subscribe(self, start: str = "earliest") -> DataFrame:
+        """The messages as a stream, from the 'earliest' or the 'latest' offsets."""
         reader = self.spark.readStream.options(subscribe=self.name, startingOffsets=start, **self._connection())
         return kafka_messages(reader.format("kafka").load())
 

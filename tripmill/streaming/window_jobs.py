@@ -13,9 +13,8 @@ from tripmill.sinks.incremental import IncrementalTable
 from tripmill.streaming import windows
 from tripmill.streaming.messages import GREEN_RIDES, RIDES, MessageFormat, accepted, rejected
 from tripmill.streaming.outputs import appending, upserting
-from tripmill.streaming.running import Outputs, Run, StreamJob, consume
+from tripmill.streaming.running import Destination, Outputs, Run, StreamJob, consume
 from tripmill.streaming.topics import Topic, recorded_topic
-from tripmill.workspace import Workspace
 
 
 def consume_events(
@@ -69,23 +68,25 @@ FIVE_MINUTE_PICKUPS = WindowJob(GREEN_RIDES, windows.five_minute_pickups, ("wind
 HOURLY_TIPS = WindowJob(GREEN_RIDES, windows.hourly_tips, ("window_start",))
 
 
-def stream_hourly_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_location_revenue(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Stream the recorded rides into trips and revenue per hour and pickup location."""
-    return _upsert_backlog(HOURLY_REVENUE, recorded_topic(spark, data_dir, "ride_messages"))
+    place = Destination.named(spark, namespace, "hourly_location_revenue")
+    return _upsert_backlog(HOURLY_REVENUE, recorded_topic(spark, data_dir, "ride_messages"), place)
 
 
-def stream_five_minute_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_five_minute_pickups(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Stream the recorded green rides into pickup counts per five minutes and location."""
-    return _upsert_backlog(FIVE_MINUTE_PICKUPS, recorded_topic(spark, data_dir, "green_messages"))
+    place = Destination.named(spark, namespace, "five_minute_pickups")
+    return _upsert_backlog(FIVE_MINUTE_PICKUPS, recorded_topic(spark, data_dir, "green_messages"), place)
 
 
-def stream_hourly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_tips(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Stream the recorded green rides into total tips per hour."""
-    return _upsert_backlog(HOURLY_TIPS, recorded_topic(spark, data_dir, "green_messages"))
+    place = Destination.named(spark, namespace, "hourly_tips")
+    return _upsert_backlog(HOURLY_TIPS, recorded_topic(spark, data_dir, "green_messages"), place)
 
 
-def _upsert_backlog(job: WindowJob, topic: Topic) -> DataFrame:
-    workspace = Workspace(topic.spark)
-    results = results_table(topic.spark, workspace.table("results"))
-    job.upsert(topic, results, workspace.table("rejected_messages"), Run(workspace.path("progress"))).wait()
+def _upsert_backlog(job: WindowJob, topic: Topic, place: Destination) -> DataFrame:
+    results = results_table(topic.spark, place.table)
+    job.upsert(topic, results, place.rejects_table, place.run).wait()
     return results.read()

@@ -19,10 +19,12 @@ LOCATION = ("pulocationid",)
 
 
 def millis(length: timedelta) -> int:
+    """`length` in whole milliseconds, the unit of event time."""
     return length // timedelta(milliseconds=1)
 
 
 def window_start_millis(length: timedelta) -> Column:
+    """Where the window of this `length` that holds `event_millis` starts."""
     return F.col("event_millis") - F.pmod("event_millis", F.lit(millis(length)))
 
 
@@ -44,14 +46,17 @@ def tumbling(rides: DataFrame, length: timedelta, keys: Sequence[str], **measure
 
 
 def hourly_location_revenue(rides: DataFrame) -> DataFrame:
+    """Trips and revenue per clock hour and pickup location."""
     return tumbling(rides, HOUR, LOCATION, num_trips=F.count("*"), total_revenue=F.sum("total_amount"))
 
 
 def five_minute_pickups(rides: DataFrame) -> DataFrame:
+    """Trips per five minutes and pickup location."""
     return tumbling(rides, timedelta(minutes=5), LOCATION, num_trips=F.count("*"))
 
 
 def hourly_tips(rides: DataFrame) -> DataFrame:
+    """Tips per clock hour over all locations; null for an hour without any."""
     return tumbling(rides, HOUR, (), sum_tips=F.sum("tip_amount"))
 
 
@@ -63,6 +68,7 @@ def pickup_slots(rides: DataFrame) -> DataFrame:
 
 
 def sessions_from_slots(linked_slots: DataFrame) -> DataFrame:
+    """One row per session of `link_slots`: its start, end, location and trips."""
     return sessions_of(linked_slots, LOCATION, SESSION_GAP).withColumnRenamed("events", "num_trips")
 
 

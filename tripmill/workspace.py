@@ -1,15 +1,14 @@
-"""Scratch space on the storage that all executors share."""
+"""Where jobs keep their tables and working files: on storage that all executors share."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.filesystem import hadoop_path
-from tripmill.sinks.tables import ensure_namespace
+from tripmill.sinks.tables import ensure_namespace, namespace_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,6 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder with a random name in the shared folder. It goes away when the application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/tripmill_{uuid.uuid4().hex}"
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -31,33 +39,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """As `checkpoint`, but as Parquet. Spark then knows the true size, and broadcasts the rows if they are few."""
-    folder = Workspace(rows.sparkSession).path("rows")
+    folder = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 class Workspace:
-    """A fresh folder and table namespace for one self-contained run of a job.
+    """A catalog namespace for a job's tables, with room beside them for files such as saved stream progress.
 
-    The folder is made here under a random name and goes away when the application ends.
-    Anything worth keeping belongs in a namespace of the caller's own.
+    A given `namespace` is created if absent and lasts, so that the next run replaces or resumes this one's
+    work. Without one the job gets a fresh namespace in a `scratch_folder`, which suits a trial run.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, namespace: str | None = None) -> None:
         self.spark = spark
-        self._name = f"tripmill_{uuid.uuid4().hex}"
-        self.folder = f"{shared_folder(spark).rstrip('/')}/{self._name}"
-        filesystem, path = hadoop_path(spark, self.folder)
-        filesystem.mkdirs(path)
-        filesystem.deleteOnExit(path)
-
-    @cached_property
-    def namespace(self) -> str:
-        ensure_namespace(self.spark, self._name, self.path("tables"))
-        return self._name
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        self.namespace = namespace or f"tripmill_{uuid.uuid4().hex}"
+        ensure_namespace(spark, self.namespace, location=None if namespace else scratch_folder(spark))
 
     def table(self, name: str) -> str:
+        """The qualified name of a table."""
         return f"{self.namespace}.{name}"
+
+    def path(self, name: str) -> str:
+        """The path of a working file or folder."""
+        return f"{namespace_folder(self.spark, self.namespace)}/working-files/{name}"
