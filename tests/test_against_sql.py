@@ -91,3 +91,24 @@ STATEMENTS = {
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+
+
+def test_reports_on_a_stored_warehouse_give_the_same_answers(spark, small_data, namespace):
+    warehouse.build_from_dataset(spark, small_data, namespace, store_intermediates=False)
+    for report in (
+        revenue.borough_flows,
+        revenue.top_revenue_zone_months,
+        revenue.total_monthly_trips,
+        revenue.vendor_payment_mix,
+        revenue.yearly_zone_ranking,
+        trip_checks.check_accepted_payment_types,
+    ):
+        answer = report(spark, small_data, warehouse=namespace)
+        assert not any("_tripdata" in file for file in answer.inputFiles())
+        assert_matches_sql(answer, STATEMENTS[report], small_data)
+
+
+def test_a_ranking_of_stored_stream_results_gives_the_same_answer(spark, small_data, namespace):
+    sessions.stream_pickup_sessions(spark, small_data, namespace=namespace)
+    ranking = green_topic.longest_pickup_sessions(spark, small_data, results=f"{namespace}.pickup_sessions")
+    assert_matches_sql(ranking, reports_sql.LONGEST_PICKUP_SESSIONS, small_data)

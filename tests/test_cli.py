@@ -44,6 +44,9 @@ def test_lookup_layout_and_export_jobs(tripmill, count, tmp_path, capsys):
     assert [count(table) for table in ("zones", "stored_external", "stored")] == [2, 1, 1]
     tripmill("export-trips --data {data} --service green --table t --jdbc-url 'jdbc:derby:memory:{ns};create=true'")
     assert "2024-01-10 10:00:00" in capsys.readouterr().out
+    tripmill("load-zones {tmp}/zones.csv --table {ns}.zones")
+    tripmill("list-superseded {ns}.zones")
+    assert capsys.readouterr().out.count("/zones/load-") == 1
 
 
 def test_window_jobs(tripmill, count, tmp_path):

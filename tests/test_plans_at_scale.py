@@ -78,6 +78,11 @@ def test_counts_read_only_the_columns_that_they_need(spark, small_data):
     assert re.findall(r"(\w+):", read) == ["vendorid", "lpep_pickup_datetime", "lpep_dropoff_datetime", "pulocationid"]
 
 
+def test_a_report_skips_other_services_and_tie_breaks_that_cannot_matter(spark, small_data):
+    trips, _ = scan_detail(revenue.top_revenue_zone_months(spark, small_data), "ReadSchema")
+    assert "lpep_pickup_datetime" in trips and "congestion_surcharge" not in trips
+
+
 def test_a_top_list_needs_no_full_sort(spark, small_data):
     steps = operators(raw_trips.longest_trips(spark, small_data))
     assert "TakeOrderedAndProject" in steps and "Exchange" not in steps

@@ -58,6 +58,17 @@ def rejects(namespace):
     return f"{namespace}.rejects"
 
 
+@pytest.fixture
+def database(spark, namespace):
+    return Database(spark, f"jdbc:derby:memory:{namespace};create=true", connections=2)
+
+
+def forget_first_commits(tmp_path):
+    """Leave the checkpoints as if the job had died between writing its first batch and recording that."""
+    for commit in list(tmp_path.glob("progress/*/commits/*0*")):
+        commit.unlink()
+
+
 def hours(rows):
     return [(start.hour, trips) for start, trips in rows_of(rows, "window_start", "num_trips")]
 
@@ -97,8 +108,7 @@ def test_kafka_records_get_ids_that_differ_across_partitions(spark):
 def test_copying_resumes_without_losing_or_doubling(spark, namespace, tmp_path, topic, arrive, rejects, run):
     arrive(ride(DAY, 1), ride(DAY, 1), "ping")
     copy_rides(topic, f"{namespace}.rides", rejects, run).wait()
-    for commit in list(tmp_path.glob("progress/*/commits/*0*")):
-        commit.unlink()
+    forget_first_commits(tmp_path)
     arrive(ride("2009-01-01 00:00:00.123", 2))
     for _ in range(2):
         copy_rides(topic, f"{namespace}.rides", rejects, run).wait()
@@ -137,13 +147,14 @@ def test_a_backlog_drops_nothing_whatever_its_clocks(spark, namespace, topic, ar
 
 @pytest.mark.parametrize(("latest", "trips_at_ten"), [("11:00:04.999", 2), ("11:00:05", 1)])
 def test_an_hour_is_final_five_seconds_after_it_ends(
-    spark, namespace, topic, arrive, rejects, run, latest, trips_at_ten
+    spark, namespace, topic, arrive, rejects, run, caplog, latest, trips_at_ten
 ):
     results = results_table(spark, f"{namespace}.results")
     for pickups in (("10:30", latest), ("10:59", "11:30")):
         arrive(*(ride(f"{DAY} {pickup}") for pickup in pickups))
         HOURLY_REVENUE.upsert(topic, results, rejects, run).wait()
     assert hours(results.read()) == [(10, trips_at_ten), (11, 2)]
+    assert caplog.text.count("dropped late rides for 1 closed window") == 2 - trips_at_ten
 
 
 def test_a_batch_that_failed_while_writing_is_counted_once(
@@ -187,14 +198,26 @@ def test_a_live_job_saves_progress_every_ten_seconds(namespace, tmp_path, topic,
     assert triggers == [{"processingTime": "10 seconds"}] * 2
 
 
-def test_window_results_can_be_upserted_into_a_database(spark, namespace, topic, arrive, rejects, run):
-    database = Database(spark, f"jdbc:derby:memory:{namespace};create=true", connections=2)
+def test_window_results_can_be_upserted_into_a_database(database, topic, arrive, rejects, run):
     for pickup in ("10:10", "10:20"):
         arrive(ride(f"{DAY} {pickup}", location=None))
         HOURLY_REVENUE.upsert(topic, DatabaseTable(database, "revenue"), rejects, run).wait()
     assert rows_of(database.read("revenue")) == [(at(f"{DAY} 10:00"), None, 2, 20.0)]
 
 
+def test_a_repeated_batch_reaches_a_database_once(database, tmp_path, topic, arrive, rejects, run):
+    rides = DatabaseTable(database, "rides")
+    arrive(ride(DAY, 1), ride(DAY, 1))
+    copy_rides(topic, rides, rejects, run).wait()
+    forget_first_commits(tmp_path)
+    arrive(ride(DAY, 2))
+    for _ in range(2):
+        copy_rides(topic, rides, rejects, run).wait()
+    assert values_of(rides.read(), "pulocationid") == [1, 1, 2]
+    copy_rides(topic, rides, f"{rejects}_anew", Run(str(tmp_path / "other_progress"))).wait()
+    assert rides.read().count() == 6
+
+
 def brute_force_sessions(pickups):
     gap, sessions = timedelta(minutes=5), []
     for location, moment in sorted(pickups, key=lambda pickup: (pickup[0] or 0, pickup[1])):
@@ -224,8 +247,11 @@ def test_sessions_grow_across_runs_days_and_a_failure(
         assert set(stored) == expected and len(stored) == len(expected)
 
 
-def test_a_tolerably_late_ride_joins_two_sessions(spark, namespace, topic, arrive, rejects, run):
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_tolerably_late_ride_joins_two_sessions(spark, namespace, database, topic, arrive, rejects, run, in_database):
     tables = SessionTables.named(spark, f"{namespace}.sessions")
+    if in_database:
+        tables = tables.with_sessions_in(DatabaseTable(database, "sessions"))
     arrive(green_ride(f"{DAY} 10:00:00"), green_ride(f"{DAY} 10:05:01"))
     keep_pickup_sessions(topic, tables, rejects, run).wait()
     assert values_of(tables.sessions.read(), "num_trips") == [1, 1]

@@ -210,8 +210,8 @@ def database(spark):
 
 def test_database_round_trip_keeps_nulls_repeats_and_times(database, timed):
     rows = timed(("2024-03-10 02:30", 1, "é"), ("2024-03-10 02:30", 1, "é"), (None, None, None), ("2071-01-01", 2, ""))
-    database.append(rows, "trips", batch_rows=3)
-    database.append(rows, "trips")
+    DatabaseTable(database, "trips", batch_rows=3).append(rows)
+    DatabaseTable(database, "trips").append(rows)
     back = database.read("trips", "moment", [at("2024-03-10 02:30"), at("2030-01-01")])
     assert back.dtypes == rows.dtypes
     assert rows_of(back) == rows_of(rows.union(rows))
@@ -219,10 +219,31 @@ def test_database_round_trip_keeps_nulls_repeats_and_times(database, timed):
 
 
 def test_database_upsert_treats_null_keys_as_equal(database, timed):
-    database.upsert(timed(("2024-01-01", None, "old"), ("2024-01-01", 1, "kept")), "results", ["moment", "k"])
+    results = DatabaseTable(database, "results")
+    results.merge(timed(("2024-01-01", None, "old"), ("2024-01-01", 1, "kept")), ["moment", "k"])
     for _ in range(2):
-        database.upsert(timed(("2024-01-01", None, "new"), ("2024-01-02", 1, "added")), "results", ["moment", "k"])
-    assert values_of(database.read("results"), "v") == ["added", "kept", "new"]
+        results.merge(timed(("2024-01-01", None, "new"), ("2024-01-02", 1, "added")), ["moment", "k"])
+    assert values_of(results.read(), "v") == ["added", "kept", "new"]
+
+
+def test_a_task_that_commits_twice_doubles_no_rows(spark, database, monkeypatch):
+    insert, repeated_tasks = Database.insert, [spark.range(2)]
+
+    def insert_and_repeat_a_task(self, rows, *arguments):
+        insert(self, rows.union(repeated_tasks.pop()) if repeated_tasks else rows, *arguments)
+
+    monkeypatch.setattr(Database, "insert", insert_and_repeat_a_task)
+    DatabaseTable(database, "app.numbers").append(spark.range(4))
+    assert not repeated_tasks and values_of(database.read("app.numbers"), "id") == [0, 1, 2, 3]
+
+
+def test_a_failed_database_load_leaves_nothing_behind(spark, database):
+    numbers = DatabaseTable(database, "numbers")
+    numbers.append(spark.range(1))
+    with pytest.raises(PySparkException):
+        numbers.append(spark.range(100).selectExpr("100 DIV (99 - id) AS id"))
+    assert values_of(numbers.read(), "id") == [0]
+    assert database.count("sys.systables", "tabletype = 'T'") == 1
 
 
 def test_exported_trips_are_summarized_from_the_database(spark, database):

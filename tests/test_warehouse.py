@@ -42,6 +42,8 @@ def test_staging_needs_a_vendor_and_both_times(spark):
 def test_staging_fails_on_a_value_that_does_not_fit(spark):
     with pytest.raises(PySparkException, match="CAST_OVERFLOW"):
         unioned_trips(taxi_tables(spark, [trip(passenger_count=2**40)])).collect()
+    with pytest.raises(PySparkException, match="cannot convert 1.0E39 to float"):
+        unioned_trips(taxi_tables(spark, [trip(trip_distance=1e39)])).collect()
 
 
 @pytest.mark.parametrize(

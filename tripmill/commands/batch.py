@@ -1,4 +1,4 @@
-"""Subcommands of the warehouse and of the date-window job."""
+"""Subcommands of the warehouse and the date-window job, and for the upkeep and export of tables."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from tripmill.plans import database_export
 from tripmill.plans.interval import DateWindow, IntervalPipeline
 from tripmill.plans.warehouse import build_from_dataset, check_warehouse
 from tripmill.quality.checks import CheckReport
+from tripmill.sinks.tables import superseded_folders
 from tripmill.sources.csv_files import read_csv_lookup
 from tripmill.sources.dataset import SCHEMAS, read_table
 from tripmill.sources.monthly_files import MonthlyFiles
@@ -73,9 +74,16 @@ def export_trips(spark: SparkSession, args: Namespace) -> None:
     database_export.export_trips([trips], database_table(spark, args)).sort("file_month", ascending=False).show()
 
 
+@command(Option("table", "a table that jobs replace or merge into"))
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a table's earlier loads, for a retention job to expire."""
+    for folder in superseded_folders(spark, args.table):
+        print(folder)
+
+
 def _pipeline(spark: SparkSession, args: Namespace) -> IntervalPipeline:
     payments = read_csv_lookup(spark, args.payments, SCHEMAS["payment_lookup"])
     return IntervalPipeline(MonthlyFiles(spark, args.folder), args.services, payments, args.namespace)
 
 
-COMMANDS = (build_warehouse, test_warehouse, run_window, backfill, export_trips)
+COMMANDS = (build_warehouse, test_warehouse, run_window, backfill, export_trips, list_superseded)

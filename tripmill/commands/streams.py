@@ -71,10 +71,12 @@ def stream_windows(spark: SparkSession, args: Namespace) -> None:
     start(_topic(spark, args), target, _rejects_table(args), _run(args)).wait()
 
 
-@command(*CONSUMER)
+@command(*CONSUMER, JDBC_URL, JDBC_BATCH)
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of pickup sessions from the green topic."""
-    tables = SessionTables.named(spark, args.table)
+    tables, in_database = SessionTables.named(spark, args.table), database_table(spark, args)
+    if in_database:
+        tables = tables.with_sessions_in(in_database)
     keep_pickup_sessions(_topic(spark, args), tables, _rejects_table(args), _run(args)).wait()
 
 

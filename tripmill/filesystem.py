@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist already."""
+    filesystem, location = hadoop_path(spark, path)
+    filesystem.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless `path` exists already."""
     filesystem, location = hadoop_path(spark, path)

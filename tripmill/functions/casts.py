@@ -77,6 +77,10 @@ def strict_cast_sql(column: str, source: T.DataType, target: str) -> str:
         return f"CAST(rint({column}) AS {target})"
     if isinstance(source, T.DoubleType) and target == MONEY:
         return _money_sql(column)
+    if isinstance(source, T.DoubleType) and target == "float":
+        # Even an ANSI cast turns a double that is too large into infinity.
+        refusal = f"raise_error(concat('cannot convert ', {column}, ' to float'))"
+        return f"IF(abs(CAST({column} AS float)) = float('inf'), {refusal}, CAST({column} AS float))"
     return f"CAST({column} AS {target})"
 
 

@@ -106,8 +106,11 @@ def _pick_fields(lines: DataFrame, columns: Sequence[str], places: Column) -> Da
     headers = lines.select("header_line").distinct().withColumn("names", _split(F.lower("header_line")))
     layouts = headers.select("header_line", F.size("names").alias("width"), places.alias("places"))
     split = with_computed(lines.join(materialize(layouts), "header_line"), fields=_split_fields())
-    picked = (f"nullif(get(fields, get(places, {index})), '') AS {quoted(name)}" for index, name in enumerate(columns))
-    return split.where("size(fields) = width").selectExpr("line_id", "file_name", *picked)
+    picked = split.where("size(fields) = width").selectExpr(
+        "line_id", "file_name", "transform(places, place -> nullif(get(fields, place), '')) AS picked"
+    )
+    named = (f"picked[{index}] AS {quoted(name)}" for index, name in enumerate(columns))
+    return picked.selectExpr("line_id", "file_name", *named)
 
 
 def _first_places(spellings: Iterable[Sequence[str]]) -> Column:

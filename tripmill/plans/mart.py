@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,15 @@ from tripmill.sinks.tables import replace_table
 from tripmill.workspace import Workspace
 
 MART_KEY = ("pickup_zone", "revenue_month", "service_type")
+AVERAGED = ("passenger_count", "trip_distance")
 
 _REVENUE_COLUMNS = {charge: f"revenue_monthly_{charge}" for charge in CHARGES} | {"fare_amount": "revenue_monthly_fare"}
-_AVERAGED = ("passenger_count", "trip_distance")
 
 
-def zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Exact sums of every charge, the trip count, and mean passengers and distance.
+def zone_revenue(
+    trips: DataFrame, zones: DataFrame, charges: Sequence[str] = CHARGES, averaged: Sequence[str] = AVERAGED
+) -> DataFrame:
+    """Exact sums of the `charges`, the trip count, and the means of the `averaged` columns.
 
     `trips` are distinct trips or the fact. They are summed per location first, so that the join to
     zone names sees a few rows per location and month, however busy the location is.
@@ -28,16 +32,16 @@ def zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
     month = month_start("pickup_datetime").alias("revenue_month")
     by_location = trips.groupBy("pickup_location_id", month, "service_type").agg(
         F.count("*").alias("trips"),
-        *(F.sum(name).alias(name) for name in (*CHARGES, *_AVERAGED)),
-        *(F.count(name).alias(f"{name}_values") for name in _AVERAGED),
+        *(F.sum(name).alias(name) for name in (*charges, *averaged)),
+        *(F.count(name).alias(f"{name}_values") for name in averaged),
     )
     return (
         with_pickup_zone(by_location, zones)
         .groupBy(*MART_KEY)
         .agg(
-            *(money_total(charge).alias(column) for charge, column in _REVENUE_COLUMNS.items()),
+            *(money_total(charge).alias(_REVENUE_COLUMNS[charge]) for charge in charges),
             F.sum("trips").alias("total_monthly_trips"),
-            *(F.try_divide(F.sum(name), F.sum(f"{name}_values")).alias(f"avg_monthly_{name}") for name in _AVERAGED),
+            *(F.try_divide(F.sum(name), F.sum(f"{name}_values")).alias(f"avg_monthly_{name}") for name in averaged),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +50,15 @@ def winning_records(records: DataFrame, *first_by: Column) -> DataFrame:
     return first_per_key(records, TRIP_KEY, order)
 
 
-def distinct_trips(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The staged trips of the given services, each once.
+def distinct_trips(raw: Mapping[str, DataFrame], needed: Collection[str] = RECORD_VALUES) -> DataFrame:
+    """The staged trips of the given services, each once, with their key, drop-off time and `needed` values.
 
+    Values that the tie-break compares after the last needed one cannot change the result, so they are not read.
     Types are converted after the shuffle: raw doubles are cheaper to compare than decimals, and two
     distances that differ may be equal as 32-bit floats. A filter on a key column reaches the scans.
     """
-    return with_warehouse_types(winning_records(taxi_records(raw)))
+    unread = RECORD_VALUES[max(map(RECORD_VALUES.index, needed)) + 1 :]
+    return with_warehouse_types(winning_records(taxi_records(raw).drop(*unread)))
 
 
 def winning_records_by_month(records: DataFrame, *first_by: Column) -> DataFrame:
@@ -69,6 +71,11 @@ def monthly_trip_table(spark: SparkSession, name: str) -> IncrementalTable:
     return IncrementalTable(spark, name, "pickup_datetime", regroup=False)
 
 
-def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct yellow and green trips of a raw dataset."""
-    return distinct_trips(read_taxi_tables(spark, data_dir))
+def read_trips(
+    spark: SparkSession, data_dir: str, needed: Collection[str] = RECORD_VALUES, warehouse: str | None = None
+) -> DataFrame:
+    """The `distinct_trips` of a raw dataset or, with no shuffle, of the fact stored in the namespace `warehouse`."""
+    if warehouse is None:
+        return distinct_trips(read_taxi_tables(spark, data_dir), needed)
+    fact = spark.table(f"{warehouse}.fct_trips")
+    return fact.select(*TRIP_KEY, "dropoff_datetime", *(name for name in fact.columns if name in needed))

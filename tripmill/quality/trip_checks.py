@@ -59,9 +59,9 @@ def check_repeated_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(staged, ["service_type", "vendor_id", "pickup_datetime", "pickup_location_id"])
 
 
-def check_accepted_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_payment_types(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The payment codes in the trip fact that are outside the accepted list, with their number of trips."""
-    trips = with_default_payment(read_trips(spark, data_dir))
+    trips = with_default_payment(read_trips(spark, data_dir, ["payment_type"], warehouse))
     return unaccepted_values(trips, "payment_type", ACCEPTED_PAYMENT_TYPES).withColumnRenamed("occurrences", "trips")
 
 

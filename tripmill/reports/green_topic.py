@@ -1,19 +1,26 @@
-"""Highlights of the green topic, computed in batch with the streaming jobs' own window definitions."""
+"""Highlights of the green topic.
+
+Each ranking computes the windows in batch, with the streaming jobs' own definitions. Given `results`,
+the name of the table that the streaming job keeps, it ranks that instead.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.ordering import top_ranked
+from tripmill.sinks.incremental import PERIOD
 from tripmill.sources.dataset import read_table
 from tripmill.streaming.messages import GREEN_RIDES, accepted
 from tripmill.streaming.windows import five_minute_pickups, hourly_tips, pickup_sessions
 
 
-def most_trips(results: DataFrame, count: int = 3) -> DataFrame:
-    """Rank window or session results, fresh or from a job's table, by their trips."""
-    return top_ranked(results, [F.desc("num_trips"), F.asc("window_start"), F.asc_nulls_last("pulocationid")], count)
+def most_trips(windows: DataFrame, count: int = 3) -> DataFrame:
+    """Rank windows or sessions by their trips."""
+    return top_ranked(windows, [F.desc("num_trips"), F.asc("window_start"), F.asc_nulls_last("pulocationid")], count)
 
 
 def most_tips(hours: DataFrame, count: int = 3) -> DataFrame:
@@ -22,19 +29,23 @@ def most_tips(hours: DataFrame, count: int = 3) -> DataFrame:
     return top_ranked(tipped, [F.desc("sum_tips"), F.asc("window_start")], count)
 
 
-def busiest_pickup_windows(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
+def busiest_pickup_windows(
+    spark: SparkSession, data_dir: str, *, count: int = 3, results: str | None = None
+) -> DataFrame:
     """The five-minute windows and locations with the most pickups."""
-    return most_trips(five_minute_pickups(_events(spark, data_dir)), count)
+    return most_trips(_windows(spark, data_dir, five_minute_pickups, results), count)
 
 
-def longest_pickup_sessions(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
+def longest_pickup_sessions(
+    spark: SparkSession, data_dir: str, *, count: int = 3, results: str | None = None
+) -> DataFrame:
     """The pickup sessions with the most trips."""
-    return most_trips(pickup_sessions(_events(spark, data_dir)), count)
+    return most_trips(_windows(spark, data_dir, pickup_sessions, results), count)
 
 
-def best_tip_hours(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
+def best_tip_hours(spark: SparkSession, data_dir: str, *, count: int = 3, results: str | None = None) -> DataFrame:
     """The hours with the most tips."""
-    return most_tips(hourly_tips(_events(spark, data_dir)), count)
+    return most_tips(_windows(spark, data_dir, hourly_tips, results), count)
 
 
 def long_ride_count(spark: SparkSession, data_dir: str, *, miles: float = 5.0) -> DataFrame:
@@ -44,5 +55,9 @@ def long_ride_count(spark: SparkSession, data_dir: str, *, miles: float = 5.0) -
     return rides.agg(F.count("*").alias("accepted_rides"), F.count_if(is_long).alias("long_rides"))
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted(GREEN_RIDES.decode_events(read_table(spark, data_dir, "green_messages")))
+def _windows(
+    spark: SparkSession, data_dir: str, windows_of: Callable[[DataFrame], DataFrame], results: str | None
+) -> DataFrame:
+    if results:
+        return spark.table(results).drop(PERIOD)
+    return windows_of(accepted(GREEN_RIDES.decode_events(read_table(spark, data_dir, "green_messages"))))

@@ -1,4 +1,8 @@
-"""Revenue reports over the warehouse's deduplicated trips. Money is summed exactly."""
+"""Revenue reports over the warehouse's deduplicated trips. Money is summed exactly.
+
+Each report derives what it needs from the raw tables. Given `warehouse`, the namespace of a built
+warehouse, it reads the stored fact or mart instead and is spared the deduplication.
+"""
 
 from __future__ import annotations
 
@@ -13,44 +17,65 @@ from tripmill.plans.dimensions import read_zones
 from tripmill.plans.fact import with_payment_description
 from tripmill.plans.mart import zone_revenue
 from tripmill.plans.staging import taxi_records
-from tripmill.plans.trips import TRIP_KEY, distinct_trips, read_trips
-from tripmill.sources.dataset import read_table
+from tripmill.plans.trips import TRIP_KEY, read_trips
+from tripmill.sources.dataset import read_table, read_taxi_tables
+
+_REVENUE, _TRIPS = "revenue_monthly_total_amount", "total_monthly_trips"
 
 
 def top_revenue_zone_months(
-    spark: SparkSession, data_dir: str, *, service: str = "Green", year: int = 2020, count: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    service: str = "Green",
+    year: int = 2020,
+    count: int = 20,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The mart's best zone-months by revenue for one service and year."""
-    trips = distinct_trips(_one_service(spark, data_dir, service)).where(in_calendar("pickup_datetime", year))
-    months = zone_revenue(trips, read_zones(spark, data_dir)).select(
-        "pickup_zone", "revenue_month", "revenue_monthly_total_amount", "total_monthly_trips"
-    )
-    order = [F.desc_nulls_last("revenue_monthly_total_amount"), F.asc("revenue_month"), F.asc("pickup_zone")]
-    return top_ranked(months, order, count)
+    of_service = F.col("service_type") == service.capitalize()
+    if warehouse:
+        months = _stored_mart(spark, warehouse).where(of_service & in_calendar("revenue_month", year))
+    else:
+        trips = read_trips(spark, data_dir, ["total_amount"]).where(of_service & in_calendar("pickup_datetime", year))
+        months = _monthly_totals(trips, read_zones(spark, data_dir))
+    order = [F.desc_nulls_last(_REVENUE), F.asc("revenue_month"), F.asc("pickup_zone")]
+    return top_ranked(months.select("pickup_zone", "revenue_month", _REVENUE, _TRIPS), order, count)
 
 
 def total_monthly_trips(
-    spark: SparkSession, data_dir: str, *, service: str = "Green", year: int = 2019, month: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    service: str = "Green",
+    year: int = 2019,
+    month: int = 10,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The mart's trip count over all zones for one service and month; null if it has no such month.
 
-    That is the month's number of distinct trip keys, so no measure has to be read.
+    That is the month's number of distinct trip keys, so no measure has to be read from the raw tables.
     """
-    records = taxi_records(_one_service(spark, data_dir, service)).where(in_calendar("pickup_datetime", year, month))
-    return records.select(*TRIP_KEY).distinct().agg(F.sum(F.lit(1)).alias("sum_total_monthly_trips"))
+    of_service = F.col("service_type") == service.capitalize()
+    if warehouse:
+        counts = _stored_mart(spark, warehouse).where(of_service & in_calendar("revenue_month", year, month))
+    else:
+        records = taxi_records(read_taxi_tables(spark, data_dir))
+        keys = records.where(of_service & in_calendar("pickup_datetime", year, month)).select(*TRIP_KEY).distinct()
+        counts = keys.withColumn(_TRIPS, F.lit(1))
+    return counts.agg(F.sum(_TRIPS).alias("sum_total_monthly_trips"))
 
 
-def yearly_zone_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_zone_ranking(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Rank pickup zones by a year's revenue per service, with each zone's best month."""
-    trips = read_trips(spark, data_dir).where(F.col("total_amount").isNotNull())
-    revenue = F.col("revenue_monthly_total_amount")
+    trips = read_trips(spark, data_dir, ["total_amount"], warehouse).where(F.col("total_amount").isNotNull())
     years = (
-        zone_revenue(trips, read_zones(spark, data_dir))
+        _monthly_totals(trips, read_zones(spark, data_dir))
         .groupBy("service_type", F.year("revenue_month").alias("revenue_year"), "pickup_zone")
         .agg(
-            F.sum("total_monthly_trips").alias("trips"),
-            money_total(revenue).alias("revenue"),
-            F.min_by("revenue_month", F.struct(-revenue, "revenue_month")).alias("best_month"),
+            F.sum(_TRIPS).alias("trips"),
+            money_total(_REVENUE).alias("revenue"),
+            F.min_by("revenue_month", F.struct(-F.col(_REVENUE), "revenue_month")).alias("best_month"),
         )
     )
     # A partition holds one row per zone name.
@@ -58,9 +83,10 @@ def yearly_zone_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.withColumn("rank_no", F.row_number().over(by_revenue))
 
 
-def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_flows(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Monthly trips, revenue and mean duration between each pair of boroughs."""
-    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    trips = read_trips(spark, data_dir, ["dropoff_location_id", "total_amount"], warehouse)
+    zones = read_zones(spark, data_dir)
     for end in ("pickup", "dropoff"):
         trips = look_up(trips, f"{end}_location_id", zones, "location_id", **{f"{end}_borough": "borough"})
     minutes = minute_boundaries(F.col("pickup_datetime"), F.col("dropoff_datetime"))
@@ -72,11 +98,12 @@ def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vendor_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_payment_mix(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """How each vendor's trips split over payment types, with revenue and tips."""
     vendor = ("service_type", "vendor_id")
-    trips = with_payment_description(read_trips(spark, data_dir), read_table(spark, data_dir, "payment_lookup"))
-    mix = trips.groupBy(*vendor, "payment_type_description").agg(
+    trips = read_trips(spark, data_dir, ["payment_type", "tip_amount", "total_amount"], warehouse)
+    described = with_payment_description(trips, read_table(spark, data_dir, "payment_lookup"))
+    mix = described.groupBy(*vendor, "payment_type_description").agg(
         F.count("*").alias("trips"),
         money_total("total_amount").alias("revenue"),
         money_total("tip_amount").alias("tips"),
@@ -86,5 +113,9 @@ def vendor_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select(*vendor, "payment_type_description", "trips", share.alias("percentage"), "revenue", "tips")
 
 
-def _one_service(spark: SparkSession, data_dir: str, service: str) -> dict[str, DataFrame]:
-    return {service: read_table(spark, data_dir, f"{service.lower()}_tripdata")}
+def _stored_mart(spark: SparkSession, warehouse: str) -> DataFrame:
+    return spark.table(f"{warehouse}.fct_monthly_zone_revenue")
+
+
+def _monthly_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    return zone_revenue(trips, zones, charges=["total_amount"], averaged=[])

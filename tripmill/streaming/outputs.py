@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripmill.filesystem import make_folder
 from tripmill.sinks.database import DatabaseTable
 from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sinks.tables import define_table, table_folder
@@ -15,15 +17,16 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def appending(rows: DataFrame, target: str | DatabaseTable) -> DataStreamWriter:
-    """Append a stream to a catalog table exactly once, or to a database table at least once.
+    """Append a stream to a catalog table or a database table, exactly once.
 
     Spark's file sink logs the files of each batch, and readers see only logged files. A catalog table
     therefore belongs to one checkpoint.
     """
     if isinstance(target, DatabaseTable):
-        return per_batch(rows, target.append)
+        return rows.writeStream.foreachBatch(partial(_append_batch, target))
     spark, folder = rows.sparkSession, f"{table_folder(rows.sparkSession, target)}/stream"
     if not spark.catalog.tableExists(target):
+        make_folder(spark, folder)
         define_table(spark, target, rows.schema, folder)
     return rows.writeStream.format("parquet").option("path", folder)
 
@@ -53,3 +56,9 @@ def per_batch(rows: DataFrame, step: Callable[[DataFrame], None]) -> DataStreamW
             settings.set(_ADAPTIVE, in_stream)
 
     return rows.writeStream.foreachBatch(run_step)
+
+
+def _append_batch(target: DatabaseTable, batch: DataFrame, batch_id: int) -> None:
+    # A query's id is kept in its checkpoint, so it stays the same across restarts.
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    target.append_once(batch, query_id, batch_id)

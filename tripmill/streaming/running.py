@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -12,6 +13,8 @@ from tripmill.filesystem import create_marker, exists
 from tripmill.streaming.topics import FolderTopic, Topic
 from tripmill.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 Outputs = Mapping[str, DataStreamWriter]
 
 
@@ -51,21 +54,27 @@ class Destination:
 
 @dataclass
 class StreamJob:
-    """The running queries of one job. As a context manager it stops them on leaving."""
+    """The running queries of one job. As a context manager it stops them on leaving.
+
+    While it is waited for, it warns of every batch that dropped late rides, which Spark does silently.
+    """
 
     queries: list[StreamingQuery] = field(default_factory=list)
+    _last_reported: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         with self:
             running = self.queries
             while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+                running = [query for query in running if not query.awaitTermination(5)]
+                self._report_late_rows()
 
     def catch_up(self) -> None:
         """Block until a live job has processed everything that has arrived."""
         for query in self.queries:
             query.processAllAvailable()
+        self._report_late_rows()
 
     def stop(self) -> None:
         """Stop all queries. A batch that is cut short is repeated at the next start."""
@@ -78,6 +87,14 @@ class StreamJob:
     def __exit__(self, *error) -> None:
         self.stop()
 
+    def _report_late_rows(self) -> None:
+        for query in self.queries:
+            for batch in query.recentProgress:
+                late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if late and batch.batchId > self._last_reported.get(query.id, -1):
+                    log.warning("batch %d dropped late rides for %d closed window(s)", batch.batchId, late)
+                    self._last_reported[query.id] = batch.batchId
+
 
 def start_outputs(outputs: Outputs, run: Run) -> StreamJob:
     """Start one query per output, each with a checkpoint folder under its name."""

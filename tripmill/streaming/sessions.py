@@ -7,7 +7,7 @@ and links them into sessions as it stores them, so the table also shows the sess
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripmill.operators.keyed import without_keys
 from tripmill.operators.sessions import link_slots
 from tripmill.session import persisted
+from tripmill.sinks.database import DatabaseTable
 from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sources.dataset import read_table
 from tripmill.streaming.messages import GREEN_RIDES
@@ -32,17 +33,21 @@ from tripmill.workspace import Workspace
 class SessionTables:
     """The sessions, keyed by start, end and location, and the linked slots that they derive from."""
 
-    sessions: IncrementalTable
+    sessions: IncrementalTable | DatabaseTable
     slots: IncrementalTable
 
     @classmethod
     def named(cls, spark: SparkSession, name: str, grain: str = "day") -> SessionTables:
-        """The tables `name` and `name_slots`, partitioned by `grain`."""
+        """The catalog tables `name` and `name_slots`, partitioned by `grain`."""
         return cls(
             IncrementalTable(spark, name, "window_end", grain),
             IncrementalTable(spark, f"{name}_slots", "slot_start", grain),
         )
 
+    def with_sessions_in(self, table: DatabaseTable) -> SessionTables:
+        """The same slots, with the sessions kept in a database instead."""
+        return SessionTables(replace(table, time_column="window_end"), self.slots)
+
     def take_in(self, changed_slots: DataFrame) -> None:
         """Store changed slots and upsert the sessions that reach them; a session that grew loses its old key.
 
