@@ -29,6 +29,18 @@ def test_failed_warehouse_tests_set_the_exit_status(tripmill, count):
     assert tripmill("test-warehouse --namespace {ns}") == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "status"),
+    [
+        ("report check_missing_values --data {data}", 0),
+        ("report check_zone_references --data {data}", 1),
+        ("run player_stats_checks --data {data} --namespace {ns}", 1),
+    ],
+)
+def test_checks_run_by_name_set_the_exit_status(tripmill, command, status):
+    assert tripmill(command) == status
+
+
 def test_file_jobs(tripmill, count, tmp_path):
     write_lines(tmp_path / "csv" / "green_tripdata_2024-01.csv.gz", "VendorID,total_amount", "1,9.5", "2,3")
     tripmill("load-files {tmp}/csv/*.gz --service green --table {ns}.loaded")

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import random
 from datetime import timedelta
 
@@ -29,6 +30,7 @@ from tripmill.streaming.topics import FolderTopic, kafka_messages
 from tripmill.streaming.window_jobs import HOURLY_REVENUE, results_table
 
 DAY = "2025-11-01"
+LONG_AGO = 1_000_000_000
 
 
 @pytest.fixture
@@ -289,6 +291,8 @@ def test_the_streamed_mart_equals_a_full_build(spark, namespace, tmp_path, run,
     folders = {"Yellow": str(tmp_path / "yellow")}
     for number, rows in enumerate(files[::order]):
         write_parquet(tmp_path / "yellow" / f"{number}.parquet", SCHEMAS["yellow_tripdata"], rows)
+        if number:
+            os.utime(tmp_path / "yellow" / f"{number}.parquet", (LONG_AGO, LONG_AGO))
         keep_mart_current(folders, zones, f"{namespace}.trips", f"{namespace}.mart", run).wait()
     rebuilt = zone_revenue(distinct_trips(taxi_tables(spark, files[0] + files[1])), zones)
     assert rows_of(mart_table(spark, f"{namespace}.mart").read()) == rows_of(rebuilt)

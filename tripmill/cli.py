@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
-Tables live in the Hive catalog, so that they outlast the process. A job whose checks fail still
-writes its tables, and exits with status 1.
+Tables live in the Hive catalog, so that they outlast the process. A subcommand that reports checks
+exits with status 1 if any failed; its tables are written all the same.
 """
 
 from __future__ import annotations
@@ -23,7 +23,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmill", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="JOB")
     for command in COMMANDS:
-        subparser = subparsers.add_parser(command.name, help=command.summary, description=command.summary)
+        subparser = subparsers.add_parser(
+            command.name,
+            help=command.summary,
+            description=command.summary,
+            epilog=command.details,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(job=command.job)
         for option in command.options:
             subparser.add_argument(option.flag, **option.settings)
@@ -36,5 +42,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(settings={"spark.sql.catalogImplementation": "hive"})
-    checks = args.job(spark, args)
-    return 0 if checks is None or checks.passed else 1
+    return 1 if args.job(spark, args) is False else 0

@@ -21,7 +21,6 @@ from tripmill.commands.declaring import (
 from tripmill.plans import database_export
 from tripmill.plans.interval import DateWindow, IntervalPipeline
 from tripmill.plans.warehouse import build_from_dataset, check_warehouse
-from tripmill.quality.checks import CheckReport
 from tripmill.sinks.tables import superseded_folders
 from tripmill.sources.csv_files import read_csv_lookup
 from tripmill.sources.dataset import SCHEMAS, read_table
@@ -44,9 +43,9 @@ def build_warehouse(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(NAMESPACE)
-def test_warehouse(spark: SparkSession, args: Namespace) -> CheckReport:
+def test_warehouse(spark: SparkSession, args: Namespace) -> bool:
     """Run the warehouse's data tests."""
-    return check_warehouse(spark, args.namespace).logged()
+    return check_warehouse(spark, args.namespace).logged().passed
 
 
 @command(
@@ -55,16 +54,16 @@ def test_warehouse(spark: SparkSession, args: Namespace) -> CheckReport:
     Option("--end", "day after the last", required=True),
     Option("--full-refresh", "rebuild the tables from this window alone", action="store_true"),
 )
-def run_window(spark: SparkSession, args: Namespace) -> CheckReport:
+def run_window(spark: SparkSession, args: Namespace) -> bool:
     """Take one date window from monthly files to the daily report."""
-    return _pipeline(spark, args).run(DateWindow.of(args.start, args.end), args.full_refresh)
+    return _pipeline(spark, args).run(DateWindow.of(args.start, args.end), args.full_refresh).passed
 
 
 @command(*PIPELINE, Option("--dates", "bounds of successive windows", required=True, nargs="+"))
-def backfill(spark: SparkSession, args: Namespace) -> CheckReport | None:
+def backfill(spark: SparkSession, args: Namespace) -> bool:
     """Run the unfinished windows between successive dates."""
     reports = _pipeline(spark, args).backfill(DateWindow.between(args.dates))
-    return CheckReport.of_all(list(reports.values())) if reports else None
+    return all(report.passed for report in reports.values())
 
 
 @command(DATA, TAXI_SERVICE, TABLE, Option("--jdbc-url", "the database to write to", required=True), JDBC_BATCH)

@@ -9,7 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.commands.declaring import DATA, Option, command
+from tripmill.commands.declaring import DATA, NAMESPACE, Option, command
 from tripmill.ingestion import api_trips, books, landed_lines
 from tripmill.models import demand, durations, fares, networks
 from tripmill.plans import deliveries, dimensions, fact, interval_jobs, mart, players, table_layouts, warehouse
@@ -18,6 +18,7 @@ from tripmill.reports import api_feeds, estimates, green_topic, raw_trips, reven
 from tripmill.sinks.tables import replace_table
 from tripmill.streaming import audits as topic_audits
 from tripmill.streaming import borough_revenue, pass_through, publishing, sessions, window_jobs
+from tripmill.workspace import checkpoint
 
 DatasetFunction = Callable[..., DataFrame]
 
@@ -54,33 +55,47 @@ REPORTS = {name: function for name, function in _FUNCTIONS.items() if name not i
 SETTINGS = Option("--set", "change defaults; lists take commas", nargs="+", default=[], metavar="KEY=VALUE")
 
 
+def _catalogue(functions: Mapping[str, DatasetFunction]) -> str:
+    """Help text with each function's purpose and settings."""
+    entries = []
+    for name, function in sorted(functions.items()):
+        settings = " ".join(f"{key}={value!r}" for key, value in _defaults(function).items() if key != "namespace")
+        entries.append(f"  {name} {settings}".rstrip() + f"\n      {function.__doc__.splitlines()[0]}")
+    return "NAME is one of:\n" + "\n".join(entries)
+
+
 @command(
-    Option("name", "one of: %(choices)s", choices=sorted(JOBS), metavar="NAME"),
-    DATA,
-    Option("--namespace", "namespace of the job's tables", required=True),
-    SETTINGS,
+    Option("name", "see below", choices=JOBS, metavar="NAME"), DATA, NAMESPACE, SETTINGS, details=_catalogue(JOBS)
 )
-def run(spark: SparkSession, args: Namespace) -> None:
+def run(spark: SparkSession, args: Namespace) -> bool | None:
     """Run a job that keeps tables over a raw dataset, and preview its result."""
     job = JOBS[args.name]
     settings = _changed(_defaults(job), args.set) | {"namespace": args.namespace}
-    job(spark, args.data, **settings).show(truncate=False)
+    rows = job(spark, args.data, **settings)
+    if "passed" not in rows.columns:
+        rows.show(truncate=False)
+        return None
+    outcomes = checkpoint(rows)
+    outcomes.show(outcomes.count(), truncate=False)
+    return outcomes.where("NOT passed").isEmpty()
 
 
 @command(
-    Option("name", "one of: %(choices)s", choices=sorted(REPORTS), metavar="NAME"),
+    Option("name", "see below", choices=REPORTS, metavar="NAME"),
     DATA,
     SETTINGS,
     Option("--table", "store all rows in this table"),
+    details=_catalogue(REPORTS),
 )
-def report(spark: SparkSession, args: Namespace) -> None:
-    """Run a report, check, audit or model, and store its rows or preview them."""
+def report(spark: SparkSession, args: Namespace) -> bool | None:
+    """Run a report, check, audit or model, and store its rows or preview them. A check passes if it has none."""
     function = REPORTS[args.name]
     rows = function(spark, args.data, **_changed(_defaults(function), args.set))
     if args.table:
-        replace_table(rows, args.table)
+        rows = replace_table(rows, args.table)
     else:
         rows.show(truncate=False)
+    return rows.isEmpty() if args.name.startswith("check_") else None
 
 
 def _changed(defaults: Mapping[str, object], assignments: Sequence[str]) -> dict[str, object]:

@@ -8,11 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tripmill.quality.checks import CheckReport
 from tripmill.sinks.database import BATCH_ROWS, Database, DatabaseTable
 
-# A job that returns a report sets the exit status by it.
-Job = Callable[[SparkSession, Namespace], CheckReport | None]
+# A job returns whether its checks passed, or None if it reports none.
+Job = Callable[[SparkSession, Namespace], bool | None]
 
 
 class Option:
@@ -25,17 +24,18 @@ class Option:
 
 @dataclass(frozen=True)
 class Command:
-    """A subcommand: its name, its line of help, its options and what it runs."""
+    """A subcommand: its name, its help, its options and what it runs."""
 
     name: str
     summary: str
+    details: str | None
     options: Sequence[Option]
     job: Job
 
 
-def command(*options: Option) -> Callable[[Job], Command]:
-    """Turn a function into the subcommand of the same name, described by its docstring."""
-    return lambda job: Command(job.__name__.replace("_", "-"), job.__doc__, options, job)
+def command(*options: Option, details: str | None = None) -> Callable[[Job], Command]:
+    """Turn a function into the subcommand of the same name, described by its docstring and `details`."""
+    return lambda job: Command(job.__name__.replace("_", "-"), job.__doc__, details, options, job)
 
 
 DATA = Option("--data", "folder of the raw dataset", required=True)

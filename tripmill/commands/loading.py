@@ -25,7 +25,6 @@ from tripmill.ingestion.monthly import ingest_months
 from tripmill.plans.dimensions import load_zone_dimension
 from tripmill.plans.for_hire import load_for_hire_trips
 from tripmill.plans.table_layouts import register_and_store
-from tripmill.quality.checks import CheckReport
 from tripmill.sinks.tables import replace_table
 from tripmill.sources.api import fetch_keyed, fetch_pages
 from tripmill.sources.dataset import FHV_COLUMNS, GREEN_COLUMNS, YELLOW_COLUMNS
@@ -45,10 +44,10 @@ def load_files(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(SERVICE, FOLDER, Option("--parquet-folder", "folder for the converted months", required=True), NAMESPACE)
-def convert_csv(spark: SparkSession, args: Namespace) -> CheckReport | None:
+def convert_csv(spark: SparkSession, args: Namespace) -> bool | None:
     """Convert a service's new monthly gzip CSV to Parquet and rebuild its raw table."""
     if args.service == "fhv":
-        return load_for_hire_trips(spark, args.folder, args.parquet_folder, args.namespace)
+        return load_for_hire_trips(spark, args.folder, args.parquet_folder, args.namespace).passed
     files = MonthlyCsv(spark, args.service, args.folder, args.parquet_folder)
     files.convert()
     files.replace_raw_table(f"{args.namespace}.{args.service}_tripdata")
@@ -68,9 +67,9 @@ def register_files(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(Option("csv", "CSV file of the zone lookup"), TABLE)
-def load_zones(spark: SparkSession, args: Namespace) -> CheckReport:
+def load_zones(spark: SparkSession, args: Namespace) -> bool:
     """Replace the zone dimension from a CSV file and check its key."""
-    return load_zone_dimension(spark, args.csv, args.table)
+    return load_zone_dimension(spark, args.csv, args.table).passed
 
 
 @command(Option("urls", "one URL per feed", nargs="+"), TABLE, CONNECTIONS)

@@ -1,7 +1,7 @@
 """Connected components and PageRank as iterated joins.
 
-Every iteration is checkpointed to shared storage. A graph that is checked to have at most
-`SMALL_GRAPH` edges, from the start or after shrinking, is finished in memory with the same result.
+Every iteration is checkpointed to shared storage. An iteration costs several Spark jobs however little
+is left, so a graph that is counted and found below a fixed size is finished in memory, with the same result.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from tripmill.operators.keyed import look_up
 from tripmill.workspace import checkpoint
 
+# Components are contracted by joins until this many links are left.
+FEW_LINKS = 10_000
+# PageRank cannot shrink its graph, so this is the most edges that it ever holds in memory.
 SMALL_GRAPH = 100_000
 
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
+def connected_components(edges: DataFrame, small_graph: int = FEW_LINKS) -> DataFrame:
     """`node` and `component`, its group's smallest node, for each node that an edge links to another.
 
     `edges` has two columns and no direction. Each step merges every node into the neighbour with the
@@ -74,8 +77,7 @@ def pagerank(
 
 
 def _if_small(rows: DataFrame, limit: int) -> pa.Table | None:
-    head = rows.limit(limit + 1).toArrow()
-    return head if head.num_rows <= limit else None
+    return rows.toArrow() if rows.count() <= limit else None
 
 
 def _simple_links(links: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sources.dataset import SCHEMAS
 from tripmill.streaming.outputs import per_batch
 from tripmill.streaming.running import Run, StreamJob, start_outputs
+from tripmill.streaming.topics import ANY_FILE_AGE
 
 
 def mart_table(spark: SparkSession, name: str) -> IncrementalTable:
@@ -40,7 +41,7 @@ def keep_mart_current(
         mart.replace_periods(zone_revenue(with_warehouse_types(trips.read(months)), zones))
 
     arriving = {
-        service: spark.readStream.schema(SCHEMAS[f"{service.lower()}_tripdata"]).parquet(folder)
+        service: spark.readStream.load(folder, "parquet", SCHEMAS[f"{service.lower()}_tripdata"], **ANY_FILE_AGE)
         for service, folder in folders.items()
     }
     return start_outputs({"mart": per_batch(taxi_records(arriving), take_in)}, run)

@@ -13,6 +13,9 @@ from tripmill.filesystem import escape_glob, exists
 from tripmill.functions.times import from_epoch_millis, time_literal
 from tripmill.sources.dataset import MESSAGE_COLUMNS, table_path
 
+# By default a file stream ignores a new file whose time stamp is a week behind the others', as after a move.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -43,7 +46,8 @@ class FolderTopic:
         # Spark streams a plain path only if it is a folder, but takes a pattern for a single file too.
         parent, separator, name = escape_glob(self.path.rstrip("/")).rpartition("/")
         pattern = f"{parent}{separator}{{{name}}}"
-        return self.spark.readStream.schema(MESSAGE_COLUMNS).parquet(pattern, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(MESSAGE_COLUMNS).options(**ANY_FILE_AGE)
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
     def skipped_backlog(self) -> DataFrame:
         """A stream that marks the present files as consumed, and prunes them all before opening any."""
