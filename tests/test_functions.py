@@ -11,7 +11,7 @@ from tests.builders import at, frame
 from tripmill.functions import casts, json_values, times
 from tripmill.functions.inference import narrowest_type, text_evidence
 from tripmill.functions.keys import surrogate_key
-from tripmill.functions.measures import finite, percent
+from tripmill.functions.measures import finite, money_total, percent
 from tripmill.functions.names import snake_case, sql_text, table_name
 from tripmill.streaming.messages import MessageFormat
 
@@ -110,6 +110,22 @@ def test_surrogate_key_gives_null_a_place(spark):
     assert rows.select(surrogate_key(F.col("a"), F.col("b"))).distinct().count() == 2
 
 
+@pytest.mark.parametrize(
+    "amounts",
+    [
+        ["0.1", "0.2", "-19.99", "1.005", None],
+        ["999999.999", "1000000", "-1000000.001", "70000000000000.01", "-999999999999999.999"],
+        ["999999999999999.999"] * 50,
+        [None],
+    ],
+    ids=["usual", "large", "beyond 64 bits", "none"],
+)
+def test_money_totals_are_exact(spark, amounts):
+    values = [amount and Decimal(amount) for amount in amounts]
+    expected = sum(filter(None, values)) if any(values) else None
+    assert evaluate(spark, casts.MONEY, values, lambda x: money_total("x")) == [expected]
+
+
 def test_percent_rounds_exact_halves_up(spark):
     check(spark, "bigint", lambda x: percent(x, F.lit(20000), places=2), {201: 1.01, 29: 0.15, 0: 0.0})
     check(spark, "bigint", lambda x: percent(F.lit(1), x), {0: None, 8: 12.5})

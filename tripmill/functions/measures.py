@@ -6,11 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmill.functions.casts import MONEY_TOTAL
+from tripmill.functions.names import quoted
 
 
-def money_total(amount: Column | str) -> Column:
-    """The exact sum of the non-null amounts, or null if there are none."""
-    return F.sum(amount).cast(MONEY_TOTAL)
+def money_total(column: str) -> Column:
+    """The exact sum of a `MONEY` column's non-null amounts, or null if there are none.
+
+    Spark sums such decimals as arbitrary-precision objects, which is slow. Here each amount is split
+    into whole millions, nearly always none, and the thousandths that remain; both are summed as integers.
+    """
+    amount = quoted(column)
+    millions = f"bigint(double({amount}) / 1E6)"
+    thousandths = (
+        f"if({millions} = 0, bigint(rint(double({amount}) * 1E3)), bigint(({amount} - {millions} * 1000000) * 1000))"
+    )
+    return F.expr(f"sum({millions}) * 1000000BD + sum({thousandths}) * 0.001").cast(MONEY_TOTAL)
 
 
 def percent(part: Column, whole: Column, places: int | None = None) -> Column:

@@ -32,14 +32,15 @@ def zone_revenue(
     month = month_start("pickup_datetime").alias("revenue_month")
     by_location = trips.groupBy("pickup_location_id", month, "service_type").agg(
         F.count("*").alias("trips"),
-        *(F.sum(name).alias(name) for name in (*charges, *averaged)),
+        *(money_total(charge).alias(charge) for charge in charges),
+        *(F.sum(name).alias(name) for name in averaged),
         *(F.count(name).alias(f"{name}_values") for name in averaged),
     )
     return (
         with_pickup_zone(by_location, zones)
         .groupBy(*MART_KEY)
         .agg(
-            *(money_total(charge).alias(_REVENUE_COLUMNS[charge]) for charge in charges),
+            *(F.sum(charge).alias(_REVENUE_COLUMNS[charge]) for charge in charges),
             F.sum("trips").alias("total_monthly_trips"),
             *(F.try_divide(F.sum(name), F.sum(f"{name}_values")).alias(f"avg_monthly_{name}") for name in averaged),
         )

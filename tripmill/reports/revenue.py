@@ -74,7 +74,7 @@ def yearly_zone_ranking(spark: SparkSession, data_dir: str, *, warehouse: str |
         .groupBy("service_type", F.year("revenue_month").alias("revenue_year"), "pickup_zone")
         .agg(
             F.sum(_TRIPS).alias("trips"),
-            money_total(_REVENUE).alias("revenue"),
+            F.sum(_REVENUE).alias("revenue"),
             F.min_by("revenue_month", F.struct(-F.col(_REVENUE), "revenue_month")).alias("best_month"),
         )
     )
