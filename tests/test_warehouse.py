@@ -154,6 +154,19 @@ def test_a_stopped_build_is_completed_and_then_tested(spark, namespace, tmp_path
         report.raise_if_failed()
 
 
+def test_an_incremental_build_extends_the_mart_without_reading_old_months(spark, namespace, tmp_path):
+    first = [trip("2023-12-10"), trip("2024-01-10")]
+    later = [trip("2023-12-11"), trip("2024-01-20"), trip("2024-02-01")]
+    warehouse.build_from_dataset(spark, write_dataset(tmp_path / "first", yellow_tripdata=first), namespace)
+    december_files = list(tmp_path.rglob("period=202312/*.parquet"))
+    for file in december_files:
+        file.write_text("unreadable, so that touching this month fails")
+    data = write_dataset(tmp_path / "later", yellow_tripdata=first + later)
+    warehouse.build_from_dataset(spark, data, namespace, incremental=True, store_intermediates=False)
+    months = rows_of(spark.table(f"{namespace}.fct_monthly_zone_revenue"), "revenue_month", "total_monthly_trips")
+    assert december_files and months == [(date(2023, 12, 1), 1), (date(2024, 1, 1), 2), (date(2024, 2, 1), 1)]
+
+
 def test_external_and_stored_tables_agree(spark, namespace, tmp_path):
     rows = [trip(fare_amount=0.0), trip(), trip(pulocationid=None)]
     for month in ("2023-12", "2024-01", "2024-02"):

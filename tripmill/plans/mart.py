@@ -12,6 +12,7 @@ from tripmill.functions.times import month_start
 from tripmill.plans.dimensions import read_zones, with_pickup_zone
 from tripmill.plans.staging import CHARGES
 from tripmill.plans.trips import read_trips
+from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sinks.tables import replace_table
 from tripmill.workspace import Workspace
 
@@ -47,6 +48,19 @@ def zone_revenue(
     )
 
 
+def extend_mart(fact: IncrementalTable, zones: DataFrame, name: str) -> DataFrame:
+    """Bring the mart `name` up to date with a fact that has only gained newer trips, and return it.
+
+    The mart's latest month and all later ones are computed again; the fact's earlier months are not read.
+    """
+    spark = fact.spark
+    since = spark.table(name).agg(F.max("revenue_month")).first()[0] if spark.catalog.tableExists(name) else None
+    months = zone_revenue(fact.read_window(since, None), zones)
+    if since is not None:
+        months = spark.table(name).where(F.col("revenue_month") < since).unionByName(months).hint("rebalance")
+    return replace_table(months, name)
+
+
 def monthly_zone_revenue(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Build the monthly revenue mart straight from the raw taxi tables, and replace its table."""
     mart = zone_revenue(read_trips(spark, data_dir), read_zones(spark, data_dir))

@@ -13,8 +13,9 @@ from tripmill.operators.columns import union_all
 from tripmill.plans.dimensions import vendor_dimension, zone_dimension
 from tripmill.plans.fact import keyed_trips, merge_newer_trips, replace_fact, trip_fact
 from tripmill.plans.for_hire import staged_fhv_checks
-from tripmill.plans.mart import MART_KEY, zone_revenue
+from tripmill.plans.mart import MART_KEY, extend_mart, zone_revenue
 from tripmill.plans.staging import FHV_STAGING, TAXI_STAGING, unioned_trips
+from tripmill.plans.trips import monthly_trip_table
 from tripmill.quality import checks
 from tripmill.quality.checks import CheckReport
 from tripmill.session import run_together
@@ -64,7 +65,8 @@ def build_warehouse(
     """Build all `MODELS` in `namespace` from the three raw trip tables in `raw_namespace`.
 
     Every step replaces its table whole, so a run that stopped is completed by running it again.
-    With `incremental`, the fact instead takes only the trips after its latest pickup.
+    With `incremental`, the fact instead takes only the trips after its latest pickup, and the mart
+    only the months from its latest one.
 
     The two `int_` models each hold every trip. Without `store_intermediates` they are not written,
     and an incremental build then shuffles only the new records.
@@ -77,10 +79,13 @@ def build_warehouse(
         return store(rows, model) if store_intermediates else rows
 
     def build_fact_and_mart() -> None:
-        trips = intermediate(keyed_trips(raw, payments), "int_trips")
-        write_fact = merge_newer_trips if incremental else replace_fact
-        fact = write_fact(trip_fact(trips, zones), f"{namespace}.fct_trips")
-        store(zone_revenue(fact, zones), "fct_monthly_zone_revenue")
+        fact = trip_fact(intermediate(keyed_trips(raw, payments), "int_trips"), zones)
+        fact_name, mart_name = f"{namespace}.fct_trips", f"{namespace}.fct_monthly_zone_revenue"
+        if incremental and spark.catalog.tableExists(fact_name):
+            merge_newer_trips(fact, fact_name)
+            extend_mart(monthly_trip_table(spark, fact_name), zones, mart_name)
+        else:
+            replace_table(zone_revenue(replace_fact(fact, fact_name), zones), mart_name)
 
     def build_vendors() -> None:
         store(vendor_dimension(intermediate(unioned_trips(raw), "int_trips_unioned")), "dim_vendors")
