@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -58,6 +59,20 @@ def trip(pickup="2024-01-10 10:00:00", dropoff="2024-01-10 10:20:00", **values):
     return {**times, **usual, "file_month": (pickup or "2024-01")[:7], **values}
 
 
+def odd_trips(count, seed):
+    """Eight weeks of trips with a rush hour per location, among them nulls, copies, stray clocks and a hot location."""
+    chance, rows = random.Random(seed), []
+    for _ in range(count):
+        location, miles = chance.choice([1, 1, 1, 2, 3, 98, 99, None]), round(chance.uniform(0.5, 15), 2)
+        hour = chance.gauss(5 * (location or 0), 1) % 24
+        pickup = at("2025-10-06") + timedelta(days=chance.randrange(56), seconds=int(3600 * hour))
+        dropoff = pickup + timedelta(seconds=int((120 + 180 * miles) * chance.uniform(0.9, 1.1)))
+        route = {"pulocationid": location, "dolocationid": chance.choice([1, 2, 4, 99, None]), "trip_distance": miles}
+        rows.append(trip(str(pickup), str(dropoff), total_amount=chance.choice([3 * miles, -miles, None]), **route))
+    strays = [trip(None), trip(dropoff=None), trip("2071-01-01", trip_distance=0.0), trip(trip_distance=2e5)]
+    return rows + rows[: count // 10] + strays
+
+
 def taxi_tables(spark, yellow=(), green=()):
     return {"Yellow": raw_table(spark, "yellow_tripdata", yellow), "Green": raw_table(spark, "green_tripdata", green)}
 

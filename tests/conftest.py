@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 
+from tests.builders import odd_trips, write_dataset
 from tripmill.session import build_session
 from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sinks.tables import ensure_namespace
@@ -49,10 +50,23 @@ def data_dir(request):
     return sample_folder(request.param)
 
 
-@pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1", "odd"])
-def any_sample(request):
-    """Every sample, for claims of accuracy that must hold from sparse to dense data."""
-    return sample_folder(request.param)
+@pytest.fixture(scope="session")
+def built_data(tmp_path_factory):
+    """A small dataset of made-up trips, odd ones included."""
+    tables = ("yellow_tripdata", "green_tripdata", "fhv_tripdata")
+    return write_dataset(tmp_path_factory.mktemp("built"), **{name: odd_trips(1200, seed=name) for name in tables})
+
+
+@pytest.fixture(params=["built", "sf0.01", "odd"])
+def built_or_sample(request, built_data):
+    """The folders of `data_dir` and `built_data`, for jobs whose result SQL cannot state."""
+    return built_data if request.param == "built" else sample_folder(request.param)
+
+
+@pytest.fixture(params=["built", "sf0.001", "sf0.01", "sf0.1", "odd"])
+def any_sample(request, built_data):
+    """Every dataset, for claims of accuracy that must hold from sparse to dense data."""
+    return built_data if request.param == "built" else sample_folder(request.param)
 
 
 @pytest.fixture

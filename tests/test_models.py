@@ -19,27 +19,27 @@ def sql_rows(sql, data_dir):
     return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
 
 
-def test_an_extract_is_a_sub_multiset_of_the_table(spark, data_dir):
-    extract = raw_trips.first_trips_extract(spark, data_dir)
-    whole = Counter(sql_rows(f"SELECT {', '.join(extract.columns)} FROM yellow_tripdata", data_dir))
+def test_an_extract_is_a_sub_multiset_of_the_table(spark, built_or_sample):
+    extract = raw_trips.first_trips_extract(spark, built_or_sample)
+    whole = Counter(sql_rows(f"SELECT {', '.join(extract.columns)} FROM yellow_tripdata", built_or_sample))
     taken = Counter(rows_of(extract))
     assert taken.total() == 1000 and taken <= whole
 
 
-def test_distinct_estimates_are_within_five_percent(spark, data_dir):
+def test_distinct_estimates_are_within_five_percent(spark, built_or_sample):
     exact = f"""
     WITH {TAXI_TRIPS}, services AS (FROM taxi UNION ALL BY NAME SELECT 'fhv' AS service_type, * FROM fhv_tripdata)
     SELECT lower(service_type) || '_tripdata', coalesce(file_month, 'all'), count(*),
            count(DISTINCT pulocationid || '>' || dolocationid), count(DISTINCT pickup_datetime || '@' || pulocationid)
     FROM services GROUP BY service_type, ROLLUP (file_month) ORDER BY 1, 2
     """
-    found = rows_of(estimates.approx_distinct_trips(spark, data_dir))
-    for estimate, truth in zip(found, sql_rows(exact, data_dir), strict=True):
+    found = rows_of(estimates.approx_distinct_trips(spark, built_or_sample))
+    for estimate, truth in zip(found, sql_rows(exact, built_or_sample), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=3)
 
 
-def test_quantile_estimates_are_values_near_their_rank(spark, data_dir):
+def test_quantile_estimates_are_values_near_their_rank(spark, built_or_sample):
     exact = """
     SELECT borough, name, list(value ORDER BY value) FROM (
         UNPIVOT (SELECT borough, total_amount, trip_distance,
@@ -48,8 +48,8 @@ def test_quantile_estimates_are_values_near_their_rank(spark, data_dir):
         ON total_amount, trip_distance, duration_seconds
     ) GROUP BY 1, 2
     """
-    groups = {(borough, name): values for borough, name, values in sql_rows(exact, data_dir)}
-    found = estimates.approx_trip_quantiles(spark, data_dir).collect()
+    groups = {(borough, name): values for borough, name, values in sql_rows(exact, built_or_sample)}
+    found = estimates.approx_trip_quantiles(spark, built_or_sample).collect()
     assert len(found) == len(groups)
     for row in found:
         values = groups[row.borough, row.measure_name]
@@ -59,12 +59,12 @@ def test_quantile_estimates_are_values_near_their_rank(spark, data_dir):
             assert min(abs(place - share * len(values)) for place in places) <= 0.005 * len(values) + 1
 
 
-def test_zone_scores_solve_the_pagerank_equation(spark, data_dir):
-    found = rows_of(networks.zone_flow_rank(spark, data_dir))
+def test_zone_scores_solve_the_pagerank_equation(spark, built_or_sample):
+    found = rows_of(networks.zone_flow_rank(spark, built_or_sample))
     place = {row[0]: number for number, row in enumerate(found)}
-    assert [(zone,) for zone in place] == sql_rows("SELECT locationid FROM zone_lookup ORDER BY 1", data_dir)
+    assert [(zone,) for zone in place] == sql_rows("SELECT locationid FROM zone_lookup ORDER BY 1", built_or_sample)
     flows = np.zeros((len(place), len(place)))
-    for start, end in sql_rows(f"WITH {TAXI_TRIPS} SELECT pulocationid, dolocationid FROM taxi", data_dir):
+    for start, end in sql_rows(f"WITH {TAXI_TRIPS} SELECT pulocationid, dolocationid FROM taxi", built_or_sample):
         if start in place and end in place:
             flows[place[start], place[end]] += 1
     _, trips_out, trips_in, scores = map(np.array, zip(*found))

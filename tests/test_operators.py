@@ -92,6 +92,12 @@ def test_running_maximum_carries_over_ranges(spark, many_ranges):
     assert rows_of(found) == [(place, value, max(values[:place], default=None)) for place, value in enumerate(values)]
 
 
+def test_every_range_gets_a_task_of_its_own(spark, many_ranges):
+    found = ordering.with_max_before(spark.range(80_000), [F.desc("id")], F.col("id"), "mark")
+    per_task = found.where("mark IS NOT NULL").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == 8 and max(rows for _, rows in per_task) < 15_000
+
+
 def test_linking_resumes_from_a_linked_slot(spark):
     def slot(start, first, last, events, *linked):
         return (1, *(at(f"2025-01-01 {moment}") for moment in (start, first, last)), events, *linked)

@@ -83,9 +83,9 @@ def hours(rows):
     ],
     ids=["rides", "green rides"],
 )
-def test_published_messages_carry_the_trips_values(spark, data_dir, publish, sql):
-    messages = publish(spark, data_dir)
-    assert_matches_sql(messages.drop("payload"), sql, data_dir)
+def test_published_messages_carry_the_trips_values(spark, built_or_sample, publish, sql):
+    messages = publish(spark, built_or_sample)
+    assert_matches_sql(messages.drop("payload"), sql, built_or_sample)
     for message in messages.toArrow().to_pylist():
         assert {key.lower(): value for key, value in json.loads(message.pop("payload")).items()} == message
 

@@ -186,9 +186,10 @@ def test_a_dropoff_range_reads_only_its_dates(spark, namespace, tmp_path):
     assert table_layouts.read_dropoff_range(spark, f"{namespace}.trips", "2024-03-01", "2024-03-15").count() == 6
 
 
-def test_repartitioned_files_are_even_and_complete(spark, data_dir):
-    (figures,) = table_layouts.repartition_trip_files(spark, data_dir).collect()
-    (expected,) = run_sql("SELECT count(*) AS n, sum(total_amount) AS total FROM yellow_tripdata", data_dir).to_pylist()
+def test_repartitioned_files_are_even_and_complete(spark, built_or_sample):
+    (figures,) = table_layouts.repartition_trip_files(spark, built_or_sample).collect()
+    totals = "SELECT count(*) AS n, sum(total_amount) AS total FROM yellow_tripdata"
+    (expected,) = run_sql(totals, built_or_sample).to_pylist()
     assert (figures.file_count, figures.row_count) == (4, expected["n"])
     assert figures.total_amount == pytest.approx(expected["total"])
     assert figures.largest_file_rows <= 0.26 * figures.row_count

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.names import quoted
 from tripmill.operators.keyed import look_up
+from tripmill.session import shuffle_partitions
 from tripmill.workspace import checkpoint
 
 COPIES_PER_CHUNK = 10_000
@@ -37,7 +38,7 @@ def ranked_with_copies(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     last = F.col("_rows_before") + F.col("_copies")
     chunk_starts = F.sequence(F.col("_rows_before") + 1, last, F.lit(COPIES_PER_CHUNK))
     # Without a stated number of tasks, Spark would merge the chunks again, since they are tiny until expanded.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     chunks = counted.withColumn("_chunk_start", F.explode(chunk_starts)).repartition(tasks, "_chunk_start")
     numbers = F.sequence("_chunk_start", F.least(F.col("_chunk_start") + COPIES_PER_CHUNK - 1, last))
     return chunks.select(F.explode(numbers).alias("rank_no"), *columns)
@@ -68,5 +69,7 @@ def _scan(rows: DataFrame, order: Sequence[Column], value: Column, aggregate: Ca
         .agg(aggregate(value).alias("subtotal"))
         .select("_range", aggregate(F.col("subtotal")).over(preceding.orderBy("_range")).alias("carried"))
     )
-    within = ranges.withColumn("_own_range", aggregate(value).over(preceding.partitionBy("_range").orderBy(*order)))
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    apart = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    within = apart.withColumn("_own_range", aggregate(value).over(preceding.partitionBy("_range").orderBy(*order)))
     return look_up(within, "_range", carried, "_range", _earlier_ranges="carried")

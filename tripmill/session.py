@@ -36,6 +36,12 @@ def build_session(name: str = "tripmill", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions concurrently, so that one's tail overlaps the next one's start.
 
