@@ -48,6 +48,8 @@ def conform(rows: DataFrame, schema: T.StructType, strict: bool = True) -> DataF
     Absent columns are null and unlisted ones are dropped. A value that does not fit its new type
     fails the job, or becomes null if not `strict`.
     """
+    if rows.schema == schema:
+        return rows
     offered = {field.name.lower(): field for field in rows.schema}
 
     def bound(wanted: T.StructField) -> Column | str:

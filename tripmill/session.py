@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so a very wide stage is better off without fused code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One run of a pipeline generates more than the default 100 classes, so a backfill would compile each anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Trip tables come out about a quarter smaller than with Snappy, for little more work.
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
