@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.builders import at, frame
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tripmill.operators import graphs, json_tables, ordering
 from tripmill.operators.clustering import k_means
 from tripmill.operators.columns import conform, rename_aliases, union_drifting, wider_type
@@ -98,6 +98,11 @@ def test_every_range_gets_a_task_of_its_own(spark, many_ranges):
     assert len(per_task) == 8 and max(rows for _, rows in per_task) < 15_000
 
 
+def test_subtotals_are_joined_without_another_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "SortMergeJoin" not in plan_of(ordering.ranked(spark.range(100), [F.desc("id")]))
+
+
 def test_linking_resumes_from_a_linked_slot(spark):
     def slot(start, first, last, events, *linked):
         return (1, *(at(f"2025-01-01 {moment}") for moment in (start, first, last)), events, *linked)

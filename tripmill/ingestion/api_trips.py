@@ -61,7 +61,9 @@ def api_trips(responses: DataFrame) -> DataFrame:
     index = page_index(responses)
     to_load = index.join(stop_pages(index), "feed_id").where("page_no < stop_page").select("response_id")
     pages = responses.join(materialize(to_load), "response_id", "left_semi")
-    records = F.parse_json("body").try_cast(f"array<struct<{', '.join(f'{name}: variant' for name in TRIP_FIELDS)}>>")
+    # Only a JSON string can spell a time, so those fields need not keep their JSON type.
+    fields = (f"{name}: {'string' if kind == 'timestamp' else 'variant'}" for name, kind in TRIP_FIELDS.items())
+    records = F.try_parse_json("body").try_cast(f"array<struct<{', '.join(fields)}>>")
     return pages.select("feed_id", "page_no", F.posexplode(records).alias("record_no", "record")).select(
         "feed_id", "page_no", "record_no", *(_field(name, kind) for name, kind in TRIP_FIELDS.items())
     )
@@ -79,4 +81,4 @@ def load_api_trips(spark: SparkSession, data_dir: str, *, namespace: str | None
 
 def _field(name: str, kind: str) -> Column:
     value = F.col("record")[name]
-    return (parse_time(typed(value, "string")) if kind == "timestamp" else typed(value, kind)).alias(snake_case(name))
+    return (parse_time(value) if kind == "timestamp" else typed(value, kind)).alias(snake_case(name))

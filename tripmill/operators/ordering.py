@@ -59,8 +59,8 @@ def with_max_before(rows: DataFrame, order: Sequence[Column], value: Column, nam
 def _scan(rows: DataFrame, order: Sequence[Column], value: Column, aggregate: Callable[[Column], Column]) -> DataFrame:
     """Cut `order` into ranges and aggregate what precedes each row in its own range and in earlier ones.
 
-    The only unpartitioned window runs over one subtotal per range. Spark picks the bounds of the
-    ranges by sampling, so they are checkpointed for both levels to see the same ones.
+    Only the subtotals pass through one task and are broadcast, and there is at most one per shuffle partition.
+    Spark picks the bounds of the ranges by sampling, so they are checkpointed for both levels to see the same ones.
     """
     ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -70,6 +70,6 @@ def _scan(rows: DataFrame, order: Sequence[Column], value: Column, aggregate: Ca
         .select("_range", aggregate(F.col("subtotal")).over(preceding.orderBy("_range")).alias("carried"))
     )
     # Hashing the range numbers would give some tasks several ranges and others none.
-    apart = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    apart = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
     within = apart.withColumn("_own_range", aggregate(value).over(preceding.partitionBy("_range").orderBy(*order)))
-    return look_up(within, "_range", carried, "_range", _earlier_ranges="carried")
+    return look_up(within, "_range", F.broadcast(carried), "_range", _earlier_ranges="carried")
