@@ -15,6 +15,7 @@ from tests.comparing import assert_matches_sql, rows_of, values_of
 from tripmill.plans.dimensions import zone_dimension
 from tripmill.plans.mart import zone_revenue
 from tripmill.plans.trips import distinct_trips
+from tripmill.session import SHUFFLE_PARTITIONS
 from tripmill.sinks.database import Database, DatabaseTable
 from tripmill.sources.dataset import MESSAGE_COLUMNS, SCHEMAS
 from tripmill.streaming import duckdb_sql, publishing
@@ -22,9 +23,9 @@ from tripmill.streaming.arriving_files import keep_mart_current, mart_table
 from tripmill.streaming.audits import disorder_by_hour
 from tripmill.streaming.borough_revenue import keep_borough_revenue
 from tripmill.streaming.messages import RIDES, accepted
-from tripmill.streaming.outputs import read_appended
+from tripmill.streaming.outputs import per_batch, read_appended
 from tripmill.streaming.pass_through import copy_green_rides, copy_rides
-from tripmill.streaming.running import Run
+from tripmill.streaming.running import Run, start_outputs
 from tripmill.streaming.sessions import SessionTables, keep_pickup_sessions
 from tripmill.streaming.topics import FolderTopic, kafka_messages
 from tripmill.streaming.window_jobs import HOURLY_REVENUE, results_table
@@ -65,9 +66,9 @@ def database(spark, namespace):
     return Database(spark, f"jdbc:derby:memory:{namespace};create=true", connections=2)
 
 
-def forget_first_commits(tmp_path):
-    """Leave the checkpoints as if the job had died between writing its first batch and recording that."""
-    for commit in list(tmp_path.glob("progress/*/commits/*0*")):
+def forget_commits(tmp_path, batch):
+    """Leave the checkpoints as if the job had died between writing a batch and recording that."""
+    for commit in list(tmp_path.glob(f"progress/*/commits/*{batch}*")):
         commit.unlink()
 
 
@@ -110,7 +111,7 @@ def test_kafka_records_get_ids_that_differ_across_partitions(spark):
 def test_copying_resumes_without_losing_or_doubling(spark, namespace, tmp_path, topic, arrive, rejects, run):
     arrive(ride(DAY, 1), ride(DAY, 1), "ping")
     copy_rides(topic, f"{namespace}.rides", rejects, run).wait()
-    forget_first_commits(tmp_path)
+    forget_commits(tmp_path, batch=0)
     arrive(ride("2009-01-01 00:00:00.123", 2))
     for _ in range(2):
         copy_rides(topic, f"{namespace}.rides", rejects, run).wait()
@@ -138,6 +139,20 @@ def test_a_window_job_can_start_at_the_latest_position(spark, namespace, tmp_pat
     assert hours(results.read()) == [(10, 1)]
 
 
+def test_a_stream_keeps_few_state_partitions_and_its_steps_the_sessions(spark, tmp_path, topic, arrive, run, configure):
+    configure(SHUFFLE_PARTITIONS, "500")
+    arrive(ride(DAY))
+    seen = []
+
+    def step(batch):
+        seen.append((batch.count(), batch.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+
+    revenue = HOURLY_REVENUE.windows_of(accepted(RIDES.decode_events(topic.subscribe())))
+    start_outputs(spark, {"results": per_batch(revenue, step).outputMode("update")}, run).wait()
+    assert seen[0] == (1, "500") and spark.conf.get(SHUFFLE_PARTITIONS) == "500"
+    assert len(list(tmp_path.glob("progress/results/state/0/[0-9]*"))) == run.state_partitions
+
+
 def test_a_backlog_drops_nothing_whatever_its_clocks(spark, namespace, topic, arrive, rejects, run):
     for pickup in ("2071-05-09 16:00", f"{DAY} 10:30", "1969-12-31 22:10", "1970-01-01 00:00"):
         arrive(ride(pickup, location=None, total=None))
@@ -211,7 +226,7 @@ def test_a_repeated_batch_reaches_a_database_once(database, tmp_path, topic, arr
     rides = DatabaseTable(database, "rides")
     arrive(ride(DAY, 1), ride(DAY, 1))
     copy_rides(topic, rides, rejects, run).wait()
-    forget_first_commits(tmp_path)
+    forget_commits(tmp_path, batch=0)
     arrive(ride(DAY, 2))
     for _ in range(2):
         copy_rides(topic, rides, rejects, run).wait()
@@ -220,6 +235,17 @@ def test_a_repeated_batch_reaches_a_database_once(database, tmp_path, topic, arr
     assert rides.read().count() == 6
 
 
+def test_closed_windows_reach_a_database_once_when_a_batch_is_repeated(database, tmp_path, topic, arrive, rejects, run):
+    closed = DatabaseTable(database, "closed")
+    arrive(ride(f"{DAY} 10:30"), ride(f"{DAY} 11:30"))
+    HOURLY_REVENUE.emit_closed(topic, closed, rejects, run).wait()
+    forget_commits(tmp_path, batch=1)
+    arrive(ride(f"{DAY} 11:40"), ride(f"{DAY} 12:30"))
+    for _ in range(2):
+        HOURLY_REVENUE.emit_closed(topic, closed, rejects, run).wait()
+    assert hours(closed.read()) == [(10, 1), (11, 2)]
+
+
 def brute_force_sessions(pickups):
     gap, sessions = timedelta(minutes=5), []
     for location, moment in sorted(pickups, key=lambda pickup: (pickup[0] or 0, pickup[1])):

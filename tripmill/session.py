@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_DEFAULTS = {
     # Staging relies on ANSI casts to refuse a value that does not fit its type.
     "spark.sql.ansi.enabled": "true",
@@ -41,7 +43,7 @@ def build_session(name: str = "tripmill", settings: Mapping[str, str] | None = N
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
@@ -54,6 +56,19 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once:
     return [step.result() for step in running]
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Their lineage stays, so a lost executor's share is recomputed."""

@@ -44,4 +44,4 @@ def keep_mart_current(
         service: spark.readStream.load(folder, "parquet", SCHEMAS[f"{service.lower()}_tripdata"], **ANY_FILE_AGE)
         for service, folder in folders.items()
     }
-    return start_outputs({"mart": per_batch(taxi_records(arriving), take_in)}, run)
+    return start_outputs(spark, {"mart": per_batch(taxi_records(arriving), take_in)}, run)

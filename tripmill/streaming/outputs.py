@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.filesystem import make_folder
+from tripmill.session import SHUFFLE_PARTITIONS, overridden
 from tripmill.sinks.database import DatabaseTable
 from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sinks.tables import define_table, table_folder
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+# A stream has few partitions and may turn adaptive execution off, but a per-batch step is an ordinary batch job.
+_BATCH_SETTINGS = (SHUFFLE_PARTITIONS, "spark.sql.adaptive.enabled")
 
 
 def appending(rows: DataFrame, target: str | DatabaseTable) -> DataStreamWriter:
@@ -44,16 +46,11 @@ def upserting(rows: DataFrame, target: IncrementalTable | DatabaseTable, keys: S
 
 def per_batch(rows: DataFrame, step: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Run `step` on every micro-batch. After a stop Spark repeats the last one, so it must be idempotent."""
+    for_batches = {key: rows.sparkSession.conf.get(key) for key in _BATCH_SETTINGS}
 
     def run_step(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream turns adaptive execution off, but the step's own plans are ordinary batch jobs.
-        settings = batch.sparkSession.conf
-        in_stream = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, rows.sparkSession.conf.get(_ADAPTIVE))
-        try:
+        with overridden(batch.sparkSession, for_batches):
             step(batch)
-        finally:
-            settings.set(_ADAPTIVE, in_stream)
 
     return rows.writeStream.foreachBatch(run_step)
 

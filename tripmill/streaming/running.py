@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.filesystem import create_marker, exists
+from tripmill.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from tripmill.streaming.topics import FolderTopic, Topic
 from tripmill.workspace import Workspace
 
@@ -25,12 +26,16 @@ class Run:
     By default the job takes everything that has arrived as one batch and ends; no message is late
     within a batch. With `live` it goes on, taking a batch and saving its progress every `interval`.
     `start` is 'earliest' or 'latest' and counts only until a position has been saved.
+
+    Every batch saves a file per state partition, and the state is only one row per open window and location.
+    A job therefore takes at most `state_partitions`, however many the session has; its first start fixes that.
     """
 
     checkpoint: str
     live: bool = False
     start: str = "earliest"
     interval: str = "10 seconds"
+    state_partitions: int = 16
 
     def __post_init__(self) -> None:
         if self.start not in ("earliest", "latest"):
@@ -96,13 +101,16 @@ class StreamJob:
                     self._last_reported[query.id] = batch.batchId
 
 
-def start_outputs(outputs: Outputs, run: Run) -> StreamJob:
+def start_outputs(spark: SparkSession, outputs: Outputs, run: Run) -> StreamJob:
     """Start one query per output, each with a checkpoint folder under its name."""
     trigger = {"processingTime": run.interval} if run.live else {"availableNow": True}
+    partitions = min(run.state_partitions, shuffle_partitions(spark))
     job = StreamJob()
     try:
-        for name, writer in outputs.items():
-            job.queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{run.checkpoint}/{name}"))
+        # A query copies the session's settings as it starts.
+        with overridden(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+            for name, writer in outputs.items():
+                job.queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{run.checkpoint}/{name}"))
     except Exception:
         job.stop()
         raise
@@ -115,6 +123,6 @@ def consume(topic: Topic, outputs_of: Callable[[DataFrame], Outputs], run: Run)
         subscribed = f"{run.checkpoint}/_SUBSCRIBED"
         if not exists(topic.spark, subscribed):
             if run.start == "latest":
-                start_outputs(outputs_of(topic.skipped_backlog()), replace(run, live=False)).wait()
+                start_outputs(topic.spark, outputs_of(topic.skipped_backlog()), replace(run, live=False)).wait()
             create_marker(topic.spark, subscribed)
-    return start_outputs(outputs_of(topic.subscribe(run.start)), run)
+    return start_outputs(topic.spark, outputs_of(topic.subscribe(run.start)), run)
