@@ -12,6 +12,7 @@ RERUN_JOBS = (
     "merge_trip_deliveries",
     "monthly_zone_revenue",
     "partitioned_trip_table",
+    "repartition_trip_files",
     "replay_trips_to_sessions",
     "stream_hourly_tips",
     "stream_rides_to_table",
@@ -23,7 +24,6 @@ ROWS_WITHOUT_DATA = {
     "api_trip_summary": 1,
     "approx_distinct_trips": 3,
     "long_ride_count": 1,
-    "repartition_trip_files": 1,
     "short_trip_counts": 1,
     "total_monthly_trips": 1,
     "trips_on_day": 1,

@@ -111,6 +111,15 @@ def test_even_files_replace_those_of_an_earlier_run(spark, tmp_path):
     assert values_of(spark.read.parquet(str(folder)).groupBy("_metadata.file_path").count(), "count") == [1000] * 4
 
 
+@pytest.mark.parametrize("target", ["data", "data/zones.parquet", "data/all trips"])
+def test_an_overwrite_refuses_other_files_and_its_own_input(spark, tmp_path, target):
+    write_parquet(tmp_path / "data" / "zones.parquet", "id int", [(1,)])
+    write_parquet(tmp_path / "data" / "all trips" / "part-0.parquet", "id int", [(2,)])
+    with pytest.raises(FileExistsError):
+        write_even_files(spark.read.parquet(f"{tmp_path}/data/all trips"), f"{tmp_path}/{target}")
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
 def test_merge_replaces_by_key_and_leaves_other_periods_unwritten(table, timed):
     files_before = set(table.read().inputFiles())
     table.merge(timed(("2024-02-10 08:00", None, None), ("2024-05-01", 5, "may")), ["moment", "k"])

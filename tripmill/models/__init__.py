@@ -1 +1 @@
-"""Statistical models and network measures. Each reduces the trips to sums in one pass and fits on those."""
+"""Statistical models and network measures. Each reduces the trips to sums and fits on those."""

@@ -41,17 +41,16 @@ class DurationModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel:
-        """Fit on `plausible_trips`, which are read once and summed per hour and route."""
-        miles, minutes = F.col("trip_distance"), F.col("minutes")
+        """Fit on `plausible_trips` in two narrow scans: one sums them per hour, the next per route."""
+        trips, miles, minutes = _with_hour(trips), F.col("trip_distance"), F.col("minutes")
         terms = {"n": F.lit(1.0), "x": miles, "y": minutes, "xx": miles * miles, "xy": miles * minutes}
-        cells = checkpoint(
-            _with_hour(trips).groupBy(*_HOUR, *_ROUTE).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        )
-        fixed, per_mile = _line(*cells.agg(*map(F.sum, terms)).first())
-        cells = cells.withColumn("expected", fixed * F.col("n") + per_mile * F.col("x"))
-        hours = materialize(cells.groupBy(*_HOUR).agg(_factor(HOUR_PRIOR_MINUTES).alias("hour_factor")))
-        cells = cells.join(hours, _HOUR).withColumn("expected", F.col("expected") * F.col("hour_factor"))
-        routes = materialize(cells.groupBy(*_ROUTE).agg(_factor(ROUTE_PRIOR_MINUTES).alias("route_factor")))
+        by_hour = checkpoint(trips.groupBy(*_HOUR).agg(*(F.sum(term).alias(name) for name, term in terms.items())))
+        fixed, per_mile = _line(*by_hour.agg(*map(F.sum, terms)).first())
+        hour_factor = _factor(F.col("y"), fixed * F.col("n") + per_mile * F.col("x"), HOUR_PRIOR_MINUTES)
+        hours = materialize(by_hour.select(*_HOUR, hour_factor.alias("hour_factor")))
+        expected = (fixed + per_mile * miles) * F.col("hour_factor")
+        route_factor = _factor(F.sum(minutes), F.sum(expected), ROUTE_PRIOR_MINUTES)
+        routes = materialize(trips.join(hours, _HOUR).groupBy(*_ROUTE).agg(route_factor.alias("route_factor")))
         return cls(fixed, per_mile, hours, routes)
 
     def predict(self, trips: DataFrame) -> DataFrame:
@@ -80,8 +79,8 @@ def _with_hour(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"weekend": F.weekday("pickup_datetime") >= 5, "hour": F.hour("pickup_datetime")})
 
 
-def _factor(prior_minutes: float) -> Column:
-    return (F.sum("y") + prior_minutes) / (F.sum("expected") + prior_minutes)
+def _factor(actual_minutes: Column, expected_minutes: Column, prior_minutes: float) -> Column:
+    return (actual_minutes + prior_minutes) / (expected_minutes + prior_minutes)
 
 
 def _line(n: float | None, x: float, y: float, xx: float, xy: float) -> tuple[float, float]:

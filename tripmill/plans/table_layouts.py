@@ -10,7 +10,7 @@ from tripmill.operators.columns import union_all
 from tripmill.sinks.files import write_even_files
 from tripmill.sinks.tables import register_files, replace_table
 from tripmill.sources.dataset import read_table
-from tripmill.workspace import Workspace, scratch_folder
+from tripmill.workspace import Workspace
 
 
 def register_and_store(spark: SparkSession, pattern: str, external: str, stored: str) -> DataFrame:
@@ -62,10 +62,11 @@ def partitioned_trip_table(
 
 
 def repartition_trip_files(
-    spark: SparkSession, data_dir: str, *, files: int = 4, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, files: int = 4, folder: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Overwrite `folder`, or a scratch one, with the yellow trips in evenly filled files, and measure them."""
-    trips, folder = read_table(spark, data_dir, "yellow_tripdata"), folder or f"{scratch_folder(spark)}/yellow_trips"
+    """Overwrite `folder`, or one in the workspace, with the yellow trips in evenly filled files, and measure them."""
+    trips = read_table(spark, data_dir, "yellow_tripdata")
+    folder = folder or Workspace(spark, namespace).path("yellow_trips")
     write_even_files(trips, folder, files)
     per_file = (
         spark.read.schema(trips.schema)

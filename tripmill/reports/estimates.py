@@ -1,4 +1,4 @@
-"""Distinct counts and quantiles from mergeable sketches: one scan, and a shuffle that does not grow with it."""
+"""Distinct counts and quantiles from mergeable sketches: one scan, and a shuffle of bounded size."""
 
 from __future__ import annotations
 
@@ -16,6 +16,9 @@ SKETCH_BITS = 15
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Every task sends each group a sketch of tens of kilobytes, so a larger scan is given to no more tasks than this.
+MAX_SKETCHES = 20_000
+
 ALL_FILES = "all"
 
 
@@ -24,6 +27,7 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     services = ("yellow", "green", "fhv")
     by_file = union_all(
         read_raw_trips(spark, data_dir, service)
+        .coalesce(MAX_SKETCHES)
         .groupBy(F.lit(f"{service}_tripdata").alias("table_name"), "file_month")
         .agg(
             F.count("*").alias("row_count"),
@@ -62,6 +66,7 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str, *, service: str =
     )
     return (
         look_up(trips, "pulocationid", read_table(spark, data_dir, "zone_lookup"), "locationid", borough="borough")
+        .coalesce(MAX_SKETCHES)
         .groupBy("borough")
         .agg(F.array(*summaries).alias("summaries"))
         .select("borough", F.inline("summaries"))

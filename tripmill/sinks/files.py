@@ -2,9 +2,34 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame
 
+from tripmill.filesystem import hadoop_path, qualified
+
+
+def overwrite_parquet(rows: DataFrame, folder: str) -> None:
+    """Write one file per task to `folder`, in place of an earlier write's files.
+
+    Spark's overwrite mode clears whatever lies at its path. A path is therefore refused if it holds
+    anything but Spark's own Parquet output, or if `rows` are read from it.
+    """
+    filesystem, location = hadoop_path(rows.sparkSession, folder)
+    if filesystem.exists(location):
+        names = [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+        if not all(map(_is_parquet_output, names)):
+            raise FileExistsError(f"{folder} holds more than an earlier Parquet output")
+        inside = urlparse(qualified(rows.sparkSession, folder)).path + "/"
+        if any(unquote(urlparse(file).path).startswith(inside) for file in rows.inputFiles()):
+            raise FileExistsError(f"{folder} holds the rows that are to be written")
+    rows.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
+
 
 def write_even_files(rows: DataFrame, folder: str, files: int = 4) -> None:
     """Overwrite `folder` with `files` Parquet files. Rows are dealt out in turn, so no key can skew them."""
-    rows.repartition(files).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
+    overwrite_parquet(rows.repartition(files), folder)
+
+
+def _is_parquet_output(name: str) -> bool:
+    return name in ("_SUCCESS", "_temporary") or name.startswith("part-") and name.endswith(".parquet")
