@@ -120,6 +120,13 @@ def test_copying_resumes_without_losing_or_doubling(spark, namespace, tmp_path,
     assert rows_of(spark.table(rejects), "payload", "reason") == [("ping", "not_object")]
 
 
+def test_a_filled_table_refuses_a_new_checkpoint(namespace, tmp_path, topic, arrive, rejects, run):
+    arrive(ride(DAY))
+    copy_rides(topic, f"{namespace}.rides", rejects, run).wait()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        copy_rides(topic, f"{namespace}.rides", rejects, Run(str(tmp_path / "other_progress")))
+
+
 @pytest.mark.parametrize("has_backlog", [True, False])
 def test_latest_skips_the_backlog_unread_and_only_once(spark, namespace, tmp_path, topic, arrive, rejects, has_backlog):
     if has_backlog:

@@ -8,25 +8,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripmill.filesystem import make_folder
+from tripmill.filesystem import escape_glob, glob, make_folder
 from tripmill.session import SHUFFLE_PARTITIONS, overridden
 from tripmill.sinks.database import DatabaseTable
 from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sinks.tables import define_table, table_folder
+from tripmill.streaming.running import Run
 
 # A stream has few partitions and may turn adaptive execution off, but a per-batch step is an ordinary batch job.
 _BATCH_SETTINGS = (SHUFFLE_PARTITIONS, "spark.sql.adaptive.enabled")
 
 
-def appending(rows: DataFrame, target: str | DatabaseTable) -> DataStreamWriter:
+def appending(rows: DataFrame, target: str | DatabaseTable, run: Run) -> DataStreamWriter:
     """Append a stream to a catalog table or a database table, exactly once.
 
     Spark's file sink logs the files of each batch, and readers see only logged files. A catalog table
-    therefore belongs to one checkpoint.
+    therefore belongs to one checkpoint: a new one is refused, as Spark would skip its batches as logged.
     """
     if isinstance(target, DatabaseTable):
         return rows.writeStream.foreachBatch(partial(_append_batch, target))
     spark, folder = rows.sparkSession, f"{table_folder(rows.sparkSession, target)}/stream"
+    if not run.has_progress(spark) and glob(spark, f"{escape_glob(folder)}/_spark_metadata/[0-9]*"):
+        raise ValueError(f"{target} was filled under another checkpoint; resume from that one or name a new table")
     if not spark.catalog.tableExists(target):
         make_folder(spark, folder)
         define_table(spark, target, rows.schema, folder)

@@ -42,7 +42,8 @@ def copy_rides(
 
     def outputs(messages: DataFrame) -> Outputs:
         decoded = RIDES.decode(messages, exact_keys)
-        return {"rides": appending(ride_rows(decoded), target), "rejects": appending(rejected(decoded), rejects_table)}
+        rides = ride_rows(decoded)
+        return {"rides": appending(rides, target, run), "rejects": appending(rejected(decoded), rejects_table, run)}
 
     return consume(topic, outputs, run)
 
@@ -55,7 +56,7 @@ def copy_green_rides(
     def outputs(messages: DataFrame) -> Outputs:
         decoded = GREEN_RIDES.decode(messages, exact_keys)
         rides = green_ride_rows(decoded)
-        return {"rides": appending(rides, target), "rejects": appending(rejected(decoded), rejects_table)}
+        return {"rides": appending(rides, target, run), "rejects": appending(rejected(decoded), rejects_table, run)}
 
     return consume(topic, outputs, run)
 

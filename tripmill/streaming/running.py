@@ -9,7 +9,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripmill.filesystem import create_marker, exists
+from tripmill.filesystem import create_marker, escape_glob, exists, glob
 from tripmill.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from tripmill.streaming.topics import FolderTopic, Topic
 from tripmill.workspace import Workspace
@@ -41,6 +41,10 @@ class Run:
         if self.start not in ("earliest", "latest"):
             raise ValueError(f"start must be 'earliest' or 'latest', not {self.start!r}")
 
+    def has_progress(self, spark: SparkSession) -> bool:
+        """True once any query of the job has saved a read position."""
+        return bool(glob(spark, f"{escape_glob(self.checkpoint)}/*/offsets/[0-9]*"))
+
 
 @dataclass(frozen=True)
 class Destination:

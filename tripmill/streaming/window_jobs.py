@@ -28,7 +28,7 @@ def consume_events(
 
     def outputs(messages: DataFrame) -> Outputs:
         decoded = message_format.decode_events(messages)
-        return {"results": output_of(accepted(decoded)), "rejects": appending(rejected(decoded), rejects_table)}
+        return {"results": output_of(accepted(decoded)), "rejects": appending(rejected(decoded), rejects_table, run)}
 
     return consume(topic, outputs, run)
 
@@ -58,7 +58,7 @@ class WindowJob:
         """Append each window to `target` once, when it closes, for readers that cannot take revisions."""
 
         def output(rides: DataFrame) -> DataStreamWriter:
-            return appending(self.windows_of(rides), target)
+            return appending(self.windows_of(rides), target, run)
 
         return consume_events(topic, self.message_format, output, rejects_table, run)
 
