@@ -123,8 +123,7 @@ def test_linking_resumes_from_a_linked_slot(spark):
     ]
 
 
-@pytest.mark.parametrize("small_graph", [0, 40, graphs.SMALL_GRAPH])
-def test_components_of_a_chain_a_hub_and_random_links(spark, small_graph):
+def test_components_of_a_chain_a_hub_and_random_links(spark):
     chance = random.Random(3)
     edges = [(node, node + 1) for node in range(150)] + [(500, leaf) for leaf in range(400, 480)]
     edges += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(120)]
@@ -134,12 +133,11 @@ def test_components_of_a_chain_a_hub_and_random_links(spark, small_graph):
         merged = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(merged, merged))
     rows = frame(spark, "a int, b int", [*edges, (9000, 9000), (9001, None), *edges[:5]])
-    found = graphs.connected_components(rows, small_graph)
+    found = graphs.connected_components(rows)
     assert rows_of(found) == sorted((node, min(group)) for node, group in groups.items())
 
 
-@pytest.mark.parametrize("small_graph", [0, graphs.SMALL_GRAPH])
-def test_pagerank_solves_its_linear_system(spark, small_graph):
+def test_pagerank_solves_its_linear_system(spark):
     edges = [(0, 1, 3), (0, 2, 1), (1, 1, 2), (1, 0, 1), (1, 3, 1), (2, 3, 5)]
     passing = np.zeros((5, 5))
     for source, target, weight in edges:
@@ -147,7 +145,7 @@ def test_pagerank_solves_its_linear_system(spark, small_graph):
     passing[:, passing.sum(axis=0) == 0] = 1
     expected = np.linalg.solve(np.eye(5) - 0.85 * passing / passing.sum(axis=0), np.full(5, 0.15 / 5))
     weighted = frame(spark, "s bigint, t bigint, w bigint", edges)
-    found = graphs.pagerank(spark.range(5), weighted, small_graph=small_graph)
+    found = graphs.pagerank(spark.range(5), weighted)
     np.testing.assert_allclose([score for _, score in rows_of(found)], expected, atol=1e-10)
 
 

@@ -1,54 +1,43 @@
-"""Connected components and PageRank as iterated joins.
-
-Every iteration is checkpointed to shared storage. An iteration costs several Spark jobs however little
-is left, so a graph that is counted and found below a fixed size is finished in memory, with the same result.
-"""
+"""Connected components and PageRank as iterated joins, with every iteration stored in the shared folder."""
 
 from __future__ import annotations
 
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.keyed import look_up
-from tripmill.workspace import checkpoint
-
-# Components are contracted by joins until this many links are left.
-FEW_LINKS = 10_000
-# PageRank cannot shrink its graph, so this is the most edges that it ever holds in memory.
-SMALL_GRAPH = 100_000
+from tripmill.workspace import checkpoint, materialize
 
 
-def connected_components(edges: DataFrame, small_graph: int = FEW_LINKS) -> DataFrame:
+def connected_components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
     """`node` and `component`, its group's smallest node, for each node that an edge links to another.
 
     `edges` has two columns and no direction. Each step merges every node into the neighbour with the
     smallest hash, which shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). A hub costs a combined minimum, never a list.
+    "In-database connected component analysis", 2020). The first step goes by the nodes themselves, which
+    finishes every group whose smallest node is its hub. A hub costs a combined minimum, never a list.
     """
-    links = checkpoint(_simple_links(edges.toDF("a", "b")))
-    members = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("leader", F.col("node"))
-    for step in count():
-        remaining = _if_small(links, small_graph)
-        if remaining is not None:
-            break
+    links, merges = materialize(_simple_links(edges.toDF("a", "b"))), []
+    while not links.isEmpty():
+        if len(merges) == max_steps:
+            raise RuntimeError(f"links are left after {max_steps} steps")
         neighbours = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
-        luck = F.xxhash64("neighbour", F.lit(step))
-        leaders = checkpoint(neighbours.groupBy("node").agg(F.min_by("neighbour", luck).alias("leader")))
-        links = checkpoint(_simple_links(_follow(_follow(links, "a", leaders), "b", leaders)))
-        members = checkpoint(_follow(members, "leader", leaders))
-    if remaining.num_rows:
-        members = _follow(members, "leader", edges.sparkSession.createDataFrame(_union_find(remaining)))
-    smallest = members.groupBy("leader").agg(F.min("node").alias("smallest"))
+        luck = F.xxhash64("neighbour", F.lit(len(merges))) if merges else F.col("neighbour")
+        merges.append(materialize(neighbours.groupBy("node").agg(F.min_by("neighbour", luck).alias("leader"))))
+        links = materialize(_simple_links(_follow(_follow(links, "a", merges[-1]), "b", merges[-1])))
+    if len(merges) < 2:
+        return (merges or [links])[0].toDF("node", "component")
+    # Going back from the last step joins each step's nodes once, and the many of the first steps last.
+    members = merges.pop()
+    for earlier in reversed(merges):
+        members = _follow(earlier, "leader", members)
+    members = materialize(members)
+    smallest = materialize(members.groupBy("leader").agg(F.min("node").alias("smallest")))
     return look_up(members, "leader", smallest, "leader", component="smallest").drop("leader")
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, small_graph: int = SMALL_GRAPH
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_steps: int = 500
 ) -> DataFrame:
     """`node` and its weighted PageRank `score`, iterated until the scores move by less than `tolerance` in all.
 
@@ -56,28 +45,23 @@ def pagerank(
     A node without outgoing edges spreads its score evenly over all nodes.
     """
     nodes, edges = nodes.toDF("node"), edges.toDF("source", "target", "weight")
-    few_nodes, few_edges = _if_small(nodes, small_graph), _if_small(edges, small_graph)
-    if few_nodes is not None and few_edges is not None:
-        return nodes.sparkSession.createDataFrame(_pagerank_in_memory(few_nodes, few_edges, damping, tolerance))
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    size = nodes.count()
+    size = max(nodes.count(), 1)
     scores = checkpoint(look_up(nodes, "node", outgoing, "source", total="total").withColumn("score", F.lit(1 / size)))
-    stranded, change = scores.where("total IS NULL").count() / size, 1.0
-    while change >= tolerance:
+    stranded = scores.where("total IS NULL").count() / size
+    for _ in range(max_steps):
         passed = edges.join(scores, F.col("source") == F.col("node")).groupBy("target")
         received = passed.agg(F.sum(F.col("score") * F.col("weight") / F.col("total")).alias("received"))
         score = (1 - damping + damping * stranded) / size + damping * F.zeroifnull("received")
-        scores = checkpoint(
+        scores = materialize(
             look_up(scores, "node", received, "target", received="received").select(
                 "node", "total", score.alias("score"), F.abs(score - F.col("score")).alias("change")
             )
         )
-        stranded, change = scores.selectExpr("sum(if(total IS NULL, score, 0))", "sum(change)").first()
-    return scores.select("node", "score")
-
-
-def _if_small(rows: DataFrame, limit: int) -> pa.Table | None:
-    return rows.toArrow() if rows.count() <= limit else None
+        stranded, change = scores.selectExpr("sum(if(total IS NULL, score, 0))", "zeroifnull(sum(change))").first()
+        if change < tolerance:
+            return scores.select("node", "score")
+    raise RuntimeError(f"PageRank has not settled after {max_steps} steps")
 
 
 def _simple_links(links: DataFrame) -> DataFrame:
@@ -87,30 +71,3 @@ def _simple_links(links: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     led = look_up(rows, column, leaders, "node", _leader="leader")
     return led.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
-
-def _union_find(links: pa.Table) -> pa.Table:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
-        parent[root(a)] = root(b)
-    kind = links["a"].type
-    return pa.table({"node": pa.array(list(parent), kind), "leader": pa.array([root(node) for node in parent], kind)})
-
-
-def _pagerank_in_memory(nodes: pa.Table, edges: pa.Table, damping: float, tolerance: float) -> pa.Table:
-    size = nodes.num_rows
-    source, target = (pc.index_in(edges[end], nodes["node"]).to_numpy().astype(int) for end in ("source", "target"))
-    weight = edges["weight"].to_numpy().astype(float)
-    total = np.bincount(source, weight, size)
-    scores, change = np.ones(size) / max(size, 1), float(size)
-    while change >= tolerance:
-        received = np.bincount(target, scores[source] * weight / total[source], size)
-        updated = (1 - damping + damping * scores[total == 0].sum()) / size + damping * received
-        scores, change = updated, np.abs(updated - scores).sum()
-    return nodes.append_column("score", pa.array(scores))
