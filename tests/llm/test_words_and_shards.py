@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import words_of
 from tripmill.llm import documents
-from tripmill.llm.arrays import offsets_of
+from tripmill.llm.arrays import distinct, offsets_of, sorting_order
 from tripmill.llm.shards import pack, unpack
 from tripmill.llm.words import hash_words, letter_words
 
@@ -23,6 +23,14 @@ def test_hashes_are_equal_exactly_for_equal_words(texts):
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
 
 
+@quick
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1)))
+def test_sorting_agrees_with_numpy(numbers):
+    values = np.array(numbers, np.uint64)
+    assert sorting_order(values).tolist() == np.argsort(values, kind="stable").tolist()
+    np.testing.assert_equal(distinct(values), np.unique(values, return_inverse=True))
+
+
 def test_letter_words_keep_marks_and_inner_joiners():
     texts = ["Héllo, HÉLLO 42 w*rld* *", "", "́ नमस्ते 😀x"]
     words = letter_words(texts, joiners="*")
@@ -33,7 +41,7 @@ def test_letter_words_keep_marks_and_inner_joiners():
 
 
 @quick
-@given(st.lists(st.lists(st.tuples(*[st.integers(0, 2**64 - 1)] * 2)).map(sorted)), st.booleans())
+@given(st.lists(st.lists(st.tuples(*[st.integers(0, 2**56 - 1)] * 2)).map(sorted)), st.booleans())
 def test_packed_rows_come_back(cells, ascending):
     rows = np.array([row for cell in cells for row in cell], np.uint64).reshape(-1, 2)
     offsets = offsets_of(np.array(list(map(len, cells)), int))

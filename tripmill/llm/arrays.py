@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
+# Words and shingles are told apart by hashes of this many bits, which fit eight bytes of a variable-length integer.
+HASH_BITS = 56
+
+# The arrays of a computation on this many values stay in the processor's cache.
+_PIECE = 1 << 14
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
@@ -13,6 +22,39 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def in_pieces(compute: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """`compute(*columns)`, for a computation of many steps that treats each place alone. It is about twice as fast."""
+    starts = range(0, max(len(columns[0]), 1), _PIECE)
+    return np.concatenate([compute(*(column[start : start + _PIECE] for column in columns)) for start in starts])
+
+
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of non-negative integers. Sorting their digits packed with their places is far quicker."""
+    values, places = values.astype(np.uint64, copy=False), np.arange(len(values), dtype=np.uint64)
+    place_bits, order = len(values).bit_length(), None
+    for shift in range(0, int(values.max(initial=1)).bit_length(), 64 - place_bits):
+        digits = values if order is None else values.take(order) >> shift
+        moves = (np.sort(digits << place_bits | places) & (1 << place_bits) - 1).view(np.int64)
+        order = moves if order is None else order.take(moves)
+    return order
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative integers in ascending order, and the index among them of each of `values`."""
+    order, indexes = sorting_order(values), np.empty(len(values), np.int64)
+    ascending = values.take(order)
+    first = np.ones(len(values), bool)
+    first[1:] = ascending[1:] != ascending[:-1]
+    indexes[order] = first.cumsum() - 1
+    return ascending.take(np.flatnonzero(first)), indexes
+
+
+def byte_reader(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and lengths to the first eight of those bytes of `data`, as little-endian integers."""
+    eight_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    return lambda starts, lengths: eight_from[starts] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -60,32 +60,34 @@ class ChainCrf:
 
     def marginals(self, scores: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each token's label probabilities given its whole sequence. `tokens` index the rows of `scores`."""
-        forward, backward = self._messages(_potentials(scores).astype(np.float32)[tokens], offsets)
+        potentials = _potentials(scores).astype(np.float32).take(tokens, axis=0)
+        forward, backward = self._messages(potentials, offsets)
         return _normalized(forward * backward)
 
     def _messages(self, potentials: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Scaled forward and backward messages.
+        """Scaled forward messages, which include their own token's potentials, and backward ones, which do not.
 
-        Tokens are laid out by position, longest sequence first, so one step advances all sequences at once.
+        Tokens are laid out by position, longest sequence first, with each sequence beside its reverse.
+        One step thus advances all sequences, in both directions at once.
         """
-        lengths, owners = np.diff(offsets), owners_of(offsets)
+        lengths, owners, labels = np.diff(offsets), owners_of(offsets), len(self.transitions)
         positions = np.arange(len(owners)) - offsets[owners]
         bounds = offsets_of(np.bincount(positions))
-        slots = bounds[positions] + np.argsort(np.argsort(-lengths, kind="stable"))[owners]
-        laid_out = np.empty_like(potentials)
-        laid_out[slots] = potentials
-
-        steps = np.exp(self.transitions - self.transitions.max()).astype(potentials.dtype)
-        forward, backward, ones = laid_out.copy(), np.ones_like(laid_out), np.ones_like(steps)
-        bounds = bounds.tolist()
-        moves = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(bounds, bounds[1:], bounds[2:])]
-        for earlier, later in moves:
-            message = forward[earlier].dot(steps) * laid_out[later]
-            forward[later] = message / message.dot(ones)
-        for earlier, later in reversed(moves):
-            message = (backward[later] * laid_out[later]).dot(steps.T)
-            backward[earlier] = message / message.dot(ones)
-        return forward[slots], backward[slots]
+        ranks = np.argsort(np.argsort(-lengths, kind="stable"))[owners]
+        ahead, behind = 2 * (bounds[positions] + ranks), 2 * (bounds[lengths[owners] - 1 - positions] + ranks) + 1
+        sources = np.empty(2 * len(owners), np.int64)
+        sources[ahead] = sources[behind] = np.arange(len(owners))
+        laid_out = potentials.take(sources, axis=0).reshape(-1, 2 * labels)
+
+        step, nothing = np.exp(self.transitions - self.transitions.max()), np.zeros((labels, labels))
+        steps = np.block([[step, nothing], [nothing, step.T]]).astype(potentials.dtype)
+        incoming, totals, bounds = np.ones_like(laid_out), np.sign(steps), bounds.tolist()
+        for earlier, start, end in zip(bounds, bounds[1:], bounds[2:]):
+            going_on = slice(earlier, earlier + end - start)
+            message = (incoming[going_on] * laid_out[going_on]).dot(steps)
+            np.divide(message, message.dot(totals), out=incoming[start:end])
+        incoming = incoming.reshape(-1, labels)
+        return incoming.take(ahead, axis=0) * potentials, incoming.take(behind, axis=0)
 
 
 def _potentials(scores: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import bytes_of, offsets_of, run_offsets
+from tripmill.llm.arrays import byte_reader, bytes_of, in_pieces, run_offsets
 from tripmill.llm.documents import text_blocks
 from tripmill.session import overridden
 from tripmill.workspace import materialize
@@ -29,7 +29,11 @@ from tripmill.workspace import materialize
 SHARD_BYTES = 8 << 20
 
 _MESSAGES = "shard bigint, block bigint, body binary, rows binary, questions bigint"
-_VARINT_LIMITS = np.array([1 << 7 * width for width in range(1, 10)], np.uint64)
+
+# A variable-length integer has seven bits in each byte, lowest first, and the top bit set in its last byte.
+# Each of these steps halves the groups of bits, given the mask of their upper halves and how far those move.
+_SPREADS = ((0x00FFFFFFF0000000, 4), (0x0FFFC0000FFFC000, 2), (0x3F803F803F803F80, 1))
+_PAYLOAD_BITS, _TOP_BITS = 0x7F7F7F7F7F7F7F7F, 0x8080808080808080
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,8 @@ def ask_shards(
             raise RuntimeError("the input changed between two attempts of a task")
         uses, _ = unpack(messages["body"][:1].combine_chunks(), 1)
         owners, asked = np.divmod(uses[:, 0].astype(np.int64), max(len(answers), 1))
-        return gather(pa.ipc.open_stream(messages["rows"][0].as_py()).read_all(), owners, answers[asked])
+        rows = pa.ipc.open_stream(messages["rows"][0].as_py()).read_all()
+        return gather(rows, owners, answers.take(asked, axis=0))
 
     sent = _in_repeatable_order(texts).mapInArrow(send, _MESSAGES)
     if stored is not None:
@@ -109,46 +114,49 @@ def deal(rows: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The shards that get any of `rows`, ascending, and for each its rows in one packed cell."""
     order = np.argsort(shards, kind="stable")
     offsets = run_offsets(shards[order])
-    return shards[order[offsets[:-1]]].astype(np.int64), pack(rows[order], offsets)
+    return shards[order[offsets[:-1]]].astype(np.int64), pack(rows.take(order, axis=0), offsets)
 
 
 def pack(rows: np.ndarray, offsets: np.ndarray, ascending: bool = True) -> pa.Array:
-    """Binary cells of variable-length integers, cut by `offsets`. An ascending first column is stored as steps."""
+    """Integers below 2^56 as binary cells, cut by `offsets`. An ascending first column is stored as its steps."""
     if ascending:
         first, rows = rows[:, 0], rows.copy()
         rows[1:, 0] -= first[:-1]
         starts = offsets[offsets < len(rows)]
         rows[starts, 0] = first[starts]
-    values = rows.ravel()
-    places = offsets_of(np.searchsorted(_VARINT_LIMITS, values, side="right") + 1)
-    data, at = np.empty(places[-1], np.uint8), places[:-1]
-    while len(values):
-        data[at] = values.astype(np.uint8) | 128
-        longer = np.flatnonzero(values > 127)
-        values, at = values[longer] >> 7, at[longer] + 1
-    data[places[1:] - 1] &= 127
-    cuts = places[offsets * rows.shape[1]].astype(np.int32)
+    data = in_pieces(_encode, rows.ravel())
+    cuts = (np.append(-1, np.flatnonzero(data > 127))[offsets * rows.shape[1]] + 1).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
 
 def unpack(cells: pa.Array, columns: int, ascending: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The rows and offsets that `pack` was given."""
     data, cuts = bytes_of(cells)
-    ends = np.flatnonzero(data < 128)
-    values = data[ends].astype(np.uint64)
-    unfinished, at = np.arange(len(ends)), ends - 1
-    while len(unfinished):
-        longer = np.flatnonzero(data[at] > 127)
-        unfinished, at = unfinished[longer], at[longer]
-        values[unfinished] = values[unfinished] << 7 | data[at] & 127
-        at -= 1
-    rows, offsets = values.reshape(-1, columns), np.searchsorted(ends, cuts) // columns
+    read, ends = byte_reader(data), np.append(-1, np.flatnonzero(data > 127))
+    values = in_pieces(lambda before, last: _decode(read(before + 1, last - before)), ends[:-1], ends[1:])
+    rows, offsets = values.reshape(-1, columns), np.searchsorted(ends[1:], cuts) // columns
     if ascending:
         sums = np.append(np.uint64(0), rows[:, 0].cumsum())
         rows[:, 0] = sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
     return rows, offsets
 
 
+def _encode(values: np.ndarray) -> np.ndarray:
+    for upper, shift in _SPREADS:
+        values = values + (values & upper) * ((1 << shift) - 1)
+    used = (values + _PAYLOAD_BITS) & _TOP_BITS | 0x80
+    for shift in (8, 16, 32):
+        used |= used >> shift
+    return (values | used ^ used >> 8).view(np.uint8).take(np.flatnonzero((used >> 7).view(bool)))
+
+
+def _decode(values: np.ndarray) -> np.ndarray:
+    values = values & _PAYLOAD_BITS
+    for upper, shift in reversed(_SPREADS):
+        values -= (values >> shift & upper) * ((1 << shift) - 1)
+    return values
+
+
 def _places(shards: np.ndarray) -> np.ndarray:
     """Where `deal` puts each row."""
     places = np.empty(len(shards), np.int64)

@@ -18,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import mix, owners_of, run_offsets
+from tripmill.llm.arrays import HASH_BITS, distinct, in_pieces, mix, owners_of, ranges, run_offsets, sorting_order
 from tripmill.llm.documents import text_blocks, texts_of, whole_text
 from tripmill.llm.shards import Questions, ask_shards, deal, pack, shard_count, shuffles_released, unpack
 from tripmill.llm.words import hash_words
 from tripmill.workspace import checkpoint
 
 # The token that ends a text. As the oldest word of a context it stands for the start of one.
-BOUNDARY = np.uint64(2**64 - 1)
+BOUNDARY = np.uint64(2**HASH_BITS - 1)
 # The weights that a context's own counts may get against its parent's distribution.
 WEIGHT_CHOICES = (0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99)
 # Shards answer with log10 ratios in steps of this size.
@@ -50,21 +50,22 @@ class Contexts:
     vocabulary_size: int = 0
 
     def walk(self, tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """The tokens' symbols and, for each depth from 0, the tokens whose context is a node, with those nodes.
+        """The tokens' symbols and, for each depth from 1, the tokens whose context is a node, with those nodes.
 
         A word's symbol is the number of its one-word context, if it has one, and else its hash.
         """
-        at, keys = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        symbols, levels = tokens.copy(), [(at, np.zeros(len(at), np.int32))]
+        has_children = np.bincount(self.parents, minlength=len(self.keys)) > 0
+        symbols, levels, at, keys = tokens.copy(), [], np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
         for depth in range(1, self.depths.max() + 1):
-            keys = mix(keys + tokens[at - depth])
+            keys = _extended(keys, tokens.take(at - depth))
             nodes = _index_in(keys, self.keys)
-            at, keys, nodes = at[nodes > 0], keys[nodes > 0], nodes[nodes > 0]
+            found = np.flatnonzero(nodes > 0)
+            at, nodes = at.take(found), nodes.take(found).astype(np.int64)
             levels.append((at, nodes))
             if depth == 1:
                 symbols[at - 1] = nodes
-            open_ended = tokens[at - depth] != BOUNDARY
-            at, keys = at[open_ended], keys[open_ended]
+            inner = np.flatnonzero(has_children.take(nodes))
+            at, keys = at.take(inner), self.keys.take(nodes.take(inner))
         return symbols, levels
 
     def shard_of(self, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -72,8 +73,13 @@ class Contexts:
         last_word = np.arange(len(self.keys))
         for _ in range(1, self.depths.max()):
             last_word = np.where(self.depths[last_word] > 1, self.parents[last_word], last_word)
-        salt = np.where(symbols < len(self.keys), last_word[nodes], 0).astype(np.uint64)
-        return (mix(symbols + (salt << 32)) % self.shards).astype(np.min_scalar_type(self.shards))
+        salts, kind = self.keys[last_word], np.min_scalar_type(self.shards)
+
+        def shards(symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            salted = symbols + salts.take(nodes) * (symbols < len(salts))
+            return ((mix(salted) >> 32) * self.shards >> 32).astype(kind)
+
+        return in_pieces(shards, symbols, nodes)
 
     def root_probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The add-one estimate for words with these counts, with one more count for all unknown words."""
@@ -86,31 +92,32 @@ class _Shard:
     def __init__(self, contexts: Contexts, cells: pa.Array) -> None:
         rows, _ = unpack(cells, 3)
         self.contexts = contexts
-        self.symbols, self.nodes, self.counts = rows[:, 0], rows[:, 1].astype(np.int64), rows[:, 2].astype(np.int64)
-        offsets = run_offsets(self.symbols)
-        self._words = self.symbols[offsets[:-1]]
-        self._pairs = np.append(owners_of(offsets) * len(contexts.keys) + self.nodes, np.iinfo(np.int64).max)
-
-    def count(self, symbols: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        pairs = _index_in(symbols, self._words).astype(np.int64) * len(self.contexts.keys) + nodes
-        places = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[places] == pairs, np.append(self.counts, 0)[places], 0)
-
-    def word_count(self, symbols: np.ndarray) -> np.ndarray:
+        self.symbols, self.nodes, self.counts = np.ascontiguousarray(rows.view(np.int64).T)
+        # A word is known here by its first row, which for a rare word holds its count at the root.
+        starts = run_offsets(self.symbols)
+        self.words = np.repeat(starts[:-1], np.diff(starts))
+        self._pairs = np.append(self.words * len(contexts.keys) + self.nodes, np.iinfo(np.int64).max)
+        self._counts = np.append(self.counts, 0)
+
+    def find(self, symbols: np.ndarray) -> np.ndarray:
+        """The words of these symbols, -1 for unknown ones."""
+        rows = np.searchsorted(self.symbols, symbols)
+        return np.where(self.symbols.take(rows, mode="clip") == symbols, rows, -1) if len(self.symbols) else rows - 1
+
+    def word_counts(self, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
         """A frequent word occurs as often as the context that it makes, which every shard knows."""
-        counts, frequent = self.count(symbols, 0), symbols < len(self.contexts.keys)
-        counts[frequent] = self.contexts.totals[symbols[frequent]]
-        return counts
+        totals = self.contexts.totals
+        return np.where(symbols < len(totals), totals.take(symbols, mode="clip"), self._counts.take(words))
 
-    def probability(self, symbols: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
+    def probability(self, words: np.ndarray, nodes: np.ndarray, at_root: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The smoothed probability of each word after its context, as if seen `left_out` times less often."""
-        contexts, deep = self.contexts, nodes > 0
-        result = np.empty(len(symbols))
-        result[~deep] = contexts.root_probability(self.word_count(symbols[~deep]), left_out)
-        if deep.any():
-            symbols, nodes = symbols[deep], nodes[deep]
-            own = (self.count(symbols, nodes) - left_out) / (contexts.totals[nodes] - left_out)
-            shorter = self.probability(symbols, contexts.parents[nodes], left_out)
+        contexts, deep, result = self.contexts, np.flatnonzero(nodes > 0), at_root.copy()
+        if len(deep):
+            words, nodes = words[deep], nodes[deep]
+            pairs = words * len(contexts.keys) + nodes
+            rows = np.searchsorted(self._pairs, pairs)
+            own = (self._counts[rows] * (self._pairs[rows] == pairs) - left_out) / (contexts.totals[nodes] - left_out)
+            shorter = self.probability(words, contexts.parents[nodes], at_root[deep], left_out)
             result[deep] = shorter + contexts.weights[nodes] * (own - shorter)
         return result
 
@@ -165,24 +172,26 @@ class SuffixTree:
             symbols, levels = contexts.walk(tokens)
             states = np.zeros(len(tokens), np.int64)
             for at, nodes in levels:
-                retained = contexts.weights[nodes] > 0
-                states[at[retained]] = nodes[retained]
-            words, word_of = np.unique(symbols, return_inverse=True)
-            pairs, asked = np.unique(word_of * size + states, return_inverse=True)
-            symbols, states = words[pairs // size], pairs % size
+                states[at] = np.where(contexts.weights[nodes] > 0, nodes, states[at])
+            words, word_of = distinct(symbols)
+            pairs, asked = distinct(word_of * size + states)
+            word_of, states = np.divmod(pairs, size)
+            symbols = words[word_of]
             places = contexts.shard_of(symbols, states).astype(np.min_scalar_type(copies * shards))
             places += int(tokens.sum()) % copies * shards
             return Questions(np.column_stack([symbols, states.astype(np.uint64)]), places, owners_of(offsets), asked)
 
         def answer(questions: np.ndarray, cells: pa.Array) -> np.ndarray:
-            shard, answers = _Shard(contexts, cells), []
-            for part in np.array_split(questions, 8):
-                symbols, states = part[:, 0], part[:, 1].astype(np.int64)
-                counts = shard.word_count(symbols)
-                ratios = shard.probability(symbols, states) / contexts.root_probability(counts)
-                steps = np.rint(np.log10(ratios) / _PRECISION).astype(np.int64)
-                answers.append(np.column_stack([counts, 2 * np.abs(steps) + (steps < 0)]).astype(np.uint64))
-            return np.concatenate(answers)
+            shard = _Shard(contexts, cells)
+
+            def count_and_ratio(symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
+                words = shard.find(symbols)
+                counts = shard.word_counts(symbols, words)
+                at_root = contexts.root_probability(counts)
+                steps = np.rint(np.log10(shard.probability(words, states, at_root) / at_root) / _PRECISION).astype(int)
+                return np.column_stack([counts, 2 * np.abs(steps) + (steps < 0)]).view(np.uint64)
+
+            return in_pieces(count_and_ratio, *questions.view(np.int64).T)
 
         def gather(rows: pa.Table, owners: np.ndarray, answers: np.ndarray) -> pa.Table:
             counts, steps = answers[:, 0], np.where(answers[:, 1] & 1, -1.0, 1.0) * (answers[:, 1] >> 1)
@@ -209,6 +218,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], BOUNDARY), offsets + np.arange(len(offsets))
 
 
+def _extended(keys: np.ndarray, older_words: np.ndarray) -> np.ndarray:
+    """The keys of contexts with one more word. The root's key is 0."""
+    return in_pieces(mix, keys + older_words)
+
+
 def _index_in(values: np.ndarray, distinct: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), pa.array(distinct)).fill_null(-1).to_numpy()
 
@@ -227,15 +241,18 @@ def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_c
             yield pa.record_batch([[0], [0], [0], [float(len(tokens))]], names)
             at, keys = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
             for depth in range(1, max_depth + 1):
-                shorter, keys = keys, mix(keys + tokens[at - depth])
-                distinct, context_of, counts = np.unique(keys, return_inverse=True, return_counts=True)
-                parents = np.empty_like(distinct)
-                parents[context_of] = shorter
-                surplus = counts - min_share / 2 * len(tokens)
-                columns = [np.full(len(distinct), depth), distinct.view(np.int64), parents.view(np.int64), surplus]
-                yield pa.record_batch([column[surplus > 0] for column in columns], names)
-                extended = (surplus > 0)[context_of] & (tokens[at - depth] != BOUNDARY)
-                at, keys = at[extended], keys[extended]
+                older = tokens.take(at - depth)
+                longer = _extended(keys, older)
+                order = sorting_order(longer)
+                runs = run_offsets(longer.take(order))
+                surplus = np.diff(runs) - min_share / 2 * len(tokens)
+                frequent = np.flatnonzero(surplus > 0)
+                examples = order[runs[frequent]]
+                own, parents = longer[examples].view(np.int64), keys[examples].view(np.int64)
+                yield pa.record_batch([np.full(len(own), depth), own, parents, surplus[frequent]], names)
+                extended = order.take(ranges(runs[frequent], runs[frequent + 1] - runs[frequent]))
+                extended = np.sort(extended[older.take(extended) != BOUNDARY])
+                at, keys = at.take(extended), longer.take(extended)
 
     reported = texts.mapInArrow(surpluses, "depth bigint, key bigint, parent bigint, surplus double")
     summed = checkpoint(reported.groupBy("depth", "key", "parent").agg(F.sum("surplus").alias("surplus")))
@@ -255,19 +272,20 @@ def _count_followers(texts: DataFrame, contexts: Contexts) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             symbols, levels = contexts.walk(_tokens(block["text"])[0])
-            words, word_of = np.unique(symbols, return_inverse=True)
-            pairs = np.concatenate([word_of[at] * size + nodes for at, nodes in levels])
+            words, word_of = distinct(symbols)
+            pairs = np.concatenate([word_of * size, *(word_of[at] * size + nodes for at, nodes in levels)])
             pairs, counts = np.unique(pairs, return_counts=True)
-            symbols, nodes = words[pairs // size], pairs % size
+            word_of, nodes = np.divmod(pairs, size)
+            symbols = words[word_of]
             triples = np.column_stack([symbols, nodes.astype(np.uint64), counts.astype(np.uint64)])
             yield pa.record_batch(list(deal(triples, contexts.shard_of(symbols, nodes))), ["shard", "body"])
 
     def add_up(parts: pa.Table) -> pa.Table:
         triples, _ = unpack(parts["body"].combine_chunks(), 3)
-        word_of = np.unique(triples[:, 0], return_inverse=True)[1]
-        triples = triples[np.argsort(word_of * size + triples[:, 1].astype(np.int64))]
+        pairs = distinct(triples[:, 0])[1] * size + triples[:, 1].view(np.int64)
+        triples = triples.take(sorting_order(pairs), axis=0)
         starts = run_offsets(triples[:, 0], triples[:, 1])[:-1]
-        summed = np.column_stack([triples[starts, :2], np.add.reduceat(triples[:, 2], starts)])
+        summed = np.column_stack([triples.take(starts, axis=0)[:, :2], np.add.reduceat(triples[:, 2], starts)])
         return pa.table({"shard": parts["shard"][:1], "body": pack(summed, np.array([0, len(summed)]))})
 
     return texts.mapInArrow(count, _COUNTS).groupBy("shard").applyInArrow(add_up, _COUNTS)
@@ -303,10 +321,11 @@ def _gains(contexts: Contexts, counts: DataFrame, tested: np.ndarray) -> np.ndar
     """For each node and weight, the leave-one-out log-likelihood that the node gains on its parent."""
 
     def measure(shard: _Shard):
-        wanted = tested[shard.nodes]
-        symbols, nodes, seen = shard.symbols[wanted], shard.nodes[wanted], shard.counts[wanted]
-        own = (seen - 1) / (contexts.totals[nodes] - 1)
-        excess = own / shard.probability(symbols, contexts.parents[nodes], left_out=1) - 1
+        wanted = np.flatnonzero(tested[shard.nodes])
+        words, nodes, seen = shard.words[wanted], shard.nodes[wanted], shard.counts[wanted]
+        at_root = contexts.root_probability(shard.word_counts(shard.symbols[wanted], words), left_out=1)
+        shorter = shard.probability(words, contexts.parents[nodes], at_root, left_out=1)
+        excess = (seen - 1) / (contexts.totals[nodes] - 1) / shorter - 1
         return nodes, (seen * np.log1p(weight * excess) for weight in WEIGHT_CHOICES)
 
     return np.where(tested[:, None], _sum_by_node(contexts, counts, measure, len(WEIGHT_CHOICES)), -np.inf)

@@ -10,18 +10,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tripmill.llm.arrays import bytes_of, mix, offsets_of, ranges
+from tripmill.llm.arrays import HASH_BITS, byte_reader, bytes_of, in_pieces, mix, offsets_of, ranges
 
 # Words of more bytes are hashed one by one, which is quicker for so few.
 _LONG_WORD = 96
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the runs between ASCII white space, with A-Z lower-cased, and each text's offsets in them."""
+    """The hashes of the runs between ASCII white space, with A-Z lower-cased, and each text's offsets in them."""
     separated = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " ")
     data, text_offsets = bytes_of(separated)
-    starts, ends = _runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+    starts, ends = _runs((data != 0x20) & (data - 0x09 > 0x0D - 0x09))
     return _hash_runs(data, starts, ends - starts), np.searchsorted(starts, text_offsets)
 
 
@@ -60,16 +59,17 @@ def letter_words(texts: list[str], joiners: str = "") -> LetterWords:
     One of the `joiners` belongs to a word when it stands between two letters.
     """
     points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "<u4")
-    present = np.flatnonzero(np.bincount(points))
+    present = np.union1d(np.arange(256), points[points > 255])
 
-    def mapped(function, kind) -> np.ndarray:
-        table = np.zeros(present.max(initial=0) + 1, kind)
-        table[present] = [function(chr(point)) for point in present]
-        return table[points]
+    def mapped(values: np.ndarray) -> np.ndarray:
+        table = np.zeros(present[-1] + 1, np.min_scalar_type(values.max()))
+        table[present] = values
+        return in_pieces(table.take, points)
 
     letter, mark, joiner = 1, 2, 3
-    classes = {"L": letter, "M": mark}
-    kinds = mapped(lambda char: joiner if char in joiners else classes.get(unicodedata.category(char)[0], 0), np.uint8)
+    characters, classes = list(map(chr, present)), {"L": letter, "M": mark}
+    kinds = [joiner if char in joiners else classes.get(unicodedata.category(char)[0], 0) for char in characters]
+    kinds = mapped(np.array(kinds, int))
     inside = kinds == letter
     marks, after_marks = _runs(kinds == mark)
     on_letter = inside[marks - 1]
@@ -77,13 +77,15 @@ def letter_words(texts: list[str], joiners: str = "") -> LetterWords:
     inside[1:-1] |= (kinds[1:-1] == joiner) & inside[:-2] & inside[2:]
     starts, ends = _runs(inside)
 
-    lowered = mapped(lambda char: ord(char.lower()[0]), "<u4")
-    coded = pa.array(_hash_runs(lowered.view(np.uint8), 4 * starts, 4 * (ends - starts))).dictionary_encode()
-    entries, hashes = coded.indices.to_numpy(), coded.dictionary.to_numpy()
-    example = np.zeros(len(hashes), np.int64)
+    # Words are first told apart in the block's own alphabet, which mostly needs one byte per letter.
+    alphabet, numbers = np.unique(np.array([ord(char.lower()[0]) for char in characters], "<u4"), return_inverse=True)
+    spelled = mapped(numbers)
+    coded = pa.array(_hash_runs(spelled, starts, ends - starts)).dictionary_encode()
+    entries, example = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
     example[entries] = np.arange(len(entries))
     lengths = ends[example] - starts[example]
-    vocabulary = Vocabulary(lowered[ranges(starts[example], lengths)], offsets_of(lengths), hashes)
+    letters, cuts = alphabet.take(spelled.take(ranges(starts[example], lengths))), offsets_of(lengths)
+    vocabulary = Vocabulary(letters, cuts, _hash_runs(letters, cuts[:-1], lengths))
 
     text_offsets = offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
     offsets = np.searchsorted(starts, text_offsets)
@@ -97,16 +99,21 @@ def _runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2].copy(), edges[1::2].copy()
 
 
-def _hash_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash runs of bytes, taking in eight bytes of every unfinished run at each step."""
-    eight_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    hashes = lengths.astype(np.uint64) * 0x9E3779B97F4A7C15
-    unfinished = np.flatnonzero(lengths <= _LONG_WORD)
-    for done in range(0, _LONG_WORD, 8):
-        left = lengths[unfinished] - done
-        piece = eight_from[starts[unfinished] + done] & _LOW_BYTES[np.minimum(left, 8)]
-        hashes[unfinished] = mix(hashes[unfinished] ^ piece)
-        unfinished = unfinished[left > 8]
-    for run in np.flatnonzero(lengths > _LONG_WORD):
-        hashes[run] = xxhash.xxh3_64_intdigest(data[starts[run] : starts[run] + lengths[run]])
-    return hashes
+def _hash_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash runs of `values`, taking in eight bytes of every unfinished run at each step."""
+    data = values.view(np.uint8)
+    read = byte_reader(data)
+
+    def hash_bytes(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        starts, lengths = starts * values.itemsize, lengths * values.itemsize
+        hashes = mix(lengths.view(np.uint64) * 0x9E3779B97F4A7C15 ^ read(starts, lengths))
+        unfinished, done = np.flatnonzero((lengths > 8) & (lengths <= _LONG_WORD)), 8
+        while len(unfinished):
+            left = lengths[unfinished] - done
+            hashes[unfinished] = mix(hashes[unfinished] ^ read(starts[unfinished] + done, left))
+            unfinished, done = unfinished[left > 8], done + 8
+        for run in np.flatnonzero(lengths > _LONG_WORD):
+            hashes[run] = xxhash.xxh3_64_intdigest(data[starts[run] : starts[run] + lengths[run]])
+        return hashes >> 64 - HASH_BITS
+
+    return in_pieces(hash_bytes, starts, lengths)
