@@ -18,8 +18,9 @@ from tripmill.workspace import materialize
 
 MIN_CHUNK_BYTES = 512
 MAX_CHUNK_BYTES = 8192
-# A chunk ends where a hash of this many bits, over the last as many bytes, is zero.
-WINDOW_BYTES = 10
+# A chunk ends where a hash of this many bits, over the last as many bytes, is zero. Very regular text may have no
+# such place within reach, and then the next, more lenient hash decides.
+WINDOW_BYTES = (10, 8, 6)
 _DIGEST_BYTES = 32
 
 
@@ -34,13 +35,9 @@ def content_chunks(text: Column) -> Column:
     Bit i of the rolling hash is a fixed random function of the i-th byte of its window. A zero hash is therefore a
     sequence of byte classes, which one regular expression finds when each byte is read as a Latin-1 character.
     """
-    digests = [hashlib.sha256(bytes([byte])).digest() for byte in range(256)]
-    zero_hash = "".join(
-        "[" + "".join(f"\\x{byte:02x}" for byte in range(256) if digests[byte][bit] % 2 == 0) + "]"
-        for bit in range(WINDOW_BYTES)
-    )
-    lead = f"{MIN_CHUNK_BYTES - WINDOW_BYTES},{MAX_CHUNK_BYTES - WINDOW_BYTES}"
-    chunk = f"(?s).{{{lead}}}?{zero_hash}|.{{1,{MAX_CHUNK_BYTES}}}"
+    ends = [f".{{{MIN_CHUNK_BYTES - size},{MAX_CHUNK_BYTES - size}}}?{_zero_hash(size)}" for size in WINDOW_BYTES]
+    rest = f".{{1,{MAX_CHUNK_BYTES}}}+"
+    chunk = "(?s)" + "|".join([ends[0], rest + "(?!.)", *ends[1:], rest])
     pieces = F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(chunk), 0)
     return F.transform(pieces, lambda piece: F.encode(piece, "ISO-8859-1"))
 
@@ -89,5 +86,15 @@ def exact_duplicates(docs: DataFrame, id_bytes: int = 16) -> DataFrame:
     return rows.join(groups, "recipe").select("doc_id", "keep_id", "group_size", kept, "text_sha256", "row_key")
 
 
+def _zero_hash(window: int) -> str:
+    """A class per byte of the window. Each takes one of every two neighbouring bytes, and so half of any alphabet."""
+
+    def member(place: int, pair: int) -> int:
+        return 2 * pair + hashlib.sha256(bytes([window, place, pair])).digest()[0] % 2
+
+    classes = ("".join(f"\\x{member(place, pair):02x}" for pair in range(128)) for place in range(window))
+    return "".join(f"[{members}]" for members in classes)
+
+
 def _chunk_id(chunk: Column, id_bytes: int) -> Column:
     return F.unhex(F.substring(F.sha2(chunk, 256), 1, 2 * id_bytes))
