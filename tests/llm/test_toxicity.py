@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 
 from tests.comparing import rows_of
+from tests.conftest import sample_folder
 from tests.llm.corpora import documents, in_order, odd_rows
 from tripmill.llm.lexicon_trie import LexiconTrie, Term
 from tripmill.llm.queries import TOXIC_FROM, toxicity_scores
@@ -83,8 +84,8 @@ def test_no_labels_leave_the_model_as_it_is(spark):
     assert ToxicityModel().score(nothing).isEmpty()
 
 
-def test_held_out_accuracy_on_the_sample(spark, small_data):
-    data_dir = small_data.replace("sf0.001", "sf0.01")
+def test_held_out_accuracy_on_the_sample(spark):
+    data_dir = sample_folder("sf0.1")
     scores = toxicity_scores(spark, data_dir).where("held_out").toPandas()
     labelled = scores.merge(pq.read_table(f"{data_dir}/labels.parquet").to_pandas())
-    assert (labelled.predicted == labelled.toxic).mean() >= 0.95
+    assert (labelled.predicted == labelled.toxic).mean() >= 0.98

@@ -82,7 +82,7 @@ class ToxicityModel:
     harmless: frozenset[str] = frozenset()
     coefficients: tuple[float, ...] = DEFAULT_COEFFICIENTS
 
-    def fit(self, docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_terms: int = 500) -> ToxicityModel:
+    def fit(self, docs: DataFrame, labels: DataFrame, per_class: int = 2000, max_terms: int = 500) -> ToxicityModel:
         """Adapt this model to `labels` (`doc_id`, `toxic` 0 or 1), from whole texts of at most `per_class` ids each.
 
         Null ids and other labels are ignored. A repeated id counts once, as toxic if any of its labels is.
@@ -177,28 +177,35 @@ class ToxicityModel:
 def _candidate_terms(examples: DataFrame, most: int) -> tuple[pa.Table, float]:
     """The words, and the stems with a final '-', that toxic examples favour; and their share of all examples' uses.
 
-    A text counts at most three `uses` of a term.
+    Each distinct word of a text is one use. `uses` lists those of the toxic examples, up to three for each.
     """
     stems = [f"if(length(word) >= {length}, left(word, {length}) || '-', NULL)" for length in STEM_LENGTHS]
-    uses = materialize(
-        examples.selectExpr("doc_id", "label", r"explode(regexp_extract_all(lower(text), '[\\pL\\pM]+', 0)) AS word")
-        .selectExpr("doc_id", "label", f"explode(array(word, {', '.join(stems)})) AS term")
+    terms = f"explode(array(word, {', '.join(stems)})) AS term"
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\pL\pM]+"), 0))
+    used = examples.select("doc_id", "label", F.explode(words).alias("word"))
+    by_word = materialize(used.groupBy("word").agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean")))
+    toxic, clean = by_word.selectExpr("zeroifnull(sum(toxic)) + 1", "zeroifnull(sum(clean)) + 1").first()
+    specific_first = [F.desc("toxic"), F.length("term").desc(), F.asc("term")]
+    favoured = (
+        by_word.selectExpr(terms, "toxic", "clean")
         .where(F.length("term") <= LONGEST_TERM)
-        .groupBy("term", "doc_id", "label")
-        .agg(F.least(F.count("*"), F.lit(3)).alias("count"))
         .groupBy("term")
-        .agg(
-            F.expr("sum(count * label) AS toxic"),
-            F.expr("sum(count * (1 - label)) AS clean"),
-            F.expr("sort_array(collect_list(struct(doc_id, count)) FILTER (WHERE label = 1)) AS uses"),
-        )
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(F.col("toxic") >= F.greatest(F.lit(MIN_TOXIC_TEXTS), MIN_RATE_RATIO * F.col("clean") * toxic / clean))
+        .orderBy(*specific_first)
+        .limit(most)
     )
-    toxic, clean = uses.selectExpr("zeroifnull(sum(toxic)) + 1", "zeroifnull(sum(clean)) + 1").first()
-    favoured = uses.where(F.size("uses") >= MIN_TOXIC_TEXTS).where(
-        F.col("toxic") / toxic >= MIN_RATE_RATIO * F.col("clean") / clean
+    candidates = (
+        used.where("label = 1")
+        .selectExpr("doc_id", terms)
+        .join(F.broadcast(favoured), "term")
+        .groupBy("term", "toxic", "clean", "doc_id")
+        .agg(F.least(F.count("*"), F.lit(3)).alias("count"))
+        .groupBy("term", "toxic", "clean")
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "count"))).alias("uses"))
+        .where(F.size("uses") >= MIN_TOXIC_TEXTS)
     )
-    specific_first = favoured.orderBy(F.desc("toxic"), F.length("term").desc(), "term")
-    return specific_first.limit(most).toArrow(), toxic / (toxic + clean)
+    return candidates.orderBy(*specific_first).toArrow(), toxic / (toxic + clean)
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
