@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -53,7 +53,7 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
 
     @F.arrow_udf(from_arrow_type(DIFFERENCE))
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        return pa.array([_difference(a.as_py(), b.as_py()) for a, b in zip(olds, news)], DIFFERENCE)
+        return pa.array(map(_difference, _as_dicts(olds), _as_dicts(news)), DIFFERENCE)
 
     return compare(old, new)
 
@@ -78,6 +78,15 @@ def _build(text: str) -> dict:
     return {"root": root.hex(), "sections": sections}
 
 
+def _as_dicts(trees: pa.StructArray) -> Iterator[dict | None]:
+    """As `to_pylist`, but column by column, which is many times faster for nested values."""
+    roots, sections = trees.flatten()
+    digests, leaves, lengths = (column.to_numpy(zero_copy_only=False) for column in sections.flatten().flatten())
+    listed = ({"digest": a, "leaves": b, "lengths": c.tolist()} for a, b, c in zip(digests, leaves, lengths))
+    for root, count in zip(roots.to_pylist(), sections.value_lengths().to_pylist()):
+        yield root and {"root": root, "sections": list(islice(listed, count))}
+
+
 def _difference(old: dict | None, new: dict | None) -> dict | None:
     if old is None or new is None:
         return None
