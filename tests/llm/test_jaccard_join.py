@@ -31,7 +31,8 @@ def test_skipping_loses_no_answer(threshold):
     assert sorted(number for number, _ in found) == list(range(50, 200))
     for a, partners in found:
         unions = [len(sets[a] | other) + own[a] + own[b] for b, other in enumerate(sets)]
-        assert partners.tolist() == [b for b in range(200) if b != a and len(sets[a] & sets[b]) >= threshold * unions[b]]
+        expected = [b for b in range(200) if b != a and len(sets[a] & sets[b]) >= threshold * unions[b]]
+        assert partners.tolist() == expected
 
 
 def test_near_copies_share_one_probe_and_late_positions_are_skipped(monkeypatch):

@@ -17,7 +17,7 @@ SYLLABLES = {"aa": "ka ki ku ta to na mi", "bb": "str ung ach ber sch ein", "cc"
 
 def labellings(crf, scores):
     paths = list(product(range(len(crf.transitions)), repeat=len(scores)))
-    totals = [scores[range(len(path)), path].sum() + sum(crf.transitions[step] for step in pairwise(path)) for path in paths]
+    totals = [scores[range(len(path)), path].sum() + crf.transitions[path[:-1], path[1:]].sum() for path in paths]
     return dict(zip(paths, np.exp(totals) / np.exp(totals).sum()))
 
 
@@ -59,7 +59,8 @@ def test_code_switched_text_is_labelled_word_by_word(spark):
     assert (tagger.crf.transitions.argmax(axis=1) == range(3)).all()
 
     # All languages have the word 'ok', so only its neighbours can tell.
-    parts = {name: f"{sentence(name, words, chance)} ok {sentence(name, 2, chance)}" for name, words in zip(SYLLABLES, (2, 7, 2))}
+    lengths = {"aa": 2, "bb": 7, "cc": 2}
+    parts = {name: f"{sentence(name, lengths[name], chance)} ok {sentence(name, 2, chance)}" for name in lengths}
     mixed, long = ", ".join(parts.values()), f"{sentence('aa', 9000, chance)} {sentence('cc', 21_000, chance)}"
     rows = [(0, mixed), (1, long), (2, "42 + 😀"), *odd_rows()]
     found = tagger.predict(documents(spark, rows)).collect()

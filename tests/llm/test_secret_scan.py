@@ -31,7 +31,8 @@ def test_the_segmentation_is_the_cheapest_of_all():
 
 
 def test_all_five_patterns_are_read():
-    parts = {"word": "Dr@gon", "date": "24.12.1999", "keyboard_walk": "zxcvbn", "brute_force": "Q7m", "repeat": "k9" * 5}
+    parts = {"word": "Dr@gon", "date": "24.12.1999", "keyboard_walk": "zxcvbn", "brute_force": "Q7m"}
+    parts["repeat"] = "k9" * 5
     value = "".join(parts.values())
     assert {part.pattern: value[part.start : part.end] for part in Guesser().cheapest(value)[1]} == parts
     assert Guesser().cheapest("") == (0, [])
@@ -65,6 +66,7 @@ def test_shapes_are_leftmost_per_kind_and_short_matches_are_dropped(spark, tmp_p
         None: "",
     }
     documents(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
-    for base, (_, *counts, digest, spans) in zip(cases.values(), rows_of(secret_spans(spark, str(tmp_path))), strict=True):
+    found = rows_of(secret_spans(spark, str(tmp_path)))
+    for base, (_, *counts, digest, spans) in zip(cases.values(), found, strict=True):
         assert counts == [base.count(kind) for kind in ("assign", "access", "hex")]
         assert digest == sha256(base.encode()).hexdigest() and spans.startswith(base)

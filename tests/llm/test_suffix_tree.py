@@ -5,7 +5,6 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, in_order, odd_rows, sql_rows, words_of

@@ -105,7 +105,8 @@ def read_warc_files(spark: SparkSession, source: str, payloads: bool = True) ->
 
 def warc_headers(record: ArcRecord, file: str, number: int) -> dict[str, str | None]:
     """The WARC headers that say what an ARC record's header line says."""
-    headers = {"WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{file}#{number}').urn}>", "WARC-Date": record.date}
+    identifier = uuid.uuid5(uuid.NAMESPACE_URL, f"{file}#{number}")
+    headers = {"WARC-Record-ID": f"<{identifier.urn}>", "WARC-Date": record.date}
     if record.url.startswith("filedesc:"):
         return {"WARC-Type": "warcinfo", **headers, "WARC-Filename": _warc_name(file), "Content-Type": "text/plain"}
     is_http, address = record.block.startswith(b"HTTP/"), record.fields["ip_address"]
