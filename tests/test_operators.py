@@ -149,16 +149,15 @@ def test_pagerank_solves_its_linear_system(spark):
     np.testing.assert_allclose([score for _, score in rows_of(found)], expected, atol=1e-10)
 
 
-@pytest.mark.parametrize("seed_points", [3, 2000])
-def test_k_means_ends_at_a_fixed_point_of_all_points(spark, seed_points):
+def test_k_means_ends_at_a_fixed_point_of_all_points(spark):
     chance = np.random.default_rng(4)
     points = np.vstack([chance.normal(centre, 0.6, (25, 2)) for centre in (0, 4, 8)])
     rows = frame(spark, "v array<double>", [(point,) for point in points.tolist()])
-    found = k_means(rows, "v", 3, seed_points).collect()
+    found = k_means(rows, "v", 3).collect()
     vectors, clusters = np.array([row.v for row in found]), np.array([row.cluster for row in found])
     centres = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in range(3)])
     distances = np.linalg.norm(vectors[:, None] - centres[None], axis=2)
-    assert (distances.argmin(axis=1) == clusters).all()
+    assert (distances.argmin(axis=1) == clusters).all() and set(Counter(clusters).values()) == {25}
     np.testing.assert_allclose([row.centre_distance for row in found], distances.min(axis=1), atol=1e-8)
 
 
@@ -167,6 +166,16 @@ def test_k_means_makes_fewer_clusters_only_for_fewer_distinct_points(spark):
     assert sorted(Counter(row.cluster for row in k_means(rows, "v", 4).collect()).values()) == [1, 5]
 
 
+def test_iterations_that_do_not_settle_raise(spark):
+    edges = frame(spark, "a bigint, b bigint, weight bigint", [(0, 1, 1), (1, 0, 1), (2, 0, 1)])
+    with pytest.raises(RuntimeError, match="links are left"):
+        graphs.connected_components(edges.drop("weight"), max_steps=0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        graphs.pagerank(spark.range(3), edges, max_steps=1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(edges.selectExpr("array(double(a * a)) AS v"), "v", 1, max_steps=1)
+
+
 @pytest.fixture
 def records(spark):
     deep = {"l1": {"l2": {"l3": {"l4": {"l5": {"l6": {"l7": [True]}}}}}}}
@@ -199,7 +208,30 @@ def test_normalized_tables_link_children_to_parents(records):
     assert rows_of(tables["t__l1__l2__l3__l4__l5__l6__l7"]) == [(0, [0], True)]
 
 
-def test_keys_that_hold_data_are_refused_as_columns(records, monkeypatch):
-    monkeypatch.setattr(json_tables, "MAX_COLUMNS", 2)
+def test_keys_that_hold_data_are_refused_as_columns(records):
     with pytest.raises(ValueError, match="more than 2 columns"):
-        json_tables.normalize(records, "record", "t", key="id")
+        json_tables.normalize(records, "record", "t", key="id", max_columns=2)
+
+
+def normalized(spark, document):
+    record = spark.range(1, numPartitions=1).withColumn("record", F.parse_json(F.lit(json.dumps(document))))
+    return json_tables.normalize(record, "record", "t", key="id")
+
+
+def test_records_that_hold_only_lists_keep_their_parent_tables(spark):
+    tables = normalized(spark, {"parts": [{"tags": ["a"]}]})
+    expected = {"t": [(0,)], "t__parts": [(0, [0])], "t__parts__tags": [(0, [0, 0], "a")]}
+    assert {name: rows_of(rows) for name, rows in tables.items()} == expected
+
+
+def test_clashing_field_names_lose_no_value(spark):
+    document = {"Title": "first", "title": "second", "title_2": "third", "ID": "own", "a": {"b": 1}, "a__b": 2}
+    assert normalized(spark, document)["t"].first().asDict() == {
+        "id": 0,
+        "id_": "own",
+        "title": "first",
+        "title_2_": "second",
+        "title_2": "third",
+        "a__b": 1,
+        "a__b_2": 2,
+    }

@@ -1,77 +1,88 @@
 """K-means run to a fixed point: every point ends nearest its own centre, and no cluster is empty.
 
-MLlib's k-means makes a single start and may return empty clusters. Here the best of many starts is
-chosen on a bounded sample, and Lloyd's iteration then runs over all points as Spark aggregations.
+MLlib's k-means makes a single start and may return empty clusters. Here many starts advance together: each step
+of their seeding and of Lloyd's iteration is one aggregation over all points, and only centres are collected.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Mapping
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_POINTS = 2_000
-STARTS = 24
+from tripmill.operators.columns import with_computed
+
 SETTLED = 1e-9
 
+# The centres of each numbered start.
+Starts = Mapping[int, list[list[float]]]
+
 
-def k_means(points: DataFrame, vector: str, clusters: int, seed_points: int = SEED_POINTS) -> DataFrame:
-    """Add `cluster` and `centre_distance` (Euclidean) for the array column `vector`.
+def k_means(points: DataFrame, vector: str, clusters: int, starts: int = 12, max_steps: int = 300) -> DataFrame:
+    """Add `cluster` and `centre_distance` (Euclidean) for the array column `vector`, from the best of `starts`.
 
     There are fewer `clusters` only if there are fewer distinct vectors. `points` is read once per
-    iteration, so checkpoint it first.
+    step, so checkpoint it first.
     """
-    distinct = points.groupBy(vector).count()
-    sample = distinct.orderBy(F.xxhash64(vector)).take(max(seed_points, clusters))
-    if not sample:
-        return points.withColumns({"cluster": F.lit(0), "centre_distance": F.lit(0.0)})
-    vectors, weights = (np.array(values, dtype=float) for values in zip(*sample))
-    centres = _best_start(vectors, weights, min(clusters, len(sample)))
-    while True:
-        assigned = points.select("*", F.inline(F.array(_nearest(F.col(vector), centres))))
-        mean = F.expr(f"array({', '.join(f'avg({vector}[{place}])' for place in range(centres.shape[1]))})")
-        means = dict(assigned.groupBy("cluster").agg(mean).collect())
-        for empty in set(range(len(centres))) - means.keys():
-            means[empty] = assigned.agg(F.max_by(vector, "centre_distance")).first()[0]
-        moved = np.array([means[cluster] for cluster in range(len(centres))])
-        if np.abs(moved - centres).max() < SETTLED:
-            return assigned
-        centres = moved
-
-
-def _nearest(vector: Column, centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        literal = F.expr(f"array({', '.join(f'{value!r}D' for value in centre.tolist())})")
-        squares = F.zip_with(vector, literal, lambda own, other: (own - other) * (own - other))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-    options = (
-        F.struct(distance(centre).alias("centre_distance"), F.lit(cluster).alias("cluster"))
-        for cluster, centre in enumerate(centres)
+    vectors = points.select(F.col(vector).alias("vector"))
+    moving, settled = _seed(vectors, clusters, starts), []
+    if not moving:
+        return points.withColumns({"centre_distance": F.lit(0.0), "cluster": F.lit(0)})
+    for _ in range(max_steps):
+        for start, (error, centres, filled) in _lloyd_step(vectors, moving).items():
+            if filled and np.abs(np.subtract(centres, moving[start])).max() < SETTLED:
+                settled.append((error, start, moving.pop(start)))
+            else:
+                moving[start] = centres
+        if not moving:
+            return _assigned(points, vector, {0: min(settled)[2]}).drop("_start")
+    raise RuntimeError(f"k-means has not settled after {max_steps} steps")
+
+
+def _assigned(points: DataFrame, vector: str, starts: Starts) -> DataFrame:
+    """Each point once per `_start`, with the `centre_distance` and `cluster` of its nearest centre there."""
+    listed = json.dumps([{"_start": start, "_centres": centres} for start, centres in starts.items()])
+    choices = F.inline(F.from_json(F.lit(listed), "array<struct<_start: int, _centres: array<array<double>>>>"))
+    squared = f"aggregate(zip_with({vector}, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
+    options = f"transform(_centres, (centre, i) -> named_struct('centre_distance', sqrt({squared}), 'cluster', i))"
+    nearest = with_computed(points.select("*", choices), _nearest=F.expr(f"array_min({options})"))
+    return nearest.select(*points.columns, "_start", "_nearest.*")
+
+
+def _seed(vectors: DataFrame, clusters: int, starts: int) -> dict[int, list[list[float]]]:
+    """K-means++. The point with the greatest `log(uniform) / weight` is a draw in proportion to the weights."""
+    log_uniform = F.log((F.shiftrightunsigned(F.xxhash64("vector", "_start", "_draw"), 12) + 0.5) / 2.0**52)
+    centres = defaultdict(list)
+    weighted = vectors.select("*", F.explode(F.lit(list(range(starts)))).alias("_start"), F.lit(1.0).alias("weight"))
+    for draw in range(clusters):
+        options = weighted.where("weight > 0").withColumn("_draw", F.lit(draw)).groupBy("_start")
+        for start, chosen in options.agg(F.max_by("vector", log_uniform / F.col("weight"))).collect():
+            centres[start].append(chosen)
+        weighted = _assigned(vectors, "vector", centres).withColumn("weight", F.pow("centre_distance", 2))
+    return dict(centres)
+
+
+def _lloyd_step(vectors: DataFrame, starts: Starts) -> dict[int, tuple[float, list[list[float]], bool]]:
+    """Per start: its squared error, its next centres, and whether all clusters had points.
+
+    An empty cluster moves to the point that lies farthest from its centre.
+    """
+    clusters, dimensions = np.shape(next(iter(starts.values())))
+    summaries = _assigned(vectors, "vector", starts).groupBy("_start", "cluster").agg(
+        F.expr(f"array({', '.join(f'avg(vector[{place}])' for place in range(dimensions))}) AS mean"),
+        F.expr("sum(centre_distance * centre_distance) AS error"),
+        F.expr("max(struct(centre_distance, vector)) AS farthest"),
     )
-    return F.array_min(F.array(*options))
-
-
-def _best_start(vectors: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The centres with the least squared error among `STARTS` runs seeded by k-means++."""
-    random = np.random.default_rng(0)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def one_start() -> np.ndarray:
-        centres = vectors[[random.choice(len(vectors), p=weights / weights.sum())]]
-        while len(centres) < clusters:
-            chances = weights * squared_distances(centres).min(axis=1)
-            centres = np.vstack([centres, vectors[random.choice(len(vectors), p=chances / chances.sum())]])
-        assignment = None
-        while not np.array_equal(assignment, nearest := squared_distances(centres).argmin(axis=1)):
-            assignment = nearest
-            for cluster in np.unique(nearest):
-                centres[cluster] = np.average(vectors[nearest == cluster], axis=0, weights=weights[nearest == cluster])
-        return centres
-
-    def squared_error(centres: np.ndarray) -> float:
-        return weights @ squared_distances(centres).min(axis=1)
-
-    return min((one_start() for _ in range(STARTS)), key=squared_error)
+    by_start = defaultdict(dict)
+    for row in summaries.collect():
+        by_start[row["_start"]][row.cluster] = row
+    steps = {}
+    for start, found in by_start.items():
+        spare = max(row.farthest for row in found.values()).vector
+        centres = [found[cluster].mean if cluster in found else spare for cluster in range(clusters)]
+        steps[start] = (sum(row.error for row in found.values()), centres, len(found) == clusters)
+    return steps

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.keyed import look_up
-from tripmill.workspace import checkpoint, materialize
+from tripmill.workspace import materialize
+
+# PageRank makes this many steps in one query before it stores and compares the scores.
+STEPS_PER_QUERY = 8
 
 
 def connected_components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
@@ -37,7 +40,7 @@ def connected_components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_steps: int = 500
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = 500
 ) -> DataFrame:
     """`node` and its weighted PageRank `score`, iterated until the scores move by less than `tolerance` in all.
 
@@ -45,22 +48,24 @@ def pagerank(
     A node without outgoing edges spreads its score evenly over all nodes.
     """
     nodes, edges = nodes.toDF("node"), edges.toDF("source", "target", "weight")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    size = max(nodes.count(), 1)
-    scores = checkpoint(look_up(nodes, "node", outgoing, "source", total="total").withColumn("score", F.lit(1 / size)))
-    stranded = scores.where("total IS NULL").count() / size
-    for _ in range(max_steps):
-        passed = edges.join(scores, F.col("source") == F.col("node")).groupBy("target")
-        received = passed.agg(F.sum(F.col("score") * F.col("weight") / F.col("total")).alias("received"))
-        score = (1 - damping + damping * stranded) / size + damping * F.zeroifnull("received")
-        scores = materialize(
-            look_up(scores, "node", received, "target", received="received").select(
-                "node", "total", score.alias("score"), F.abs(score - F.col("score")).alias("change")
-            )
-        )
-        stranded, change = scores.selectExpr("sum(if(total IS NULL, score, 0))", "zeroifnull(sum(change))").first()
-        if change < tolerance:
-            return scores.select("node", "score")
+    # An edge of weight 0 from every node to itself keeps the nodes that receive nothing.
+    edges = edges.union(nodes.select("node", "node", F.lit(0)))
+    totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
+    links = materialize(edges.join(totals, "source").selectExpr("source", "target", "try_divide(weight, total) share"))
+    size, dead_ends = totals.selectExpr("greatest(count(*), 1)", "count_if(total = 0)").first()
+    scores, stranded = totals.withColumn("score", F.lit(1 / size)), dead_ends / size
+    for _ in range(0, max_steps, STEPS_PER_QUERY):
+        # The stranded share is held fixed within a query, and scaling the sum back to 1 makes up for that.
+        received = (1 - damping + damping * stranded) / size + damping * F.expr("zeroifnull(sum(score * share))")
+        moved = scores
+        for _ in range(STEPS_PER_QUERY):
+            moved = links.join(moved, "source").groupBy("target").agg(received).toDF("source", "score")
+        both = materialize(scores.withColumnRenamed("score", "before").join(moved, "source"))
+        scores = both.withColumn("score", F.col("score") / (both.agg(F.sum("score")).first()[0] or 1))
+        stranded, change = scores.selectExpr("sum(if(total = 0, score, 0))", "sum(abs(score - before))").first()
+        scores = scores.drop("before")
+        if not change or change < tolerance:
+            return scores.select(F.col("source").alias("node"), "score")
     raise RuntimeError(f"PageRank has not settled after {max_steps} steps")
 
 

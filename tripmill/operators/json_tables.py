@@ -7,9 +7,9 @@ into the column 'value'. Names are lower-cased.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.inference import json_evidence, narrowest_type
@@ -22,9 +22,6 @@ SEPARATOR = "__"
 # How many levels of nesting one pass over the data opens. Deeper values take further passes.
 LEVELS_PER_PASS = 3
 
-# More columns than this means that keys hold data, such as ids, and should not become columns.
-MAX_COLUMNS = 5_000
-
 
 def infer_tables(records: DataFrame, record: str, root: str) -> DataFrame:
     """One row per `table_name` and `column_name` that has a value: its `inferred_type` and `filled_values`.
@@ -40,28 +37,43 @@ def infer_tables(records: DataFrame, record: str, root: str) -> DataFrame:
         nodes = checkpoint(opened.where("nested"))
 
 
-def normalize(records: DataFrame, record: str, root: str, key: str) -> dict[str, DataFrame]:
-    """The tables of `infer_tables`, filled, by name. `key` identifies a record and is in every table.
+def normalize(
+    records: DataFrame, record: str, root: str, key: str, reserved: Collection[str] = (), max_columns: int = 5_000
+) -> dict[str, DataFrame]:
+    """The tables of `infer_tables` and all their parents, filled, by name. `key` identifies a record in each.
 
     A child table also has `list_path`, the element's place in each enclosing list, outermost first;
     without its last entry that is the `list_path` of the parent row.
+
+    No value is lost to a clash of names. If fields of one object share a column, as 'Title' and 'title' do, the
+    later by spelling go to `title_2` and so on. A name that is taken, or `reserved`, gains underscores at its end.
+    More than `max_columns` are refused: keys then hold data, such as ids, and should not become columns.
     """
     nodes, passes = _roots(records, record, root, F.col(key)), []
     while not passes or not nodes.isEmpty():
         passes.append(checkpoint(_open_levels(nodes)))
         nodes = passes[-1].where("nested")
-    cells = union_all(passes).where("NOT nested")
-    schema = _column_types(_summarize(cells.where(is_filled(F.col("value"))))).take(MAX_COLUMNS + 1)
-    if len(schema) > MAX_COLUMNS:
-        raise ValueError(f"the records need more than {MAX_COLUMNS} columns")
-    columns = defaultdict(list)
-    for table, column, sql_type, _ in sorted(schema):
-        cell = F.when(_column_name() == column, F.col("value").try_cast(sql_type))
-        columns[table].append(F.max(cell).alias(column))
+    named = union_all(passes).where("NOT nested").withColumn("name", F.when(is_filled(F.col("value")), _column_name()))
+    rivals = Window.partitionBy("table_name", "key", "list_path", "name").orderBy("spelling")
+    cells = checkpoint(named.withColumn("copy", F.when(F.col("name").isNotNull(), F.row_number().over(rivals))))
+    kinds = cells.groupBy("copy", "name", "table_name").agg(narrowest_type(json_evidence(F.col("value"))))
+    schema = kinds.take(max_columns + 1)
+    if len(schema) > max_columns:
+        raise ValueError(f"the records need more than {max_columns} columns")
+
+    columns = {table: {} for table in sorted({root, *(row.table_name for row in schema)})}
+    for copy, name, table, sql_type in sorted(row for row in schema if row["name"] is not None):
+        free = name if copy == 1 else f"{name}_{copy}"
+        while free in columns[table] or free in ("", key.lower(), "list_path", *reserved):
+            free += "_"
+        cell = F.when((F.col("name") == name) & (F.col("copy") == copy), F.col("value").try_cast(sql_type))
+        columns[table][free] = F.max(cell).alias(free)
 
     def filled(table: str) -> DataFrame:
+        own = cells.where(F.col("table_name") == table)
         row_key = [F.col("key").alias(key), *([] if table == root else ["list_path"])]
-        return cells.where(F.col("table_name") == table).groupBy(*row_key).agg(*columns[table])
+        values = columns[table].values()
+        return own.groupBy(*row_key).agg(*values) if values else own.select(*row_key).distinct()
 
     return {table: filled(table) for table in columns}
 
@@ -72,6 +84,7 @@ def _roots(records: DataFrame, record: str, root: str, key: Column | None = None
         F.array().cast("array<int>").alias("list_path"),
         F.lit(root).alias("table_name"),
         F.lit(None).cast("string").alias("path"),
+        F.lit("").alias("spelling"),
         F.col(record).alias("value"),
     )
 
@@ -87,7 +100,8 @@ def _open_objects(nodes: DataFrame) -> DataFrame:
     objects = nodes.withColumn("inner", members(F.col("value")))
     fields = objects.select("*", F.explode_outer("inner").alias("name", "child"))
     path = F.when(F.col("name").isNull(), F.col("path")).otherwise(F.concat_ws(SEPARATOR, "path", F.lower("name")))
-    return fields.select("key", "list_path", "table_name", path.alias("path"), _own_value_or_child())
+    spelling = F.concat_ws(".", "spelling", "name").alias("spelling")
+    return fields.select("key", "list_path", "table_name", path.alias("path"), spelling, _own_value_or_child())
 
 
 def _open_lists(nodes: DataFrame) -> DataFrame:
@@ -100,6 +114,7 @@ def _open_lists(nodes: DataFrame) -> DataFrame:
         F.when(moves, F.array_append("list_path", F.col("place") - 1)).otherwise(F.col("list_path")).alias("list_path"),
         F.concat_ws(SEPARATOR, "table_name", F.when(moves, _column_name())).alias("table_name"),
         F.when(~moves, F.col("path")).alias("path"),
+        "spelling",
         _own_value_or_child(),
     )
 
