@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, plan_of
 from tripmill import workspace
 from tripmill.functions.times import time_literal
-from tripmill.operators.placement import FILES_PER_MONTH
 from tripmill.plans.dimensions import read_zones
 from tripmill.plans.duckdb_sql import TRIP_FACT
 from tripmill.plans.fact import read_fact, trip_fact_build
 from tripmill.plans.mart import zone_revenue
 from tripmill.plans.trips import read_trips
+from tripmill.quality import checks
 from tripmill.reports import green_topic, raw_trips, revenue, zones
 
 
@@ -26,17 +26,16 @@ def scan_detail(frame, label):
     return re.findall(rf"^{label}: (.*)$", plan_of(frame), re.MULTILINE)
 
 
-def test_the_fact_takes_one_shuffle_and_drops_copies_before_it(spark, small_data):
+@pytest.mark.parametrize("partitions", ["8", "5000"])
+def test_the_fact_has_one_plan_that_drops_copies_early_and_joins_late(spark, small_data, configure, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
     steps = operators(read_fact(spark, small_data))
-    assert steps.count("Exchange") == 1
+    assert steps.count("Exchange") == 2 and "Exchange" not in steps[steps.index("BroadcastHashJoin") :]
     assert "WindowGroupLimit" in steps[: steps.index("Exchange")]
     assert steps.count("BroadcastHashJoin") == 3
 
 
-def test_with_many_shuffle_partitions_raw_trips_are_gathered_by_month(spark, small_data, configure):
-    configure("spark.sql.shuffle.partitions", str(FILES_PER_MONTH + 1))
-    steps = operators(read_fact(spark, small_data))
-    assert steps.count("Exchange") == 2 and "Exchange" not in steps[steps.index("BroadcastHashJoin") :]
+def test_the_fact_is_gathered_into_one_file_per_small_month(spark, small_data, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     fact = trip_fact_build(spark, small_data)
     assert_matches_sql(fact, TRIP_FACT, small_data)
@@ -83,6 +82,19 @@ def test_a_report_skips_other_services_and_tie_breaks_that_cannot_matter(spark,
     assert "lpep_pickup_datetime" in trips and "congestion_surcharge" not in trips
 
 
+def test_only_a_uniqueness_check_needs_a_scan_of_its_own(spark, small_data):
+    known = read_zones(spark, small_data)
+    suite = [
+        checks.not_null("vendorid"),
+        checks.accepted_values("payment_type", [1, 2]),
+        checks.relationships("pulocationid", known, "location_id"),
+        checks.relationships("dolocationid", known, "location_id"),
+        checks.unique("tpep_pickup_datetime"),
+    ]
+    report = checks.run_checks("trips", spark.read.parquet(f"{small_data}/yellow_tripdata.parquet"), suite)
+    assert sum("yellow_tripdata" in location for location in scan_detail(report.results, "Location")) == 2
+
+
 def test_a_top_list_needs_no_full_sort(spark, small_data):
     steps = operators(raw_trips.longest_trips(spark, small_data))
     assert "TakeOrderedAndProject" in steps and "Exchange" not in steps

@@ -16,8 +16,8 @@ SKETCH_BITS = 15
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Every task sends each group a sketch of tens of kilobytes, so a larger scan is given to no more tasks than this.
-MAX_SKETCHES = 20_000
+# The sketches of a file's scan tasks are merged in this many groups first, so that no task merges them all.
+MERGE_GROUPS = 128
 
 ALL_FILES = "all"
 
@@ -27,8 +27,8 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     services = ("yellow", "green", "fhv")
     by_file = union_all(
         read_raw_trips(spark, data_dir, service)
-        .coalesce(MAX_SKETCHES)
-        .groupBy(F.lit(f"{service}_tripdata").alias("table_name"), "file_month")
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(F.lit(f"{service}_tripdata").alias("table_name"), "file_month", "merge_group")
         .agg(
             F.count("*").alias("row_count"),
             _sketch_of_pairs("pulocationid", "dolocationid").alias("routes"),
@@ -66,7 +66,6 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str, *, service: str =
     )
     return (
         look_up(trips, "pulocationid", read_table(spark, data_dir, "zone_lookup"), "locationid", borough="borough")
-        .coalesce(MAX_SKETCHES)
         .groupBy("borough")
         .agg(F.array(*summaries).alias("summaries"))
         .select("borough", F.inline("summaries"))
