@@ -11,20 +11,12 @@ from tripmill.ingestion.file_loader import load_trip_files
 from tripmill.ingestion.monthly import ingest_months
 from tripmill.plans.dimensions import load_zone_dimension
 from tripmill.plans.for_hire import load_for_hire_trips
-from tripmill.sources import layouts
 from tripmill.sources.csv_files import VERBATIM_WRITING, read_csv_lookup
 from tripmill.sources.dataset import FHV_COLUMNS, GREEN_COLUMNS, YELLOW_COLUMNS
 from tripmill.sources.monthly_files import MonthlyFiles, last_month, months_between
 from tripmill.sources.parquet_files import read_drifting_parquet
 
 
-@pytest.fixture(params=["few files", "many files"])
-def either_probe(request, monkeypatch):
-    """Headers and footers are read in place for few files, and by executors for many."""
-    if request.param == "many files":
-        monkeypatch.setattr(layouts, "FEW_FILES", 1)
-
-
 @pytest.fixture
 def load(spark, namespace, tmp_path):
     def run(*patterns):
@@ -35,7 +27,7 @@ def load(spark, namespace, tmp_path):
     return run
 
 
-def test_columns_bind_by_name_in_every_format(load, tmp_path, either_probe):
+def test_columns_bind_by_name_in_every_format(load, tmp_path):
     write_lines(tmp_path / "t a[1].csv", "\ufeffID,Fare,unlisted", '1.0,"2.5",x', "")
     write_lines(tmp_path / "t_b.CSV.GZ", "flag,id\r", '"a,""b",2\r', '"",3\r')
     write_lines(tmp_path / "t_header_only.csv", "id")
@@ -57,6 +49,14 @@ def test_bad_lines_are_set_aside_with_their_file(spark, namespace, load, tmp_pat
     assert all(name.endswith("/a.csv") for name in values_of(aside, "file_name"))
 
 
+def test_lines_of_spaces_and_repeated_headers_are_set_aside_at_every_read(spark, namespace, load, tmp_path):
+    write_lines(tmp_path / "a.csv", "id,fare", "1,2", "  ", "", "id,fare", "3,4")
+    write_lines(tmp_path / "b.csv", "id,fare", "5,6")
+    assert values_of(load("*.csv", "a.csv"), "id") == [1, 1, 3, 3, 5]
+    expected = [("  ", "wrong number of fields")] * 2 + [("id,fare", "repeated header")] * 2
+    assert rows_of(spark.table(f"{namespace}.aside"), "line", "reason") == expected
+
+
 def test_a_file_loads_once_per_match_and_run(load, tmp_path):
     write_lines(tmp_path / "a.csv", "id", "1")
     write_parquet(tmp_path / "a.parquet", "id bigint", [(2,)])
@@ -74,7 +74,7 @@ def test_unknown_suffix_or_no_match_fails_before_writing(spark, namespace, load,
     assert not spark.catalog.tableExists(f"{namespace}.trips")
 
 
-def test_drifting_parquet_is_aligned_and_widened(spark, tmp_path, either_probe):
+def test_drifting_parquet_is_aligned_and_widened(spark, tmp_path):
     write_parquet(tmp_path / "a.parquet", "n bigint, old int", [(1, 5)])
     write_parquet(tmp_path / "b.parquet" / "part-0.parquet", "NEW string, N double", [("x", 2.5)])
     rows = read_drifting_parquet(spark, f"{tmp_path}/*.parquet")
@@ -122,6 +122,31 @@ def test_resumed_conversion_skips_finished_months_and_redoes_a_half_written_one(
     assert converted_rows(monthly_csv, namespace) == CONVERTED
 
 
+def test_conversion_does_not_depend_on_where_it_stops(spark, namespace, tmp_path, caplog):
+    header = "vendorid,code,total_amount,ehail_fee,unused"
+    write_lines(tmp_path / "csv" / "yellow_tripdata_2020-01.csv.gz", header, "1.00,007,12.00,,")
+    write_lines(tmp_path / "csv" / "yellow_tripdata_2024-01.csv.gz", header, "x,y,3.5,0.5,")
+    tables = []
+    for name, stops in {"whole": [None], "resumed": ["2020-01", None]}.items():
+        files = MonthlyCsv(spark, "yellow", str(tmp_path / "csv"), str(tmp_path / name))
+        for stop in stops:
+            files.convert(stop)
+        tables.append(files.replace_raw_table(f"{namespace}.{name}"))
+    expected = [("1.00", "007", 12.0, None, None, "2020-01"), ("x", "y", 3.5, 0.5, None, "2024-01")]
+    assert tables[0].dtypes == tables[1].dtypes and rows_of(tables[0]) == rows_of(tables[1]) == expected
+    assert values_of(raw_overview({"yellow": tables[1]}), "vendorid") == [None, None]
+
+    assert "not converted" not in caplog.text
+    write_lines(tmp_path / "csv" / "yellow_tripdata_2020-01_late.csv.gz", header)
+    assert files.convert() == [] and "not converted: yellow_tripdata_2020-01_late.csv.gz" in caplog.text
+
+
+def test_zoned_parquet_times_load_as_utc(spark, namespace, tmp_path):
+    write_parquet(tmp_path / "a.parquet", "moment timestamp", [(at("2024-01-10 10:00:00.000001+00:00"),)])
+    load_trip_files(spark, [f"{tmp_path}/a.parquet"], f"{namespace}.t", f"{namespace}.aside", "moment timestamp_ntz")
+    assert values_of(spark.table(f"{namespace}.t"), "moment") == [at("2024-01-10 10:00:00.000001")]
+
+
 def test_for_hire_bases_survive_csv_unchanged(spark, namespace, tmp_path):
     bases = ["", " b01 ", "00123", 'a,"b"\\', "two\nlines", "#1"]
     rows = [trip(None, dispatching_base_num=base, affiliated_base_number="007") for base in (*bases, None)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,33 +42,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless `path` exists already."""
+def create_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a small file that holds `note`, unless `path` exists already."""
     filesystem, location = hadoop_path(spark, path)
-    filesystem.createNewFile(location)
+    if not filesystem.exists(location):
+        with closing(filesystem.create(location, False)) as stream:
+            stream.write(note.encode())
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match `pattern`, in order of name."""
-    filesystem, location = hadoop_path(spark, pattern)
-    return sorted(entry.getPath().toString() for entry in filesystem.globStatus(location) or ())
-
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The note that `create_marker` left."""
+    filesystem, location = hadoop_path(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
-def glob_data_files(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
-    """Map every match of `pattern` to its non-empty data files.
 
-    A delivery is either a single file or a folder of part files under the same kind of name.
-    """
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match `pattern`, in order of name. They leave the JVM as one string."""
     filesystem, location = hadoop_path(spark, pattern)
+    entries = filesystem.globStatus(location)
+    if not entries:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
-    def data_files(entry, path: str) -> list[str]:
-        if entry.isFile():
-            return [path] if entry.getLen() else []
-        children = visible(filesystem.listStatus(entry.getPath()))
-        return [file for child_path, child in children for file in data_files(child, child_path)]
-
-    def visible(entries) -> list:
-        named = {entry.getPath().toString(): entry for entry in entries or ()}
-        return [(path, named[path]) for path in sorted(named) if not base_name(path).startswith(("_", "."))]
 
-    return {path: data_files(entry, path) for path, entry in visible(filesystem.globStatus(location))}
+def glob_deliveries(spark: SparkSession, pattern: str) -> list[str]:
+    """The matches of `pattern` that are not hidden. A delivery is a file, or a folder of parts under such a name."""
+    return [path for path in glob(spark, pattern) if not base_name(path).startswith(("_", "."))]

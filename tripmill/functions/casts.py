@@ -43,6 +43,10 @@ def safe_cast(value: Column, source: T.DataType, target: T.DataType, strict: boo
     """
     if source == target:
         return value
+    if isinstance(source, T.TimestampType):
+        # A cast would take the instant through the session's zone.
+        since_epoch = F.unix_micros(value) * F.expr("INTERVAL '0.000001' SECOND")
+        return safe_cast(F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch, T.TimestampNTZType(), target, strict)
     if isinstance(source, T.StringType):
         converted = parse_text(value, target)
     elif isinstance(source, T.FractionalType) and isinstance(target, T.IntegralType):

@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.filesystem import glob_data_files
+from tripmill.filesystem import glob_deliveries
 from tripmill.functions.casts import parse_text
 from tripmill.functions.names import quoted
 from tripmill.operators.columns import conform, empty_frame, union_all
@@ -18,6 +18,7 @@ from tripmill.sinks.database import DatabaseTable
 from tripmill.sinks.tables import append_table
 from tripmill.sources.csv_files import Header, group_by_header, scan_lines
 from tripmill.sources.dataset import YELLOW_COLUMNS
+from tripmill.sources.layouts import list_files
 from tripmill.sources.parquet_files import scan_parquet_layouts
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 # The file name endings of each format, tried in this order and ignoring case.
 SUFFIXES = {"parquet": (".parquet", ".parquet.gzip", ".parquet.gz"), "csv": (".csv", ".csv.gz", ".gz")}
 
+_HEADER = "repeated header"
+
 
 def load_trip_files(
     spark: SparkSession,
@@ -37,36 +40,36 @@ def load_trip_files(
 
     The table is created if absent. File columns bind to the declared `columns` by name, ignoring case;
     absent ones are null and unlisted ones are ignored. A CSV line goes to `set_aside_table` instead,
-    with its file name and the reason, if its field count differs from its header's or if one of its
-    fields is not of the declared type.
+    with its file name and the reason, if its field count differs from its header's, if one of its
+    fields is not of the declared type, or if it repeats the header. Only empty lines are skipped.
     """
     schema = StructType.fromDDL(columns)
     files = _files_by_format(spark, patterns)
-    parts = [conform(scan, schema) for scan in scan_parquet_layouts(spark, files["parquet"])]
+    parts = [conform(scan, schema) for scan in scan_parquet_layouts(files["parquet"])]
     csv_parts = [
         _declared_fields(scan_lines(spark, header, group), header, schema)
-        for header, group in group_by_header(spark, files["csv"]).items()
+        for header, group in group_by_header(files["csv"]).items()
     ]
     if not csv_parts:
         _append(union_all(parts or [empty_frame(spark, schema)]), target)
         return
     # Parsing is the costly step, so both outputs are taken from one pass.
     with persisted(_typed_lines(union_all(csv_parts), schema)) as lines:
-        append_table(lines.where("_refusal IS NOT NULL").select("_refusal.*").hint("rebalance"), set_aside_table)
+        append_table(_refused(lines).hint("rebalance"), set_aside_table)
         _append(union_all([*parts, lines.where("_refusal IS NULL").drop("_refusal")]), target)
 
 
-def _files_by_format(spark: SparkSession, patterns: Sequence[str]) -> dict[str, list[str]]:
-    matches = [glob_data_files(spark, pattern) for pattern in patterns]
+def _files_by_format(spark: SparkSession, patterns: Sequence[str]) -> dict[str, DataFrame]:
+    matches = [glob_deliveries(spark, pattern) for pattern in patterns]
     if not any(matches):
         raise FileNotFoundError(f"no file matches any of {list(patterns)}")
-    files: dict[str, list[str]] = {file_format: [] for file_format in SUFFIXES}
     for pattern, matched in zip(patterns, matches):
         if not matched:
             log.warning("no file matches %s", pattern)
-        for path, parts in matched.items():
-            files[_format_of(path)] += parts
-    return files
+    return {
+        kind: union_all(list_files(spark, [path for path in own if _format_of(path) == kind]) for own in matches)
+        for kind in SUFFIXES
+    }
 
 
 def _format_of(path: str) -> str:
@@ -80,7 +83,7 @@ def _declared_fields(lines: DataFrame, header: Header, schema: StructType) -> Da
     """Replace `fields` by `texts`, an array in the order of `schema`, so that all layouts look alike."""
     present = {name.lower() for name in header}
     texts = (f"fields.{quoted(name)}" if name.lower() in present else "CAST(NULL AS string)" for name in schema.names)
-    return lines.selectExpr("file_name", "line", "fits", f"array({', '.join(texts)}) AS texts")
+    return lines.withColumn("texts", F.expr(f"array({', '.join(texts)})")).drop("fields")
 
 
 def _typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -92,15 +95,25 @@ def _typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         F.when(F.expr(f"_source.texts[{place}] IS NOT NULL AND {quoted(name)} IS NULL"), f"wrong type in {name}")
         for place, name in enumerate(schema.names)
     ]
-    refusal = F.struct("_source.file_name", "_source.line", F.col("_reason").alias("reason"))
+    shape = F.when(F.col("_source.is_header"), _HEADER).when(~F.col("_source.fits"), "wrong number of fields")
+    refusal = F.struct("_source.file_name", "_source.line", F.col("_reason").alias("reason"), "_source.reads")
     return (
         lines.select(F.struct("*").alias("_source"))
         .withColumns(values)
-        .withColumn("_reason", F.coalesce(F.when(~F.col("_source.fits"), "wrong number of fields"), *problems))
+        .withColumn("_reason", F.coalesce(shape, *problems))
         .select(*schema.names, F.when(F.col("_reason").isNotNull(), refusal).alias("_refusal"))
     )
 
 
+def _refused(lines: DataFrame) -> DataFrame:
+    """The refusals of `_typed_lines`, but for the one header that each read of a file rightly has."""
+    refusals = lines.where("_refusal IS NOT NULL").select("_refusal.*")
+    headers = refusals.where(F.col("reason") == _HEADER).withColumn("place", F.monotonically_increasing_id())
+    numbered = headers.withColumn("place", F.row_number().over(Window.partitionBy("file_name").orderBy("place")))
+    repeats = numbered.where("place > reads").drop("place")
+    return refusals.where(F.col("reason") != _HEADER).union(repeats).drop("reads")
+
+
 def _append(rows: DataFrame, target: str | DatabaseTable) -> None:
     if isinstance(target, DatabaseTable):
         target.append(rows)

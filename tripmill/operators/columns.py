@@ -94,16 +94,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def union_drifting(parts: Sequence[DataFrame]) -> DataFrame:
+def union_drifting(parts: Sequence[DataFrame], untyped: T.DataType = T.StringType()) -> DataFrame:
     """Concatenate frames whose columns differ in presence, order, case or type.
 
     A column keeps its first spelling, takes the wider of its types and is null where it is absent.
+    One that has no type anywhere, for want of any value, becomes `untyped`.
     """
-    if len(parts) == 1:
-        return parts[0]
     fields: dict[str, T.StructField] = {}
     for field in (field for part in parts for field in part.schema):
         known = fields.get(field.name.lower(), field)
         fields[field.name.lower()] = T.StructField(known.name, wider_type(known.dataType, field.dataType))
-    schema = T.StructType(list(fields.values()))
+    schema = T.StructType()
+    for field in fields.values():
+        schema.add(field.name, untyped if field.dataType == T.NullType() else field.dataType)
     return union_all(conform(part, schema) for part in parts)
