@@ -187,3 +187,9 @@ def test_names(spark):
     ]
     assert table_name("Books__../x") == "books___x2e__x2e__x2f_x"
     assert spark.sql(f"SELECT {sql_text(r"it's a \ path")}").first()[0] == r"it's a \ path"
+
+
+def test_the_end_mark_cannot_be_smuggled_in(spark):
+    text = F.lit(f'{{"a": 1}},"{json_values._END_MARK}"')
+    found = spark.range(1).select(json_values.is_document(text), json_values.parse_document(text))
+    assert found.first() == (False, None)

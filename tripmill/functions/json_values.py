@@ -1,19 +1,21 @@
 """Strict reading of JSON text.
 
 Spark's parsers stop after the first value and overlook whatever follows it. Text is therefore parsed
-inside an array that ends with a known mark: any remainder breaks the syntax or displaces the mark.
+inside an array that ends with a mark: any remainder breaks the syntax or displaces the mark.
 They also turn a number into a string on request, so values are read as variants, which keep their type.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end_of_document_5f0c7d1e"
+# Drawn anew by every process, so that no producer can close the array early with it.
+_END_MARK = uuid.uuid4().hex
 
 # For each type, a pattern that matches its everyday JSON values and nothing that `typed` would refuse.
 PLAIN_VALUES = {
@@ -26,7 +28,7 @@ PLAIN_VALUES = {
 
 def is_document(text: Column) -> Column:
     """True if `text` is exactly one JSON value; else false or null."""
-    return _ends_with_mark(_marked_variant(text))
+    return computed_once(_marked_variant(text), _ends_with_mark)
 
 
 def parse_document(text: Column, sql_type: str = "variant") -> Column:
@@ -97,4 +99,5 @@ def _marked_variant(text: Column) -> Column:
 
 
 def _ends_with_mark(pair: Column) -> Column:
-    return F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+    nothing_follows = F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return (F.try_variant_get(pair, "$[1]", "string") == _END_MARK) & nothing_follows
