@@ -95,6 +95,15 @@ def test_truncate_insert_keeps_the_definition(spark, name):
     assert rows_of(spark.table(name)) == [(7, Decimal("2.25"))]
 
 
+def test_truncate_insert_replaces_every_partition(spark, name):
+    before = frame(spark, "v int, p string", [(1, "kept"), (2, "gone"), (3, None)])
+    tables.replace_table(before, name, partition_by="p")
+    expected = [(4, "kept"), (5, "new/ a=b"), (6, None)]
+    stored = tables.truncate_insert(frame(spark, "v bigint, p string", expected).select("p", "v"), name)
+    assert rows_of(stored) == expected and tables.is_defined_as(spark, name, before.schema, "p")
+    assert tables.truncate_insert(before.limit(0), name).isEmpty()
+
+
 def test_registered_files_are_matched_and_not_copied(spark, name, tmp_path):
     for year in (2023, 2024):
         write_parquet(tmp_path / f"trips_{year}-01.parquet", "year int", [(year,)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,21 @@ def overwrite_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(folder)
 
 
+def write_once(rows: DataFrame, folder: str) -> bool:
+    """Make `folder` appear with all of `rows` at one instant, unless it exists. True if this call wrote it.
+
+    The files are written beside it under a name that Spark's readers skip, so a stop leaves nothing visible.
+    """
+    filesystem, location = hadoop_path(rows.sparkSession, folder)
+    if filesystem.exists(location):
+        return False
+    hidden = f"{location.getParent().toString()}/_{uuid.uuid4().hex}"
+    rows.write.parquet(hidden)
+    if not filesystem.rename(hadoop_path(rows.sparkSession, hidden)[1], location):
+        raise OSError(f"could not rename {hidden} to {folder}")
+    return True
+
+
 def write_even_files(rows: DataFrame, folder: str, files: int = 4) -> None:
     """Overwrite `folder` with `files` Parquet files. Rows are dealt out in turn, so no key can skew them."""
     overwrite_parquet(rows.repartition(files), folder)

@@ -140,6 +140,7 @@ class IncrementalTable:
         """Keep the `best_of` the stored rows and `rows` together, and return the periods of `rows`.
 
         `best_of` picks among rows that share their time, so a stored row may outlast a newer one.
+        Stored rows of other times do not go through it.
         """
         if not self.exists():
             self.replace(best_of(rows))
@@ -148,8 +149,10 @@ class IncrementalTable:
         arrived = self._periods_in(folder)
         contested = arrived & self.periods()
         if contested:
-            contenders = self._read_staged(folder, contested).unionByName(self.read(contested))
-            self._publish(self._stage(best_of(contenders)))
+            new, stored, time = self._read_staged(folder, contested), self.read(contested), [self.time_column]
+            merged = self._stage(best_of(new.unionByName(with_keys(stored, new, time))))
+            self._carry_over(without_keys(stored, new, time), merged)
+            self._publish(merged)
         self._add_periods(folder, arrived - contested)
         return arrived
 

@@ -61,16 +61,21 @@ def write_partitions(
 
 
 def define_table(
-    spark: SparkSession, name: str, schema: StructType, location: str, partition_by: str | None = None
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    location: str,
+    partition_by: str | None = None,
+    nested: bool = False,
 ) -> None:
-    """Create or redefine `name` as an external table over the Parquet files at `location`.
+    """Create or redefine `name` as an external table over the Parquet files at `location`, or `nested` below it.
 
     A managed table of that name is refused, because dropping it would delete files that others wrote.
     """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table; drop it first if its data may go")
+    _refuse_managed(spark, name)
     partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-    definition = f"({_column_list(schema)}) USING parquet {partitioning} LOCATION {sql_text(location)}"
+    options = "OPTIONS (recursiveFileLookup 'true')" if nested else ""
+    definition = f"({_column_list(schema)}) USING parquet {options} {partitioning} LOCATION {sql_text(location)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} {definition}")
 
@@ -143,15 +148,19 @@ def add_new_columns(spark: SparkSession, name: str, offered: StructType) -> Stru
 
 
 def truncate_insert(rows: DataFrame, name: str) -> DataFrame:
-    """Replace all rows of an unpartitioned table while keeping its definition.
+    """Replace all rows of a table while keeping its definition. A partitioned one changes partition by partition.
 
     Values go to the column of the same name and take its type; one that does not fit fails the load.
     """
     spark = rows.sparkSession
-    if _partition_columns(spark, name):
-        raise ValueError(f"{name} is partitioned; replace its partitions instead")
-    folder = new_load_folder(spark, name)
-    conform(rows, spark.table(name).schema).write.parquet(folder)
+    folder, columns = new_load_folder(spark, name), _partition_columns(spark, name)
+    typed = conform(rows, spark.table(name).schema)
+    if columns:
+        _refuse_managed(spark, name)
+        typed.hint("rebalance", *columns).write.partitionBy(*columns).parquet(folder)
+        _point_partitions_at(spark, name, folder, len(columns))
+    else:
+        typed.write.parquet(folder)
     _point_at(spark, name, folder)
     return spark.table(name)
 
@@ -185,6 +194,30 @@ def _point_at(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
 
 
+def _point_partitions_at(spark: SparkSession, name: str, folder: str, depth: int) -> None:
+    """Make the table's partitions exactly those written under `folder`."""
+
+    def spec(partition: str) -> str:
+        pairs = (map(unquote, level.split("=")) for level in partition.split("/"))
+        return f"PARTITION ({', '.join(f'{quoted(column)} = {sql_text(value)}' for column, value in pairs)})"
+
+    stored = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    paths = glob(spark, escape_glob(folder) + "/*=*" * depth)
+    written = {"/".join(path.split("/")[-depth:]): f"LOCATION {sql_text(path)}" for path in paths}
+    changes = [f"{spec(partition)} SET {written[partition]}" for partition in sorted(stored & written.keys())]
+    if new := written.keys() - stored:
+        changes.append("ADD " + " ".join(f"{spec(partition)} {written[partition]}" for partition in new))
+    if gone := stored - written.keys():
+        changes.append("DROP " + ", ".join(map(spec, gone)))
+    for change in changes:
+        spark.sql(f"ALTER TABLE {name} {change}")
+
+
+def _refuse_managed(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; drop it first if its data may go")
+
+
 def _partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
 
