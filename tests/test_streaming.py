@@ -4,17 +4,32 @@ import itertools
 import json
 import os
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.builders import ZONES, at, frame, green_ride, raw_table, ride, taxi_tables, trip, write_parquet
+from tests.builders import (
+    ZONES,
+    at,
+    frame,
+    green_ride,
+    raw_table,
+    ride,
+    taxi_tables,
+    trip,
+    write_dataset,
+    write_parquet,
+)
 from tests.comparing import assert_matches_sql, rows_of, values_of
 from tripmill.plans.dimensions import zone_dimension
 from tripmill.plans.mart import zone_revenue
 from tripmill.plans.trips import distinct_trips
+from tripmill.reports.green_topic import long_ride_count
 from tripmill.session import SHUFFLE_PARTITIONS
 from tripmill.sinks.database import Database, DatabaseTable
 from tripmill.sources.dataset import MESSAGE_COLUMNS, SCHEMAS
@@ -26,7 +41,7 @@ from tripmill.streaming.messages import RIDES, accepted
 from tripmill.streaming.outputs import per_batch, read_appended
 from tripmill.streaming.pass_through import copy_green_rides, copy_rides
 from tripmill.streaming.running import Run, start_outputs
-from tripmill.streaming.sessions import SessionTables, keep_pickup_sessions
+from tripmill.streaming.sessions import SessionTables, keep_pickup_sessions, replay_trips_to_sessions
 from tripmill.streaming.topics import FolderTopic, kafka_messages
 from tripmill.streaming.window_jobs import HOURLY_REVENUE, results_table
 
@@ -100,6 +115,21 @@ def test_publishing_sets_rows_aside_and_consuming_keeps_both_times(spark, namesp
     assert rows_of(spark.table(f"{namespace}.rides"), *columns) == [
         (at("2024-01-10 10:00"), at("2024-01-10 10:20"), "2024-01-10 10:20:00", 0, None)
     ]
+    assert rows_of(long_ride_count(spark, "absent", table=f"{namespace}.rides")) == [(1, 0)]
+
+
+def test_a_publication_that_stopped_midway_is_not_counted_twice(spark, namespace, tmp_path, monkeypatch):
+    data, write = write_dataset(tmp_path / "data", green_tripdata=[trip(), trip()]), DataFrameWriter.parquet
+
+    def write_and_stop(writer, path):
+        write(writer, path)
+        if "replayed_green_rides" in path:
+            raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(DataFrameWriter, "parquet", write_and_stop)
+        replay_trips_to_sessions(spark, data, namespace=namespace)
+    assert values_of(replay_trips_to_sessions(spark, data, namespace=namespace), "num_trips") == [2]
 
 
 def test_kafka_records_get_ids_that_differ_across_partitions(spark):
@@ -120,6 +150,14 @@ def test_copying_resumes_without_losing_or_doubling(spark, namespace, tmp_path,
     assert rows_of(spark.table(rejects), "payload", "reason") == [("ping", "not_object")]
 
 
+def test_a_backlog_is_copied_in_bounded_batches_by_one_query(spark, namespace, tmp_path, topic, arrive, rejects, run):
+    for location in (1, 2, 3):
+        arrive(ride(DAY, location), "ping")
+    copy_rides(topic, f"{namespace}.rides", rejects, replace(run, batch_bytes=1)).wait()
+    assert values_of(spark.table(f"{namespace}.rides"), "pulocationid") == [1, 2, 3]
+    assert spark.table(rejects).count() == len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) == 3
+
+
 def test_a_filled_table_refuses_a_new_checkpoint(namespace, tmp_path, topic, arrive, rejects, run):
     arrive(ride(DAY))
     copy_rides(topic, f"{namespace}.rides", rejects, run).wait()
@@ -149,9 +187,9 @@ def test_a_window_job_can_start_at_the_latest_position(spark, namespace, tmp_pat
 def test_a_stream_keeps_few_state_partitions_and_its_steps_the_sessions(spark, tmp_path, topic, arrive, run, configure):
     configure(SHUFFLE_PARTITIONS, "500")
     arrive(ride(DAY))
-    seen = []
+    seen, run = [], replace(run, state_partitions=3)
 
-    def step(batch):
+    def step(batch, _):
         seen.append((batch.count(), batch.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
 
     revenue = HOURLY_REVENUE.windows_of(accepted(RIDES.decode_events(topic.subscribe())))
@@ -210,6 +248,17 @@ def test_live_emission_appends_each_closed_hour_once(spark, namespace, tmp_path,
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("cuts", [(), (2, 4)])
+def test_what_is_late_does_not_depend_on_batch_cuts(spark, namespace, topic, arrive, rejects, run, cuts):
+    pickups = ["10:59:59", "11:00:04", "10:59:58", "11:00:05", "10:59:57", "11:30", "08:00", "12:00:05", "11:59"]
+    for start, end in itertools.pairwise((0, *cuts, None)):
+        arrive(*(ride(f"{DAY} {pickup}") for pickup in pickups[start:end]))
+        HOURLY_REVENUE.emit_closed(topic, f"{namespace}.closed", rejects, run).wait()
+    assert hours(spark.table(f"{namespace}.closed")) == [(10, 2), (11, 3)]
+    late = [(ride(f"{DAY} {pickup}"), "late") for pickup in ("08:00", "10:59:57", "11:59")]
+    assert rows_of(spark.table(rejects), "payload", "reason") == late
+
+
 def test_a_live_job_saves_progress_every_ten_seconds(namespace, tmp_path, topic, rejects, monkeypatch):
     triggers, trigger = [], DataStreamWriter.trigger
 
@@ -219,7 +268,7 @@ def test_a_live_job_saves_progress_every_ten_seconds(namespace, tmp_path, topic,
 
     monkeypatch.setattr(DataStreamWriter, "trigger", record_trigger)
     HOURLY_REVENUE.emit_closed(topic, f"{namespace}.closed", rejects, Run(str(tmp_path / "progress"), live=True)).stop()
-    assert triggers == [{"processingTime": "10 seconds"}] * 2
+    assert triggers == [{"processingTime": "10 seconds"}]
 
 
 def test_window_results_can_be_upserted_into_a_database(database, topic, arrive, rejects, run):
@@ -229,6 +278,12 @@ def test_window_results_can_be_upserted_into_a_database(database, topic, arrive,
     assert rows_of(database.read("revenue")) == [(at(f"{DAY} 10:00"), None, 2, 20.0)]
 
 
+def test_a_failing_probe_is_not_taken_for_a_missing_table(database):
+    assert not database.has_table("absent")
+    with pytest.raises(Py4JJavaError):
+        database.has_table("not a name")
+
+
 def test_a_repeated_batch_reaches_a_database_once(database, tmp_path, topic, arrive, rejects, run):
     rides = DatabaseTable(database, "rides")
     arrive(ride(DAY, 1), ride(DAY, 1))
@@ -246,7 +301,7 @@ def test_closed_windows_reach_a_database_once_when_a_batch_is_repeated(database,
     closed = DatabaseTable(database, "closed")
     arrive(ride(f"{DAY} 10:30"), ride(f"{DAY} 11:30"))
     HOURLY_REVENUE.emit_closed(topic, closed, rejects, run).wait()
-    forget_commits(tmp_path, batch=1)
+    forget_commits(tmp_path, batch=0)
     arrive(ride(f"{DAY} 11:40"), ride(f"{DAY} 12:30"))
     for _ in range(2):
         HOURLY_REVENUE.emit_closed(topic, closed, rejects, run).wait()
@@ -297,7 +352,9 @@ def test_a_tolerably_late_ride_joins_two_sessions(spark, namespace, database, to
     assert values_of(spark.table(rejects), "reason") == ["no_event_time"]
 
 
-def test_a_resent_payload_counts_once_however_late(spark, namespace, topic, arrive, rejects, run, stop_at_alteration):
+def test_a_resent_payload_counts_once_however_late(
+    spark, namespace, tmp_path, topic, arrive, rejects, run, stop_at_alteration
+):
     results, lookup = results_table(spark, f"{namespace}.results"), raw_table(spark, "zone_lookup", ZONES)
 
     def catch_up():
@@ -309,6 +366,8 @@ def test_a_resent_payload_counts_once_however_late(spark, namespace, topic, arri
     with pytest.raises(StreamingQueryException):
         catch_up()
     catch_up()
+    forget_commits(tmp_path, batch=0)
+    catch_up()
     arrive(first, ride(f"{DAY} 10:30", location=2))
     catch_up()
     assert rows_of(results.read()) == [(at(f"{DAY} 10:00"), "North", 3, 30.0), (at(f"{DAY} 20:00"), None, 1, 10.0)]
@@ -331,6 +390,17 @@ def test_the_streamed_mart_equals_a_full_build(spark, namespace, tmp_path, run,
     assert rows_of(mart_table(spark, f"{namespace}.mart").read()) == rows_of(rebuilt)
 
 
+def test_a_late_row_rewrites_only_its_own_day(spark, namespace, tmp_path, run):
+    zones, files = zone_dimension(raw_table(spark, "zone_lookup", ZONES)), []
+    for number, days in enumerate([("09", "10", "11"), ("10 12:00",)]):
+        rows = [trip(f"2024-01-{day}") for day in days]
+        write_parquet(tmp_path / "yellow" / f"{number}.parquet", SCHEMAS["yellow_tripdata"], rows)
+        keep_mart_current({"Yellow": f"{tmp_path}/yellow"}, zones, f"{namespace}.t", f"{namespace}.mart", run).wait()
+        files.append(set(read_appended(spark, f"{namespace}.t").inputFiles()))
+    assert len(files[0] & files[1]) == 2 and all("20240110" in file for file in files[0] ^ files[1])
+    assert values_of(spark.table(f"{namespace}.mart"), "total_monthly_trips") == [4]
+
+
 def test_disorder_is_measured_at_its_exact_bounds(spark):
     pickups = ["10:59:59", "11:00:04", "10:59:59", "10:59:58", "11:00:05", "10:59:59", "11:00:05"]
     messages = [(number, at(DAY), ride(f"{DAY} {pickup}")) for number, pickup in enumerate(pickups)]

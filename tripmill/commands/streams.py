@@ -29,9 +29,11 @@ TOPIC = (
 PROGRESS = (
     Option("--checkpoint", "folder for saved progress", required=True),
     Option("--live", "keep running instead of ending with the backlog", action="store_true"),
+    Option("--batch-bytes", "most input per batch of a job without window state", type=int, default=Run.batch_bytes),
 )
+STATE = Option("--state-partitions", "partitions of the window state, by default the session's", type=int)
 START = Option("--start", "position of a first run", choices=("earliest", "latest"), default="earliest")
-CONSUMER = (*TOPIC, TABLE, *PROGRESS, START)
+CONSUMER = (*TOPIC, TABLE, *PROGRESS, START, STATE)
 
 
 @command(DATA, TAXI_SERVICE, *TOPIC, Option("--set-aside", "table for rows that cannot be encoded", required=True))
@@ -97,7 +99,8 @@ def stream_boroughs(spark: SparkSession, args: Namespace) -> None:
 )
 def stream_mart(spark: SparkSession, args: Namespace) -> None:
     """Keep the monthly revenue mart current as trip files arrive."""
-    folders, run = {"Yellow": args.yellow_folder, "Green": args.green_folder}, Run(args.checkpoint, args.live)
+    folders = {"Yellow": args.yellow_folder, "Green": args.green_folder}
+    run = Run(args.checkpoint, args.live, batch_bytes=args.batch_bytes)
     keep_mart_current(folders, read_zones(spark, args.data), f"{args.table}_trips", args.table, run).wait()
 
 
@@ -110,7 +113,8 @@ def _rejects_table(args: Namespace) -> str:
 
 
 def _run(args: Namespace) -> Run:
-    return Run(args.checkpoint, args.live, args.start)
+    sizes = {"state_partitions": args.state_partitions, "batch_bytes": args.batch_bytes}
+    return Run(args.checkpoint, args.live, args.start, **sizes)
 
 
 COMMANDS = (publish, stream_rides, stream_windows, stream_sessions, stream_boroughs, stream_mart)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.measures import money_total
@@ -30,15 +30,28 @@ def zone_revenue(
     `trips` are distinct trips or the fact. They are summed per location first, so that the join to
     zone names sees a few rows per location and month, however busy the location is.
     """
-    month = month_start("pickup_datetime").alias("revenue_month")
-    by_location = trips.groupBy("pickup_location_id", month, "service_type").agg(
+    sums = location_sums(trips, month_start("pickup_datetime"), charges, averaged)
+    return revenue_from_sums(sums, zones, charges, averaged)
+
+
+def location_sums(
+    trips: DataFrame, pickup_date: Column, charges: Sequence[str] = CHARGES, averaged: Sequence[str] = AVERAGED
+) -> DataFrame:
+    """What the mart adds up, per location, service and `pickup_date`, which stands for a month or a part of one."""
+    return trips.groupBy("pickup_location_id", pickup_date.alias("pickup_date"), "service_type").agg(
         F.count("*").alias("trips"),
         *(money_total(charge).alias(charge) for charge in charges),
         *(F.sum(name).alias(name) for name in averaged),
         *(F.count(name).alias(f"{name}_values") for name in averaged),
     )
+
+
+def revenue_from_sums(
+    sums: DataFrame, zones: DataFrame, charges: Sequence[str] = CHARGES, averaged: Sequence[str] = AVERAGED
+) -> DataFrame:
+    """The mart's rows for the months of some `location_sums`."""
     return (
-        with_pickup_zone(by_location, zones)
+        with_pickup_zone(sums.withColumn("revenue_month", month_start("pickup_date")), zones)
         .groupBy(*MART_KEY)
         .agg(
             *(F.sum(charge).alias(_REVENUE_COLUMNS[charge]) for charge in charges),

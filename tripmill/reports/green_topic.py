@@ -15,6 +15,7 @@ from tripmill.operators.ordering import top_ranked
 from tripmill.sinks.incremental import PERIOD
 from tripmill.sources.dataset import read_table
 from tripmill.streaming.messages import GREEN_RIDES, accepted
+from tripmill.streaming.outputs import read_appended
 from tripmill.streaming.windows import five_minute_pickups, hourly_tips, pickup_sessions
 
 
@@ -48,9 +49,15 @@ def best_tip_hours(spark: SparkSession, data_dir: str, *, count: int = 3, result
     return most_tips(_windows(spark, data_dir, hourly_tips, results), count)
 
 
-def long_ride_count(spark: SparkSession, data_dir: str, *, miles: float = 5.0) -> DataFrame:
-    """Count the strictly valid rides, and those among them that are longer than `miles`."""
-    rides = accepted(GREEN_RIDES.decode(read_table(spark, data_dir, "green_messages")))
+def long_ride_count(spark: SparkSession, data_dir: str, *, miles: float = 5.0, table: str | None = None) -> DataFrame:
+    """Count the strictly valid rides, and those among them that are longer than `miles`.
+
+    Given the `table` that the topic is streamed into, this reads one column of it instead of decoding the topic.
+    """
+    if table:
+        rides = read_appended(spark, table)
+    else:
+        rides = accepted(GREEN_RIDES.decode(read_table(spark, data_dir, "green_messages")))
     is_long = F.col("trip_distance") > miles
     return rides.agg(F.count("*").alias("accepted_rides"), F.count_if(is_long).alias("long_rides"))
 

@@ -1,7 +1,8 @@
 """Keep the monthly revenue mart current as raw trip files arrive.
 
 Late rows and duplicates across files are taken in, so the mart equals a full build whatever the order
-of arrival. An arrival rewrites the pickup months that it has rows for, and no others.
+of arrival. An arrival rewrites only the pickup days that it has rows for, and the mart's months are added up
+from stored sums per day and location.
 """
 
 from __future__ import annotations
@@ -9,15 +10,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmill.plans.mart import zone_revenue
+from tripmill.plans.mart import location_sums, revenue_from_sums
 from tripmill.plans.staging import taxi_records, with_warehouse_types
-from tripmill.plans.trips import monthly_trip_table, winning_records_by_month
+from tripmill.plans.trips import winning_records
 from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sources.dataset import SCHEMAS
-from tripmill.streaming.outputs import per_batch
+from tripmill.streaming.outputs import Batch, per_batch
 from tripmill.streaming.running import Run, StreamJob, start_outputs
-from tripmill.streaming.topics import ANY_FILE_AGE
+from tripmill.streaming.topics import file_stream_options
 
 
 def mart_table(spark: SparkSession, name: str) -> IncrementalTable:
@@ -28,20 +30,24 @@ def mart_table(spark: SparkSession, name: str) -> IncrementalTable:
 def keep_mart_current(
     folders: Mapping[str, str], zones: DataFrame, trips_name: str, mart_name: str, run: Run
 ) -> StreamJob:
-    """Watch a folder of Parquet files per service ('Yellow', 'Green') and maintain two tables.
+    """Watch a folder of Parquet files per service ('Yellow', 'Green') and maintain three tables.
 
     `trips_name` holds the winning record of every trip, with raw types so that a later record is
-    compared with it exactly. `mart_name` holds the mart.
+    compared with it exactly. `TRIPS_NAME_by_day` holds their sums, and `mart_name` the mart.
     """
     spark = zones.sparkSession
-    trips, mart = monthly_trip_table(spark, trips_name), mart_table(spark, mart_name)
+    trips = IncrementalTable(spark, trips_name, "pickup_datetime", grain="day")
+    sums, mart = IncrementalTable(spark, f"{trips_name}_by_day", "pickup_date"), mart_table(spark, mart_name)
 
-    def take_in(records: DataFrame) -> None:
-        months = trips.merge_best(records, winning_records_by_month)
-        mart.replace_periods(zone_revenue(with_warehouse_types(trips.read(months)), zones))
+    def take_in(records: DataFrame, _: Batch) -> None:
+        days = trips.merge_best(records, winning_records)
+        changed = location_sums(with_warehouse_types(trips.read(days)), F.to_date("pickup_datetime"))
+        sums.merge(changed, ["pickup_date", "pickup_location_id", "service_type"])
+        mart.replace_periods(revenue_from_sums(sums.read({day // 100 for day in days}), zones))
 
+    options = file_stream_options(run.batch_bytes)
     arriving = {
-        service: spark.readStream.load(folder, "parquet", SCHEMAS[f"{service.lower()}_tripdata"], **ANY_FILE_AGE)
+        service: spark.readStream.load(folder, "parquet", SCHEMAS[f"{service.lower()}_tripdata"], **options)
         for service, folder in folders.items()
     }
     return start_outputs(spark, {"mart": per_batch(taxi_records(arriving), take_in)}, run)

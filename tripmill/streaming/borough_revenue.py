@@ -2,26 +2,30 @@
 
 Rides already seen are kept in a table partitioned by hour rather than in streaming state. A resend
 is thus recognized however late it comes, no ride is dropped, and no state grows in executor memory.
+A batch only probes the stored digests of its hours; the hours' figures are added up from each batch's own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.times import from_epoch_millis
-from tripmill.operators.keyed import look_up, without_keys
+from tripmill.operators.keyed import look_up, with_keys, without_keys
 from tripmill.session import persisted
 from tripmill.sinks.database import DatabaseTable
 from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sources.dataset import read_table
-from tripmill.streaming.messages import RIDES
-from tripmill.streaming.outputs import per_batch
-from tripmill.streaming.running import Destination, Run, StreamJob
+from tripmill.streaming.messages import RIDES, accepted
+from tripmill.streaming.outputs import Batch, with_rejects_kept
+from tripmill.streaming.running import Destination, Outputs, Run, StreamJob, consume
 from tripmill.streaming.topics import Topic, recorded_topic
-from tripmill.streaming.window_jobs import consume_events, results_table
+from tripmill.streaming.window_jobs import results_table
 from tripmill.streaming.windows import HOUR, window_start_millis
+from tripmill.workspace import checkpoint
+
+KEY = ("window_start", "borough")
+FIGURES = ("num_trips", "total_revenue")
 
 
 def borough_revenue(rides: DataFrame, zone_lookup: DataFrame) -> DataFrame:
@@ -31,8 +35,8 @@ def borough_revenue(rides: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     )
     return (
         look_up(by_location, "pulocationid", zone_lookup, "locationid", borough="borough")
-        .groupBy("window_start", "borough")
-        .agg(*(F.sum(name).alias(name) for name in ("num_trips", "total_revenue")))
+        .groupBy(*KEY)
+        .agg(*(F.sum(name).alias(name) for name in FIGURES))
     )
 
 
@@ -44,25 +48,33 @@ def keep_borough_revenue(
     rejects_table: str,
     run: Run,
 ) -> StreamJob:
-    """Add each batch's unseen rides to `seen_table`, then upsert the hours that the batch touches."""
+    """Upsert the hours that each batch touches.
+
+    The digests of a batch's unseen rides go to `seen_table` and their figures to `SEEN_TABLE_sums`, both under the
+    batch's name. A repeated batch overlooks its own digests and replaces its own figures.
+    """
     seen = IncrementalTable(topic.spark, seen_table, "window_start", grain="hour")
+    sums = IncrementalTable(topic.spark, f"{seen_table}_sums", "window_start", grain="day")
 
-    def take_in(batch: DataFrame) -> None:
-        with persisted(batch.distinct()) as rides:
-            hours = seen.periods_of(rides)
-            seen.append(without_keys(rides, seen.read(hours), ["payload_digest"]) if seen.exists() else rides)
-        target.merge(borough_revenue(seen.read(hours), zone_lookup), ["window_start", "borough"])
+    def take_in(decoded: DataFrame, batch: Batch) -> None:
+        name = F.lit(f"{batch.query_id}/{batch.number}").alias("batch")
+        hour = from_epoch_millis(window_start_millis(HOUR)).alias("window_start")
+        with persisted(accepted(decoded).select("digest", hour, "pulocationid", "total_amount").distinct()) as rides:
+            hours, unseen = seen.periods_of(rides), rides
+            if seen.exists():
+                resent = with_keys(seen.read(hours).where(F.col("batch") != name), rides, ["digest"])
+                unseen = without_keys(rides, checkpoint(resent.select("digest")), ["digest"])
+            sums.merge(borough_revenue(unseen, zone_lookup).select("*", name), [*KEY, "batch"])
+            seen.append(unseen.select("digest", "window_start", name))
+        parts = sums.read({hour // 100 for hour in hours})
+        touched = with_keys(parts, parts.where(F.col("batch") == name), KEY)
+        target.merge(touched.groupBy(*KEY).agg(*(F.sum(figure).alias(figure) for figure in FIGURES)), KEY)
 
-    def output(events: DataFrame) -> DataStreamWriter:
-        rides = events.select(
-            F.unhex(F.sha2("payload", 256)).alias("payload_digest"),
-            from_epoch_millis(window_start_millis(HOUR)).alias("window_start"),
-            "pulocationid",
-            "total_amount",
-        )
-        return per_batch(rides, take_in)
+    def outputs(messages: DataFrame) -> Outputs:
+        decoded = RIDES.decode_events(messages).withColumn("digest", F.unhex(F.sha2("payload", 256)))
+        return {"results": with_rejects_kept(decoded, take_in, rejects_table, run)}
 
-    return consume_events(topic, RIDES, output, rejects_table, run)
+    return consume(topic, outputs, run)
 
 
 def stream_borough_revenue(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:

@@ -3,37 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripmill.filesystem import escape_glob, glob, make_folder
-from tripmill.session import SHUFFLE_PARTITIONS, overridden
+from tripmill.filesystem import escape_glob, exists, glob, make_folder
+from tripmill.session import SHUFFLE_PARTITIONS, overridden, persisted
 from tripmill.sinks.database import DatabaseTable
+from tripmill.sinks.files import write_once
 from tripmill.sinks.incremental import IncrementalTable
 from tripmill.sinks.tables import define_table, table_folder
+from tripmill.streaming.messages import rejected
 from tripmill.streaming.running import Run
 
-# A stream has few partitions and may turn adaptive execution off, but a per-batch step is an ordinary batch job.
+# A stream may have few partitions and no adaptive execution, but a per-batch step is an ordinary batch job.
 _BATCH_SETTINGS = (SHUFFLE_PARTITIONS, "spark.sql.adaptive.enabled")
 
 
-def appending(rows: DataFrame, target: str | DatabaseTable, run: Run) -> DataStreamWriter:
-    """Append a stream to a catalog table or a database table, exactly once.
+class Batch(NamedTuple):
+    """What names a micro-batch. A query's id is kept in its checkpoint, so a repeated batch has the same name."""
 
-    Spark's file sink logs the files of each batch, and readers see only logged files. A catalog table
-    therefore belongs to one checkpoint: a new one is refused, as Spark would skip its batches as logged.
+    query_id: str
+    number: int
+
+
+Step = Callable[[DataFrame, Batch], None]
+
+
+def appender(like: DataFrame, target: str | DatabaseTable, run: Run) -> Step:
+    """A step that appends each batch of rows `like` these to a catalog or database table, exactly once.
+
+    A batch appears whole, as a folder named after its number. A catalog table therefore belongs to one
+    checkpoint: a new one is refused, as its batches would be skipped as already written.
     """
     if isinstance(target, DatabaseTable):
-        return rows.writeStream.foreachBatch(partial(_append_batch, target))
-    spark, folder = rows.sparkSession, f"{table_folder(rows.sparkSession, target)}/stream"
-    if not run.has_progress(spark) and glob(spark, f"{escape_glob(folder)}/_spark_metadata/[0-9]*"):
+        return lambda rows, batch: target.append_once(rows, *batch)
+    spark, folder = like.sparkSession, f"{table_folder(like.sparkSession, target)}/batches"
+    if not run.has_progress(spark) and glob(spark, f"{escape_glob(folder)}/[0-9]*"):
         raise ValueError(f"{target} was filled under another checkpoint; resume from that one or name a new table")
     if not spark.catalog.tableExists(target):
         make_folder(spark, folder)
-        define_table(spark, target, rows.schema, folder)
-    return rows.writeStream.format("parquet").option("path", folder)
+        define_table(spark, target, like.schema, folder, nested=True)
+    elif not exists(spark, folder):
+        raise ValueError(f"{target} is not a table of appended batches; name a new table")
+    return lambda rows, batch: write_once(rows, f"{folder}/{batch.number}")
+
+
+def with_rejects_kept(decoded: DataFrame, step: Step, rejects_table: str, run: Run) -> DataStreamWriter:
+    """Run `step` on each batch of `decoded` messages and append the rejected ones, reading the topic once.
+
+    Only rejected messages keep their `payload`.
+    """
+    keep_rejects = appender(rejected(decoded), rejects_table, run)
+
+    def write_both(messages: DataFrame, batch: Batch) -> None:
+        with persisted(messages):
+            step(messages, batch)
+            keep_rejects(rejected(messages), batch)
+
+    return per_batch(decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))), write_both)
 
 
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
@@ -44,21 +74,16 @@ def read_appended(spark: SparkSession, table: str) -> DataFrame:
 
 def upserting(rows: DataFrame, target: IncrementalTable | DatabaseTable, keys: Sequence[str]) -> DataStreamWriter:
     """Write each changed result by key, so that open windows show and a replayed batch changes nothing."""
-    return per_batch(rows, lambda batch: target.merge(batch, keys)).outputMode("update")
+    return per_batch(rows, lambda changed, _: target.merge(changed, keys)).outputMode("update")
 
 
-def per_batch(rows: DataFrame, step: Callable[[DataFrame], None]) -> DataStreamWriter:
+def per_batch(rows: DataFrame, step: Step) -> DataStreamWriter:
     """Run `step` on every micro-batch. After a stop Spark repeats the last one, so it must be idempotent."""
     for_batches = {key: rows.sparkSession.conf.get(key) for key in _BATCH_SETTINGS}
 
-    def run_step(batch: DataFrame, batch_id: int) -> None:
+    def run_step(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with overridden(batch.sparkSession, for_batches):
-            step(batch)
+            step(batch, Batch(query_id, number))
 
     return rows.writeStream.foreachBatch(run_step)
-
-
-def _append_batch(target: DatabaseTable, batch: DataFrame, batch_id: int) -> None:
-    # A query's id is kept in its checkpoint, so it stays the same across restarts.
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    target.append_once(batch, query_id, batch_id)

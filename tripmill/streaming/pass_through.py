@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import from_epoch_millis
 from tripmill.sinks.database import DatabaseTable
-from tripmill.streaming.messages import GREEN_RIDES, RIDES, accepted, rejected
-from tripmill.streaming.outputs import appending, read_appended
+from tripmill.streaming.messages import GREEN_RIDES, RIDES, accepted
+from tripmill.streaming.outputs import appender, read_appended, with_rejects_kept
 from tripmill.streaming.running import Destination, Outputs, Run, StreamJob, consume
 from tripmill.streaming.topics import Topic, recorded_topic
 
@@ -39,26 +42,14 @@ def copy_rides(
     topic: Topic, target: str | DatabaseTable, rejects_table: str, run: Run, exact_keys: bool = True
 ) -> StreamJob:
     """Append the accepted `RIDES` of `topic` to `target`, however late, and the others to `rejects_table`."""
-
-    def outputs(messages: DataFrame) -> Outputs:
-        decoded = RIDES.decode(messages, exact_keys)
-        rides = ride_rows(decoded)
-        return {"rides": appending(rides, target, run), "rejects": appending(rejected(decoded), rejects_table, run)}
-
-    return consume(topic, outputs, run)
+    return _copy(topic, partial(RIDES.decode, exact_keys=exact_keys), ride_rows, target, rejects_table, run)
 
 
 def copy_green_rides(
     topic: Topic, target: str | DatabaseTable, rejects_table: str, run: Run, exact_keys: bool = True
 ) -> StreamJob:
     """As `copy_rides`, for `GREEN_RIDES`."""
-
-    def outputs(messages: DataFrame) -> Outputs:
-        decoded = GREEN_RIDES.decode(messages, exact_keys)
-        rides = green_ride_rows(decoded)
-        return {"rides": appending(rides, target, run), "rejects": appending(rejected(decoded), rejects_table, run)}
-
-    return consume(topic, outputs, run)
+    return _copy(topic, partial(GREEN_RIDES.decode, exact_keys=exact_keys), green_ride_rows, target, rejects_table, run)
 
 
 def stream_rides_to_table(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
@@ -73,3 +64,20 @@ def stream_green_rides_to_table(spark: SparkSession, data_dir: str, *, namespace
     topic, place = recorded_topic(spark, data_dir, "green_messages"), Destination.named(spark, namespace, "green_rides")
     copy_green_rides(topic, place.table, place.rejects_table, place.run).wait()
     return read_appended(spark, place.table)
+
+
+def _copy(
+    topic: Topic,
+    decode: Callable[[DataFrame], DataFrame],
+    rows_of: Callable[[DataFrame], DataFrame],
+    target: str | DatabaseTable,
+    rejects_table: str,
+    run: Run,
+) -> StreamJob:
+    def outputs(messages: DataFrame) -> Outputs:
+        decoded = decode(messages)
+        append = appender(rows_of(decoded), target, run)
+        writer = with_rejects_kept(decoded, lambda rows, batch: append(rows_of(rows), batch), rejects_table, run)
+        return {"rides": writer}
+
+    return consume(topic, outputs, run)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.measures import finite
 from tripmill.functions.times import format_time, to_epoch_millis
 from tripmill.session import run_together
-from tripmill.sinks.tables import append_table
+from tripmill.sinks.tables import append_table, replace_table
 from tripmill.sources.dataset import read_table
 from tripmill.streaming.messages import GREEN_RIDES, RIDES, MessageFormat
 from tripmill.streaming.topics import FolderTopic, Topic
@@ -27,8 +27,12 @@ def publish_rides(yellow: DataFrame, topic: Topic, set_aside_table: str) -> None
     _publish(yellow, ["tpep_pickup_datetime", "pulocationid", "dolocationid"], payload, topic, set_aside_table)
 
 
-def publish_green_rides(green: DataFrame, topic: Topic, set_aside_table: str) -> None:
-    """Publish raw green trips as `GREEN_RIDES`. Rows without a time or a location are set aside."""
+def publish_green_rides(green: DataFrame, topic: Topic, set_aside_table: str, once_as: str | None = None) -> None:
+    """Publish raw green trips as `GREEN_RIDES`. Rows without a time or a location are set aside.
+
+    `once_as` names a publication to a `FolderTopic`, which can then be tried again after a stop without
+    doubling anything. It replaces `set_aside_table` instead of adding to it.
+    """
     times = ["lpep_pickup_datetime", "lpep_dropoff_datetime"]
     payload = GREEN_RIDES.encode(
         **{name: to_epoch_millis(F.col(name)) for name in times},
@@ -38,7 +42,7 @@ def publish_green_rides(green: DataFrame, topic: Topic, set_aside_table: str) ->
         passenger_count=F.zeroifnull(finite(F.col("passenger_count"))),
         **{name: finite(F.col(name)) for name in ("trip_distance", "tip_amount", "total_amount")},
     )
-    _publish(green, [*times, "pulocationid", "dolocationid"], payload, topic, set_aside_table)
+    _publish(green, [*times, "pulocationid", "dolocationid"], payload, topic, set_aside_table, once_as)
 
 
 def publish_ride_messages(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
@@ -57,13 +61,16 @@ def publish_green_messages(spark: SparkSession, data_dir: str, *, namespace: str
     return _read_back(topic, GREEN_RIDES)
 
 
-def _publish(trips: DataFrame, required: list[str], payload: Column, topic: Topic, set_aside_table: str) -> None:
+def _publish(
+    trips: DataFrame, required: list[str], payload: Column, topic: Topic, aside_table: str, once_as: str | None = None
+) -> None:
     encodable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
-    steps = [
-        lambda: topic.publish(trips.where(encodable).select(payload.alias("payload"))),
-        lambda: append_table(trips.where(~encodable).hint("rebalance"), set_aside_table),
-    ]
-    run_together(trips.sparkSession, steps)
+    payloads, aside = trips.where(encodable).select(payload.alias("payload")), trips.where(~encodable).hint("rebalance")
+    if once_as is None:
+        run_together(trips.sparkSession, [lambda: topic.publish(payloads), lambda: append_table(aside, aside_table)])
+    elif not topic.has_publication(once_as):
+        replace_table(aside, aside_table)
+        topic.publish(payloads, once_as)
 
 
 def _read_back(topic: Topic, message_format: MessageFormat) -> DataFrame:

@@ -23,19 +23,21 @@ Outputs = Mapping[str, DataStreamWriter]
 class Run:
     """How to run a job. Its read position and window state are saved under `checkpoint`.
 
-    By default the job takes everything that has arrived as one batch and ends; no message is late
-    within a batch. With `live` it goes on, taking a batch and saving its progress every `interval`.
-    `start` is 'earliest' or 'latest' and counts only until a position has been saved.
+    By default the job takes everything that has arrived and ends. With `live` it goes on, taking a batch and
+    saving its progress every `interval`. `start` is 'earliest' or 'latest' and counts only until a position has
+    been saved. A job with windows takes a backlog as one batch, since its files come in no order of time; any
+    other takes it in batches of at most `batch_bytes`, with the same result.
 
-    Every batch saves a file per state partition, and the state is only one row per open window and location.
-    A job therefore takes at most `state_partitions`, however many the session has; its first start fixes that.
+    Window state is spread over `state_partitions`, by default the session's shuffle partitions; a job's first
+    start fixes that. Every batch saves a file per partition, so a live job with little state does well with few.
     """
 
     checkpoint: str
     live: bool = False
     start: str = "earliest"
     interval: str = "10 seconds"
-    state_partitions: int = 16
+    state_partitions: int | None = None
+    batch_bytes: int = 64 << 30
 
     def __post_init__(self) -> None:
         if self.start not in ("earliest", "latest"):
@@ -108,7 +110,7 @@ class StreamJob:
 def start_outputs(spark: SparkSession, outputs: Outputs, run: Run) -> StreamJob:
     """Start one query per output, each with a checkpoint folder under its name."""
     trigger = {"processingTime": run.interval} if run.live else {"availableNow": True}
-    partitions = min(run.state_partitions, shuffle_partitions(spark))
+    partitions = run.state_partitions or shuffle_partitions(spark)
     job = StreamJob()
     try:
         # A query copies the session's settings as it starts.
@@ -121,12 +123,16 @@ def start_outputs(spark: SparkSession, outputs: Outputs, run: Run) -> StreamJob:
     return job
 
 
-def consume(topic: Topic, outputs_of: Callable[[DataFrame], Outputs], run: Run) -> StreamJob:
-    """Subscribe to `topic` and start the outputs that `outputs_of` makes of its messages."""
+def consume(topic: Topic, outputs_of: Callable[[DataFrame], Outputs], run: Run, whole: bool = False) -> StreamJob:
+    """Subscribe to `topic` and start the outputs that `outputs_of` makes of its messages.
+
+    With `whole`, a backlog is one batch however large it is.
+    """
     if isinstance(topic, FolderTopic):
         subscribed = f"{run.checkpoint}/_SUBSCRIBED"
         if not exists(topic.spark, subscribed):
             if run.start == "latest":
                 start_outputs(topic.spark, outputs_of(topic.skipped_backlog()), replace(run, live=False)).wait()
             create_marker(topic.spark, subscribed)
-    return start_outputs(topic.spark, outputs_of(topic.subscribe(run.start)), run)
+    messages = topic.subscribe(run.start, None if whole else run.batch_bytes)
+    return start_outputs(topic.spark, outputs_of(messages), run)

@@ -72,7 +72,7 @@ def keep_pickup_sessions(topic: Topic, tables: SessionTables, rejects_table: str
     """Keep the sessions of continuous pickups per location in `tables`."""
 
     def output(rides: DataFrame) -> DataStreamWriter:
-        return per_batch(pickup_slots(rides), tables.take_in).outputMode("update")
+        return per_batch(pickup_slots(rides), lambda slots, _: tables.take_in(slots)).outputMode("update")
 
     return consume_events(topic, GREEN_RIDES, output, rejects_table, run)
 
@@ -86,12 +86,12 @@ def stream_pickup_sessions(spark: SparkSession, data_dir: str, *, namespace: str
 def replay_trips_to_sessions(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """The whole streaming path: publish years of green trips, consume the topic and keep their sessions.
 
-    A run that finds the publication finished does not repeat it, and only resumes consuming.
+    The publication appears whole or not at all, and a run that finds it only resumes consuming.
     """
     workspace = Workspace(spark, namespace)
     topic = FolderTopic(spark, workspace.path("replayed_green_rides"))
-    if not topic.has_publication():
-        publish_green_rides(read_table(spark, data_dir, "green_tripdata"), topic, workspace.table("unreplayed_trips"))
+    green = read_table(spark, data_dir, "green_tripdata")
+    publish_green_rides(green, topic, workspace.table("unreplayed_trips"), once_as="all_trips")
     place = Destination.named(spark, workspace.namespace, "replayed_sessions")
     return _sessions_of_backlog(topic, place, grain="month")
 

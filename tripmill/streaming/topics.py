@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -11,10 +12,17 @@ from pyspark.sql import functions as F
 
 from tripmill.filesystem import escape_glob, exists
 from tripmill.functions.times import from_epoch_millis, time_literal
+from tripmill.sinks.files import write_once
 from tripmill.sources.dataset import MESSAGE_COLUMNS, table_path
 
-# By default a file stream ignores a new file whose time stamp is a week behind the others', as after a move.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# Kafka bounds a batch by its messages, which are taken to have about this size.
+MESSAGE_BYTES = 256
+
+
+def file_stream_options(batch_bytes: int | None = None) -> dict[str, str | int]:
+    """Options for a stream of files, whose batches hold one file or up to `batch_bytes` of them."""
+    # By default a file stream ignores a new file whose time stamp is a week behind the others', as after a move.
+    return {"maxFileAge": "36500d", **({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})}
 
 
 @dataclass(frozen=True)
@@ -24,29 +32,32 @@ class FolderTopic:
     spark: SparkSession
     path: str
 
-    def publish(self, payloads: DataFrame) -> None:
-        """Add one message per `payload`. Their ids are unique within this publication."""
+    def publish(self, payloads: DataFrame, name: str | None = None) -> None:
+        """Add one message per `payload`, all at one instant. Their ids are unique within this publication.
+
+        A publication with a `name` is made only once, however often it is tried.
+        """
         messages = payloads.select(
             F.monotonically_increasing_id().alias("message_id"),
             time_literal(datetime.now(timezone.utc)).alias("appended_at"),
             "payload",
         )
-        messages.write.mode("append").parquet(self.path)
+        write_once(messages, f"{self.path}/{name or uuid.uuid4().hex}")
 
-    def has_publication(self) -> bool:
-        """True once a publication has run to its end."""
-        return exists(self.spark, f"{self.path}/_SUCCESS")
+    def has_publication(self, name: str) -> bool:
+        """True once the publication of this name has been made."""
+        return exists(self.spark, f"{self.path}/{name}")
 
     def read(self) -> DataFrame:
         """All messages so far, as a batch."""
         return self.spark.read.schema(MESSAGE_COLUMNS).parquet(escape_glob(self.path), recursiveFileLookup=True)
 
-    def subscribe(self, start: str = "earliest") -> DataFrame:
+    def subscribe(self, start: str = "earliest", batch_bytes: int | None = None) -> DataFrame:
         """The files as a stream. A file source always starts at the earliest; see `skipped_backlog`."""
         # Spark streams a plain path only if it is a folder, but takes a pattern for a single file too.
         parent, separator, name = escape_glob(self.path.rstrip("/")).rpartition("/")
         pattern = f"{parent}{separator}{{{name}}}"
-        reader = self.spark.readStream.schema(MESSAGE_COLUMNS).options(**ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(MESSAGE_COLUMNS).options(**file_stream_options(batch_bytes))
         return reader.parquet(pattern, recursiveFileLookup=True)
 
     def skipped_backlog(self) -> DataFrame:
@@ -72,9 +83,11 @@ class KafkaTopic:
         """All messages that the broker still holds, as a batch."""
         return kafka_messages(self.spark.read.load(format="kafka", subscribe=self.name, **self._connection()))
 
-    def subscribe(self, start: str = "earliest") -> DataFrame:
+    def subscribe(self, start: str = "earliest", batch_bytes: int | None = None) -> DataFrame:
         """The messages as a stream, from the 'earliest' or the 'latest' offsets."""
         reader = self.spark.readStream.options(subscribe=self.name, startingOffsets=start, **self._connection())
+        if batch_bytes:
+            reader = reader.option("maxOffsetsPerTrigger", batch_bytes // MESSAGE_BYTES + 1)
         return kafka_messages(reader.format("kafka").load())
 
     def _connection(self) -> dict[str, str]:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripmill.session import persisted
 from tripmill.sinks.database import DatabaseTable
 from tripmill.sinks.incremental import IncrementalTable
 from tripmill.streaming import windows
+from tripmill.streaming.closing import OpenWindows
 from tripmill.streaming.messages import GREEN_RIDES, RIDES, MessageFormat, accepted, rejected
-from tripmill.streaming.outputs import appending, upserting
+from tripmill.streaming.outputs import Batch, appender, per_batch, upserting
 from tripmill.streaming.running import Destination, Outputs, Run, StreamJob, consume
 from tripmill.streaming.topics import Topic, recorded_topic
 
@@ -24,13 +27,17 @@ def consume_events(
     rejects_table: str,
     run: Run,
 ) -> StreamJob:
-    """Send the messages that have an event time to `output_of`, and keep the others in `rejects_table`."""
+    """Send the messages that have an event time to `output_of`, and keep the others in `rejects_table`.
+
+    A query with window state has one output, so the rejects take a query of their own.
+    """
 
     def outputs(messages: DataFrame) -> Outputs:
         decoded = message_format.decode_events(messages)
-        return {"results": output_of(accepted(decoded)), "rejects": appending(rejected(decoded), rejects_table, run)}
+        rejects = per_batch(rejected(decoded), appender(rejected(decoded), rejects_table, run))
+        return {"results": output_of(accepted(decoded)), "rejects": rejects}
 
-    return consume(topic, outputs, run)
+    return consume(topic, outputs, run, whole=True)
 
 
 def results_table(spark: SparkSession, name: str) -> IncrementalTable:
@@ -40,11 +47,12 @@ def results_table(spark: SparkSession, name: str) -> IncrementalTable:
 
 @dataclass(frozen=True)
 class WindowJob:
-    """The format of a topic, the windows to compute over its rides, and the key of their results."""
+    """The format of a topic, the sums to compute per window of this `length`, and the key of their results."""
 
     message_format: MessageFormat
     windows_of: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
+    length: timedelta = windows.HOUR
 
     def upsert(self, topic: Topic, target: IncrementalTable | DatabaseTable, rejects_table: str, run: Run) -> StreamJob:
         """Keep the latest figures of every window in `target`, open windows included."""
@@ -55,16 +63,33 @@ class WindowJob:
         return consume_events(topic, self.message_format, output, rejects_table, run)
 
     def emit_closed(self, topic: Topic, target: str | DatabaseTable, rejects_table: str, run: Run) -> StreamJob:
-        """Append each window to `target` once, when it closes, for readers that cannot take revisions."""
+        """Append each window to `target` once, when it closes, for readers that cannot take revisions.
 
-        def output(rides: DataFrame) -> DataStreamWriter:
-            return appending(self.windows_of(rides), target, run)
+        Rides that arrive after that go to `rejects_table` as 'late'. The result depends only on the order of
+        the messages, not on when batches are taken.
+        """
+        still_open = OpenWindows(f"{run.checkpoint}/open-windows", self.windows_of, self.keys, self.length)
 
-        return consume_events(topic, self.message_format, output, rejects_table, run)
+        def outputs(messages: DataFrame) -> Outputs:
+            decoded = self.message_format.decode_events(messages)
+            emit = appender(self.windows_of(accepted(decoded)), target, run)
+            keep_rejects = appender(rejected(decoded), rejects_table, run)
+
+            def take_in(rows: DataFrame, batch: Batch) -> None:
+                with persisted(rows):
+                    closed, judged = still_open.advance(rows, batch.number)
+                    emit(closed, batch)
+                    keep_rejects(rejected(judged), batch)
+
+            return {"results": per_batch(decoded, take_in)}
+
+        return consume(topic, outputs, run, whole=True)
 
 
 HOURLY_REVENUE = WindowJob(RIDES, windows.hourly_location_revenue, ("window_start", "pulocationid"))
-FIVE_MINUTE_PICKUPS = WindowJob(GREEN_RIDES, windows.five_minute_pickups, ("window_start", "pulocationid"))
+FIVE_MINUTE_PICKUPS = WindowJob(
+    GREEN_RIDES, windows.five_minute_pickups, ("window_start", "pulocationid"), windows.FIVE_MINUTES
+)
 HOURLY_TIPS = WindowJob(GREEN_RIDES, windows.hourly_tips, ("window_start",))
 
 

@@ -13,6 +13,7 @@ from tripmill.operators.sessions import link_slots, sessions_of
 
 TOLERANCE = timedelta(seconds=5)
 SESSION_GAP = timedelta(minutes=5)
+FIVE_MINUTES = timedelta(minutes=5)
 HOUR = timedelta(hours=1)
 
 LOCATION = ("pulocationid",)
@@ -52,7 +53,7 @@ def hourly_location_revenue(rides: DataFrame) -> DataFrame:
 
 def five_minute_pickups(rides: DataFrame) -> DataFrame:
     """Trips per five minutes and pickup location."""
-    return tumbling(rides, timedelta(minutes=5), LOCATION, num_trips=F.count("*"))
+    return tumbling(rides, FIVE_MINUTES, LOCATION, num_trips=F.count("*"))
 
 
 def hourly_tips(rides: DataFrame) -> DataFrame:
