@@ -11,7 +11,8 @@ import pytest
 from tests.builders import at, frame, raw_table, write_dataset
 from tests.comparing import rows_of, run_sql, values_of
 from tripmill.ingestion import books, duckdb_sql
-from tripmill.ingestion.api_trips import api_trips
+from tripmill.ingestion.api_trips import api_trips, load_api_trips, replace_trip_tables
+from tripmill.reports import api_feeds
 from tripmill.reports.api_feeds import api_feed_health
 from tripmill.sources import api
 
@@ -76,6 +77,37 @@ def test_feeds_of_unknown_length_are_fetched_to_their_end(spark):
     assert rows_of(responses.groupBy("feed_id").count()) == [(0, 2), (2, 6), (11, 14)]
 
 
+def test_a_bad_page_is_fetched_again_and_failures_past_the_end_are_harmless(spark):
+    asked = set()
+
+    def answer(url):
+        number = int(url.rpartition("=")[2])
+        if number > 5:
+            raise urllib.error.HTTPError(url, 404, "not found", {}, None)
+        if number == 3 and number not in asked:
+            asked.add(number)
+            return '[{"vendor_name": "cut of'
+        return page() if number == 5 else page(str(number))
+
+    feeds = frame(spark, "feed_id bigint, url string", [(1, "https://trips.invalid/")])
+    assert values_of(api_trips(api.fetch_pages(feeds, answer, connections=2)), "vendor_name") == ["1", "2", "3", "4"]
+
+
+def test_undeclared_fields_are_kept(spark, namespace):
+    records = [{"Tip_Amt": 1, "tip_amt": "other", "Start": {"Lat": 40.5}, "stops": [7]}, {"Tip_Amt": 2}]
+    replace_trip_tables(raw_table(spark, "trip_api_pages", [(1, 1, 1, json.dumps(records))]), f"{namespace}.trips")
+    found = rows_of(spark.table(f"{namespace}.trips"), "tip_amt", "tip_amt_", "start__lat")
+    assert found == [(1.0, "other", 40.5), (2.0, None, None)]
+    assert rows_of(spark.table(f"{namespace}.trips__stops")) == [(1, 1, 0, [0], 7)]
+
+
+def test_reports_give_the_same_answers_from_the_loaded_table(spark, namespace, tmp_path):
+    data = write_dataset(tmp_path / "data", trip_api_pages=RESPONSES)
+    load_api_trips(spark, data, namespace=namespace)
+    for report in (api_feeds.api_trip_summary, api_feeds.api_payment_shares, api_feeds.api_trips_by_day):
+        assert rows_of(report(spark, "absent", table=f"{namespace}.api_trips")) == rows_of(report(spark, data))
+
+
 def test_keys_are_asked_for_once_in_bounded_batches(spark):
     def answer(url):
         asked = parse_qs(urlparse(url).query)["bibkeys"][0].split(",")
@@ -146,4 +178,12 @@ def test_inferred_tables_hold_as_many_rows_as_the_declared_ones(spark, data_dir)
     UNION ALL SELECT 'books', count(request_id) FROM ({duckdb_sql.BOOKS})
     """
     expected = sorted(tuple(row.values()) for row in run_sql(counts, data_dir).to_pylist())
-    assert rows_of(books.load_inferred_book_tables(spark, data_dir), "table_name", "row_count") == expected
+    listing = rows_of(books.load_inferred_book_tables(spark, data_dir))
+    assert [(table, count) for table, _, count in listing] == expected
+    assert {table: columns for table, columns, _ in listing} == {
+        "books": "bibkey,cover__large,cover__small,notes,number_of_pages,publish_date,title",
+        "books__authors": "bibkey,list_path,name,url",
+        "books__identifiers__isbn_13": "bibkey,list_path,value",
+        "books__publishers": "bibkey,list_path,name",
+        "books__subjects": "bibkey,list_path,name,url",
+    }

@@ -82,6 +82,11 @@ def test_api_jobs(tripmill, count, tmp_path, monkeypatch):
     tripmill("load-books https://books.invalid/ --keys {tmp}/keys.txt --namespace {ns} --connections 2")
     assert [count(table) for table in ("trips", "books", "books__other_x20_names")] == [2, 1, 2]
 
+    monkeypatch.setattr(api, "http_fetcher", lambda: lambda url: "busy" if url.endswith("page=2") else answer(url))
+    with pytest.raises(api.IncompleteFeed, match="page 2: busy"):
+        tripmill("load-api https://a.invalid/ --table {ns}.trips --connections 2")
+    assert count("trips") == 2
+
 
 def test_streaming_jobs(tripmill, count, tmp_path):
     for service in ("yellow", "green"):

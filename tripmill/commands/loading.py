@@ -17,7 +17,7 @@ from tripmill.commands.declaring import (
     command,
     database_table,
 )
-from tripmill.ingestion.api_trips import api_trips
+from tripmill.ingestion.api_trips import replace_trip_tables
 from tripmill.ingestion.books import replace_inferred_tables
 from tripmill.ingestion.csv_conversion import MonthlyCsv
 from tripmill.ingestion.file_loader import load_trip_files
@@ -74,10 +74,10 @@ def load_zones(spark: SparkSession, args: Namespace) -> bool:
 
 @command(Option("urls", "one URL per feed", nargs="+"), TABLE, CONNECTIONS)
 def load_api(spark: SparkSession, args: Namespace) -> None:
-    """Page through trip API feeds and replace a table with their trips."""
+    """Page through trip API feeds and replace a table with their trips, unless a feed has a gap."""
     feeds = spark.createDataFrame(list(enumerate(args.urls, 1)), "feed_id bigint, url string")
     responses = replace_table(fetch_pages(feeds, connections=args.connections), f"{args.table}_responses")
-    replace_table(api_trips(responses), args.table)
+    replace_trip_tables(responses, args.table)
 
 
 @command(Option("url", "lookup URL"), Option("--keys", "file of identifiers", required=True), NAMESPACE, CONNECTIONS)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.casts import parse_time
-from tripmill.functions.json_values import typed
-from tripmill.functions.names import snake_case
+from tripmill.functions.json_values import elements, members, typed
+from tripmill.functions.names import snake_case, table_name
+from tripmill.operators.json_tables import normalize
 from tripmill.sinks.tables import replace_table
 from tripmill.sources.api import is_empty_page, is_page
 from tripmill.sources.dataset import read_table
@@ -58,9 +59,39 @@ def api_trips(responses: DataFrame) -> DataFrame:
 
     A field that is missing, null or of the wrong JSON type is null.
     """
+    return _declared_fields(_pages_to_load(responses))
+
+
+def replace_trip_tables(responses: DataFrame, table: str) -> None:
+    """Replace `table` with the `api_trips` and a column for every further field. Their lists become child tables."""
+    pages, place = _pages_to_load(responses), ["feed_id", "page_no", "record_no"]
+    trips, (namespace, dot, root) = _declared_fields(pages), table.rpartition(".")
+    records = pages.select("*", F.posexplode(elements(F.try_parse_json("body"))).alias("record_no", "record"))
+    further = F.map_filter(members(F.col("record")), lambda name, _: ~name.isin(*TRIP_FIELDS))
+    records = records.select(F.struct(*place).alias("trip"), further.alias("further")).where("size(further) > 0")
+    records = records.withColumn("further", F.to_variant_object("further"))
+    for name, rows in normalize(records, "further", root, key="trip", reserved=trips.columns).items():
+        rows = rows.select("trip.*", "*").drop("trip")
+        replace_table(trips.join(rows, place, "left") if name == root else rows, namespace + dot + table_name(name))
+
+
+def read_api_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The trips in a raw dataset's recorded answers or, with no parsing, in the `table` that they were loaded into."""
+    return spark.table(table) if table else api_trips(read_table(spark, data_dir, "trip_api_pages"))
+
+
+def load_api_trips(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
+    """Replace `api_trips` with every feed's trips up to its first empty page."""
+    return replace_table(read_api_trips(spark, data_dir), Workspace(spark, namespace).table("api_trips"))
+
+
+def _pages_to_load(responses: DataFrame) -> DataFrame:
     index = page_index(responses)
     to_load = index.join(stop_pages(index), "feed_id").where("page_no < stop_page").select("response_id")
-    pages = responses.join(materialize(to_load), "response_id", "left_semi")
+    return responses.join(materialize(to_load), "response_id", "left_semi")
+
+
+def _declared_fields(pages: DataFrame) -> DataFrame:
     # Only a JSON string can spell a time, so those fields need not keep their JSON type.
     fields = (f"{name}: {'string' if kind == 'timestamp' else 'variant'}" for name, kind in TRIP_FIELDS.items())
     records = F.try_parse_json("body").try_cast(f"array<struct<{', '.join(fields)}>>")
@@ -69,16 +100,6 @@ def api_trips(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_api_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips in a raw dataset's recorded answers."""
-    return api_trips(read_table(spark, data_dir, "trip_api_pages"))
-
-
-def load_api_trips(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
-    """Replace `api_trips` with every feed's trips up to its first empty page."""
-    return replace_table(read_api_trips(spark, data_dir), Workspace(spark, namespace).table("api_trips"))
-
-
 def _field(name: str, kind: str) -> Column:
     value = F.col("record")[name]
     return (parse_time(value) if kind == "timestamp" else typed(value, kind)).alias(snake_case(name))

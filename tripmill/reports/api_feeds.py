@@ -1,4 +1,7 @@
-"""Summaries of the trips loaded from the paged API, and of how completely its feeds were read."""
+"""Summaries of the trips loaded from the paged API, and of how completely its feeds were read.
+
+Given `table`, the name of the loaded table, a summary reads that instead of parsing the recorded answers.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +14,12 @@ from tripmill.sources.dataset import read_table
 from tripmill.workspace import checkpoint
 
 
-def api_trip_summary(spark: SparkSession, data_dir: str, *, credit_spelling: str = "Credit") -> DataFrame:
+def api_trip_summary(
+    spark: SparkSession, data_dir: str, *, credit_spelling: str = "Credit", table: str | None = None
+) -> DataFrame:
     """The time span of the trips, the share paid by credit card, and tip statistics."""
     credit_trips = F.count_if(F.col("payment_type") == credit_spelling)
-    return read_api_trips(spark, data_dir).agg(
+    return read_api_trips(spark, data_dir, table).agg(
         F.min("trip_pickup_date_time").alias("first_pickup"),
         F.max("trip_pickup_date_time").alias("last_pickup"),
         F.count("*").alias("total_trips"),
@@ -27,17 +32,18 @@ def api_trip_summary(spark: SparkSession, data_dir: str, *, credit_spelling: str
     )
 
 
-def api_payment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_payment_shares(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
     """Trips and their percentage per payment type, exactly as spelled."""
+    trips = read_api_trips(spark, data_dir, table)
     # The counts are read twice, for the total and for the shares; the pages are not.
-    counts = checkpoint(read_api_trips(spark, data_dir).groupBy("payment_type").agg(F.count("*").alias("trips")))
+    counts = checkpoint(trips.groupBy("payment_type").agg(F.count("*").alias("trips")))
     return counts.withColumn("percentage", percent(F.col("trips"), counts.agg(F.sum("trips")).scalar(), places=2))
 
 
-def api_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_trips_by_day(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
     """Trips per pickup date, busiest first. Trips without a valid time show as a null date with count 0."""
     days = (
-        read_api_trips(spark, data_dir)
+        read_api_trips(spark, data_dir, table)
         .groupBy(F.to_date("trip_pickup_date_time").alias("pickup_date"))
         .agg(F.count("trip_pickup_date_time").alias("trip_count"))
     )

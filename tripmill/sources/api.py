@@ -6,6 +6,8 @@ the API again. The recorded tables are the input of `ingestion.api_trips` and `i
 
 from __future__ import annotations
 
+import http.client
+import json
 import time
 import urllib.error
 import urllib.request
@@ -25,6 +27,10 @@ from tripmill.workspace import checkpoint
 Fetcher = Callable[[str], str]
 
 
+class IncompleteFeed(Exception):
+    """A page before the end of its feed was never answered well."""
+
+
 def is_page(body: Column) -> Column:
     """True for an answer that is one valid JSON array, unlike an error message or a cut-off page."""
     return body.rlike(r"\A\s*\[") & is_document(body)
@@ -73,21 +79,28 @@ def fetch_pages(
     first_page: int = 1,
     connections: int = 16,
     first_wave: int = 8,
+    attempts: int = 3,
 ) -> DataFrame:
     """Page through every feed (`feed_id`, `url`) up to an empty page, without knowing how many there are.
 
     Pages are fetched in waves that double in length, so a feed of n pages takes about log2(n) waves
     and is spread over all connections. Returns `response_id`, `feed_id`, `page_no` from 1, and `body`;
-    pages that a wave fetched beyond the end are left for the loader to ignore.
+    pages that a wave fetched beyond the end are left for the loader to ignore, and may fail.
+
+    A page that fails or is no JSON array is asked for again. If one before the end is still bad after
+    `attempts`, `IncompleteFeed` is raised, so a feed is never cut short in silence.
     """
-    waves = []
+    waves, fetch = [], _insisting(fetch or http_fetcher(), attempts)
     open_feeds, fetched, length = checkpoint(feeds.select("feed_id", "url")), 0, first_wave
     while not waves or not open_feeds.isEmpty():
         pages = open_feeds.withColumn("page_no", F.explode(F.expr(f"sequence({fetched + 1}L, {fetched + length}L)")))
         url = _with_parameter(F.col("url"), page_parameter, (F.col("page_no") + first_page - 1).cast("string"))
-        waves.append(fetch_bodies(pages.withColumn("url", url), fetch or http_fetcher(), connections))
-        has_records = (is_page(F.col("body")) & ~is_empty_page(F.col("body"))).eqNullSafe(True)
-        ended = waves[-1].where(~has_records).select("feed_id").distinct()
+        waves.append(fetch_bodies(pages.withColumn("url", url), fetch, connections))
+        judged = waves[-1].withColumn("valid", is_page(F.col("body")).eqNullSafe(True))
+        stops = judged.where(~F.col("valid") | is_empty_page(F.col("body"))).groupBy("feed_id")
+        ended = checkpoint(stops.agg(F.expr("min(struct(page_no, valid, left(body, 200) AS answer)) AS stop")))
+        if gap := ended.where("NOT stop.valid").first():
+            raise IncompleteFeed(f"feed {gap.feed_id} has no valid page {gap.stop.page_no}: {gap.stop.answer}")
         open_feeds = checkpoint(open_feeds.join(ended, "feed_id", "left_anti"))
         fetched, length = fetched + length, length * 2
     # Checkpointed rows keep their partition and order, so a recomputation gives them the same ids.
@@ -114,5 +127,23 @@ def fetch_keyed(
     return fetch_bodies(requests, fetch or http_fetcher(), connections).drop("url")
 
 
+def _insisting(fetch: Fetcher, attempts: int) -> Fetcher:
+    """A fetcher that asks until it gets a JSON array, and else returns the last answer or the last error's text."""
+
+    def fetch_page(url: str) -> str:
+        for attempt in range(attempts):
+            time.sleep(attempt / 4)
+            answer = None
+            try:
+                answer = fetch(url)
+                if isinstance(json.loads(answer), list):
+                    break
+            except (OSError, ValueError, http.client.HTTPException) as error:
+                answer = answer or repr(error)
+        return answer
+
+    return fetch_page
+
+
 def _with_parameter(url: Column, name: str, value: Column) -> Column:
     return F.concat(url, F.when(url.contains("?"), "&").otherwise("?"), F.lit(f"{name}="), F.url_encode(value))
