@@ -12,6 +12,7 @@ from tests.builders import at, frame, raw_table, write_dataset
 from tests.comparing import rows_of, run_sql, values_of
 from tripmill.ingestion import books, duckdb_sql
 from tripmill.ingestion.api_trips import api_trips, load_api_trips, replace_trip_tables
+from tripmill.plans.inferred_api import filled_fields
 from tripmill.reports import api_feeds
 from tripmill.reports.api_feeds import api_feed_health
 from tripmill.sources import api
@@ -93,12 +94,24 @@ def test_a_bad_page_is_fetched_again_and_failures_past_the_end_are_harmless(spar
     assert values_of(api_trips(api.fetch_pages(feeds, answer, connections=2)), "vendor_name") == ["1", "2", "3", "4"]
 
 
-def test_undeclared_fields_are_kept(spark, namespace):
-    records = [{"Tip_Amt": 1, "tip_amt": "other", "Start": {"Lat": 40.5}, "stops": [7]}, {"Tip_Amt": 2}]
+def test_undeclared_fields_are_kept_and_ambiguous_trips_set_aside(spark, namespace):
+    first = {"TipAmt": 1, "Start": {"Lat": 40.5}, "stops": [7], "seenAt": "2009-06-01 10:00:00", "page_no": True}
+    records = [first, {"tip_amt": 2, "TipAmt": None}, {"TipAmt": "x", "tip_amt": 3}, "no object"]
     replace_trip_tables(raw_table(spark, "trip_api_pages", [(1, 1, 1, json.dumps(records))]), f"{namespace}.trips")
-    found = rows_of(spark.table(f"{namespace}.trips"), "tip_amt", "tip_amt_", "start__lat")
-    assert found == [(1.0, "other", 40.5), (2.0, None, None)]
+    assert values_of(spark.table(f"{namespace}.trips"), "record_no") == [0, 1, 3]
+    assert [row[2:] for row in rows_of(filled_fields(spark.table(f"{namespace}.trips")))] == [
+        (0, "page_no", "boolean", None, None, "true"),
+        (0, "seen_at", "timestamp", None, at("2009-06-01 10:00"), None),
+        (0, "start__lat", "double", 40.5, None, None),
+        (0, "tip_amt", "bigint", 1, None, None),
+        (1, "tip_amt", "bigint", 2, None, None),
+    ]
     assert rows_of(spark.table(f"{namespace}.trips__stops")) == [(1, 1, 0, [0], 7)]
+    assert rows_of(spark.table(f"{namespace}.trips_set_aside")) == [(1, 1, 2, '{"TipAmt":"x","tip_amt":3}')]
+
+    replace_trip_tables(raw_table(spark, "trip_api_pages", []), f"{namespace}.trips")
+    assert filled_fields(spark.table(f"{namespace}.trips")).isEmpty()
+    assert spark.table(f"{namespace}.trips__stops").isEmpty()
 
 
 def test_reports_give_the_same_answers_from_the_loaded_table(spark, namespace, tmp_path):

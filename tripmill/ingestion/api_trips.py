@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.functions.casts import parse_time
+from tripmill.functions.inference import timed_json_evidence
 from tripmill.functions.json_values import elements, members, typed
 from tripmill.functions.names import snake_case, table_name
-from tripmill.operators.json_tables import normalize
+from tripmill.operators.columns import conform
+from tripmill.operators.json_tables import SEPARATOR, cells_of, tables_of
+from tripmill.operators.keyed import with_keys, without_keys
 from tripmill.sinks.tables import replace_table
 from tripmill.sources.api import is_empty_page, is_page
 from tripmill.sources.dataset import read_table
@@ -26,6 +30,7 @@ TRIP_FIELDS = {
     "Tip_Amt": "double",
     "Total_Amt": "double",
 }
+TRIP_PLACE = ("feed_id", "page_no", "record_no")
 
 
 def page_index(responses: DataFrame) -> DataFrame:
@@ -59,25 +64,44 @@ def api_trips(responses: DataFrame) -> DataFrame:
 
     A field that is missing, null or of the wrong JSON type is null.
     """
-    return _declared_fields(_pages_to_load(responses))
+    pages = _pages_to_load(responses)
+    # Only a JSON string can spell a time, so those fields need not keep their JSON type.
+    fields = (f"{name}: {'string' if kind == 'timestamp' else 'variant'}" for name, kind in TRIP_FIELDS.items())
+    records = F.try_parse_json("body").try_cast(f"array<struct<{', '.join(fields)}>>")
+    return pages.select("feed_id", "page_no", F.posexplode(records).alias("record_no", "record")).select(
+        "feed_id", "page_no", "record_no", *(_field(name, kind) for name, kind in TRIP_FIELDS.items())
+    )
 
 
 def replace_trip_tables(responses: DataFrame, table: str) -> None:
-    """Replace `table` with the `api_trips` and a column for every further field. Their lists become child tables."""
-    pages, place = _pages_to_load(responses), ["feed_id", "page_no", "record_no"]
-    trips, (namespace, dot, root) = _declared_fields(pages), table.rpartition(".")
-    records = pages.select("*", F.posexplode(elements(F.try_parse_json("body"))).alias("record_no", "record"))
-    further = F.map_filter(members(F.col("record")), lambda name, _: ~name.isin(*TRIP_FIELDS))
-    records = records.select(F.struct(*place).alias("trip"), further.alias("further")).where("size(further) > 0")
-    records = records.withColumn("further", F.to_variant_object("further"))
-    for name, rows in normalize(records, "further", root, key="trip", reserved=trips.columns).items():
-        rows = rows.select("trip.*", "*").drop("trip")
-        replace_table(trips.join(rows, place, "left") if name == root else rows, namespace + dot + table_name(name))
+    """Replace `table` with the trips of `api_trips`, but with a typed column for every field that any of them has.
+
+    Lists become child tables. A trip with two values for one column goes to `TABLE_set_aside` instead, as JSON.
+    """
+    namespace, dot, root = table.rpartition(".")
+    listed = F.posexplode(elements(F.try_parse_json("body"))).alias("record_no", "record")
+    fields = F.when(members(F.col("record")).isNull(), F.parse_json(F.lit("{}"))).otherwise(F.col("record"))
+    numbered = _pages_to_load(responses).select("feed_id", "page_no", listed)
+    records = numbered.select(F.struct(*TRIP_PLACE).alias("_trip"), fields.alias("record"))
+    cells = cells_of(records, "record", root, "_trip", _separated_and_lowered)
+    clashing = materialize(cells.where("copy > 1").select("key").distinct())
+    aside = with_keys(records, clashing.toDF("_trip"), ["_trip"])
+    replace_table(aside.select("_trip.*", F.to_json("record").alias("record")), f"{table}_set_aside")
+    tables = tables_of(without_keys(cells, clashing, ["key"]), root, "_trip", TRIP_PLACE, timed_json_evidence)
+    loads = {table_name(name): rows.select("_trip.*", "*").drop("_trip") for name, rows in tables.items()}
+    # A list that no trip has any more must not keep its old rows.
+    for child in responses.sparkSession.catalog.listTables(namespace or None, f"{root}{SEPARATOR}*"):
+        loads.setdefault(child.name, responses.sparkSession.table(namespace + dot + child.name).limit(0))
+    for name, rows in loads.items():
+        replace_table(rows, namespace + dot + name)
 
 
 def read_api_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """The trips in a raw dataset's recorded answers or, with no parsing, in the `table` that they were loaded into."""
-    return spark.table(table) if table else api_trips(read_table(spark, data_dir, "trip_api_pages"))
+    """The trips in a raw dataset's recorded answers or, with no parsing, their `TRIP_FIELDS` in a loaded `table`."""
+    if table is None:
+        return api_trips(read_table(spark, data_dir, "trip_api_pages"))
+    columns = (f"{snake_case(name)} {kind.replace('timestamp', 'timestamp_ntz')}" for name, kind in TRIP_FIELDS.items())
+    return conform(spark.table(table), StructType.fromDDL(", ".join(columns)), strict=False)
 
 
 def load_api_trips(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
@@ -91,13 +115,8 @@ def _pages_to_load(responses: DataFrame) -> DataFrame:
     return responses.join(materialize(to_load), "response_id", "left_semi")
 
 
-def _declared_fields(pages: DataFrame) -> DataFrame:
-    # Only a JSON string can spell a time, so those fields need not keep their JSON type.
-    fields = (f"{name}: {'string' if kind == 'timestamp' else 'variant'}" for name, kind in TRIP_FIELDS.items())
-    records = F.try_parse_json("body").try_cast(f"array<struct<{', '.join(fields)}>>")
-    return pages.select("feed_id", "page_no", F.posexplode(records).alias("record_no", "record")).select(
-        "feed_id", "page_no", "record_no", *(_field(name, kind) for name, kind in TRIP_FIELDS.items())
-    )
+def _separated_and_lowered(name: Column) -> Column:
+    return F.lower(F.regexp_replace(name, "(?<=[a-z0-9])(?=[A-Z])", "_"))
 
 
 def _field(name: str, kind: str) -> Column:

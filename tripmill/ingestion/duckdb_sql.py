@@ -165,3 +165,30 @@ FROM nodes
 WHERE json_type(node) NOT IN ('OBJECT', 'ARRAY', 'NULL')
 GROUP BY 1, 2
 """
+
+# For trips whose fields are all scalars with names that differ.
+FLAT_API_TRIP_FIELDS = f"""
+WITH {API_PAGES},
+records AS (
+    SELECT feed_id, page_no, generate_subscripts(records, 1)::INT - 1 AS record_no, unnest(records) AS record FROM pages
+),
+cells AS (
+    SELECT feed_id, page_no, record_no, lower(regexp_replace(name, '([a-z0-9])([A-Z])', '\\1_\\2', 'g')) AS column_name,
+           json_type(record, name) AS kind, record ->> name AS text
+    FROM (SELECT *, unnest(json_keys(record)) AS name FROM records)
+    WHERE kind <> 'NULL'
+),
+types AS (
+    SELECT column_name,
+           CASE WHEN bool_and(kind IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
+                WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
+                WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
+                WHEN bool_and({strict_time("text")} IS NOT NULL) THEN 'timestamp' ELSE 'string' END AS column_type
+    FROM cells GROUP BY 1
+)
+SELECT feed_id, page_no, record_no, column_name, column_type,
+       CASE WHEN column_type IN ('bigint', 'double') THEN text::DOUBLE END AS number_value,
+       CASE WHEN column_type = 'timestamp' THEN text::TIMESTAMP END AS time_value,
+       CASE WHEN column_type IN ('boolean', 'string') THEN text END AS text_value
+FROM cells JOIN types USING (column_name)
+"""

@@ -7,11 +7,12 @@ into the column 'value'. Names are lower-cased.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.functions.casts import parse_time
 from tripmill.functions.inference import json_evidence, narrowest_type
 from tripmill.functions.json_values import elements, is_filled, members
 from tripmill.operators.columns import union_all
@@ -22,6 +23,8 @@ SEPARATOR = "__"
 # How many levels of nesting one pass over the data opens. Deeper values take further passes.
 LEVELS_PER_PASS = 3
 
+Spelling = Callable[[Column], Column]
+
 
 def infer_tables(records: DataFrame, record: str, root: str) -> DataFrame:
     """One row per `table_name` and `column_name` that has a value: its `inferred_type` and `filled_values`.
@@ -37,26 +40,44 @@ def infer_tables(records: DataFrame, record: str, root: str) -> DataFrame:
         nodes = checkpoint(opened.where("nested"))
 
 
-def normalize(
-    records: DataFrame, record: str, root: str, key: str, reserved: Collection[str] = (), max_columns: int = 5_000
-) -> dict[str, DataFrame]:
-    """The tables of `infer_tables` and all their parents, filled, by name. `key` identifies a record in each.
+def normalize(records: DataFrame, record: str, root: str, key: str, **settings) -> dict[str, DataFrame]:
+    """The tables of `infer_tables` and all their parents, filled, by name; `settings` are those of `tables_of`."""
+    return tables_of(cells_of(records, record, root, key), root, key, **settings)
 
-    A child table also has `list_path`, the element's place in each enclosing list, outermost first;
-    without its last entry that is the `list_path` of the parent row.
 
-    No value is lost to a clash of names. If fields of one object share a column, as 'Title' and 'title' do, the
-    later by spelling go to `title_2` and so on. A name that is taken, or `reserved`, gains underscores at its end.
-    More than `max_columns` are refused: keys then hold data, such as ids, and should not become columns.
+def cells_of(records: DataFrame, record: str, root: str, key: str, spell: Spelling = F.lower) -> DataFrame:
+    """One row per scalar, with its record's `key`, its table and its column's `name`, made of names as `spell` says.
+
+    Fields of one object may share a column, as 'Title' and 'title' do. `copy` numbers them by their own spelling.
     """
     nodes, passes = _roots(records, record, root, F.col(key)), []
     while not passes or not nodes.isEmpty():
-        passes.append(checkpoint(_open_levels(nodes)))
+        passes.append(checkpoint(_open_levels(nodes, spell)))
         nodes = passes[-1].where("nested")
     named = union_all(passes).where("NOT nested").withColumn("name", F.when(is_filled(F.col("value")), _column_name()))
-    rivals = Window.partitionBy("table_name", "key", "list_path", "name").orderBy("spelling")
-    cells = checkpoint(named.withColumn("copy", F.when(F.col("name").isNotNull(), F.row_number().over(rivals))))
-    kinds = cells.groupBy("copy", "name", "table_name").agg(narrowest_type(json_evidence(F.col("value"))))
+    rivals = Window.partitionBy("key", "name", "table_name", "list_path").orderBy("spelling")
+    numbered = named.withColumn("copy", F.when(F.col("name").isNotNull(), F.row_number().over(rivals)))
+    return checkpoint(numbered.select("key", "table_name", "list_path", "name", "copy", "value"))
+
+
+def tables_of(
+    cells: DataFrame,
+    root: str,
+    key: str,
+    reserved: Collection[str] = (),
+    evidence: Callable[[Column], Column] = json_evidence,
+    max_columns: int = 5_000,
+) -> dict[str, DataFrame]:
+    """The tables that `cells_of` some records fill, by name, typed by the `evidence`. `key` is in each.
+
+    A child table also has `list_path`, the element's place in each enclosing list, outermost first;
+    without its last entry that is the `list_path` of the parent row.
+
+    No value is lost to a clash of names. A second copy of `title` goes to `title_2`, and a name that is taken, or
+    `reserved`, gains underscores at its end. More than `max_columns` are refused: keys then hold data, such as ids,
+    and should not become columns.
+    """
+    kinds = cells.groupBy("copy", "name", "table_name").agg(narrowest_type(evidence(F.col("value"))))
     schema = kinds.take(max_columns + 1)
     if len(schema) > max_columns:
         raise ValueError(f"the records need more than {max_columns} columns")
@@ -66,7 +87,9 @@ def normalize(
         free = name if copy == 1 else f"{name}_{copy}"
         while free in columns[table] or free in ("", key.lower(), "list_path", *reserved):
             free += "_"
-        cell = F.when((F.col("name") == name) & (F.col("copy") == copy), F.col("value").try_cast(sql_type))
+        value = F.col("value")
+        typed = parse_time(value.try_cast("string")) if sql_type == "timestamp" else value.try_cast(sql_type)
+        cell = F.when((F.col("name") == name) & (F.col("copy") == copy), typed)
         columns[table][free] = F.max(cell).alias(free)
 
     def filled(table: str) -> DataFrame:
@@ -89,17 +112,18 @@ def _roots(records: DataFrame, record: str, root: str, key: Column | None = None
     )
 
 
-def _open_levels(nodes: DataFrame) -> DataFrame:
+def _open_levels(nodes: DataFrame, spell: Spelling = F.lower) -> DataFrame:
     for _ in range(LEVELS_PER_PASS):
-        nodes = _open_lists(_open_objects(nodes))
+        nodes = _open_lists(_open_objects(nodes, spell))
     return nodes.withColumn("nested", members(F.col("value")).isNotNull() | elements(F.col("value")).isNotNull())
 
 
-def _open_objects(nodes: DataFrame) -> DataFrame:
+def _open_objects(nodes: DataFrame, spell: Spelling) -> DataFrame:
     """Replace each object by its fields. An empty one leaves a null value."""
     objects = nodes.withColumn("inner", members(F.col("value")))
     fields = objects.select("*", F.explode_outer("inner").alias("name", "child"))
-    path = F.when(F.col("name").isNull(), F.col("path")).otherwise(F.concat_ws(SEPARATOR, "path", F.lower("name")))
+    name = F.col("name")
+    path = F.when(name.isNull(), F.col("path")).otherwise(F.concat_ws(SEPARATOR, "path", spell(name)))
     spelling = F.concat_ws(".", "spelling", "name").alias("spelling")
     return fields.select("key", "list_path", "table_name", path.alias("path"), spelling, _own_value_or_child())
 
