@@ -47,6 +47,8 @@ def test_file_jobs(tripmill, count, tmp_path):
     tripmill("convert-csv --service green --folder {tmp}/csv --parquet-folder {tmp}/parquet --namespace {ns}")
     tripmill("ingest --folder {tmp}/parquet --services green --start 2024-01-01 --table {ns}.raw")
     assert [count(table) for table in ("loaded", "green_tripdata", "raw")] == [2, 2, 2]
+    tripmill("ingest --folder {tmp}/parquet --services green --start 2024-01-01 --table {ns}.raw")
+    assert tripmill("compact {ns}.raw") == 0 and count("raw") == 4
 
 
 def test_lookup_layout_and_export_jobs(tripmill, count, tmp_path, capsys):

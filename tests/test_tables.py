@@ -12,6 +12,7 @@ from tests.comparing import rows_of, values_of
 from tripmill.operators.keyed import first_per_key
 from tripmill.plans.database_export import export_trips
 from tripmill.sinks import tables
+from tripmill.sinks.compaction import compact_table
 from tripmill.sinks.database import Database, DatabaseTable
 from tripmill.sinks.files import write_even_files
 from tripmill.sinks.incremental import UNDATED, IncrementalTable
@@ -104,6 +105,18 @@ def test_truncate_insert_replaces_every_partition(spark, name):
     assert tables.truncate_insert(before.limit(0), name).isEmpty()
 
 
+def test_compaction_rewrites_only_crowded_partitions_and_can_be_repeated(spark, name):
+    rows = [(1, None), (1, "crowded"), (2, "single")]
+    tables.replace_table(frame(spark, "v int, p string", rows), name, partition_by="p")
+    before = set(tables.append_table(frame(spark, "v int, p string", rows[:2]), name).inputFiles())
+    counts = ("p", "files_before", "files_after")
+    assert rows_of(compact_table(spark, name), *counts) == [(None, 2, 1), ("crowded", 2, 1), ("single", 1, 1)]
+    assert values_of(compact_table(spark, name), "files_before") == [1, 1, 1]
+    assert rows_of(spark.table(name)) == [rows[0], rows[0], rows[1], *rows[1:]]
+    (untouched,) = before & set(spark.table(name).inputFiles())
+    assert "p=single" in untouched and len(tables.superseded_folders(spark, name)) == 2
+
+
 def test_registered_files_are_matched_and_not_copied(spark, name, tmp_path):
     for year in (2023, 2024):
         write_parquet(tmp_path / f"trips_{year}-01.parquet", "year int", [(year,)])

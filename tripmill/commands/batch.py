@@ -21,6 +21,7 @@ from tripmill.commands.declaring import (
 from tripmill.plans import database_export
 from tripmill.plans.interval import DateWindow, IntervalPipeline
 from tripmill.plans.warehouse import build_from_dataset, check_warehouse
+from tripmill.sinks.compaction import TARGET_BYTES, compact_table
 from tripmill.sinks.tables import superseded_folders
 from tripmill.sources.csv_files import read_csv_lookup
 from tripmill.sources.dataset import SCHEMAS, read_table
@@ -73,6 +74,12 @@ def export_trips(spark: SparkSession, args: Namespace) -> None:
     database_export.export_trips([trips], database_table(spark, args)).sort("file_month", ascending=False).show()
 
 
+@command(Option("table", "a partitioned table"), Option("--target-bytes", "file size", type=int, default=TARGET_BYTES))
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a table's partitions, and show those that changed."""
+    compact_table(spark, args.table, args.target_bytes).where("files_after < files_before").show()
+
+
 @command(Option("table", "a table that jobs replace or merge into"))
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of a table's earlier loads, for a retention job to expire."""
@@ -85,4 +92,4 @@ def _pipeline(spark: SparkSession, args: Namespace) -> IntervalPipeline:
     return IntervalPipeline(MonthlyFiles(spark, args.folder), args.services, payments, args.namespace)
 
 
-COMMANDS = (build_warehouse, test_warehouse, run_window, backfill, export_trips, list_superseded)
+COMMANDS = (build_warehouse, test_warehouse, run_window, backfill, export_trips, compact, list_superseded)

@@ -86,7 +86,7 @@ def is_defined_as(spark: SparkSession, name: str, schema: StructType, partition_
         return False
     details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     partitioning = [partition_by] if partition_by else []
-    return details.get("Provider") == "parquet" and _partition_columns(spark, name) == partitioning
+    return details.get("Provider") == "parquet" and partition_columns(spark, name) == partitioning
 
 
 def register_files(spark: SparkSession, name: str, pattern: str) -> DataFrame:
@@ -153,12 +153,11 @@ def truncate_insert(rows: DataFrame, name: str) -> DataFrame:
     Values go to the column of the same name and take its type; one that does not fit fails the load.
     """
     spark = rows.sparkSession
-    folder, columns = new_load_folder(spark, name), _partition_columns(spark, name)
+    folder, columns = new_load_folder(spark, name), partition_columns(spark, name)
     typed = conform(rows, spark.table(name).schema)
     if columns:
-        _refuse_managed(spark, name)
         typed.hint("rebalance", *columns).write.partitionBy(*columns).parquet(folder)
-        _point_partitions_at(spark, name, folder, len(columns))
+        point_partitions_at(spark, name, folder, drop_others=True)
     else:
         typed.write.parquet(folder)
     _point_at(spark, name, folder)
@@ -190,38 +189,41 @@ def superseded_folders(spark: SparkSession, name: str) -> list[str]:
     return superseded
 
 
-def _point_at(spark: SparkSession, name: str, folder: str) -> None:
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns that table `name` is partitioned by."""
+    return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
 
 
-def _point_partitions_at(spark: SparkSession, name: str, folder: str, depth: int) -> None:
-    """Make the table's partitions exactly those written under `folder`."""
+def point_partitions_at(spark: SparkSession, name: str, folder: str, drop_others: bool = False) -> None:
+    """Give the table the partitions written under `folder`, one catalog step for each that it has already."""
 
     def spec(partition: str) -> str:
         pairs = (map(unquote, level.split("=")) for level in partition.split("/"))
         return f"PARTITION ({', '.join(f'{quoted(column)} = {sql_text(value)}' for column, value in pairs)})"
 
+    depth = len(partition_columns(spark, name))
     stored = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     paths = glob(spark, escape_glob(folder) + "/*=*" * depth)
     written = {"/".join(path.split("/")[-depth:]): f"LOCATION {sql_text(path)}" for path in paths}
     changes = [f"{spec(partition)} SET {written[partition]}" for partition in sorted(stored & written.keys())]
     if new := written.keys() - stored:
         changes.append("ADD " + " ".join(f"{spec(partition)} {written[partition]}" for partition in new))
-    if gone := stored - written.keys():
+    if drop_others and (gone := stored - written.keys()):
+        _refuse_managed(spark, name)
         changes.append("DROP " + ", ".join(map(spec, gone)))
     for change in changes:
         spark.sql(f"ALTER TABLE {name} {change}")
 
 
+def _point_at(spark: SparkSession, name: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+
+
 def _refuse_managed(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} is a managed table; drop it first if its data may go")
 
 
-def _partition_columns(spark: SparkSession, name: str) -> list[str]:
-    return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
-
-
 def _namespace_of(spark: SparkSession, name: str) -> str:
     return name.rpartition(".")[0] or spark.catalog.currentDatabase()
 
