@@ -274,3 +274,32 @@ SELECT pickup_datetime::DATE AS report_date, lower(service_type) AS service_type
        sum(total_amount) AS total_revenue
 FROM staging GROUP BY 1, 2
 """
+
+REFRESHED_TABLE_FIGURES = f"""
+WITH {TAXI_TRIPS}, staging AS ({_staged("2022-01-01", "2025-12-01", ("2022-01", "2025-12", "2026-01-01"))}),
+both_tables AS (
+    SELECT pickup_datetime, service_type, total_amount, false AS staged
+    FROM taxi WHERE file_month BETWEEN '2022-01' AND '2025-12'
+    UNION ALL SELECT pickup_datetime, service_type, total_amount, true FROM staging
+)
+SELECT pickup_datetime::DATE AS pickup_date, lower(service_type) AS service_type,
+       count(*) FILTER (NOT staged) AS raw_rows, count(*) FILTER (staged) AS staged_rows,
+       nullif(staged_rows, 0) AS trips_count, sum(total_amount) FILTER (staged) AS total_revenue
+FROM both_tables GROUP BY 1, 2
+"""
+
+PUBLISHED_AND_QUARANTINED_TRIPS = f"""
+WITH judged AS (
+    SELECT *, total_amount IS NULL AS no_total,
+           coalesce(pickup_location_id NOT IN (SELECT locationid FROM zone_lookup), false) AS bad_pickup,
+           coalesce(dropoff_location_id NOT IN (SELECT locationid FROM zone_lookup), false) AS bad_dropoff
+    FROM ({TRIP_FACT})
+)
+SELECT service_type, date_trunc('month', pickup_datetime)::DATE AS trip_month,
+       count(*) FILTER (NOT faulty) AS published_trips,
+       coalesce(sum(total_amount) FILTER (NOT faulty), 0) AS published_revenue,
+       count(*) FILTER (faulty) AS quarantined_trips, count(*) FILTER (no_total) AS null_totals,
+       count(*) FILTER (bad_pickup) AS unknown_pickups, count(*) FILTER (bad_dropoff) AS unknown_dropoffs
+FROM (SELECT *, no_total OR bad_pickup OR bad_dropoff AS faulty FROM judged)
+GROUP BY 1, 2
+"""

@@ -101,26 +101,35 @@ def build_warehouse(
     run_together(spark, [build_fact_and_mart, build_vendors])
 
 
+def fact_checks(zones: DataFrame) -> list[checks.Check]:
+    """The data tests of the trip fact."""
+    return [
+        *map(checks.not_null, ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")),
+        checks.unique("trip_id"),
+        checks.accepted_values("service_type", list(TAXI_STAGING)),
+        checks.relationships("pickup_location_id", zones, "location_id"),
+        checks.relationships("dropoff_location_id", zones, "location_id"),
+    ]
+
+
+def mart_checks() -> list[checks.Check]:
+    """The data tests of the monthly revenue mart."""
+    return [
+        *map(checks.not_null, (*MART_KEY, "revenue_monthly_total_amount", "total_monthly_trips")),
+        checks.unique_combination(*MART_KEY),
+        checks.accepted_values("service_type", list(TAXI_STAGING)),
+    ]
+
+
 def check_warehouse(spark: SparkSession, namespace: str) -> CheckReport:
     """The warehouse's 22 data tests."""
     zones = spark.table(f"{namespace}.dim_zones")
-    known_service = checks.accepted_values("service_type", list(TAXI_STAGING))
     suite = {
         "stg_fhv_tripdata": staged_fhv_checks(),
         "dim_zones": [checks.not_null("location_id"), checks.unique("location_id")],
         "dim_vendors": [checks.not_null("vendor_id"), checks.unique("vendor_id")],
-        "fct_trips": [
-            *map(checks.not_null, ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")),
-            checks.unique("trip_id"),
-            known_service,
-            checks.relationships("pickup_location_id", zones, "location_id"),
-            checks.relationships("dropoff_location_id", zones, "location_id"),
-        ],
-        "fct_monthly_zone_revenue": [
-            *map(checks.not_null, (*MART_KEY, "revenue_monthly_total_amount", "total_monthly_trips")),
-            checks.unique_combination(*MART_KEY),
-            known_service,
-        ],
+        "fct_trips": fact_checks(zones),
+        "fct_monthly_zone_revenue": mart_checks(),
     }
     return CheckReport.of_all(
         [checks.run_checks(model, spark.table(f"{namespace}.{model}"), tests) for model, tests in suite.items()]

@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.filesystem import escape_glob, glob
 from tripmill.functions.names import quoted, sql_text
@@ -25,6 +26,8 @@ from tripmill.workspace import materialize
 
 PERIOD = "period"
 UNDATED = -1
+# Rows written under this period are never published.
+_WITHHELD = -2
 
 # A period's number spells these parts of its start, down to the table's grain.
 GRAINS = ("year", "month", "day", "hour")
@@ -32,6 +35,15 @@ GRAINS = ("year", "month", "day", "hour")
 _INSTANT = timedelta(microseconds=1)
 
 
+@dataclass(frozen=True)
+class PendingLoad:
+    """`rows` that are written but not yet visible, those `withheld` from them, and the step that publishes them."""
+
+    rows: DataFrame
+    withheld: DataFrame
+    publish: Callable[[], None]
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
     """A catalog table with one partition per year, month, day or hour of `time_column`.
@@ -83,9 +95,23 @@ class IncrementalTable:
         labelled = rows.withColumn(PERIOD, self._period())
         folder = new_load_folder(self.spark, self.name)
         write_partitions(labelled, folder, PERIOD, regroup=self.regroup)
-        if not is_defined_as(self.spark, self.name, labelled.schema, PERIOD):
-            define_table(self.spark, self.name, labelled.schema, folder, PERIOD)
-        self._publish(folder, rewritten=self.periods())
+        self._adopt(folder, labelled.schema)
+
+    def prepare(self, rows: DataFrame, withhold: str) -> PendingLoad:
+        """Write a full refresh that can be tested before it is published, less the rows whose `withhold` is true."""
+        labelled = rows.withColumn(PERIOD, F.when(F.col(withhold), _WITHHELD).otherwise(self._period())).drop(withhold)
+        folder = new_load_folder(self.spark, self.name)
+        write_partitions(labelled, folder, PERIOD, regroup=self.regroup)
+        written = self.spark.read.schema(labelled.schema).parquet(escape_glob(folder))
+        kept, withheld = (written.where(f"{PERIOD} {sign} {_WITHHELD}").drop(PERIOD) for sign in ("!=", "="))
+        return PendingLoad(kept, withheld, lambda: self._adopt(folder, labelled.schema))
+
+    def refill(self, rows: DataFrame) -> None:
+        """Replace all rows while keeping the table's definition."""
+        if self.exists():
+            self._publish(self._stage(rows), rewritten=self.periods())
+        else:
+            self.replace(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading or rewriting stored ones. Repeating an append repeats its rows."""
@@ -188,6 +214,11 @@ class IncrementalTable:
     def _carry_over(self, stored_rows: DataFrame, folder: str) -> None:
         write_partitions(stored_rows.withColumn(PERIOD, self._period()), folder, PERIOD, regroup=False)
 
+    def _adopt(self, folder: str, schema: StructType) -> None:
+        if not is_defined_as(self.spark, self.name, schema, PERIOD):
+            define_table(self.spark, self.name, schema, folder, PERIOD)
+        self._publish(folder, rewritten=self.periods())
+
     def _publish(self, folder: str, rewritten: Set[int] = frozenset()) -> None:
         """Point the table at the periods in `folder`, and drop the `rewritten` ones that came out empty.
 
@@ -232,7 +263,7 @@ class IncrementalTable:
         }
 
     def _periods_in(self, folder: str) -> set[int]:
-        return set(map(_period_named, glob(self.spark, f"{escape_glob(folder)}/{PERIOD}=*")))
+        return set(map(_period_named, glob(self.spark, f"{escape_glob(folder)}/{PERIOD}=*"))) - {_WITHHELD}
 
 
 def _period_named(partition: str) -> int:
