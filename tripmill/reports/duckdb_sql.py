@@ -187,3 +187,20 @@ QUALIFY rank_no <= 3
 LONG_RIDE_COUNT = f"""
 SELECT count(*) AS accepted_rides, count(*) FILTER (trip_distance > 5) AS long_rides FROM ({GREEN_RIDE_TABLE})
 """
+
+ZONE_REVENUE_TRENDS = f"""
+WITH months AS (
+    SELECT pickup_zone, revenue_month, service_type, revenue_monthly_total_amount AS revenue
+    FROM ({MONTHLY_ZONE_REVENUE})
+),
+previous AS (
+    SELECT pickup_zone, (revenue_month + INTERVAL 1 MONTH)::DATE AS revenue_month, service_type,
+           revenue AS previous_revenue
+    FROM months
+)
+SELECT months.*, previous_revenue,
+       if(previous_revenue > 0, 100 * (revenue - previous_revenue) / previous_revenue, NULL) AS growth_percentage,
+       sum(revenue) OVER (PARTITION BY pickup_zone, service_type, year(revenue_month) ORDER BY revenue_month)
+           AS year_to_date_revenue
+FROM months LEFT JOIN previous USING (pickup_zone, revenue_month, service_type)
+"""

@@ -15,7 +15,7 @@ from tripmill.operators.keyed import look_up
 from tripmill.operators.ordering import top_ranked
 from tripmill.plans.dimensions import read_zones
 from tripmill.plans.fact import with_payment_description
-from tripmill.plans.mart import zone_revenue
+from tripmill.plans.mart import MART_KEY, zone_revenue
 from tripmill.plans.staging import taxi_records
 from tripmill.plans.trips import TRIP_KEY, read_trips
 from tripmill.sources.dataset import read_table, read_taxi_tables
@@ -83,6 +83,27 @@ def yearly_zone_ranking(spark: SparkSession, data_dir: str, *, warehouse: str |
     return years.withColumn("rank_no", F.row_number().over(by_revenue))
 
 
+def zone_revenue_trends(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """Each zone's and service's monthly revenue, its growth on the month before, and its total for the year so far."""
+    if warehouse:
+        months = _stored_mart(spark, warehouse)
+    else:
+        months = _monthly_totals(read_trips(spark, data_dir, ["total_amount"]), read_zones(spark, data_dir))
+    # The windows hold one row per calendar month.
+    history = Window.partitionBy("pickup_zone", "service_type").orderBy("revenue_month")
+    year = Window.partitionBy("pickup_zone", "service_type", F.year("revenue_month")).orderBy("revenue_month")
+    follows = F.add_months(F.lag("revenue_month").over(history), 1) == F.col("revenue_month")
+    revenue, previous = F.col(_REVENUE), F.col("previous_revenue")
+    growth = 100 * (revenue - previous).cast("double") / previous.cast("double")
+    return months.withColumn("previous_revenue", F.when(follows, F.lag(revenue).over(history))).select(
+        *MART_KEY,
+        revenue.alias("revenue"),
+        previous,
+        F.when(previous > 0, growth).alias("growth_percentage"),
+        F.sum(revenue).over(year).alias("year_to_date_revenue"),
+    )
+
+
 def borough_flows(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Monthly trips, revenue and mean duration between each pair of boroughs."""
     trips = read_trips(spark, data_dir, ["dropoff_location_id", "total_amount"], warehouse)

@@ -151,3 +151,11 @@ FROM green_tripdata trip
 WHERE trip.lpep_pickup_datetime IS NOT NULL AND trip.lpep_dropoff_datetime IS NOT NULL
   AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL
 """
+
+RECONCILED_RIDE_DAYS = """
+SELECT lpep_pickup_datetime::DATE AS pickup_date, count(*) AS source_rows, count(*) FILTER (aside) AS set_aside_rows,
+       count(*) FILTER (NOT aside) AS stored_rides, count(*) FILTER (NOT aside AND trip_distance > 5) AS long_rides
+FROM (SELECT *, lpep_pickup_datetime IS NULL OR lpep_dropoff_datetime IS NULL
+                OR pulocationid IS NULL OR dolocationid IS NULL AS aside FROM green_tripdata)
+GROUP BY 1
+"""

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import from_epoch_millis
+from tripmill.operators.columns import union_all
 from tripmill.sinks.database import DatabaseTable
+from tripmill.sources.dataset import read_table, with_plain_times
 from tripmill.streaming.messages import GREEN_RIDES, RIDES, accepted
 from tripmill.streaming.outputs import appender, read_appended, with_rejects_kept
+from tripmill.streaming.publishing import publish_green_rides
 from tripmill.streaming.running import Destination, Outputs, Run, StreamJob, consume
-from tripmill.streaming.topics import Topic, recorded_topic
+from tripmill.streaming.topics import FolderTopic, Topic, recorded_topic
+from tripmill.workspace import Workspace
 
 
 def ride_rows(decoded: DataFrame) -> DataFrame:
@@ -66,6 +70,30 @@ def stream_green_rides_to_table(spark: SparkSession, data_dir: str, *, namespace
     return read_appended(spark, place.table)
 
 
+def replay_trips_to_ride_report(
+    spark: SparkSession, data_dir: str, *, miles: float = 5.0, namespace: str | None = None
+) -> DataFrame:
+    """Publish the green trips, stream them into a table, and reconcile that table with its source day by day.
+
+    Every source row is either set aside or stored, also if the job is stopped and run again.
+    """
+    workspace, green = Workspace(spark, namespace), read_table(spark, data_dir, "green_tripdata")
+    topic, aside = FolderTopic(spark, workspace.path("replayed_green_rides")), workspace.table("unreplayed_trips")
+    publish_green_rides(green, topic, aside, once_as="all_trips")
+    place = Destination.named(spark, workspace.namespace, "replayed_rides")
+    copy_green_rides(topic, place.table, place.rejects_table, place.run).wait()
+    stored = read_appended(spark, place.table)
+
+    parts = {"source_rows": green, "set_aside_rows": spark.table(aside), "stored_rides": stored}
+    rows = union_all(
+        with_plain_times(part).selectExpr("date(pickup_datetime) AS pickup_date", f"'{name}' AS part", "trip_distance")
+        for name, part in parts.items()
+    )
+    is_long = (F.col("part") == "stored_rides") & (F.col("trip_distance") > miles)
+    counts = (F.count_if(F.col("part") == name).alias(name) for name in parts)
+    return rows.groupBy("pickup_date").agg(*counts, F.count_if(is_long).alias("long_rides"))
+
+
 def _copy(
     topic: Topic,
     decode: Callable[[DataFrame], DataFrame],
