@@ -7,7 +7,18 @@ from tripmill.ingestion import api_trips, books, landed_lines
 from tripmill.ingestion import duckdb_sql as ingestion_sql
 from tripmill.models import duckdb_sql as models_sql
 from tripmill.models import fares, networks
-from tripmill.plans import deliveries, dimensions, fact, interval_jobs, mart, players, table_layouts, warehouse
+from tripmill.plans import (
+    deliveries,
+    dimensions,
+    fact,
+    inferred_api,
+    interval_jobs,
+    mart,
+    players,
+    publication,
+    table_layouts,
+    warehouse,
+)
 from tripmill.plans import duckdb_sql as plans_sql
 from tripmill.quality import audits as quality_audits
 from tripmill.quality import duckdb_sql as quality_sql
@@ -29,6 +40,9 @@ STATEMENTS = {
     fares.fare_model: models_sql.TARIFFS,
     networks.fhv_base_groups: models_sql.BASE_GROUPS,
     deliveries.merge_trip_deliveries: plans_sql.MERGED_DELIVERIES,
+    inferred_api.load_inferred_api_trips: ingestion_sql.FLAT_API_TRIP_FIELDS,
+    interval_jobs.interval_full_refresh: plans_sql.REFRESHED_TABLE_FIGURES,
+    publication.publish_tested_warehouse: plans_sql.PUBLISHED_AND_QUARANTINED_TRIPS,
     dimensions.dim_vendors: plans_sql.DIM_VENDORS,
     fact.trip_fact_build: plans_sql.TRIP_FACT,
     fact.trip_fact_incremental: plans_sql.INCREMENTAL_TRIP_FACT,
@@ -70,12 +84,14 @@ STATEMENTS = {
     revenue.top_revenue_zone_months: reports_sql.TOP_REVENUE_ZONE_MONTHS,
     revenue.total_monthly_trips: reports_sql.TOTAL_MONTHLY_TRIPS,
     revenue.vendor_payment_mix: reports_sql.VENDOR_PAYMENT_MIX,
+    revenue.zone_revenue_trends: reports_sql.ZONE_REVENUE_TRENDS,
     revenue.yearly_zone_ranking: reports_sql.YEARLY_ZONE_RANKING,
     zones.least_frequent_zones: reports_sql.LEAST_FREQUENT_ZONES,
     zones.pickup_counts_by_zone: reports_sql.PICKUP_COUNTS_BY_ZONE,
     zones.service_share_by_zone: reports_sql.SERVICE_SHARE_BY_ZONE,
     zones.zone_activity_on_day: reports_sql.ZONE_ACTIVITY_ON_DAY,
     borough_revenue.stream_borough_revenue: streaming_sql.HOURLY_BOROUGH_REVENUE,
+    pass_through.replay_trips_to_ride_report: streaming_sql.RECONCILED_RIDE_DAYS,
     pass_through.stream_green_rides_to_table: streaming_sql.GREEN_RIDE_TABLE,
     pass_through.stream_rides_to_table: streaming_sql.RIDE_TABLE,
     sessions.replay_trips_to_sessions: streaming_sql.GREEN_TRIP_SESSIONS,
@@ -101,6 +117,7 @@ def test_reports_on_a_stored_warehouse_give_the_same_answers(spark, small_data,
         revenue.total_monthly_trips,
         revenue.vendor_payment_mix,
         revenue.yearly_zone_ranking,
+        revenue.zone_revenue_trends,
         trip_checks.check_accepted_payment_types,
     ):
         answer = report(spark, small_data, warehouse=namespace)

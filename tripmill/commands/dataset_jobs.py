@@ -12,8 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.commands.declaring import DATA, NAMESPACE, Option, command
 from tripmill.ingestion import api_trips, books, landed_lines
 from tripmill.models import demand, durations, fares, networks
-from tripmill.plans import deliveries, dimensions, fact, interval_jobs, mart, players, table_layouts, warehouse
-from tripmill.quality import audits, trip_checks
+from tripmill.plans import (
+    deliveries,
+    dimensions,
+    fact,
+    inferred_api,
+    interval_jobs,
+    mart,
+    players,
+    publication,
+    table_layouts,
+    warehouse,
+)
+from tripmill.quality import audits, profiles, trip_checks
 from tripmill.reports import api_feeds, estimates, green_topic, raw_trips, revenue, zones
 from tripmill.sinks.tables import replace_table
 from tripmill.streaming import audits as topic_audits
@@ -40,10 +51,10 @@ def _defaults(function: DatasetFunction) -> dict[str, object]:
 
 
 _FUNCTIONS = {
-    **_dataset_functions(api_trips, books, landed_lines),
+    **_dataset_functions(api_trips, books, inferred_api, landed_lines, publication),
     **_dataset_functions(deliveries, dimensions, fact, interval_jobs, mart, players, table_layouts, warehouse),
     **_dataset_functions(borough_revenue, pass_through, publishing, sessions, window_jobs),
-    **_dataset_functions(audits, trip_checks, topic_audits),
+    **_dataset_functions(audits, profiles, trip_checks, topic_audits),
     **_dataset_functions(api_feeds, estimates, green_topic, raw_trips, revenue, zones),
     **_dataset_functions(demand, durations, fares, networks),
 }
