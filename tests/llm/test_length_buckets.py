@@ -1,5 +1,6 @@
 """Bucket boundaries against exhaustive search, and batches against their budget."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, in_order, odd_rows, words_of
 from tripmill.llm.documents import word_count
-from tripmill.llm.length_buckets import optimal_boundaries, pack_by_length
+from tripmill.llm.length_buckets import optimal_boundaries, pack_by_length, token_count
 
 
 def padded(histogram, boundaries):
@@ -62,6 +63,14 @@ def test_a_null_count_is_an_empty_sequence(spark):
     assert rows_of(packed, "n_tokens", "padded_length", "batch_id") == [(0, 1, 0)]
 
 
+def test_lengths_can_be_counted_by_a_tokenizer(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    tokens = token_count("text", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = documents(spark, list(enumerate([None, "Hello, world", "<|endoftext|>", " the" * 5000])))
+    assert rows_of(docs.select("doc_id", tokens)) == list(enumerate([0, 3, 7, 5000]))
+
+
 def test_a_sequence_must_fit_the_budget(spark):
     with pytest.raises(ValueError):
         pack_by_length(documents(spark, []), word_count(), max_length=100, budget=99)

@@ -5,14 +5,33 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripmill.llm.arrays import offsets_of
+from tripmill.llm.documents import map_texts
 from tripmill.operators.ordering import ranked_with_copies
 from tripmill.workspace import materialize
 
 
+def token_count(text: Column | str, tokenizer_file: str) -> Column:
+    """The number of tokens in a whole text, 0 for null, under the `tokenizers` JSON file of the model to be trained.
+
+    The file is read where the job starts. Special tokens are not added, and their spellings are ordinary text.
+    """
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def count(texts: pa.Array) -> pa.Array:
+        tokenizer.encode_special_tokens = True
+        return pa.array([len(tokenizer.encode(one, add_special_tokens=False)) for one in texts.to_pylist()], pa.int64())
+
+    return map_texts(text, count, pa.int64())
+
+
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The at most `buckets` lengths to pad to that minimize all padding, given the sequences of each length.
 
@@ -36,6 +55,8 @@ def pack_by_length(
 ) -> DataFrame:
     """Place all `tokens` of every document in batches whose padded size is at most `budget`.
 
+    `tokens` is a count such as `word_count` or `token_count`.
+
     Returns one row per sequence: `doc_id`, its `piece` from 0, the `start` of its `n_tokens` in the document, its
     `bucket`, that bucket's `padded_length`, and its `batch_id` and `slot`, both dense from 0. A document of more
     than `max_length` tokens is cut into several sequences. One whose count is null or not positive is one empty
