@@ -179,8 +179,12 @@ def superseded_folders(spark: SparkSession, name: str) -> list[str]:
     def within_table(path: str) -> str:
         return unquote(path.rpartition(f"/{LOAD_PREFIX}")[2])
 
-    spark.catalog.refreshTable(name)
-    in_use = {within_table(unquote(file).rpartition("/")[0]) for file in spark.table(name).inputFiles()}
+    def location(part: str) -> str:
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {name} {part}").collect()
+        return next(row.data_type for row in details if row.col_name == "Location" and "/" in row.data_type)
+
+    parts = map(_partition_spec, _stored_partitions(spark, name)) if partition_columns(spark, name) else [""]
+    in_use = {within_table(location(part)) for part in parts}
     loads_in_use = {folder.partition("/")[0] for folder in in_use}
     superseded = []
     for load in glob(spark, f"{escape_glob(table_folder(spark, name))}/{LOAD_PREFIX}*"):
@@ -196,21 +200,16 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
 
 def point_partitions_at(spark: SparkSession, name: str, folder: str, drop_others: bool = False) -> None:
     """Give the table the partitions written under `folder`, one catalog step for each that it has already."""
-
-    def spec(partition: str) -> str:
-        pairs = (map(unquote, level.split("=")) for level in partition.split("/"))
-        return f"PARTITION ({', '.join(f'{quoted(column)} = {sql_text(value)}' for column, value in pairs)})"
-
     depth = len(partition_columns(spark, name))
-    stored = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    stored = _stored_partitions(spark, name)
     paths = glob(spark, escape_glob(folder) + "/*=*" * depth)
     written = {"/".join(path.split("/")[-depth:]): f"LOCATION {sql_text(path)}" for path in paths}
-    changes = [f"{spec(partition)} SET {written[partition]}" for partition in sorted(stored & written.keys())]
+    changes = [f"{_partition_spec(kept)} SET {written[kept]}" for kept in sorted(stored & written.keys())]
     if new := written.keys() - stored:
-        changes.append("ADD " + " ".join(f"{spec(partition)} {written[partition]}" for partition in new))
+        changes.append("ADD " + " ".join(f"{_partition_spec(partition)} {written[partition]}" for partition in new))
     if drop_others and (gone := stored - written.keys()):
         _refuse_managed(spark, name)
-        changes.append("DROP " + ", ".join(map(spec, gone)))
+        changes.append("DROP " + ", ".join(map(_partition_spec, gone)))
     for change in changes:
         spark.sql(f"ALTER TABLE {name} {change}")
 
@@ -219,6 +218,15 @@ def _point_at(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
 
 
+def _stored_partitions(spark: SparkSession, name: str) -> set[str]:
+    return {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+
+def _partition_spec(partition: str) -> str:
+    pairs = (map(unquote, level.split("=")) for level in partition.split("/"))
+    return f"PARTITION ({', '.join(f'{quoted(column)} = {sql_text(value)}' for column, value in pairs)})"
+
+
 def _refuse_managed(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} is a managed table; drop it first if its data may go")
