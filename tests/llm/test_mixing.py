@@ -7,7 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import documents, in_order, odd_rows, sql_rows
 from tripmill.llm.documents import word_count
 from tripmill.llm.duckdb_sql import DOCUMENT_AND_SOURCE_SIZES
@@ -55,6 +55,7 @@ def test_the_mix_meets_its_targets_word_for_word(spark):
         return mix_sources(documents(spark, rows, partitions), word_count(), weights, block_words=64, shard_blocks=50)
 
     mix = mixed(rows, 2)
+    assert "SortMergeJoin" in plan_of(mix.spans)
     usage, spans = mix.usage().collect(), mix.spans.collect()
     assert in_order(row.row[:2] for row in usage) == in_order(row[:2] for row in rows)
     by_source = defaultdict(list)

@@ -100,7 +100,8 @@ def mix_sources(
 
     quotas = -(-np.array(words, np.int64) // block_words)
     draws = _draws(spark, quotas, math.ceil(quotas.sum() / shard_blocks), seed)
-    spans = _block_spans(rows, block_words).join(draws, ["source_no", "block"])
+    # Spark estimates the draws by the few shard numbers that they come from, and would broadcast them all.
+    spans = _block_spans(rows, block_words).join(draws.hint("merge"), ["source_no", "block"])
     return Mix(
         rows.select("row_no", "row", "size", "source_size", "target"),
         spans.select("shard", "slot", "position", "row_no", "start", "length"),
