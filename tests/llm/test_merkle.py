@@ -42,3 +42,42 @@ def test_differing_branches_locate_the_edits(spark):
     start = len("".join(lines[:90]))
     assert (insertion.removed, insertion.added) == ([], [(start, start + 6)])
     assert len(before.sections) > 10 and sum(section not in before.sections for section in after.sections) <= 2
+
+
+def compared(spark, pairs, old_detailed=True):
+    texts = spark.createDataFrame(pairs, "old string, new string").coalesce(1)
+    difference = compare_trees(merkle_tree("old", old_detailed), merkle_tree("new", detailed=True))
+    return [row[0] for row in texts.select(difference).collect()]
+
+
+def outside(text, spans):
+    return Counter(text) - Counter("".join(text[start:end] for start, end in spans))
+
+
+def test_detailed_trees_narrow_an_edit_within_its_paragraph(spark):
+    chance = random.Random(0)
+    lines = [prose(600, "line", line_words=10**6), "".join(chr(chance.randrange(0x4E00, 0x5E00)) for _ in range(3000))]
+    pairs = [(f"title\n{line}", f"title\n{line[:1500]}😀{line[1500:]}") for line in lines]
+    for difference in compared(spark, pairs):
+        ((start, end),) = difference.added
+        assert start <= 1506 < end < start + 150 and difference.likeness > 0.95
+    for (old, _), difference in zip(pairs, compared(spark, pairs, old_detailed=False)):
+        assert difference.removed == [(6, len(old))]
+
+
+def test_detailed_trees_leave_out_of_the_edits_only_what_both_texts_hold(spark):
+    texts = [text or "" for _, text in odd_rows()] + [prose(words, words) for words in (2, 9, 30, 500)]
+    pairs = [(old, old[: 2 * len(old) // 3] + other[: len(old) // 3]) for old in texts for other in texts[3:6]]
+    pairs += [(text, text) for text in texts] + [(prose(900, "one"), prose(900, "another"))]
+    found = compared(spark, pairs)
+    for (old, new), fine, coarse in zip(pairs, found, compared(spark, pairs, old_detailed=False)):
+        kept = outside(old, fine.removed)
+        assert kept == outside(new, fine.added) and fine.likeness >= coarse.likeness
+        assert fine.likeness == pytest.approx(2 * kept.total() / len(old + new) if old else 1)
+    assert found[-1].likeness < 0.05
+
+
+def test_details_leave_the_roots_as_they_are(spark):
+    docs = documents(spark, odd_rows())
+    plain, detailed = (fingerprints(docs, flag).select("tree.root").collect() for flag in (False, True))
+    assert plain == detailed

@@ -3,6 +3,9 @@
 The leaves are paragraphs, which are lines with their line breaks, so they spell the whole text. A section is a run
 of paragraphs that ends at a blank line or at a paragraph whose digest says so. Sections thus depend on content and
 not on position, and an inserted paragraph changes only its own branch. The root covers the sections in order.
+
+A *detailed* tree also lists short content-defined pieces of its paragraphs. They leave the root as it is, and are
+read only below differing leaves, to narrow an edit from the whole paragraph down to a few words.
 """
 
 from __future__ import annotations
@@ -13,34 +16,42 @@ from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh32_intdigest
 
 from tripmill.llm.documents import map_texts
 
 DIGEST_BYTES = 16
 # Without blank lines a section has this many paragraphs on average.
 SECTION_PARAGRAPHS = 8
+# One code point in so many may end a piece, unless another that may stands fewer than so many before it.
+PIECE_ODDS, MIN_PIECE = 12, 6
 
 # `leaves` are the digests of a section's paragraphs, end to end, and `lengths` their numbers of code points.
 _SECTION = pa.struct({"digest": pa.binary(), "leaves": pa.binary(), "lengths": pa.list_(pa.int32())})
-TREE = pa.struct({"root": pa.string(), "sections": pa.list_(_SECTION)})
+# `pieces` holds the end and the digest of each piece as 32-bit integers. It is null unless the tree is detailed.
+TREE = pa.struct({"root": pa.string(), "sections": pa.list_(_SECTION), "pieces": pa.binary()})
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 DIFFERENCE = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
 _PARAGRAPH = re.compile(r"[^\n]*\n|[^\n]+")
 
 
-def merkle_tree(text: Column | str) -> Column:
-    """The `TREE` of a whole text. Null and empty texts have one root and no sections."""
-    return map_texts(text, lambda block: pa.array(map(_build, block.to_pylist()), TREE), TREE)
+def merkle_tree(text: Column | str, detailed: bool = False) -> Column:
+    """The `TREE` of a whole text. Null and empty texts have one root and no sections.
+
+    The pieces of a `detailed` tree take nearly half a byte for each code point.
+    """
+    return map_texts(text, lambda block: pa.array([_build(one, detailed) for one in block.to_pylist()], TREE), TREE)
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
+def fingerprints(docs: DataFrame, detailed: bool = False) -> DataFrame:
     """`doc_id` and `tree` for every row, repeated ones and null ids included. `tree.root` is the fingerprint."""
-    return docs.select("doc_id", merkle_tree("text").alias("tree"))
+    return docs.select("doc_id", merkle_tree("text", detailed).alias("tree"))
 
 
 def compare_trees(old: Column | str, new: Column | str) -> Column:
@@ -48,7 +59,8 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
 
     `removed` and `added` are the spans, in code points of the old and the new text, of the paragraphs that the other
     text lacks. Of repeated paragraphs the first ones are matched, and one that only moved is no edit. `likeness`
-    is the share of both texts outside those spans, and 1 for two empty texts.
+    is the share of both texts outside those spans, and 1 for two empty texts. If both trees are detailed, the
+    pieces of those paragraphs are matched in the same way, and only the unmatched ones remain in the spans.
     """
 
     @F.arrow_udf(from_arrow_type(DIFFERENCE))
@@ -62,7 +74,7 @@ def _digest(content: bytes, level: bytes) -> bytes:
     return blake2b(content, digest_size=DIGEST_BYTES, person=level).digest()
 
 
-def _build(text: str) -> dict:
+def _build(text: str, detailed: bool) -> dict:
     paragraphs = _PARAGRAPH.findall(text)
     leaves = [_digest(paragraph.encode(), b"paragraph") for paragraph in paragraphs]
     ends = [
@@ -75,16 +87,28 @@ def _build(text: str) -> dict:
         joined, lengths = b"".join(leaves[start:end]), list(map(len, paragraphs[start:end]))
         sections.append({"digest": _digest(joined, b"section"), "leaves": joined, "lengths": lengths})
     root = _digest(b"".join(section["digest"] for section in sections), b"document")
-    return {"root": root.hex(), "sections": sections}
+    return {"root": root.hex(), "sections": sections, "pieces": _pieces(text) if detailed else None}
+
+
+def _pieces(text: str) -> bytes:
+    """A piece ends with its paragraph, or where a hash of the last three code points is small, in any script."""
+    points = np.frombuffer(f"\n\n{text}".encode("utf-32-le"), "<u4")
+    hashes = points[2:] * 0x9E3779B1 + points[1:-1] * 0x85EBCA77 + points[:-2] * 0xC2B2AE3D
+    possible = np.flatnonzero(hashes < 2**32 // PIECE_ODDS)
+    last = points[2:] == ord("\n")
+    last[possible[np.diff(possible, prepend=-1) >= MIN_PIECE]] = last[-1:] = True
+    ends = (np.flatnonzero(last) + 1).tolist()
+    digests = [xxh32_intdigest(text[start:end].encode()) for start, end in pairwise([0, *ends])]
+    return np.array([ends, digests], "<u4").T.tobytes()
 
 
 def _as_dicts(trees: pa.StructArray) -> Iterator[dict | None]:
     """As `to_pylist`, but column by column, which is many times faster for nested values."""
-    roots, sections = trees.flatten()
+    roots, sections, pieces = trees.flatten()
     digests, leaves, lengths = (column.to_numpy(zero_copy_only=False) for column in sections.flatten().flatten())
     listed = ({"digest": a, "leaves": b, "lengths": c.tolist()} for a, b, c in zip(digests, leaves, lengths))
-    for root, count in zip(roots.to_pylist(), sections.value_lengths().to_pylist()):
-        yield root and {"root": root, "sections": list(islice(listed, count))}
+    for root, count, own in zip(roots.to_pylist(), sections.value_lengths().to_pylist(), pieces.to_pylist()):
+        yield root and {"root": root, "sections": list(islice(listed, count)), "pieces": own}
 
 
 def _difference(old: dict | None, new: dict | None) -> dict | None:
@@ -94,6 +118,9 @@ def _difference(old: dict | None, new: dict | None) -> dict | None:
         return {"likeness": 1.0, "removed": [], "added": []}
     old_leaves, new_leaves = list(_changed_branches(old, new)), list(_changed_branches(new, old))
     removed, added = _unmatched_spans(old_leaves, new_leaves), _unmatched_spans(new_leaves, old_leaves)
+    if removed and added and old["pieces"] and new["pieces"]:
+        old_pieces, new_pieces = _pieces_within(old, removed), _pieces_within(new, added)
+        removed, added = _unmatched_spans(old_pieces, new_pieces), _unmatched_spans(new_pieces, old_pieces)
     total = sum(sum(section["lengths"]) for section in old["sections"] + new["sections"])
     edited = sum(end - start for start, end in removed + added)
     return {"likeness": 1 - edited / total, "removed": removed, "added": added}
@@ -112,7 +139,14 @@ def _changed_branches(tree: dict, other: dict) -> Iterator[tuple[bytes, int, int
             start += length
 
 
-def _unmatched_spans(leaves: list[tuple[bytes, int, int]], others: list[tuple[bytes, int, int]]) -> list[tuple]:
+def _pieces_within(tree: dict, spans: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """The digest, start and end of each piece in these spans of whole paragraphs."""
+    ends, digests = np.frombuffer(tree["pieces"], "<u4").reshape(-1, 2).T
+    inside = np.searchsorted(np.ravel(spans), ends) % 2 == 1
+    return list(zip(*(column[inside].tolist() for column in (digests, np.append(0, ends[:-1]), ends))))
+
+
+def _unmatched_spans(leaves: list[tuple], others: list[tuple]) -> list[tuple[int, int]]:
     available, spans = Counter(digest for digest, _, _ in others), []
     for digest, start, end in leaves:
         if available.get(digest):
