@@ -8,21 +8,24 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from tripmill.commands import batch, dataset_jobs, loading, streams
+from tripmill.commands.declaring import Command
 from tripmill.session import build_session
 
 COMMANDS = (*loading.COMMANDS, *batch.COMMANDS, *streams.COMMANDS, *dataset_jobs.COMMANDS)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand for each of `COMMANDS`."""
-    parser = argparse.ArgumentParser(prog="tripmill", description=__doc__)
+def build_parser(
+    commands: Sequence[Command] = COMMANDS, program: str = "tripmill", description: str = __doc__
+) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of `commands`."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subparsers = parser.add_subparsers(required=True, metavar="JOB")
-    for command in COMMANDS:
+    for command in commands:
         subparser = subparsers.add_parser(
             command.name,
             help=command.summary,
@@ -36,10 +39,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one subcommand and return its exit status."""
-    args = build_parser().parse_args(arguments)
+def run_command(args: argparse.Namespace, settings: Mapping[str, str] | None = None) -> int:
+    """Run a parsed subcommand in the active session, or in a new one with `settings`, and return its exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmill").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(settings={"spark.sql.catalogImplementation": "hive"})
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
     return 1 if args.job(spark, args) is False else 0
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return its exit status."""
+    return run_command(build_parser().parse_args(arguments), {"spark.sql.catalogImplementation": "hive"})
