@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh32_intdigest
 
+from tripmill.llm.arrays import mix
 from tripmill.llm.documents import map_texts
 
 DIGEST_BYTES = 16
@@ -39,6 +39,8 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 DIFFERENCE = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
 _PARAGRAPH = re.compile(r"[^\n]*\n|[^\n]+")
+# A piece's digest is the sum of its code points, each times the odd factor for its place in the piece.
+_FACTORS = mix(np.arange(1, 1025, dtype=np.uint64)).astype(np.uint32) | 1
 
 
 def merkle_tree(text: Column | str, detailed: bool = False) -> Column:
@@ -92,13 +94,17 @@ def _build(text: str, detailed: bool) -> dict:
 
 def _pieces(text: str) -> bytes:
     """A piece ends with its paragraph, or where a hash of the last three code points is small, in any script."""
+    if not text:
+        return b""
     points = np.frombuffer(f"\n\n{text}".encode("utf-32-le"), "<u4")
     hashes = points[2:] * 0x9E3779B1 + points[1:-1] * 0x85EBCA77 + points[:-2] * 0xC2B2AE3D
     possible = np.flatnonzero(hashes < 2**32 // PIECE_ODDS)
     last = points[2:] == ord("\n")
-    last[possible[np.diff(possible, prepend=-1) >= MIN_PIECE]] = last[-1:] = True
-    ends = (np.flatnonzero(last) + 1).tolist()
-    digests = [xxh32_intdigest(text[start:end].encode()) for start, end in pairwise([0, *ends])]
+    last[possible[possible - np.concatenate(([-1], possible[:-1])) >= MIN_PIECE]] = last[-1] = True
+    ends = last.nonzero()[0] + 1
+    starts = np.concatenate(([0], ends[:-1]))
+    places = np.arange(len(text)) - starts.repeat(ends - starts)
+    digests = np.add.reduceat(points[2:] * _FACTORS.take(places & len(_FACTORS) - 1), starts, dtype=np.uint32)
     return np.array([ends, digests], "<u4").T.tobytes()
 
 
@@ -120,7 +126,7 @@ def _difference(old: dict | None, new: dict | None) -> dict | None:
     removed, added = _unmatched_spans(old_leaves, new_leaves), _unmatched_spans(new_leaves, old_leaves)
     if removed and added and old["pieces"] and new["pieces"]:
         old_pieces, new_pieces = _pieces_within(old, removed), _pieces_within(new, added)
-        removed, added = _unmatched_spans(old_pieces, new_pieces), _unmatched_spans(new_pieces, old_pieces)
+        removed, added = _unmatched_pieces(*old_pieces, new_pieces[0]), _unmatched_pieces(*new_pieces, old_pieces[0])
     total = sum(sum(section["lengths"]) for section in old["sections"] + new["sections"])
     edited = sum(end - start for start, end in removed + added)
     return {"likeness": 1 - edited / total, "removed": removed, "added": added}
@@ -139,14 +145,25 @@ def _changed_branches(tree: dict, other: dict) -> Iterator[tuple[bytes, int, int
             start += length
 
 
-def _pieces_within(tree: dict, spans: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """The digest, start and end of each piece in these spans of whole paragraphs."""
+def _pieces_within(tree: dict, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digests, starts and ends of the pieces in these spans of whole paragraphs."""
     ends, digests = np.frombuffer(tree["pieces"], "<u4").reshape(-1, 2).T
-    inside = np.searchsorted(np.ravel(spans), ends) % 2 == 1
-    return list(zip(*(column[inside].tolist() for column in (digests, np.append(0, ends[:-1]), ends))))
+    inside = np.array(spans).ravel().searchsorted(ends) & 1 == 1
+    return digests[inside], np.concatenate(([0], ends[:-1]))[inside], ends[inside]
 
 
-def _unmatched_spans(leaves: list[tuple], others: list[tuple]) -> list[tuple[int, int]]:
+def _unmatched_pieces(digests: np.ndarray, starts: np.ndarray, ends: np.ndarray, others: np.ndarray) -> list[tuple]:
+    """As `_unmatched_spans`, on arrays, because a text has many times more pieces than paragraphs."""
+    order, others = digests.argsort(kind="stable"), np.sort(others)
+    ascending = digests[order]
+    partners = others.searchsorted(ascending) + np.arange(len(order)) - ascending.searchsorted(ascending)
+    left = np.sort(order[(partners >= len(others)) | (others.take(partners, mode="clip") != ascending)])
+    starts, ends = starts[left], ends[left]
+    gaps = starts[1:] != ends[:-1]
+    return list(zip(starts[:1].tolist() + starts[1:][gaps].tolist(), ends[:-1][gaps].tolist() + ends[-1:].tolist()))
+
+
+def _unmatched_spans(leaves: list[tuple[bytes, int, int]], others: list[tuple[bytes, int, int]]) -> list[tuple]:
     available, spans = Counter(digest for digest, _, _ in others), []
     for digest, start, end in leaves:
         if available.get(digest):
