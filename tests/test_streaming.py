@@ -26,6 +26,7 @@ from tests.builders import (
     write_parquet,
 )
 from tests.comparing import assert_matches_sql, rows_of, values_of
+from tripmill.cli import main
 from tripmill.plans.dimensions import zone_dimension
 from tripmill.plans.mart import zone_revenue
 from tripmill.plans.trips import distinct_trips
@@ -259,6 +260,34 @@ def test_what_is_late_does_not_depend_on_batch_cuts(spark, namespace, topic, arr
     assert rows_of(spark.table(rejects), "payload", "reason") == late
 
 
+@pytest.mark.parametrize("closed_only", [False, True], ids=["upserted", "closed only"])
+def test_a_clock_far_ahead_closes_no_window(spark, namespace, topic, arrive, rejects, run, closed_only):
+    run, name = replace(run, max_lead=timedelta(days=1)), f"{namespace}.revenue"
+    for times in ([f"{DAY} 10:00", "2071-01-01"], [f"{DAY} 10:30", "2025-11-02"]):
+        arrive(*map(ride, times))
+        if closed_only:
+            HOURLY_REVENUE.emit_closed(topic, name, rejects, run).wait()
+        else:
+            HOURLY_REVENUE.upsert(topic, results_table(spark, name), rejects, run).wait()
+    assert hours(spark.table(name)) == ([(10, 2)] if closed_only else [(10, 2), (0, 1)])
+    assert rows_of(spark.table(rejects), "payload", "reason") == [(ride("2071-01-01"), "future")]
+
+
+def test_the_lead_of_a_clock_is_judged_at_its_exact_bound(spark):
+    payloads = [ride(f"{DAY} 01:00:00"), ride(f"{DAY} 01:00:00.001"), "ping"]
+    messages = [(number, at(DAY), payload) for number, payload in enumerate(payloads)] + [(3, None, ride("2071-01-01"))]
+    decoded = RIDES.decode_events(frame(spark, MESSAGE_COLUMNS, messages), timedelta(hours=1))
+    assert rows_of(decoded, "message_id", "reason") == [(0, None), (1, "future"), (2, "not_object"), (3, None)]
+
+
+def test_the_session_command_sets_a_future_ride_aside(spark, namespace, topic, arrive, run):
+    arrive(green_ride(f"{DAY} 10:00:00"), green_ride("2071-01-01 00:00:00"))
+    places = ["--topic", topic.path, "--table", f"{namespace}.sessions", "--checkpoint", run.checkpoint]
+    assert main(["stream-sessions", *places, "--max-lead-hours", "24"]) == 0
+    assert values_of(spark.table(f"{namespace}.sessions"), "num_trips") == [1]
+    assert values_of(spark.table(f"{namespace}.sessions_rejected"), "reason") == ["future"]
+
+
 def test_a_live_job_saves_progress_every_ten_seconds(namespace, tmp_path, topic, rejects, monkeypatch):
     triggers, trigger = [], DataStreamWriter.trigger
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,7 @@ PROGRESS = (
 STATE = Option("--state-partitions", "partitions of the window state, by default the session's", type=int)
 START = Option("--start", "position of a first run", choices=("earliest", "latest"), default="earliest")
 CONSUMER = (*TOPIC, TABLE, *PROGRESS, START, STATE)
+LEAD = Option("--max-lead-hours", "set aside rides whose time lies further than this after their arrival", type=float)
 
 
 @command(DATA, TAXI_SERVICE, *TOPIC, Option("--set-aside", "table for rows that cannot be encoded", required=True))
@@ -59,6 +61,7 @@ def stream_rides(spark: SparkSession, args: Namespace) -> None:
 @command(
     Option("windows", "what to compute", choices=WINDOW_JOBS),
     *CONSUMER,
+    LEAD,
     JDBC_URL,
     JDBC_BATCH,
     Option("--closed-only", "append each window once, when it closes", action="store_true"),
@@ -70,16 +73,16 @@ def stream_windows(spark: SparkSession, args: Namespace) -> None:
         start, target = job.emit_closed, in_database or args.table
     else:
         start, target = job.upsert, in_database or results_table(spark, args.table)
-    start(_topic(spark, args), target, _rejects_table(args), _run(args)).wait()
+    start(_topic(spark, args), target, _rejects_table(args), _run(args, args.max_lead_hours)).wait()
 
 
-@command(*CONSUMER, JDBC_URL, JDBC_BATCH)
+@command(*CONSUMER, LEAD, JDBC_URL, JDBC_BATCH)
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of pickup sessions from the green topic."""
     tables, in_database = SessionTables.named(spark, args.table), database_table(spark, args)
     if in_database:
         tables = tables.with_sessions_in(in_database)
-    keep_pickup_sessions(_topic(spark, args), tables, _rejects_table(args), _run(args)).wait()
+    keep_pickup_sessions(_topic(spark, args), tables, _rejects_table(args), _run(args, args.max_lead_hours)).wait()
 
 
 @command(DATA, *CONSUMER, JDBC_URL, JDBC_BATCH)
@@ -112,9 +115,10 @@ def _rejects_table(args: Namespace) -> str:
     return f"{args.table}_rejected"
 
 
-def _run(args: Namespace) -> Run:
+def _run(args: Namespace, lead_hours: float | None = None) -> Run:
+    max_lead = None if lead_hours is None else timedelta(hours=lead_hours)
     sizes = {"state_partitions": args.state_partitions, "batch_bytes": args.batch_bytes}
-    return Run(args.checkpoint, args.live, args.start, **sizes)
+    return Run(args.checkpoint, args.live, args.start, max_lead=max_lead, **sizes)
 
 
 COMMANDS = (publish, stream_rides, stream_windows, stream_sessions, stream_boroughs, stream_mart)

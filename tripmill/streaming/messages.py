@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -56,10 +57,16 @@ class MessageFormat:
         """
         return self.with_fields(messages).withColumn("reason", self._reason(exact_keys, needs_time=False))
 
-    def decode_events(self, messages: DataFrame) -> DataFrame:
-        """Decode leniently and add `event_millis`. A message without one is rejected as 'no_event_time'."""
+    def decode_events(self, messages: DataFrame, max_lead: timedelta | None = None) -> DataFrame:
+        """Decode leniently and add `event_millis`. A message without one is rejected as 'no_event_time'.
+
+        One whose event time lies more than `max_lead` after a known arrival time is rejected as 'future'.
+        """
         event_millis = self._event_millis(F.col(self.time_field.lower()))
         reason = self._reason(exact_keys=False, needs_time=True)
+        if max_lead is not None:
+            latest = to_epoch_millis(F.col("appended_at") + F.lit(max_lead))
+            reason = F.coalesce(reason, F.when(event_millis > latest, "future"))
         return self.with_fields(messages).withColumns({"event_millis": event_millis, "reason": reason})
 
     @property

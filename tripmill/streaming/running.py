@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -30,6 +31,9 @@ class Run:
 
     Window state is spread over `state_partitions`, by default the session's shuffle partitions; a job's first
     start fixes that. Every batch saves a file per partition, so a live job with little state does well with few.
+
+    One ride with a clock years ahead would close every window for good. Given a `max_lead`, a job with windows
+    sets aside the rides whose time lies further than that after their arrival, before they can close any.
     """
 
     checkpoint: str
@@ -38,6 +42,7 @@ class Run:
     interval: str = "10 seconds"
     state_partitions: int | None = None
     batch_bytes: int = 64 << 30
+    max_lead: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.start not in ("earliest", "latest"):

@@ -33,7 +33,7 @@ def consume_events(
     """
 
     def outputs(messages: DataFrame) -> Outputs:
-        decoded = message_format.decode_events(messages)
+        decoded = message_format.decode_events(messages, run.max_lead)
         rejects = per_batch(rejected(decoded), appender(rejected(decoded), rejects_table, run))
         return {"results": output_of(accepted(decoded)), "rejects": rejects}
 
@@ -71,7 +71,7 @@ class WindowJob:
         still_open = OpenWindows(f"{run.checkpoint}/open-windows", self.windows_of, self.keys, self.length)
 
         def outputs(messages: DataFrame) -> Outputs:
-            decoded = self.message_format.decode_events(messages)
+            decoded = self.message_format.decode_events(messages, run.max_lead)
             emit = appender(self.windows_of(accepted(decoded)), target, run)
             keep_rejects = appender(rejected(decoded), rejects_table, run)
 
