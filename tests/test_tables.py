@@ -239,6 +239,19 @@ def database(spark):
     return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
 
 
+def test_a_database_table_is_read_in_even_parts_despite_stray_values(spark, database, timed):
+    moments = ["2008-01-01", *(f"2024-03-{day:02} 02:30" for day in range(1, 19)), "2071-01-01"]
+    rows = timed((None, None, None), *((moment, number**4, "") for number, moment in enumerate(moments)))
+    table = DatabaseTable(Database(spark, database.url, connections=4), "trips", time_column="moment")
+    table.append(rows.limit(0))
+    assert table.read().isEmpty()
+    table.append(rows)
+    for back in (table.read(), table.database.read("trips", rows.columns[1])):
+        assert rows_of(back) == rows_of(rows)
+        parts = back.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+        assert values_of(parts, "count") == [5, 5, 5, 6]
+
+
 def test_database_round_trip_keeps_nulls_repeats_and_times(database, timed):
     rows = timed(("2024-03-10 02:30", 1, "é"), ("2024-03-10 02:30", 1, "é"), (None, None, None), ("2071-01-01", 2, ""))
     DatabaseTable(database, "trips", batch_rows=3).append(rows)
