@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -45,6 +46,18 @@ def test_a_saved_model_scores_documents(run):
     assert (found[20], found[21]) == ("aa", "bb")
 
 
+def test_a_toxicity_model_is_fitted_to_labels_and_applied(run, tmp_path):
+    pq.write_table(pa.table({"doc_id": [*range(12), 22], "toxic": [0] * 12 + [1]}), tmp_path / "labels")
+    model = run("fit-toxicity", "raw", "--labels", f"{tmp_path}/labels")
+    scores = by_id(run("score", "raw", "--model", model), "score")
+    assert scores.pop(22) > max(scores.values()) and len(scores) == 14
+
+
+def test_a_fluency_model_is_fitted_and_applied(run):
+    scores = by_id(run("score", "raw", "--model", run("fit-fluency", "raw", "--max-depth", "2")), "score")
+    assert len(scores) == 15 and scores[0] == scores[20] and scores[21] < scores[1] < 0
+
+
 def test_scans_store_a_row_per_document_and_replace_nothing(run):
     assert [doc_id for doc_id, secrets in by_id(run("find-secrets", "raw"), "secrets").items() if secrets] == [22]
     trees = by_id(run("fingerprint", "raw", "--detailed"), "tree")
