@@ -81,3 +81,11 @@ def test_held_out_accuracy_on_the_sample(spark, small_data):
     found = document_languages(spark, small_data).where("held_out").toPandas()
     labelled = found.merge(pq.read_table(f"{small_data}/documents.parquet").to_pandas())
     assert (labelled.lang_pred == labelled.lang).mean() >= 0.97
+
+
+def test_a_language_that_is_nearly_all_copies_is_still_learned(spark):
+    chance = random.Random(0)
+    varied = [(number, sentence("aa", 60, chance), "aa") for number in range(8)]
+    copied = [(number, sentence("bb", 60, chance), "bb") for number in (8, 9)]
+    tagger = LanguageTagger.fit(documents(spark, varied + copied * 3000), texts_per_language=4)
+    assert [row.lang for row in tagger.predict(documents(spark, varied + copied)).collect()] == ["aa"] * 8 + ["bb"] * 2

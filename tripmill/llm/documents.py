@@ -57,7 +57,8 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 def sample_per_label(examples: DataFrame, totals: dict, size: int) -> DataFrame:
     """At most `size` distinct rows for each `label`, chosen by hash and numbered from 1 in `place`.
 
-    `totals` has the number of rows per label. It lets the scan drop all but about twice the rows needed.
+    `totals` has about the number of distinct rows per label. It lets the scan drop all but about twice the rows
+    needed. Copies share their hash, so counting them too could leave a label without any row.
     """
     luck = F.xxhash64(*examples.columns) / 2.0**64 + 0.5
     shares = F.create_map(*(F.lit(part) for label, total in totals.items() for part in (label, 2 * size / total)))

@@ -53,7 +53,7 @@ class LanguageTagger:
         """
         labelled = docs.select(F.col("lang").cast("string").alias("label"), whole_text().alias("text"))
         labelled = labelled.where("label IS NOT NULL")
-        totals = dict(labelled.groupBy("label").count().limit(max_languages + 1).collect())
+        totals = dict(labelled.groupBy("label").agg(F.approx_count_distinct("text")).take(max_languages + 1))
         if len(totals) > max_languages:
             raise ValueError(f"there are more than {max_languages} languages")
         before = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("place")) - F.length("text")
