@@ -9,7 +9,7 @@ from tests.conftest import sample_folder
 from tests.llm.corpora import documents, in_order, odd_rows
 from tripmill.llm.lexicon_trie import LexiconTrie, Term
 from tripmill.llm.queries import TOXIC_FROM, toxicity_scores
-from tripmill.llm.toxicity import ToxicityModel
+from tripmill.llm.toxicity import ToxicityModel, window_score
 from tripmill.llm.words import letter_words
 
 
@@ -89,3 +89,20 @@ def test_held_out_accuracy_on_the_sample(spark):
     scores = toxicity_scores(spark, data_dir).where("held_out").toPandas()
     labelled = scores.merge(pq.read_table(f"{data_dir}/labels.parquet").to_pandas())
     assert (labelled.predicted == labelled.toxic).mean() >= 0.98
+
+
+def test_a_label_repeated_thousands_of_times_counts_once(spark):
+    # The abuse is made up for the test.
+    rows = [(number, "you stupid idiot" if number % 2 else "a calm and kind remark") for number in range(12)]
+    labels = [(number, number % 2) for number in range(12)]
+    once, often = (
+        ToxicityModel().fit(documents(spark, rows), spark.createDataFrame(given, "doc_id long, toxic int"), per_class=6)
+        for given in (labels, labels + [(1, 1)] * 5000)
+    )
+    assert often == once != ToxicityModel()
+
+
+def test_a_very_long_run_of_opening_marks_is_read_in_one_pass():
+    marks = "«" * 300_000
+    assert window_score(marks + "\n", "idiot", "»") == 1
+    assert window_score(marks, "idiot", "»") == window_score("«", "idiot", "»") < 1

@@ -54,7 +54,8 @@ ASSESSMENT = pa.struct(
 )
 _DISGUISES = "0123456789*@$!"
 _WINDOW_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_OPEN_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![\w.,!?])["'](?=\S))(?:[^"'”»’\n]|(?<=\w)['’](?=\w))*\Z""")
+# A match starts at the last opening mark and runs over no other, so a search takes linear time.
+_OPEN_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![\w.,!?])["'](?=\S))(?:[^"'“„«‘”»’\n]|(?<=\w)['’](?=\w))*\Z""")
 _CLOSING_QUOTE = re.compile(r"""(?:[^"'“”«»’\n]|['’](?=\w))*(?:»|(?<!\s)["'“”’](?!\w))""")
 
 
@@ -89,7 +90,7 @@ class ToxicityModel:
         At most `max_terms` terms and as many harmless words are added. Without both classes nothing changes.
         """
         known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").selectExpr("doc_id", "int(toxic) AS label")
-        totals = dict(known.groupBy("label").count().collect())
+        totals = dict(known.groupBy("label").agg(F.count_distinct("doc_id")).collect())
         chosen = F.broadcast(sample_per_label(known, totals, per_class))
         by_id = texts_of(docs).join(chosen, "doc_id").groupBy("doc_id")
         examples = materialize(by_id.agg(F.max("text").alias("text"), F.max("label").alias("label")))
