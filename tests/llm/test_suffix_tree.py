@@ -5,12 +5,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, in_order, odd_rows, sql_rows, words_of
 from tripmill.llm import documents as blocks
 from tripmill.llm import shards
 from tripmill.llm.duckdb_sql import ADD_ONE_UNIGRAM_SCORES
+from tripmill.llm.model_store import load_model, save_model
 from tripmill.llm.queries import suffix_tree_scores
 from tripmill.llm.suffix_tree import WEIGHT_CHOICES, SuffixTree
 
@@ -18,14 +20,14 @@ END = " "
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth, min_share):
+    def __init__(self, texts, max_depth):
         self.max_depth, self.followers, self.weights = max_depth, defaultdict(Counter), {}
         for context, token in (event for text in texts for event in self.events(text)):
             for start in range(len(context) + 1):
                 self.followers[context[start:]][token] += 1
         self.totals = {context: seen.total() for context, seen in self.followers.items()}
         for context in sorted(self.followers, key=len):
-            if context and self.totals[context] >= max(5, min_share * self.totals[()]):
+            if context and self.totals[context] >= 5:
                 gain, weight = max((self.gain(context, weight), weight) for weight in WEIGHT_CHOICES)
                 if gain >= 3:
                     self.weights[context] = weight
@@ -66,22 +68,38 @@ def phrases(seed):
     return " ".join(chance.choice([*parts, f"w{chance.randrange(300)}"]) for _ in range(chance.randrange(40)))
 
 
-def test_scores_equal_those_of_a_plain_tree_over_many_blocks_and_shards(spark, monkeypatch):
+def retained_contexts(tree):
+    cells = tree.counts.where(f"shard >= {tree.contexts.shards}").toArrow()["body"].combine_chunks()
+    return np.count_nonzero(tree.contexts.weights) + len(set(shards.unpack(cells, 4)[0][:, 0]))
+
+
+@pytest.mark.parametrize("min_share", [1e-5, 0.002, 0.9])
+def test_scores_equal_those_of_a_plain_tree_over_many_blocks_and_shards(spark, monkeypatch, min_share):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 5000)
     monkeypatch.setattr(shards, "SHARD_BYTES", 9000)
     training = [(number, phrases(number)) for number in range(200)] + [(None, None), (1, phrases(1))]
     scored = training[:30] + [(number, phrases(number)) for number in range(500, 530)] + odd_rows()
-    plain = PlainTree([text for _, text in training], max_depth=4, min_share=0.002)
+    plain = PlainTree([text for _, text in training], max_depth=4)
     assert max(map(len, plain.weights)) >= 3 and ("top", "of", "the") in plain.weights
 
-    tree = SuffixTree.fit(documents(spark, training), min_share=0.002)
-    assert np.count_nonzero(tree.contexts.weights) == len(plain.weights) < len(tree.contexts.keys) / 2
+    tree = SuffixTree.fit(documents(spark, training), min_share=min_share)
+    assert retained_contexts(tree) == len(plain.weights) < sum(total >= 5 for total in plain.totals.values()) / 2
     found = rows_of(tree.score(documents(spark, scored).repartition(3)))
     expected = in_order((doc_id, *plain.scores(text)) for doc_id, text in scored)
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     np.testing.assert_allclose([row[4:] for row in found], [row[4:] for row in expected], rtol=1e-6)
 
 
+def test_a_rare_phrase_is_learned_however_small_its_share(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(shards, "SHARD_BYTES", 9000)
+    texts = [phrases(number) for number in range(100)] + ["once in a blue moon"] * 5
+    save_model(spark, SuffixTree.fit(documents(spark, list(enumerate(texts))), min_share=0.01), f"{tmp_path}/tree")
+    found = rows_of(load_model(spark, f"{tmp_path}/tree").score(documents(spark, list(enumerate(texts * 3)))))
+    plain = PlainTree(texts, max_depth=4)
+    assert ("blue",) in plain.weights
+    np.testing.assert_allclose([row[1:] for row in found], [plain.scores(text) for text in texts * 3], rtol=1e-6)
+
+
 def test_without_training_rows_every_token_is_unknown(spark):
     tree = SuffixTree.fit(documents(spark, []))
     assert rows_of(tree.score(documents(spark, [(1, "a b"), (2, None)]))) == [(1, 3, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]

@@ -83,6 +83,7 @@ def _node_table(contexts: Contexts) -> pa.Table:
             "keys": contexts.keys.view(np.int64),
             **{name: getattr(contexts, name) for name in _NODE_COLUMNS},
             "shards": np.full(size, contexts.shards),
+            "max_depth": np.full(size, contexts.max_depth),
             "vocabulary_size": np.full(size, contexts.vocabulary_size),
         }
     )
@@ -93,5 +94,7 @@ def _contexts(nodes: pa.Table) -> Contexts:
         keys=nodes["keys"].to_numpy().view(np.uint64),
         **{name: nodes[name].to_numpy() for name in _NODE_COLUMNS},
         shards=nodes["shards"][0].as_py(),
+        # A tree that was saved without its depth has no branches.
+        max_depth=nodes["max_depth"][0].as_py() if "max_depth" in nodes.column_names else nodes["depths"][-1].as_py(),
         vocabulary_size=nodes["vocabulary_size"][0].as_py(),
     )

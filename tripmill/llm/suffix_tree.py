@@ -1,9 +1,9 @@
 """A word-level language model in the form of a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 A node is a context: the words before a token. Its parent is that context without its oldest word, and the root is
-the empty one. Only contexts with a least share of all tokens are considered, which bounds the number of nodes
-whatever the corpus, so the tree's shape is broadcast. The counts of the words that follow each context grow with
-the corpus and stay in shards.
+the empty one. The contexts with a least share of all tokens are few whatever the corpus. They make the trunk, whose
+shape is broadcast, and the counts of the words that follow them are spread over shards. Every other context lies in a
+branch, which begins one word beyond the trunk. A branch is rare, so one shard can count, test and keep all of it.
 """
 
 from __future__ import annotations
@@ -31,14 +31,19 @@ WEIGHT_CHOICES = (0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99)
 # Shards answer with log10 ratios in steps of this size.
 _PRECISION = 1e-7
 _COUNTS = "shard bigint, body binary"
+# This bit is set in the name of every context in a branch, and in no number of a node of the trunk.
+_IN_BRANCH = 1 << HASH_BITS - 1
+# The 64-bit words of the filter that spares needless questions to branches: so many a shard, and at most.
+_FILTER_WORDS, _MOST_FILTER_WORDS = 1 << 13, 1 << 22
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """The nodes of a tree in order of depth, the root first.
+    """The nodes of a tree's trunk in order of depth, the root first.
 
     `keys` are hashes of the contexts, `totals` count their occurrences, and `weights` say how far a node trusts
-    its own counts. A weight of 0 marks a context that failed the divergence test.
+    its own counts. A weight of 0 marks a context that failed the divergence test. The trunk's counts fill so many
+    `shards`, and the branches, which end at `max_depth`, as many again.
     """
 
     keys: np.ndarray
@@ -47,6 +52,7 @@ class Contexts:
     totals: np.ndarray
     weights: np.ndarray
     shards: int
+    max_depth: int
     vocabulary_size: int = 0
 
     def walk(self, tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
@@ -81,6 +87,29 @@ class Contexts:
 
         return in_pieces(shards, symbols, nodes)
 
+    def leave_trunk(self, symbols: np.ndarray, levels: list, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of a `walk` whose context goes on into a branch, and an event for each.
+
+        An event is a row of the token's symbol, its deepest node, and the symbols of the words before that node's,
+        the latest first. Those beyond `max_depth` or the start of the text are 0.
+        """
+        nodes = np.zeros(len(symbols), np.int64)
+        for at, found in levels:
+            nodes[at] = found
+        reach = np.minimum(ranges(np.ones(len(offsets) - 1, np.int64), np.diff(offsets)), self.max_depth)
+        at = np.flatnonzero(self.depths.take(nodes) < reach)
+        nodes, reach = nodes.take(at), reach.take(at)
+        events, depths = np.empty((len(at), self.max_depth + 2), np.uint64), self.depths.take(nodes)
+        events[:, 0], events[:, 1] = symbols.take(at), nodes
+        for step in range(1, self.max_depth + 1):
+            events[:, step + 1] = symbols.take(at - depths - step, mode="wrap") * (depths + step <= reach)
+        return at, events
+
+    def branch_shard_of(self, events: np.ndarray) -> np.ndarray:
+        """All events of a branch share a shard."""
+        keys = _extended(self.keys[events[:, 1]], events[:, 2])
+        return (self.shards + ((keys >> 32) * self.shards >> 32)).astype(np.min_scalar_type(2 * self.shards))
+
     def root_probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The add-one estimate for words with these counts, with one more count for all unknown words."""
         return (counts + 1.0 - left_out) / (self.totals[0] + self.vocabulary_size + 1 - left_out)
@@ -135,11 +164,13 @@ class SuffixTree:
     ) -> SuffixTree:
         """Learn from every token of every `text`. Repeated rows count each time; no rows give a bare root.
 
-        A context of up to `max_depth` words is tested if it occurs `min_count` times and before `min_share` of all
-        tokens, so at most `2 * max_depth / min_share` contexts are ever collected. The test is the context's count
+        Every context of up to `max_depth` words that occurs `min_count` times is tested. The test is its count
         times the Kullback-Leibler divergence of its smoothed next-word distribution from its parent's, which must
         reach `min_gain` nats. Both are estimated leaving one occurrence out, as otherwise every rare word would
         look like evidence. Smoothing interpolates with the parent, by the weight with the greatest such gain.
+
+        `min_share` decides only where a context is kept. At most `2 * max_depth / min_share` are collected for the
+        trunk, and a branch that is tested has less than `min_share` of all tokens.
         """
         if max_depth < 1 or min_count < 2 or min_share <= 0:
             raise ValueError("a suffix tree needs max_depth >= 1, min_count >= 2 and min_share > 0")
@@ -148,12 +179,15 @@ class SuffixTree:
         with shuffles_released(docs.sparkSession):
             counts = checkpoint(_count_followers(texts, contexts))
         contexts = _with_totals(contexts, counts)
-        tested = contexts.totals >= max(min_count, min_share * contexts.totals[0])
+        tested = contexts.totals >= min_count
         for depth in range(1, contexts.depths[tested].max(initial=0) + 1):
             gains = _gains(contexts, counts, tested & (contexts.depths == depth))
             chosen = np.array(WEIGHT_CHOICES)[gains.argmax(axis=1)]
             contexts = replace(contexts, weights=np.where(gains.max(axis=1) >= min_gain, chosen, contexts.weights))
-        return cls(contexts, counts)
+        with shuffles_released(docs.sparkSession):
+            events = checkpoint(_branch_events(texts, contexts, min_count))
+            branches = checkpoint(_test_branches(events, contexts, counts, min_gain))
+        return cls(contexts, counts.unionByName(branches))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`. A null or empty text is one end token, and long texts are scored whole.
@@ -163,9 +197,12 @@ class SuffixTree:
         `n_tokens` occur among the `train_tokens`.
         """
         contexts, texts = self.contexts, texts_of(docs)
-        size, shards = len(contexts.keys), contexts.shards
+        shards, retained = 2 * contexts.shards, _branch_filter(contexts, self.counts)
         # A corpus larger than the training one asks several copies of each shard, so that groups stay small.
-        copies = math.ceil(shard_count(texts) / (1.5 * shards))
+        copies = math.ceil(shard_count(texts) / (1.5 * contexts.shards))
+        # A token owns a seat for the trunk's answer and one for each step into a branch. The seats of one token
+        # stay empty after each text, which tells the texts apart when the answers come back.
+        seats = contexts.max_depth + 1
 
         def ask(block: pa.Array) -> Questions:
             tokens, offsets = _tokens(block)
@@ -173,15 +210,23 @@ class SuffixTree:
             states = np.zeros(len(tokens), np.int64)
             for at, nodes in levels:
                 states[at] = np.where(contexts.weights[nodes] > 0, nodes, states[at])
-            words, word_of = distinct(symbols)
-            pairs, asked = distinct(word_of * size + states)
-            word_of, states = np.divmod(pairs, size)
-            symbols = words[word_of]
-            places = contexts.shard_of(symbols, states).astype(np.min_scalar_type(copies * shards))
-            places += int(tokens.sum()) % copies * shards
-            return Questions(np.column_stack([symbols, states.astype(np.uint64)]), places, owners_of(offsets), asked)
+            first_seats = (np.arange(len(tokens)) + owners_of(offsets)) * seats
+            trunk = _trunk_questions(contexts, symbols, states, first_seats)
+            at, events = contexts.leave_trunk(symbols, levels, offsets)
+            branch = _branch_questions(contexts, events, retained, first_seats[at])
+            places = np.append(trunk.shards, branch.shards).astype(np.min_scalar_type(copies * shards))
+            return Questions(
+                np.concatenate([trunk.keys, branch.keys]),
+                places + int(tokens.sum()) % copies * shards,
+                np.append(trunk.owners, branch.owners),
+                np.append(trunk.asked, branch.asked + len(trunk.keys)),
+            )
 
         def answer(questions: np.ndarray, cells: pa.Array) -> np.ndarray:
+            if not len(questions):
+                return questions
+            if questions[0, 1] & _IN_BRANCH:
+                return _branch_answers(questions, cells)
             shard = _Shard(contexts, cells)
 
             def count_and_ratio(symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
@@ -193,9 +238,17 @@ class SuffixTree:
 
             return in_pieces(count_and_ratio, *questions.view(np.int64).T)
 
-        def gather(rows: pa.Table, owners: np.ndarray, answers: np.ndarray) -> pa.Table:
-            counts, steps = answers[:, 0], np.where(answers[:, 1] & 1, -1.0, 1.0) * (answers[:, 1] >> 1)
-            base = np.bincount(owners, np.log10(contexts.root_probability(counts)))
+        def gather(rows: pa.Table, taken: np.ndarray, answers: np.ndarray) -> pa.Table:
+            places, steps = np.divmod(taken, seats)
+            counts, ratios = answers[steps == 0].T
+            owners, at_root = places[steps == 0] - np.arange(len(counts)), contexts.root_probability(counts)
+            gains, token_of = np.where(ratios & 1, -_PRECISION, _PRECISION) * (ratios >> 1), (steps == 0).cumsum() - 1
+            for step in range(1, seats):
+                found = np.flatnonzero((steps == step) & (answers[:, 1] > 0))
+                totals, choices = np.divmod(answers[found, 1], len(WEIGHT_CHOICES))
+                at, weights, own = token_of[found], np.array(WEIGHT_CHOICES)[choices], answers[found, 0] / totals
+                gains[at] = np.log10(weights * own / at_root[at] + (1 - weights) * 10 ** gains[at])
+            base = np.bincount(owners, np.log10(at_root))
             return pa.table(
                 {
                     "doc_id": rows["doc_id"],
@@ -203,7 +256,7 @@ class SuffixTree:
                     "n_known": np.bincount(owners[counts > 0], minlength=len(rows)),
                     "train_tokens": np.full(len(rows), contexts.totals[0]),
                     "base_score": base,
-                    "score": base + _PRECISION * np.bincount(owners, steps),
+                    "score": base + np.bincount(owners, gains),
                 }
             )
 
@@ -228,7 +281,7 @@ def _index_in(values: np.ndarray, distinct: np.ndarray) -> np.ndarray:
 
 
 def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_count: int) -> Contexts:
-    """All contexts that are frequent enough to be tested, and some that are at least half as frequent.
+    """The trunk: all contexts that reach `min_share` and `min_count`, and some that are at least half as frequent.
 
     A block reports only by how much a context exceeds half of `min_share` there. Summed over the blocks, that
     surplus falls short of the true count by at most half of `min_share` of the corpus, so none is missed.
@@ -261,8 +314,8 @@ def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_c
     found = summed.where((F.col("depth") > 0) & (F.col("surplus") >= least * (1 - 1e-9))).toArrow()
     found = found.sort_by([("depth", "ascending"), ("surplus", "descending"), ("key", "ascending")])
     depths, keys, parents = (np.append(0, found[name].to_numpy()) for name in ("depth", "key", "parent"))
-    nothing = np.zeros(len(keys))
-    return Contexts(keys.view(np.uint64), _index_in(parents, keys), depths, nothing, nothing, shard_count(texts))
+    nothing, shards = np.zeros(len(keys)), shard_count(texts)
+    return Contexts(keys.view(np.uint64), _index_in(parents, keys), depths, nothing, nothing, shards, max_depth)
 
 
 def _count_followers(texts: DataFrame, contexts: Contexts) -> DataFrame:
@@ -329,3 +382,133 @@ def _gains(contexts: Contexts, counts: DataFrame, tested: np.ndarray) -> np.ndar
         return nodes, (seen * np.log1p(weight * excess) for weight in WEIGHT_CHOICES)
 
     return np.where(tested[:, None], _sum_by_node(contexts, counts, measure, len(WEIGHT_CHOICES)), -np.inf)
+
+
+def _branch_steps(contexts: Contexts, events: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each step into the branches from 1, the events that go so far and the names of their contexts there."""
+    at, keys = np.arange(len(events)), contexts.keys[events[:, 1]]
+    for step in range(1, contexts.max_depth + 1):
+        older = events[at, step + 1]
+        going = np.flatnonzero(older)
+        at, keys = at.take(going), _extended(keys.take(going), older.take(going))
+        yield step, at, keys >> 64 - HASH_BITS | _IN_BRANCH
+
+
+def _branch_events(texts: DataFrame, contexts: Contexts, min_count: int) -> DataFrame:
+    """One row per shard of branches, with its packed events, each cut to its longest context of `min_count`."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            tokens, offsets = _tokens(block["text"])
+            _, events = contexts.leave_trunk(*contexts.walk(tokens), offsets)
+            events = events.take(sorting_order(events[:, 0]), axis=0)
+            yield pa.record_batch(list(deal(events, contexts.branch_shard_of(events))), ["shard", "body"])
+
+    def shorten(parts: pa.Table) -> pa.Table:
+        events, _ = unpack(parts["body"].combine_chunks(), contexts.max_depth + 2)
+        for step, at, names in _branch_steps(contexts, events):
+            _, context_of = distinct(names)
+            events[at[np.bincount(context_of)[context_of] < min_count], step + 1 :] = 0
+        kept = np.flatnonzero(events[:, 2])
+        events = events.take(kept[sorting_order(events[kept, 0])], axis=0)
+        return pa.table({"shard": parts["shard"][:1], "body": pack(events, np.array([0, len(events)]))})
+
+    return texts.mapInArrow(send, _COUNTS).groupBy("shard").applyInArrow(shorten, _COUNTS).where("length(body) > 0")
+
+
+def _test_branches(events: DataFrame, contexts: Contexts, counts: DataFrame, min_gain: float) -> DataFrame:
+    """One row per shard of branches, with packed rows of a retained context, a word, its count and the weight's place.
+
+    The events first ask the trunk's `counts` how likely their words are at the nodes where their branches begin.
+    """
+    width = contexts.max_depth + 2
+
+    def ask(cells: pa.Array) -> Questions:
+        events, _ = unpack(cells, width)
+        return _trunk_questions(contexts, events[:, 0], events[:, 1].astype(np.int64), np.arange(len(events)))
+
+    def answer(questions: np.ndarray, cells: pa.Array) -> np.ndarray:
+        shard = _Shard(contexts, cells)
+
+        def probability(symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            words = shard.find(symbols)
+            at_root = contexts.root_probability(shard.word_counts(symbols, words), left_out=1)
+            return shard.probability(words, nodes, at_root, left_out=1)
+
+        # A probability travels as the two halves of its bits.
+        return in_pieces(probability, *questions.view(np.int64).T).view(np.uint32).reshape(-1, 2).astype(np.uint64)
+
+    def test(rows: pa.Table, _: np.ndarray, answers: np.ndarray) -> pa.Table:
+        events, _ = unpack(rows["body"].combine_chunks(), width)
+        chances, shards = answers.astype(np.uint32).ravel().view(np.float64), contexts.branch_shard_of(events)
+        words, word_of = distinct(events[:, 0])
+        retained = []
+        for _, at, names in _branch_steps(contexts, events):
+            names, context_of = distinct(names)
+            pairs, pair_of = distinct(context_of * len(words) + word_of[at])
+            examples = np.empty(len(pairs), np.int64)
+            examples[pair_of] = at
+            nodes, seen = pairs // len(words), np.bincount(pair_of)
+            excess = (seen - 1) / (np.bincount(context_of)[nodes] - 1) / chances[examples] - 1
+            gains = np.array([np.bincount(nodes, seen * np.log1p(weight * excess)) for weight in WEIGHT_CHOICES])
+            choices, passed = gains.argmax(axis=0)[nodes], gains.max(axis=0)[nodes] >= min_gain
+            chances[at] *= (1 + passed * np.array(WEIGHT_CHOICES)[choices] * excess)[pair_of]
+            columns = names[nodes], events[examples, 0], seen, choices, shards[examples]
+            retained.append(np.column_stack([column[passed].astype(np.uint64) for column in columns]))
+        found = np.concatenate(retained)
+        found = found.take(sorting_order(found[:, 0]), axis=0)
+        return pa.table(list(deal(found[:, :-1], found[:, -1])), ["shard", "body"])
+
+    return ask_shards(events.selectExpr("body", "body AS text"), ask, answer, test, _COUNTS, counts)
+
+
+def _branch_filter(contexts: Contexts, counts: DataFrame) -> np.ndarray:
+    """A bit for every retained context of a branch. Another context that shares it costs only a needless question."""
+    retained = np.zeros(min(contexts.shards * _FILTER_WORDS, _MOST_FILTER_WORDS), np.uint64)
+    size = len(retained)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                names = unpack(batch["body"][row : row + 1], 4)[0][:, 0]
+                names = names[run_offsets(names)[:-1]].view(np.int64)
+                yield pa.record_batch([(names >> 6) % size, 1 << (names & 63)], ["word", "bits"])
+
+    marks = counts.where(F.col("shard") >= contexts.shards).mapInArrow(mark, "word bigint, bits bigint")
+    found = marks.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    retained[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return retained
+
+
+def _trunk_questions(contexts: Contexts, symbols: np.ndarray, nodes: np.ndarray, owners: np.ndarray) -> Questions:
+    """The distinct pairs of a symbol and a node."""
+    words, word_of = distinct(symbols)
+    pairs, asked = distinct(word_of * len(contexts.keys) + nodes)
+    word_of, nodes = np.divmod(pairs, len(contexts.keys))
+    keys = np.column_stack([words[word_of], nodes.astype(np.uint64)])
+    return Questions(keys, contexts.shard_of(words[word_of], nodes), owners, asked)
+
+
+def _branch_questions(contexts: Contexts, events: np.ndarray, retained: np.ndarray, seats: np.ndarray) -> Questions:
+    """The distinct pairs of a symbol and a context that may be `retained`. Each step owns the next of the `seats`."""
+    found = []
+    for step, at, names in _branch_steps(contexts, events):
+        likely = np.flatnonzero(retained[(names >> 6) % len(retained)] >> (names & 63) & 1)
+        found.append((at[likely], names[likely], seats[at[likely]] + step))
+    at, names, owners = map(np.concatenate, zip(*found))
+    pairs, asked = distinct(distinct(events[at, 0])[1] * len(names) + distinct(names)[1])
+    examples = np.empty(len(pairs), np.int64)
+    examples[asked] = np.arange(len(asked))
+    events = events[at[examples]]
+    return Questions(np.column_stack([events[:, 0], names[examples]]), contexts.branch_shard_of(events), owners, asked)
+
+
+def _branch_answers(questions: np.ndarray, cells: pa.Array) -> np.ndarray:
+    """Each word's count after its context, and that context's total and weight in one number; 0 if not retained."""
+    names, symbols, counts, choices = np.ascontiguousarray(unpack(cells, 4)[0].T)
+    asked_symbols, asked_names = np.ascontiguousarray(questions.T)
+    starts, none = run_offsets(names)[:-1], np.uint64(0)
+    about = np.add.reduceat(counts, starts) * len(WEIGHT_CHOICES) + choices[starts]
+    rows = _index_in(mix(asked_names) + asked_symbols, mix(names) + symbols)
+    nodes = _index_in(asked_names, names[starts])
+    return np.column_stack([np.append(counts, none)[rows], np.append(about, none)[nodes]])
