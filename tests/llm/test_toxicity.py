@@ -78,6 +78,23 @@ def test_labels_teach_new_stems_and_harmless_lookalikes(spark):
     assert rows_of(model.score(docs).where(f"score >= {TOXIC_FROM}"), "doc_id") == [(n,) for n in range(0, 200, 5)]
 
 
+def test_a_long_learned_stem_is_found_misspelled_and_its_lookalikes_are_not(spark):
+    # The abusive stem and its misspellings are made up for the test.
+    chance, lookalikes = random.Random(2), ["workulate", "workulous", "forkulate"]
+    plain = ["".join(chance.choices("aeioubdfg", k=5)) for _ in range(300)]
+
+    def text(toxic):
+        abuse = [f"zorkul{chance.choice(plain)}" for _ in range(3 * toxic)]
+        return " ".join(chance.choices(plain, k=60) + lookalikes + abuse)
+
+    docs = documents(spark, [(number, text(number % 5 == 0)) for number in range(150)])
+    model = ToxicityModel().fit(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"), max_terms=1)
+    assert model.terms[-1] == Term("zorkul", 1, stem=True)
+    words = ["zorkulade", "z0rkulade", "zrkulade", "zorrkulade", "z0rk*lade", *lookalikes]
+    found = model.score(documents(spark, list(enumerate(words)))).orderBy("doc_id").collect()
+    assert [[hit.edits for hit in row.hits] for row in found] == [[0], [1], [1], [1], [], [], [], []]
+
+
 def test_no_labels_leave_the_model_as_it_is(spark):
     nothing = documents(spark, [])
     assert ToxicityModel().fit(nothing, nothing.selectExpr("doc_id", "0 AS toxic")) == ToxicityModel()

@@ -42,6 +42,8 @@ DEFAULT_COEFFICIENTS = (-4.0, 2.5, 0.8)
 # A learned term is this much more frequent in toxic texts, in at least so many, and with at least this G statistic.
 MIN_RATE_RATIO, MIN_TOXIC_TEXTS, MIN_EVIDENCE = 10.0, 3, 25.0
 STEM_LENGTHS = range(3, 11)
+# A stem allows one edit from this many letters on. Too many plain words begin within an edit of a shorter one.
+TOLERANT_STEM_LENGTH = 6
 
 _HIT = {"start": pa.int64(), "end": pa.int64(), "word": pa.string(), "term": pa.string(), "edits": pa.int32()}
 ASSESSMENT = pa.struct(
@@ -87,7 +89,8 @@ class ToxicityModel:
         """Adapt this model to `labels` (`doc_id`, `toxic` 0 or 1), from whole texts of at most `per_class` ids each.
 
         Null ids and other labels are ignored. A repeated id counts once, as toxic if any of its labels is.
-        At most `max_terms` terms and as many harmless words are added. Without both classes nothing changes.
+        At most `max_terms` terms are added, and all the harmless lookalikes in those texts. Without both classes
+        nothing changes.
         """
         known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").selectExpr("doc_id", "int(toxic) AS label")
         totals = dict(known.groupBy("label").agg(F.count_distinct("doc_id")).collect())
@@ -98,7 +101,7 @@ class ToxicityModel:
         if len(sampled) < 2:
             return self
         model = replace(self, terms=self.terms + self._learn_terms(examples, max_terms))
-        model = replace(model, harmless=model.harmless | model._learn_harmless(examples, max_terms))
+        model = replace(model, harmless=model.harmless | model._learn_harmless(examples))
         found = model._assessed(examples).select("label", "abuse", "n_words").toArrow()
         label, abuse, n_words = (column.to_numpy() for column in found.columns)
         stands_for = np.array([totals[0] / sampled[0], totals[1] / sampled[1]])[label]
@@ -162,17 +165,23 @@ class ToxicityModel:
                 break
             chosen.append(int(evidence.argmax()))
             unexplained[text_of[term_of == chosen[-1]]] /= 2
-        texts = [candidates["term"][number].as_py() for number in chosen]
-        return tuple(Term(text[:-1], stem=True) if text[-1] == "-" else tolerant_terms([text])[0] for text in texts)
+        return tuple(_learned_term(candidates["term"][number].as_py()) for number in chosen)
 
-    def _learn_harmless(self, examples: DataFrame, max_words: int) -> frozenset[str]:
+    def _learn_harmless(self, examples: DataFrame) -> frozenset[str]:
         """The near misses of terms that toxic examples hold less than three times as often as clean ones."""
         share = examples.agg(F.avg("label")).first()[0]
         near = F.explode(F.expr("array_distinct(filter(hits, hit -> hit.edits > 0).word)")).alias("word")
         counted = self._assessed(examples).select("label", near).groupBy("word")
         words = counted.agg(F.count_if(F.expr("label = 0")).alias("clean"), F.sum("label").alias("toxic"))
         harmless = words.where(F.col("toxic") / share < 3 * F.col("clean") / (1 - share))
-        return frozenset(row.word for row in harmless.orderBy(F.desc("clean"), "word").take(max_words))
+        return frozenset(row.word for row in harmless.select("word").collect())
+
+
+def _learned_term(text: str) -> Term:
+    """The term for a word, or for a stem with a final '-'."""
+    if text[-1] != "-":
+        return tolerant_terms([text])[0]
+    return Term(text[:-1], int(len(text[:-1]) >= TOLERANT_STEM_LENGTH), stem=True)
 
 
 def _candidate_terms(examples: DataFrame, most: int) -> tuple[pa.Table, float]:
