@@ -57,6 +57,20 @@ def test_values_are_graded_and_placeholders_left_alone(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
 
 
+def test_the_cheapest_passwords_are_weak_and_not_placeholders(spark):
+    # These credentials are made up for the test.
+    cases = {
+        "db://app:dragon@host": [("weak", "dragon")],
+        "pwd=letmein": [("weak", "letmein")],
+        "password=admin": [("weak", "admin")],
+        "pwd=password pwd=1111": [("weak", "password"), ("weak", "1111")],
+        "pwd=ChangeMe pwd=None pwd=**** pwd=%s pwd=your_token_here pwd == other pwd: {": [],
+    }
+    found = scan_secrets(documents(spark, list(enumerate(cases)))).collect()
+    for (text, expected), row in zip(cases.items(), found, strict=True):
+        assert [(secret.kind, text[secret.start : secret.end]) for secret in row.secrets] == expected
+
+
 def test_shapes_are_leftmost_per_kind_and_short_matches_are_dropped(spark, tmp_path):
     cases = {
         "é token = \"" + "0a1b2c3d" * 3 + '"': "assign:11:35,hex:11:35",
