@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import plan_of, rows_of
@@ -79,6 +80,21 @@ def test_the_mix_meets_its_targets_word_for_word(spark):
     assert rows_of(mixed(rows[::-1], 3).documents()) == in_order(copies)
 
 
+def test_documents_are_written_as_the_drawn_shards(spark, tmp_path):
+    docs = documents(spark, [(number, "w " * 10, None, "rare" if number < 20 else "usual") for number in range(120)])
+    mix = mix_sources(docs, word_count(), {"rare": 1, "usual": 1}, block_words=16, shard_blocks=20)
+    usage = {row.row_no: row for row in mix.usage().collect()}
+    drawn, holding = defaultdict(list), defaultdict(set)
+    for span in sorted(mix.spans.collect()):
+        holding[span.row_no].add(span.shard)
+        if span.start == 0:
+            drawn[span.shard].append(usage[span.row_no].row.doc_id)
+    mix.documents().write.parquet(str(tmp_path / "mix"))
+    written = [pq.read_table(file)["doc_id"].to_pylist() for file in sorted(tmp_path.glob("mix/*.parquet"))]
+    assert len(written) == 4 and written == list(drawn.values())
+    assert all(row.shards == sorted(holding[number]) for number, row in usage.items())
+
+
 def test_too_many_sources_are_refused(spark):
     with pytest.raises(ValueError, match="sources"):
         mix_sources(documents(spark, [(1, "a", None, "x"), (2, "b", None, "y")]), word_count(), {}, max_sources=1)
@@ -88,3 +104,4 @@ def test_sample_sizes_match_sql(spark, small_data):
     found = rows_of(source_mix(spark, small_data))
     assert [row[:3] for row in found] == sql_rows(DOCUMENT_AND_SOURCE_SIZES, small_data)
     assert sum(row[4] for row in found) == pytest.approx(sum(row[1] for row in found), abs=10)
+    assert {(row[4] > 0, row[5]) for row in found} == {(True, "0"), (False, "")}

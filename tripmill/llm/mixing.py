@@ -34,25 +34,29 @@ class Mix:
 
     `rows` has every input `row` as a struct, with a unique `row_no`, its `size`, and its source's `source_size` and
     `target`. `spans` is the mix itself: at `position` in the block at `slot` of `shard` stand `length` words of
-    `row_no`, from its word `start` on.
+    `row_no`, from its word `start` on, of a copy of which `copy_words` are taken in all. There are `shards` shards.
     """
 
     rows: DataFrame
     spans: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
-        """`rows` with the words `taken` from each, repeats counted."""
-        taken = self.spans.groupBy("row_no").agg(F.sum("length").alias("taken"))
-        return self.rows.join(taken, "row_no", "left").withColumn("taken", F.zeroifnull("taken"))
+        """`rows` with the words `taken` from each, repeats counted, and the ascending `shards` that hold them."""
+        shards = F.sort_array(F.collect_set("shard")).alias("shards")
+        taken = self.spans.groupBy("row_no").agg(F.sum("length").alias("taken"), shards)
+        unused = {"taken": F.zeroifnull("taken"), "shards": F.coalesce("shards", F.array())}
+        return self.rows.join(taken, "row_no", "left").withColumns(unused)
 
     def documents(self) -> DataFrame:
-        """The input rows, each as often as the mix takes it.
+        """The input rows, each as often as the mix takes it, with one partition for each shard, in the drawn order.
 
-        The mix ends within at most one document of each source. That one counts if at least half of it is taken.
+        A copy stands where its first word was drawn. The mix ends within at most one document of each source.
+        That one counts if at least half of it is taken.
         """
-        copies = F.expr("(2 * taken + size) div (2 * size)").cast("int")
-        repeated = self.usage().where("taken > 0").select("row", F.explode(F.array_repeat(F.lit(0), copies)))
-        return repeated.select("row.*")
+        firsts = self.spans.where("start = 0").join(self.rows, "row_no").where("2 * copy_words >= size")
+        dealt = firsts.repartitionById(max(self.shards, 1), F.col("shard").cast("int"))
+        return dealt.sortWithinPartitions("shard", "slot", "position").select("row.*")
 
 
 def mix_sources(
@@ -99,12 +103,14 @@ def mix_sources(
     rows = stored.join(F.broadcast(spark.createDataFrame(list(plan), schema)), F.expr("source <=> name"))
 
     quotas = -(-np.array(words, np.int64) // block_words)
-    draws = _draws(spark, quotas, math.ceil(quotas.sum() / shard_blocks), seed)
+    shards = math.ceil(quotas.sum() / shard_blocks)
+    draws = _draws(spark, quotas, shards, seed)
     # Spark estimates the draws by the few shard numbers that they come from, and would broadcast them all.
     spans = _block_spans(rows, block_words).join(draws.hint("merge"), ["source_no", "block"])
     return Mix(
         rows.select("row_no", "row", "size", "source_size", "target"),
-        spans.select("shard", "slot", "position", "row_no", "start", "length"),
+        spans.select("shard", "slot", "position", "row_no", "start", "length", "copy_words"),
+        shards,
     )
 
 
@@ -200,5 +206,6 @@ def _block_spans(rows: DataFrame, block_words: int) -> DataFrame:
             "row_no",
             "at - first AS start",
             f"least(end, (block + 1) * {block_words}) - at AS length",
+            "end - first AS copy_words",
         )
     )

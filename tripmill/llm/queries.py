@@ -63,10 +63,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of the corpus's own size, with `rotating_weights`, takes of each document."""
+    """How many words a mix of the corpus's own size, with `rotating_weights`, takes of each document.
+
+    `shards` lists the shards that hold those words, with commas between them.
+    """
     sized = read_corpus_table(spark, data_dir).select("doc_id", "source", word_count().alias("words"))
     usage = mix_sources(sized, F.col("words"), rotating_weights).usage()
-    return usage.select("row.doc_id", "size", "source_size", "target", "taken")
+    shards = F.array_join(F.col("shards").cast("array<string>"), ",").alias("shards")
+    return usage.select("row.doc_id", "size", "source_size", "target", "taken", shards)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop or repeat whole documents, up to three times, until the sources' words have `rotating_weights`.
 
-    A null source is a source, and texts without words go.
+    The rows come in shuffled shards, one to a partition. A null source is a source, and texts without words go.
     """
     return mix_sources(docs, word_count(), rotating_weights).documents()
 
