@@ -1,6 +1,7 @@
 """Guess costs against trying every segmentation, and the scan. Every credential here is made up."""
 
 import random
+import re
 from hashlib import sha256
 
 import pytest
@@ -45,9 +46,9 @@ def test_values_are_graded_and_placeholders_left_alone(spark):
         "the password is Summer2019.": [("weak", "Summer2019")],
         "db://app:qwerty1987@db.example.com/": [("weak", "qwerty1987")],
         "Authorization: Bearer Zk3Lq9Xw7Tb2Nv8Rj5": [("strong", "Zk3Lq9Xw7Tb2Nv8Rj5")],
-        "password=changeme": [("assign", "changeme")],
+        "password=changeme": [("assign", "password=changeme")],
         "pwd=xxxx pwd=${DB_PASS} and a password is required": [],
-        "filler " * 40_000 + "apiKey=Zk3Lq9Xw7T": [("assign", "Zk3Lq9Xw7T"), ("strong", "Zk3Lq9Xw7T")],
+        "filler " * 40_000 + "apiKey=Zk3Lq9Xw7T": [("assign", "apiKey=Zk3Lq9Xw7T"), ("strong", "Zk3Lq9Xw7T")],
     }
     rows = [*enumerate(cases), *odd_rows()]
     found = scan_secrets(documents(spark, rows)).collect()
@@ -73,7 +74,7 @@ def test_the_cheapest_passwords_are_weak_and_not_placeholders(spark):
 
 def test_shapes_are_leftmost_per_kind_and_short_matches_are_dropped(spark, tmp_path):
     cases = {
-        "é token = \"" + "0a1b2c3d" * 3 + '"': "assign:11:35,hex:11:35",
+        "é token = \"" + "0a1b2c3d" * 3 + '"': "assign:2:35,hex:11:35",
         "AKIA" + "EXAMPLE0" * 2 + " AKIASHORT " + "f" * 23: "access:0:20",
         "token:token:abcdefg": "",
         "paſſword=abcdefg toKen=abcdefg": "",
@@ -84,3 +85,32 @@ def test_shapes_are_leftmost_per_kind_and_short_matches_are_dropped(spark, tmp_p
     for base, (_, *counts, digest, spans) in zip(cases.values(), found, strict=True):
         assert counts == [base.count(kind) for kind in ("assign", "access", "hex")]
         assert digest == sha256(base.encode()).hexdigest() and spans.startswith(base)
+
+
+def plain_matches(text):
+    """Each shape's whole matches, found with patterns that leave all lengths to a later test."""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    shapes = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    found = [
+        (match.start(), rank, kind, match.end())
+        for rank, (kind, pattern, group, least) in enumerate(shapes)
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    ]
+    return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
+
+
+def test_a_shape_spans_its_whole_match(spark, tmp_path):
+    # These credentials are made up for the test.
+    names = ["PassWord", "passwd", "SECRET", "token", "api_key", "apiKey", "to\u212aen"]
+    values = ["abcde", "Zk3/q9", "AKIA", "AKIA" + "EXAMPLE0" * 2, "0a1b2c3d4e5f", "f" * 23]
+    parts = [*names, *values, *(name + sign for name in names for sign in ("=", '" : "')), *" \t\n\0'=:é😀\ufeff"]
+    chance = random.Random(0)
+    texts = [None, "f" * 23 + "apikey=abcdef", *("".join(chance.choices(parts, k=12)) for _ in range(400))]
+    assert plain_matches(texts[1]) == ["hex:0:24", "assign:23:36"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found, expected = rows_of(secret_spans(spark, str(tmp_path))), [",".join(plain_matches(text)) for text in texts]
+    assert [row[1:4] for row in found] == [tuple(map(base.count, ("assign", "access", "hex"))) for base in expected]
+    for base, (*_, digest, spans) in zip(expected, found, strict=True):
+        assert ",".join(span for span in spans.split(",") if not span.startswith(("weak", "strong"))) == base
+        assert digest == sha256(base.encode()).hexdigest()
