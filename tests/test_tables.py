@@ -1,6 +1,7 @@
 """Catalog tables, incremental changes and database tables, including jobs that stop midway."""
 
 import uuid
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -8,14 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, raw_table, trip, write_parquet
-from tests.comparing import rows_of, values_of
+from tests.comparing import plan_of, rows_of, values_of
+from tripmill.filesystem import glob
 from tripmill.operators.keyed import first_per_key
 from tripmill.plans.database_export import export_trips
-from tripmill.sinks import tables
+from tripmill.sinks import files, tables
 from tripmill.sinks.compaction import compact_table
 from tripmill.sinks.database import Database, DatabaseTable
 from tripmill.sinks.files import write_even_files
 from tripmill.sinks.incremental import UNDATED, IncrementalTable
+from tripmill.workspace import shared_folder
 
 COLUMNS = "moment timestamp_ntz, k int, v string"
 
@@ -133,6 +136,34 @@ def test_even_files_replace_those_of_an_earlier_run(spark, tmp_path):
     assert values_of(spark.read.parquet(str(folder)).groupBy("_metadata.file_path").count(), "count") == [1000] * 4
 
 
+def test_few_even_files_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, overwrite = [], files.overwrite_parquet
+
+    def note_plan(rows, folder):
+        plans.append(plan_of(rows))
+        overwrite(rows, folder)
+
+    monkeypatch.setattr(files, "overwrite_parquet", note_plan)
+    shared = f"{shared_folder(spark)}/tripmill_*"
+    scratch_before = glob(spark, shared)
+    uneven = spark.range(0, 3990, 1, 1).union(spark.range(0, 10, 1, 10)).selectExpr("nullif(id % 7, 0) AS `a.b`")
+    write_even_files(uneven, f"{tmp_path}/out")
+    written = spark.read.parquet(f"{tmp_path}/out")
+    sizes = values_of(written.groupBy("_metadata.file_path").count(), "count")
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 2
+    assert Counter(written.collect()) == Counter(uneven.collect()) and written.columns == ["a.b"]
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert glob(spark, shared) == scratch_before
+
+
+@pytest.mark.parametrize(("count", "wanted", "filled"), [(0, 4, 0), (2, 4, 2), (100, 1, 1), (100, 20, 20)])
+def test_even_files_take_any_number_of_rows_and_files(spark, tmp_path, count, wanted, filled):
+    write_even_files(spark.range(0, count, 1, 1), f"{tmp_path}/out", wanted)
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert values_of(written, "id") == list(range(count))
+    assert written.select("_metadata.file_path").distinct().count() == filled
+
+
 @pytest.mark.parametrize("target", ["data", "data/zones.parquet", "data/all trips"])
 def test_an_overwrite_refuses_other_files_and_its_own_input(spark, tmp_path, target):
     write_parquet(tmp_path / "data" / "zones.parquet", "id int", [(1,)])
