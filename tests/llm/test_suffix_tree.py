@@ -3,18 +3,21 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, in_order, odd_rows, sql_rows, words_of
+from tripmill.filesystem import glob
 from tripmill.llm import documents as blocks
 from tripmill.llm import shards
 from tripmill.llm.duckdb_sql import ADD_ONE_UNIGRAM_SCORES
 from tripmill.llm.model_store import load_model, save_model
 from tripmill.llm.queries import suffix_tree_scores
 from tripmill.llm.suffix_tree import WEIGHT_CHOICES, SuffixTree
+from tripmill.workspace import shared_folder
 
 END = " "
 
@@ -100,6 +103,25 @@ def test_a_rare_phrase_is_learned_however_small_its_share(spark, monkeypatch, tm
     np.testing.assert_allclose([row[1:] for row in found], [plain.scores(text) for text in texts * 3], rtol=1e-6)
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_scratch_space_is_freed_between_passes(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_BYTES", 10_000)
+    chance = random.Random(0)
+    # The words are made up for the test, and hardly any occurs twice.
+    texts = [" ".join(chance.randbytes(3).hex() for _ in range(200)) for _ in range(400)]
+    training, scratch = [text[:700] for text in texts[:8]] * 5, f"{shared_folder(spark)}/tripmill_*"
+    files_before, folders_before = shuffle_files(spark), glob(spark, scratch)
+    scores = SuffixTree.fit(documents(spark, list(enumerate(training)))).score(documents(spark, list(enumerate(texts))))
+    found, plain = sorted(scores.collect()), PlainTree(training, max_depth=4)
+    assert sum(file.stat().st_size for file in shuffle_files(spark) - files_before) < sum(map(len, texts))
+    assert glob(spark, scratch) == folders_before
+    np.testing.assert_allclose([row[1:] for row in found], [plain.scores(text) for text in texts], rtol=1e-6)
+
+
 def test_without_training_rows_every_token_is_unknown(spark):
     tree = SuffixTree.fit(documents(spark, []))
     assert rows_of(tree.score(documents(spark, [(1, "a b"), (2, None)]))) == [(1, 3, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]

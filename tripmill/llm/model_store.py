@@ -14,7 +14,7 @@ from tripmill.filesystem import escape_glob, exists
 from tripmill.llm.chain_crf import ChainCrf
 from tripmill.llm.language_id import FEATURE_BITS, LanguageTagger
 from tripmill.llm.lexicon_trie import Term
-from tripmill.llm.suffix_tree import Contexts, SuffixTree
+from tripmill.llm.suffix_tree import ROW_BY_ROW, Contexts, SuffixTree
 from tripmill.llm.toxicity import ToxicityModel
 from tripmill.sinks.files import write_once
 
@@ -44,9 +44,7 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
         row = ([tuple(term) for term in model.terms], sorted(model.harmless), list(map(float, model.coefficients)))
         write_once(spark.createDataFrame([row], _LEXICON), f"{folder}/lexicon")
     else:
-        # A row holds a whole shard, so the writer must look at its buffer's size after every one.
-        row_by_row = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
-        model.counts.write.options(**row_by_row).parquet(f"{folder}/counts")
+        model.counts.write.options(**ROW_BY_ROW).parquet(f"{folder}/counts")
         write_once(spark.createDataFrame(_node_table(model.contexts)), f"{folder}/contexts")
 
 

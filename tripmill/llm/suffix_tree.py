@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.filesystem import escape_glob
 from tripmill.llm.arrays import HASH_BITS, distinct, in_pieces, mix, owners_of, ranges, run_offsets, sorting_order
 from tripmill.llm.documents import text_blocks, texts_of, whole_text
 from tripmill.llm.shards import Questions, ask_shards, deal, pack, shard_count, shuffles_released, unpack
 from tripmill.llm.words import hash_words
-from tripmill.workspace import checkpoint
+from tripmill.operators.columns import union_all
+from tripmill.workspace import checkpoint, temporary_folder
 
 # The token that ends a text. As the oldest word of a context it stands for the start of one.
 BOUNDARY = np.uint64(2**HASH_BITS - 1)
@@ -31,10 +34,28 @@ WEIGHT_CHOICES = (0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99)
 # Shards answer with log10 ratios in steps of this size.
 _PRECISION = 1e-7
 _COUNTS = "shard bigint, body binary"
+# A row holds a whole shard, so a Parquet writer must look at its buffer's size after every one.
+ROW_BY_ROW = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 # This bit is set in the name of every context in a branch, and in no number of a node of the trunk.
 _IN_BRANCH = 1 << HASH_BITS - 1
 # The 64-bit words of the filter that spares needless questions to branches: so many a shard, and at most.
 _FILTER_WORDS, _MOST_FILTER_WORDS = 1 << 13, 1 << 22
+# Tokens with their contexts are several times the size of their text. Branches are therefore fitted, and texts scored,
+# in up to so many passes, each of which frees its scratch space before the next begins.
+_FITTING_PASSES, _SCORING_PASSES = 3, 5
+
+
+class _Exits(NamedTuple):
+    """The tokens `at` which contexts leave the trunk's `nodes`, to go so many `steps` back from the word at `older`."""
+
+    at: np.ndarray
+    nodes: np.ndarray
+    older: np.ndarray
+    steps: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> _Exits:
+        kept = np.flatnonzero(wanted)
+        return _Exits(*(column.take(kept) for column in self))
 
 
 @dataclass(frozen=True)
@@ -87,27 +108,18 @@ class Contexts:
 
         return in_pieces(shards, symbols, nodes)
 
-    def leave_trunk(self, symbols: np.ndarray, levels: list, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of a `walk` whose context goes on into a branch, and an event for each.
-
-        An event is a row of the token's symbol, its deepest node, and the symbols of the words before that node's,
-        the latest first. Those beyond `max_depth` or the start of the text are 0.
-        """
-        nodes = np.zeros(len(symbols), np.int64)
+    def leave_trunk(self, levels: list, offsets: np.ndarray) -> _Exits:
+        """The tokens of a `walk` whose context goes on into a branch."""
+        nodes = np.zeros(offsets[-1], np.int64)
         for at, found in levels:
             nodes[at] = found
         reach = np.minimum(ranges(np.ones(len(offsets) - 1, np.int64), np.diff(offsets)), self.max_depth)
-        at = np.flatnonzero(self.depths.take(nodes) < reach)
-        nodes, reach = nodes.take(at), reach.take(at)
-        events, depths = np.empty((len(at), self.max_depth + 2), np.uint64), self.depths.take(nodes)
-        events[:, 0], events[:, 1] = symbols.take(at), nodes
-        for step in range(1, self.max_depth + 1):
-            events[:, step + 1] = symbols.take(at - depths - step, mode="wrap") * (depths + step <= reach)
-        return at, events
-
-    def branch_shard_of(self, events: np.ndarray) -> np.ndarray:
-        """All events of a branch share a shard."""
-        keys = _extended(self.keys[events[:, 1]], events[:, 2])
+        depths, at = self.depths.take(nodes), np.arange(len(nodes))
+        return _Exits(at, nodes, at - depths - 1, reach - depths).where(depths < reach)
+
+    def branch_shard_of(self, nodes: np.ndarray, older: np.ndarray) -> np.ndarray:
+        """All of a branch shares a shard. It is known by its node of the trunk and the symbol before that."""
+        keys = _extended(self.keys[nodes], older)
         return (self.shards + ((keys >> 32) * self.shards >> 32)).astype(np.min_scalar_type(2 * self.shards))
 
     def root_probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -184,22 +196,23 @@ class SuffixTree:
             gains = _gains(contexts, counts, tested & (contexts.depths == depth))
             chosen = np.array(WEIGHT_CHOICES)[gains.argmax(axis=1)]
             contexts = replace(contexts, weights=np.where(gains.max(axis=1) >= min_gain, chosen, contexts.weights))
-        with shuffles_released(docs.sparkSession):
-            events = checkpoint(_branch_events(texts, contexts, min_count))
-            branches = checkpoint(_test_branches(events, contexts, counts, min_gain))
-        return cls(contexts, counts.unionByName(branches))
+        passes = min(_FITTING_PASSES, contexts.shards)
+        events = [_branch_events(texts, contexts, min_count, part, passes) for part in range(passes)]
+        return cls(contexts, union_all([counts, *(_fit_branches(some, contexts, counts, min_gain) for some in events)]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`. A null or empty text is one end token, and long texts are scored whole.
 
         `score` is the log10 probability of the text, with each token predicted in the state of the longest
         retained suffix of the words before it. `base_score` is that under the root alone. `n_known` of the
-        `n_tokens` occur among the `train_tokens`.
+        `n_tokens` occur among the `train_tokens`. A large corpus takes several passes; only the last is lazy.
         """
         contexts, texts = self.contexts, texts_of(docs)
         shards, retained = 2 * contexts.shards, _branch_filter(contexts, self.counts)
-        # A corpus larger than the training one asks several copies of each shard, so that groups stay small.
-        copies = math.ceil(shard_count(texts) / (1.5 * contexts.shards))
+        needed = shard_count(texts)
+        passes = min(_SCORING_PASSES, needed)
+        # A pass larger than the training corpus asks several copies of each shard, so that groups stay small.
+        copies = math.ceil(needed / passes / (1.5 * contexts.shards))
         # A token owns a seat for the trunk's answer and one for each step into a branch. The seats of one token
         # stay empty after each text, which tells the texts apart when the answers come back.
         seats = contexts.max_depth + 1
@@ -212,8 +225,7 @@ class SuffixTree:
                 states[at] = np.where(contexts.weights[nodes] > 0, nodes, states[at])
             first_seats = (np.arange(len(tokens)) + owners_of(offsets)) * seats
             trunk = _trunk_questions(contexts, symbols, states, first_seats)
-            at, events = contexts.leave_trunk(symbols, levels, offsets)
-            branch = _branch_questions(contexts, events, retained, first_seats[at])
+            branch = _branch_questions(contexts, symbols, contexts.leave_trunk(levels, offsets), retained, first_seats)
             places = np.append(trunk.shards, branch.shards).astype(np.min_scalar_type(copies * shards))
             return Questions(
                 np.concatenate([trunk.keys, branch.keys]),
@@ -262,7 +274,14 @@ class SuffixTree:
 
         places = F.sequence("shard", F.col("shard") + (copies - 1) * shards, F.lit(shards).cast("bigint"))
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-        return ask_shards(texts, ask, answer, gather, schema, self.counts.withColumn("shard", F.explode(places)))
+        stored, part = self.counts.withColumn("shard", F.explode(places)), F.pmod(F.xxhash64("doc_id", "text"), passes)
+
+        def one_pass(number: int) -> DataFrame:
+            return ask_shards(texts.where(part == number), ask, answer, gather, schema, stored)
+
+        with shuffles_released(docs.sparkSession):
+            done = [checkpoint(one_pass(number)) for number in range(passes - 1)]
+        return union_all([*done, one_pass(passes - 1)])
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -384,6 +403,10 @@ def _gains(contexts: Contexts, counts: DataFrame, tested: np.ndarray) -> np.ndar
     return np.where(tested[:, None], _sum_by_node(contexts, counts, measure, len(WEIGHT_CHOICES)), -np.inf)
 
 
+def _branch_names(keys: np.ndarray) -> np.ndarray:
+    return keys >> 64 - HASH_BITS | _IN_BRANCH
+
+
 def _branch_steps(contexts: Contexts, events: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each step into the branches from 1, the events that go so far and the names of their contexts there."""
     at, keys = np.arange(len(events)), contexts.keys[events[:, 1]]
@@ -391,18 +414,28 @@ def _branch_steps(contexts: Contexts, events: np.ndarray) -> Iterator[tuple[int,
         older = events[at, step + 1]
         going = np.flatnonzero(older)
         at, keys = at.take(going), _extended(keys.take(going), older.take(going))
-        yield step, at, keys >> 64 - HASH_BITS | _IN_BRANCH
+        yield step, at, _branch_names(keys)
 
 
-def _branch_events(texts: DataFrame, contexts: Contexts, min_count: int) -> DataFrame:
-    """One row per shard of branches, with its packed events, each cut to its longest context of `min_count`."""
+def _branch_events(texts: DataFrame, contexts: Contexts, min_count: int, part: int, parts: int) -> DataFrame:
+    """One row for each shard of branches in this `part`, with its events cut to their longest context of `min_count`.
+
+    An event is a packed row of a token's symbol, its deepest node, and the symbols of the words before that node's,
+    the latest first. Those beyond `max_depth` or the start of the text are 0.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             tokens, offsets = _tokens(block["text"])
-            _, events = contexts.leave_trunk(*contexts.walk(tokens), offsets)
-            events = events.take(sorting_order(events[:, 0]), axis=0)
-            yield pa.record_batch(list(deal(events, contexts.branch_shard_of(events))), ["shard", "body"])
+            symbols, levels = contexts.walk(tokens)
+            exits = contexts.leave_trunk(levels, offsets)
+            shards = contexts.branch_shard_of(exits.nodes, symbols.take(exits.older))
+            chosen = np.flatnonzero(shards % parts == part)
+            chosen = chosen.take(sorting_order(symbols.take(exits.at.take(chosen))))
+            at, nodes, older, steps = (column.take(chosen) for column in exits)
+            before = (symbols.take(older - step, mode="wrap") * (step < steps) for step in range(contexts.max_depth))
+            events = np.column_stack([symbols.take(at), nodes.view(np.uint64), *before])
+            yield pa.record_batch(list(deal(events, shards.take(chosen))), ["shard", "body"])
 
     def shorten(parts: pa.Table) -> pa.Table:
         events, _ = unpack(parts["body"].combine_chunks(), contexts.max_depth + 2)
@@ -416,6 +449,15 @@ def _branch_events(texts: DataFrame, contexts: Contexts, min_count: int) -> Data
     return texts.mapInArrow(send, _COUNTS).groupBy("shard").applyInArrow(shorten, _COUNTS).where("length(body) > 0")
 
 
+def _fit_branches(events: DataFrame, contexts: Contexts, counts: DataFrame, min_gain: float) -> DataFrame:
+    """Compute `_test_branches`, and leave neither the events nor any shuffle on disk."""
+    spark = events.sparkSession
+    with shuffles_released(spark), temporary_folder(spark) as folder:
+        events.write.options(**ROW_BY_ROW).parquet(f"{folder}/events", compression="none")
+        stored = spark.read.schema(_COUNTS).parquet(escape_glob(f"{folder}/events"))
+        return checkpoint(_test_branches(stored, contexts, counts, min_gain))
+
+
 def _test_branches(events: DataFrame, contexts: Contexts, counts: DataFrame, min_gain: float) -> DataFrame:
     """One row per shard of branches, with packed rows of a retained context, a word, its count and the weight's place.
 
@@ -440,7 +482,8 @@ def _test_branches(events: DataFrame, contexts: Contexts, counts: DataFrame, min
 
     def test(rows: pa.Table, _: np.ndarray, answers: np.ndarray) -> pa.Table:
         events, _ = unpack(rows["body"].combine_chunks(), width)
-        chances, shards = answers.astype(np.uint32).ravel().view(np.float64), contexts.branch_shard_of(events)
+        chances = answers.astype(np.uint32).ravel().view(np.float64)
+        shards = contexts.branch_shard_of(events[:, 1], events[:, 2])
         words, word_of = distinct(events[:, 0])
         retained = []
         for _, at, names in _branch_steps(contexts, events):
@@ -489,18 +532,25 @@ def _trunk_questions(contexts: Contexts, symbols: np.ndarray, nodes: np.ndarray,
     return Questions(keys, contexts.shard_of(words[word_of], nodes), owners, asked)
 
 
-def _branch_questions(contexts: Contexts, events: np.ndarray, retained: np.ndarray, seats: np.ndarray) -> Questions:
+def _branch_questions(
+    contexts: Contexts, symbols: np.ndarray, exits: _Exits, retained: np.ndarray, seats: np.ndarray
+) -> Questions:
     """The distinct pairs of a symbol and a context that may be `retained`. Each step owns the next of the `seats`."""
-    found = []
-    for step, at, names in _branch_steps(contexts, events):
+    found, going, keys = [], np.arange(len(exits.at)), contexts.keys.take(exits.nodes)
+    for step in range(1, contexts.max_depth + 1):
+        keys = _extended(keys, symbols.take(exits.older.take(going) - (step - 1)))
+        names = _branch_names(keys)
         likely = np.flatnonzero(retained[(names >> 6) % len(retained)] >> (names & 63) & 1)
-        found.append((at[likely], names[likely], seats[at[likely]] + step))
-    at, names, owners = map(np.concatenate, zip(*found))
-    pairs, asked = distinct(distinct(events[at, 0])[1] * len(names) + distinct(names)[1])
+        found.append((going[likely], names[likely], seats[exits.at[going[likely]]] + step))
+        further = np.flatnonzero(exits.steps.take(going) > step)
+        going, keys = going.take(further), keys.take(further)
+    asking, names, owners = map(np.concatenate, zip(*found))
+    words = symbols[exits.at[asking]]
+    pairs, asked = distinct(distinct(words)[1] * len(names) + distinct(names)[1])
     examples = np.empty(len(pairs), np.int64)
     examples[asked] = np.arange(len(asked))
-    events = events[at[examples]]
-    return Questions(np.column_stack([events[:, 0], names[examples]]), contexts.branch_shard_of(events), owners, asked)
+    shards = contexts.branch_shard_of(exits.nodes[asking[examples]], symbols[exits.older[asking[examples]]])
+    return Questions(np.column_stack([words[examples], names[examples]]), shards, owners, asked)
 
 
 def _branch_answers(questions: np.ndarray, cells: pa.Array) -> np.ndarray:
