@@ -122,6 +122,38 @@ def test_scratch_space_is_freed_between_passes(spark, monkeypatch):
     np.testing.assert_allclose([row[1:] for row in found], [plain.scores(text) for text in texts], rtol=1e-6)
 
 
+def test_a_corpus_of_many_shards_is_read_few_times(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_BYTES", 2000)
+    texts, rows_read = [phrases(number) for number in range(100)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    docs = docs.mapInArrow(counted, docs.schema)
+    tree = SuffixTree.fit(docs, min_share=0.01)
+    assert rows_read.value <= 3 * len(texts)
+    rows_read.value = 0
+    found, plain = sorted(tree.score(docs).collect()), PlainTree(texts, max_depth=4)
+    assert rows_read.value <= 4 * len(texts)
+    np.testing.assert_allclose([row[1:] for row in found], [plain.scores(text) for text in texts], rtol=1e-6)
+
+
+@pytest.mark.parametrize("max_depth", [1, 6])
+def test_branches_of_other_depths_equal_a_plain_tree(spark, max_depth):
+    # No word follows 'item' twice, and the word after 'four' depends on the fifth before it.
+    texts = [f"item {number}" for number in range(9)] + ["a one two three four b", "c one two three four d"] * 9
+    plain = PlainTree(texts, max_depth)
+    assert max(map(len, plain.weights)) == min(max_depth, 5) and ("item",) not in plain.weights
+    docs = documents(spark, list(enumerate(texts)))
+    tree = SuffixTree.fit(docs, max_depth, min_share=0.9)
+    assert retained_contexts(tree) == len(plain.weights)
+    found = rows_of(tree.score(docs))
+    np.testing.assert_allclose([row[1:] for row in found], [plain.scores(text) for text in texts], rtol=1e-6)
+
+
 def test_without_training_rows_every_token_is_unknown(spark):
     tree = SuffixTree.fit(documents(spark, []))
     assert rows_of(tree.score(documents(spark, [(1, "a b"), (2, None)]))) == [(1, 3, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]

@@ -49,6 +49,43 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ascending.take(np.flatnonzero(first)), indexes
 
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair of 64-bit integers."""
+    return in_pieces(lambda one, other: one + mix(other), first.view(np.uint64), second.view(np.uint64))
+
+
+def examples_of(values: np.ndarray) -> np.ndarray:
+    """Group unsigned 64-bit integers without sorting them: equal values get the same place of one among them."""
+    slots = _slots(values, len(values))
+    examples = _slot_owners(slots).take(slots).astype(np.int64)
+    displaced = np.flatnonzero(values.take(examples) != values)
+    if len(displaced):
+        examples[displaced] = displaced.take(examples_of(mix(values.take(displaced))))
+    return examples
+
+
+def finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from unsigned 64-bit integers to their places in `keys`, or -1. It beats a binary search by far."""
+    slots = _slots(keys, len(keys))
+    owners, padded = _slot_owners(slots), np.append(keys, np.uint64(0))
+    winners = owners.take(slots)
+    displaced, contested = np.flatnonzero(keys.take(winners) != keys), np.zeros(len(padded), bool)
+    contested[winners.take(displaced)] = True
+    find_displaced = finder(mix(keys.take(displaced))) if len(displaced) else None
+    displaced = np.append(displaced, -1)
+
+    def find(values: np.ndarray) -> np.ndarray:
+        places = owners.take(_slots(values, len(keys))).astype(np.int64)
+        missed = padded.take(places) != values
+        again = np.flatnonzero(missed & contested.take(places))
+        places |= -missed.view(np.int8)
+        if len(again):
+            places[again] = displaced.take(find_displaced(mix(values.take(again))))
+        return places
+
+    return find
+
+
 def byte_reader(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function from starts and lengths to the first eight of those bytes of `data`, as little-endian integers."""
     eight_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
@@ -90,3 +127,17 @@ def bytes_of(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = cells.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(cells) + 1, 8 * cells.offset)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _slots(values: np.ndarray, count: int) -> np.ndarray:
+    """Where `values` fall in a hash table that `count` keys leave at least half empty."""
+    slots = values * 0x9E3779B97F4A7C15
+    slots >>= 63 - count.bit_length()
+    return slots.view(np.int64)
+
+
+def _slot_owners(slots: np.ndarray) -> np.ndarray:
+    """For every slot of the table, the place of one key that falls there, or -1."""
+    owners = np.full(2 << len(slots).bit_length(), -1, np.int32)
+    owners[slots] = np.arange(len(slots), dtype=np.int32)
+    return owners

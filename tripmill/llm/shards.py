@@ -28,7 +28,7 @@ from tripmill.workspace import materialize
 # A shard is one group in one task's memory. It holds its share of the tokens of this much text.
 SHARD_BYTES = 8 << 20
 
-_MESSAGES = "shard bigint, block bigint, body binary, rows binary, questions bigint"
+_MESSAGES = "shard bigint, block bigint, body binary, rows binary, sent bigint"
 
 # A variable-length integer has seven bits in each byte, lowest first, and the top bit set in its last byte.
 # Each of these steps halves the groups of bits, given the mask of their upper halves and how far those move.
@@ -52,6 +52,11 @@ class Questions:
 def shard_count(texts: DataFrame) -> int:
     """How many shards the tokens of `texts` need."""
     (size,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
+    return shards_for(size)
+
+
+def shards_for(size: float | None) -> int:
+    """How many shards the tokens of so many bytes of text need, with one byte for the end of each text."""
     return math.ceil((size or 1) / SHARD_BYTES)
 
 
@@ -75,39 +80,66 @@ def ask_shards(
     gets a block's rows without their text and, for each token in order of document, its document and its answer.
     """
 
+    def write(block: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        questions = ask(block)
+        uses = np.sort(questions.owners * len(questions.keys) + _places(questions.shards)[questions.asked])
+        return *deal(questions.keys, questions.shards), pack(uses.astype(np.uint64)[:, None], np.array([0, len(uses)]))
+
+    def reply(bodies: pa.Array, cells: pa.Array) -> pa.Array:
+        questions, offsets = unpack(bodies, 2)
+        return pack(answer(questions, cells), offsets, ascending=False)
+
+    def read(rows: pa.Table, layout: pa.Array, bodies: pa.Array) -> pa.Table:
+        answers, _ = unpack(bodies, 2, ascending=False)
+        uses, _ = unpack(layout, 1)
+        owners, asked = np.divmod(uses[:, 0].astype(np.int64), max(len(answers), 1))
+        return gather(rows, owners, answers.take(asked, axis=0))
+
+    return exchange(texts, write, reply, read, schema, stored)
+
+
+def exchange(
+    texts: DataFrame,
+    write: Callable[[pa.Array], tuple[np.ndarray, pa.Array, pa.Array]],
+    reply: Callable[[pa.Array, pa.Array], pa.Array],
+    read: Callable[[pa.Table, pa.Array, pa.Array], pa.Table],
+    schema: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """Carry binary messages from every block of `texts` to shards and back, and return what `read` makes of them.
+
+    `write(texts)` returns ascending shards, a message for each, and one cell that the block keeps as a note.
+    `reply(messages, bodies)` answers each message to one shard, given that shard's `body` cells from `stored`.
+    `read(rows, note, replies)` gets a block's rows without their text, and its replies in order of shard.
+    """
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(text_blocks(batches), TaskContext.get().partitionId() << 32):
-            questions, rows = ask(block["text"]), _serialize(block.drop_columns("text"))
-            count = len(questions.keys)
-            uses = np.sort(questions.owners * count + _places(questions.shards)[questions.asked])
-            layout = pack(uses.astype(np.uint64)[:, None], np.array([0, len(uses)]))
-            name = xxhash.xxh3_64_intdigest(rows + layout[0].as_py(), seed=number) >> 1
-            shards, bodies = deal(questions.keys, questions.shards)
+            (shards, bodies, note), rows = write(block["text"]), _serialize(block.drop_columns("text"))
+            name = xxhash.xxh3_64_intdigest(rows + note[0].as_py(), seed=number) >> 1
             yield _messages(shards, np.full(len(shards), name), bodies)
-            yield _messages([-1 - name], [name], layout, rows, count)
+            yield _messages([-1 - name], [name], note, rows, len(shards))
 
-    def reply(messages: pa.Table) -> pa.Table:
+    def serve(messages: pa.Table) -> pa.Table:
         if messages["rows"][0].is_valid:
             return messages
         asking = messages.filter(pc.is_valid(messages["block"]))
-        questions, offsets = unpack(asking["body"].combine_chunks(), 2)
-        answers = answer(questions, messages["body"].filter(pc.is_null(messages["block"])).combine_chunks())
-        return asking.set_column(2, "body", pack(answers, offsets, ascending=False))
+        if not len(asking):
+            return asking
+        cells = messages["body"].filter(pc.is_null(messages["block"])).combine_chunks()
+        return asking.set_column(2, "body", reply(asking["body"].combine_chunks(), cells))
 
     def receive(messages: pa.Table) -> pa.Table:
         messages = messages.sort_by("shard")
-        answers, _ = unpack(messages["body"][1:].combine_chunks(), 2, ascending=False)
-        if messages["questions"][0].as_py() != len(answers):
+        if messages["sent"][0].as_py() != len(messages) - 1:
             raise RuntimeError("the input changed between two attempts of a task")
-        uses, _ = unpack(messages["body"][:1].combine_chunks(), 1)
-        owners, asked = np.divmod(uses[:, 0].astype(np.int64), max(len(answers), 1))
-        rows = pa.ipc.open_stream(messages["rows"][0].as_py()).read_all()
-        return gather(rows, owners, answers.take(asked, axis=0))
+        rows, bodies = pa.ipc.open_stream(messages["rows"][0].as_py()).read_all(), messages["body"].combine_chunks()
+        return read(rows, bodies[:1], bodies[1:])
 
     sent = _in_repeatable_order(texts).mapInArrow(send, _MESSAGES)
     if stored is not None:
         sent = sent.unionByName(stored, allowMissingColumns=True)
-    return sent.groupBy("shard").applyInArrow(reply, _MESSAGES).groupBy("block").applyInArrow(receive, schema)
+    return sent.groupBy("shard").applyInArrow(serve, _MESSAGES).groupBy("block").applyInArrow(receive, schema)
 
 
 def deal(rows: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -165,14 +197,14 @@ def _places(shards: np.ndarray) -> np.ndarray:
 
 
 def _messages(shards, blocks, bodies: pa.Array, rows: bytes | None = None, count: int | None = None) -> pa.RecordBatch:
-    """Questions to shards, or a block's note to itself: its `rows`, its `count` of questions and who asked them."""
+    """Questions to shards, or a block's note to itself: its `rows`, its `count` of messages and who asked what."""
     return pa.record_batch(
         {
             "shard": pa.array(shards, pa.int64()),
             "block": pa.array(blocks, pa.int64()),
             "body": bodies,
             "rows": pa.repeat(pa.scalar(rows, pa.binary()), len(bodies)),
-            "questions": pa.repeat(pa.scalar(count, pa.int64()), len(bodies)),
+            "sent": pa.repeat(pa.scalar(count, pa.int64()), len(bodies)),
         }
     )
 

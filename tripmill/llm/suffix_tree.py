@@ -9,8 +9,10 @@ branch, which begins one word beyond the trunk. A branch is rare, so one shard c
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.filesystem import escape_glob
-from tripmill.llm.arrays import HASH_BITS, distinct, in_pieces, mix, owners_of, ranges, run_offsets, sorting_order
-from tripmill.llm.documents import text_blocks, texts_of, whole_text
-from tripmill.llm.shards import Questions, ask_shards, deal, pack, shard_count, shuffles_released, unpack
+from tripmill.llm.arrays import (
+    HASH_BITS,
+    examples_of,
+    finder,
+    in_pieces,
+    mix,
+    offsets_of,
+    owners_of,
+    pair_keys,
+    ranges,
+    run_offsets,
+    sorting_order,
+)
+from tripmill.llm.documents import row_key, text_blocks, texts_of, whole_text
+from tripmill.llm.lookups import Columns, Lookups, deal_columns, look_up, pack_columns, unpack_columns
+from tripmill.llm.shards import pack, shard_count, shards_for, shuffles_released, unpack
 from tripmill.llm.words import hash_words
 from tripmill.operators.columns import union_all
 from tripmill.workspace import checkpoint, temporary_folder
@@ -34,28 +49,43 @@ WEIGHT_CHOICES = (0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99)
 # Shards answer with log10 ratios in steps of this size.
 _PRECISION = 1e-7
 _COUNTS = "shard bigint, body binary"
+# Once counted, a shard of the trunk has a `body` and `repeats`, and a shard of branches may have `candidates`.
+_COUNTED = "shard bigint, body binary, repeats binary, candidates binary"
 # A row holds a whole shard, so a Parquet writer must look at its buffer's size after every one.
 ROW_BY_ROW = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 # This bit is set in the name of every context in a branch, and in no number of a node of the trunk.
 _IN_BRANCH = 1 << HASH_BITS - 1
 # The 64-bit words of the filter that spares needless questions to branches: so many a shard, and at most.
 _FILTER_WORDS, _MOST_FILTER_WORDS = 1 << 13, 1 << 22
-# Tokens with their contexts are several times the size of their text. Branches are therefore fitted, and texts scored,
-# in up to so many passes, each of which frees its scratch space before the next begins.
-_FITTING_PASSES, _SCORING_PASSES = 3, 5
+# A task that only sums up shards takes about so many, one at a time.
+_SHARDS_A_TASK = 16
+# Tokens with their contexts are several times the size of their text, so they travel in passes, each of which frees
+# its scratch space before the next begins. Counting takes two: the trunk and this share of branches, then the rest.
+_FIRST_BRANCHES = 0.45
+# Texts are scored in up to so many passes.
+_SCORING_PASSES = 3
 
 
 class _Exits(NamedTuple):
-    """The tokens `at` which contexts leave the trunk's `nodes`, to go so many `steps` back from the word at `older`."""
+    """Each token's context leaves the trunk at one of `nodes`, to go so many `steps` back from the word at `older`."""
 
-    at: np.ndarray
     nodes: np.ndarray
     older: np.ndarray
     steps: np.ndarray
 
-    def where(self, wanted: np.ndarray) -> _Exits:
-        kept = np.flatnonzero(wanted)
-        return _Exits(*(column.take(kept) for column in self))
+
+class _Candidates(NamedTuple):
+    """The contexts to test at one step into the branches of a shard: their `names`, and the `sizes` of their rows.
+
+    A row has one of the `symbols` that follow a context, and how often it was `seen`. The rows seen more than once
+    have `links` to their parent: at the first step a node of the trunk, later one of such rows of the step before.
+    """
+
+    names: np.ndarray
+    sizes: np.ndarray
+    symbols: np.ndarray
+    seen: np.ndarray
+    links: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -76,24 +106,36 @@ class Contexts:
     max_depth: int
     vocabulary_size: int = 0
 
-    def walk(self, tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """The tokens' symbols and, for each depth from 1, the tokens whose context is a node, with those nodes.
+    @cached_property
+    def _find(self) -> Callable[[np.ndarray], np.ndarray]:
+        return finder(self.keys)
+
+    def walk(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens' symbols, and for each the deepest node among its contexts.
 
         A word's symbol is the number of its one-word context, if it has one, and else its hash.
         """
-        has_children = np.bincount(self.parents, minlength=len(self.keys)) > 0
-        symbols, levels, at, keys = tokens.copy(), [], np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        for depth in range(1, self.depths.max() + 1):
-            keys = _extended(keys, tokens.take(at - depth))
-            nodes = _index_in(keys, self.keys)
-            found = np.flatnonzero(nodes > 0)
-            at, nodes = at.take(found), nodes.take(found).astype(np.int64)
-            levels.append((at, nodes))
-            if depth == 1:
-                symbols[at - 1] = nodes
-            inner = np.flatnonzero(has_children.take(nodes))
-            at, keys = at.take(inner), self.keys.take(nodes.take(inner))
-        return symbols, levels
+
+        def children(keys: np.ndarray, older: np.ndarray) -> np.ndarray:
+            return np.maximum(self._find(_extended(keys, older)), 0)
+
+        inner = (np.bincount(self.parents, minlength=len(self.keys)) > 0) & (self.depths > 0)
+        own = in_pieces(children, np.zeros(len(tokens), np.uint64), tokens)
+        deepest = np.roll(own, 1)
+        at = np.flatnonzero(inner.take(deepest))
+        for depth in range(2, self.depths.max() + 1):
+            shorter = deepest.take(at)
+            nodes = in_pieces(children, self.keys.take(shorter), tokens.take(at - depth))
+            deepest[at] = np.maximum(nodes, shorter)
+            at = at.take(np.flatnonzero(inner.take(nodes)))
+        return np.where(own > 0, own, tokens.view(np.int64)), deepest
+
+    def states(self, nodes: np.ndarray) -> np.ndarray:
+        """The longest retained suffix of each node, or the root."""
+        states = np.arange(len(self.keys))
+        for _ in range(self.depths.max()):
+            states = np.where(self.weights[states] > 0, states, self.parents[states])
+        return states.take(nodes)
 
     def shard_of(self, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """All counts of a rare word share a shard. Those of a frequent one are spread by the word before it."""
@@ -103,23 +145,20 @@ class Contexts:
         salts, kind = self.keys[last_word], np.min_scalar_type(self.shards)
 
         def shards(symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            salted = symbols + salts.take(nodes) * (symbols < len(salts))
+            salted = symbols.view(np.uint64) + salts.take(nodes) * (symbols < len(salts))
             return ((mix(salted) >> 32) * self.shards >> 32).astype(kind)
 
         return in_pieces(shards, symbols, nodes)
 
-    def leave_trunk(self, levels: list, offsets: np.ndarray) -> _Exits:
-        """The tokens of a `walk` whose context goes on into a branch."""
-        nodes = np.zeros(offsets[-1], np.int64)
-        for at, found in levels:
-            nodes[at] = found
+    def leave_trunk(self, nodes: np.ndarray, offsets: np.ndarray) -> _Exits:
+        """Where the contexts of a `walk` go on into a branch. Those that end in the trunk have no steps."""
         reach = np.minimum(ranges(np.ones(len(offsets) - 1, np.int64), np.diff(offsets)), self.max_depth)
-        depths, at = self.depths.take(nodes), np.arange(len(nodes))
-        return _Exits(at, nodes, at - depths - 1, reach - depths).where(depths < reach)
+        depths = self.depths.take(nodes)
+        return _Exits(nodes, np.arange(-1, len(nodes) - 1) - depths, reach - depths)
 
     def branch_shard_of(self, nodes: np.ndarray, older: np.ndarray) -> np.ndarray:
         """All of a branch shares a shard. It is known by its node of the trunk and the symbol before that."""
-        keys = _extended(self.keys[nodes], older)
+        keys = _extended(self.keys.take(nodes), older)
         return (self.shards + ((keys >> 32) * self.shards >> 32)).astype(np.min_scalar_type(2 * self.shards))
 
     def root_probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -130,36 +169,28 @@ class Contexts:
 class _Shard:
     """The counts of one shard. With a word's count after a context come its counts after all shorter contexts."""
 
-    def __init__(self, contexts: Contexts, cells: pa.Array) -> None:
-        rows, _ = unpack(cells, 3)
-        self.contexts = contexts
-        self.symbols, self.nodes, self.counts = np.ascontiguousarray(rows.view(np.int64).T)
-        # A word is known here by its first row, which for a rare word holds its count at the root.
-        starts = run_offsets(self.symbols)
-        self.words = np.repeat(starts[:-1], np.diff(starts))
-        self._pairs = np.append(self.words * len(contexts.keys) + self.nodes, np.iinfo(np.int64).max)
+    def __init__(self, contexts: Contexts, symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> None:
+        self.contexts, self.symbols, self.nodes, self.counts = contexts, symbols, nodes, counts
         self._counts = np.append(self.counts, 0)
 
-    def find(self, symbols: np.ndarray) -> np.ndarray:
-        """The words of these symbols, -1 for unknown ones."""
-        rows = np.searchsorted(self.symbols, symbols)
-        return np.where(self.symbols.take(rows, mode="clip") == symbols, rows, -1) if len(self.symbols) else rows - 1
+    @cached_property
+    def _find(self) -> Callable[[np.ndarray], np.ndarray]:
+        return finder(self.symbols.view(np.uint64) + self.contexts.keys.take(self.nodes))
 
-    def word_counts(self, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
+    def word_counts(self, symbols: np.ndarray) -> np.ndarray:
         """A frequent word occurs as often as the context that it makes, which every shard knows."""
-        totals = self.contexts.totals
-        return np.where(symbols < len(totals), totals.take(symbols, mode="clip"), self._counts.take(words))
+        totals, at_root = self.contexts.totals, self._counts.take(self._find(symbols.view(np.uint64)))
+        return np.where(symbols < len(totals), totals.take(symbols, mode="clip"), at_root)
 
-    def probability(self, words: np.ndarray, nodes: np.ndarray, at_root: np.ndarray, left_out: int = 0) -> np.ndarray:
+    def probability(self, symbols: np.ndarray, nodes: np.ndarray, at_root: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The smoothed probability of each word after its context, as if seen `left_out` times less often."""
         contexts, deep, result = self.contexts, np.flatnonzero(nodes > 0), at_root.copy()
         if len(deep):
-            words, nodes = words[deep], nodes[deep]
-            pairs = words * len(contexts.keys) + nodes
-            rows = np.searchsorted(self._pairs, pairs)
-            own = (self._counts[rows] * (self._pairs[rows] == pairs) - left_out) / (contexts.totals[nodes] - left_out)
-            shorter = self.probability(words, contexts.parents[nodes], at_root[deep], left_out)
-            result[deep] = shorter + contexts.weights[nodes] * (own - shorter)
+            symbols, nodes = symbols.take(deep), nodes.take(deep)
+            seen = self._counts.take(self._find(symbols.view(np.uint64) + contexts.keys.take(nodes)))
+            own = (seen - left_out) / (contexts.totals.take(nodes) - left_out)
+            shorter = self.probability(symbols, contexts.parents.take(nodes), at_root.take(deep), left_out)
+            result[deep] = shorter + contexts.weights.take(nodes) * (own - shorter)
         return result
 
 
@@ -186,19 +217,20 @@ class SuffixTree:
         """
         if max_depth < 1 or min_count < 2 or min_share <= 0:
             raise ValueError("a suffix tree needs max_depth >= 1, min_count >= 2 and min_share > 0")
-        texts = docs.select(whole_text().alias("text"))
-        contexts = _frequent_contexts(texts, max_depth, min_share, min_count)
-        with shuffles_released(docs.sparkSession):
-            counts = checkpoint(_count_followers(texts, contexts))
-        contexts = _with_totals(contexts, counts)
-        tested = contexts.totals >= min_count
-        for depth in range(1, contexts.depths[tested].max(initial=0) + 1):
-            gains = _gains(contexts, counts, tested & (contexts.depths == depth))
-            chosen = np.array(WEIGHT_CHOICES)[gains.argmax(axis=1)]
-            contexts = replace(contexts, weights=np.where(gains.max(axis=1) >= min_gain, chosen, contexts.weights))
-        passes = min(_FITTING_PASSES, contexts.shards)
-        events = [_branch_events(texts, contexts, min_count, part, passes) for part in range(passes)]
-        return cls(contexts, union_all([counts, *(_fit_branches(some, contexts, counts, min_gain) for some in events)]))
+        spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
+        with shuffles_released(spark), temporary_folder(spark) as folder:
+            contexts = _frequent_contexts(texts, max_depth, min_share, min_count)
+            cuts = {0, math.ceil((1 + _FIRST_BRANCHES) * contexts.shards), 2 * contexts.shards}
+            for first, end in pairwise(sorted(cuts)):
+                part = _count_shards(texts, contexts, range(first, end), min_count, min_gain)
+                part.write.options(**ROW_BY_ROW).parquet(f"{folder}/counted", "append", compression="none")
+            counted = spark.read.schema(_COUNTED).parquet(escape_glob(f"{folder}/counted"))
+            trunk, repeats, candidates = (
+                counted.select("shard", F.col(name).alias("body")).where("body IS NOT NULL")
+                for name in ("body", "repeats", "candidates")
+            )
+            contexts = _test_trunk(contexts, repeats, min_count, min_gain)
+            return cls(contexts, checkpoint(trunk.union(_test_branches(candidates, contexts, repeats, min_gain))))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`. A null or empty text is one end token, and long texts are scored whole.
@@ -207,58 +239,48 @@ class SuffixTree:
         retained suffix of the words before it. `base_score` is that under the root alone. `n_known` of the
         `n_tokens` occur among the `train_tokens`. A large corpus takes several passes; only the last is lazy.
         """
-        contexts, texts = self.contexts, texts_of(docs)
+        contexts = self.contexts
         shards, retained = 2 * contexts.shards, _branch_filter(contexts, self.counts)
-        needed = shard_count(texts)
+        needed = shard_count(texts_of(docs))
         passes = min(_SCORING_PASSES, needed)
         # A pass larger than the training corpus asks several copies of each shard, so that groups stay small.
         copies = math.ceil(needed / passes / (1.5 * contexts.shards))
-        # A token owns a seat for the trunk's answer and one for each step into a branch. The seats of one token
-        # stay empty after each text, which tells the texts apart when the answers come back.
-        seats = contexts.max_depth + 1
 
-        def ask(block: pa.Array) -> Questions:
+        def ask(block: pa.Array) -> Lookups:
+            """The trunk is asked about every token. The note says which tokens then ask at each step into a branch."""
             tokens, offsets = _tokens(block)
-            symbols, levels = contexts.walk(tokens)
-            states = np.zeros(len(tokens), np.int64)
-            for at, nodes in levels:
-                states[at] = np.where(contexts.weights[nodes] > 0, nodes, states[at])
-            first_seats = (np.arange(len(tokens)) + owners_of(offsets)) * seats
-            trunk = _trunk_questions(contexts, symbols, states, first_seats)
-            branch = _branch_questions(contexts, symbols, contexts.leave_trunk(levels, offsets), retained, first_seats)
-            places = np.append(trunk.shards, branch.shards).astype(np.min_scalar_type(copies * shards))
-            return Questions(
-                np.concatenate([trunk.keys, branch.keys]),
-                places + int(tokens.sum()) % copies * shards,
-                np.append(trunk.owners, branch.owners),
-                np.append(trunk.asked, branch.asked + len(trunk.keys)),
-            )
-
-        def answer(questions: np.ndarray, cells: pa.Array) -> np.ndarray:
-            if not len(questions):
-                return questions
-            if questions[0, 1] & _IN_BRANCH:
-                return _branch_answers(questions, cells)
-            shard = _Shard(contexts, cells)
-
-            def count_and_ratio(symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
-                words = shard.find(symbols)
-                counts = shard.word_counts(symbols, words)
-                at_root = contexts.root_probability(counts)
-                steps = np.rint(np.log10(shard.probability(words, states, at_root) / at_root) / _PRECISION).astype(int)
-                return np.column_stack([counts, 2 * np.abs(steps) + (steps < 0)]).view(np.uint64)
-
-            return in_pieces(count_and_ratio, *questions.view(np.int64).T)
-
-        def gather(rows: pa.Table, taken: np.ndarray, answers: np.ndarray) -> pa.Table:
-            places, steps = np.divmod(taken, seats)
-            counts, ratios = answers[steps == 0].T
-            owners, at_root = places[steps == 0] - np.arange(len(counts)), contexts.root_probability(counts)
-            gains, token_of = np.where(ratios & 1, -_PRECISION, _PRECISION) * (ratios >> 1), (steps == 0).cumsum() - 1
-            for step in range(1, seats):
-                found = np.flatnonzero((steps == step) & (answers[:, 1] > 0))
-                totals, choices = np.divmod(answers[found, 1], len(WEIGHT_CHOICES))
-                at, weights, own = token_of[found], np.array(WEIGHT_CHOICES)[choices], answers[found, 0] / totals
+            symbols, nodes = contexts.walk(tokens)
+            states, exits = contexts.states(nodes), contexts.leave_trunk(nodes, offsets)
+            asked, note = [(symbols, states, contexts.shard_of(symbols, states))], [np.diff(offsets)]
+            for at, names, places in _likely_branches(contexts, symbols, exits, retained):
+                asked.append((symbols.take(at), names, places))
+                note.append(np.diff(at, prepend=0))
+            *keys, places = map(np.concatenate, zip(*asked))
+            places = places.astype(np.min_scalar_type(copies * shards)) + int(tokens.sum()) % copies * shards
+            return Lookups(keys, places, note)
+
+        def answer(symbols: np.ndarray, states: np.ndarray, cells: pa.Array) -> Columns:
+            if states[0] & _IN_BRANCH:
+                return _branch_answers(symbols, states, cells)
+            shard = _Shard(contexts, *unpack(cells, 3)[0].view(np.int64).T)
+            counts = in_pieces(shard.word_counts, symbols)
+
+            def ratio(symbols: np.ndarray, states: np.ndarray, at_root: np.ndarray) -> np.ndarray:
+                steps = np.rint(np.log10(shard.probability(symbols, states, at_root) / at_root) / _PRECISION)
+                return 2 * np.abs(steps).astype(int) + (steps < 0)
+
+            return counts, in_pieces(ratio, symbols, states, contexts.root_probability(counts))
+
+        def gather(rows: pa.Table, note: Columns, answers: Columns) -> pa.Table:
+            owners, asking = owners_of(offsets_of(note[0])), [gaps.cumsum() for gaps in note[1:]]
+            cuts = np.cumsum([len(owners), *map(len, asking)])[:-1]
+            (counts, ratios), *steps = zip(*(np.split(column, cuts) for column in answers))
+            at_root = contexts.root_probability(counts)
+            gains = np.where(ratios & 1, -_PRECISION, _PRECISION) * (ratios >> 1)
+            for tokens, (seen, about) in zip(asking, steps):
+                found = np.flatnonzero(about > 0)
+                totals, choices = np.divmod(about[found], len(WEIGHT_CHOICES))
+                at, weights, own = tokens[found], np.array(WEIGHT_CHOICES)[choices], seen[found] / totals
                 gains[at] = np.log10(weights * own / at_root[at] + (1 - weights) * 10 ** gains[at])
             base = np.bincount(owners, np.log10(at_root))
             return pa.table(
@@ -274,10 +296,10 @@ class SuffixTree:
 
         places = F.sequence("shard", F.col("shard") + (copies - 1) * shards, F.lit(shards).cast("bigint"))
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-        stored, part = self.counts.withColumn("shard", F.explode(places)), F.pmod(F.xxhash64("doc_id", "text"), passes)
+        stored, part = self.counts.withColumn("shard", F.explode(places)), F.pmod(F.xxhash64(row_key()), passes)
 
         def one_pass(number: int) -> DataFrame:
-            return ask_shards(texts.where(part == number), ask, answer, gather, schema, stored)
+            return look_up(texts_of(docs.where(part == number)), stored, ask, answer, gather, schema)
 
         with shuffles_released(docs.sparkSession):
             done = [checkpoint(one_pass(number)) for number in range(passes - 1)]
@@ -292,11 +314,12 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _extended(keys: np.ndarray, older_words: np.ndarray) -> np.ndarray:
     """The keys of contexts with one more word. The root's key is 0."""
-    return in_pieces(mix, keys + older_words)
+    return in_pieces(lambda keys, older: mix(keys + older), keys, older_words.view(np.uint64))
 
 
-def _index_in(values: np.ndarray, distinct: np.ndarray) -> np.ndarray:
-    return pc.index_in(pa.array(values), pa.array(distinct)).fill_null(-1).to_numpy()
+def _in_few_tasks(counts: DataFrame, contexts: Contexts) -> DataFrame:
+    """Reading one shard costs less than starting a task and adding up its result."""
+    return counts.coalesce(max(counts.sparkSession.sparkContext.defaultParallelism, contexts.shards // _SHARDS_A_TASK))
 
 
 def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_count: int) -> Contexts:
@@ -310,61 +333,103 @@ def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_c
         names = ["depth", "key", "parent", "surplus"]
         for block in text_blocks(batches):
             tokens, _ = _tokens(block["text"])
-            yield pa.record_batch([[0], [0], [0], [float(len(tokens))]], names)
+            size = pc.sum(pc.binary_length(block["text"])).as_py() + len(block)
+            yield pa.record_batch([[0, -1], [0, 0], [0, 0], [float(len(tokens)), float(size)]], names)
             at, keys = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
             for depth in range(1, max_depth + 1):
                 older = tokens.take(at - depth)
                 longer = _extended(keys, older)
-                order = sorting_order(longer)
-                runs = run_offsets(longer.take(order))
-                surplus = np.diff(runs) - min_share / 2 * len(tokens)
+                examples = examples_of(longer)
+                surplus = np.bincount(examples) - min_share / 2 * len(tokens)
                 frequent = np.flatnonzero(surplus > 0)
-                examples = order[runs[frequent]]
-                own, parents = longer[examples].view(np.int64), keys[examples].view(np.int64)
+                own, parents = longer[frequent].view(np.int64), keys[frequent].view(np.int64)
                 yield pa.record_batch([np.full(len(own), depth), own, parents, surplus[frequent]], names)
-                extended = order.take(ranges(runs[frequent], runs[frequent + 1] - runs[frequent]))
-                extended = np.sort(extended[older.take(extended) != BOUNDARY])
+                extended = np.flatnonzero((surplus > 0).take(examples) & (older != BOUNDARY))
                 at, keys = at.take(extended), longer.take(extended)
 
     reported = texts.mapInArrow(surpluses, "depth bigint, key bigint, parent bigint, surplus double")
     summed = checkpoint(reported.groupBy("depth", "key", "parent").agg(F.sum("surplus").alias("surplus")))
-    tokens = summed.where("depth = 0").agg(F.sum("surplus")).first()[0] or 0
+    # The corpus's tokens are counted at depth 0, and its bytes at depth -1.
+    sizes = dict(summed.where("depth <= 0").select("depth", "surplus").collect())
+    tokens = sizes.get(0, 0)
     least = max(min_count, min_share * tokens) - min_share / 2 * tokens
     found = summed.where((F.col("depth") > 0) & (F.col("surplus") >= least * (1 - 1e-9))).toArrow()
     found = found.sort_by([("depth", "ascending"), ("surplus", "descending"), ("key", "ascending")])
     depths, keys, parents = (np.append(0, found[name].to_numpy()) for name in ("depth", "key", "parent"))
-    nothing, shards = np.zeros(len(keys)), shard_count(texts)
-    return Contexts(keys.view(np.uint64), _index_in(parents, keys), depths, nothing, nothing, shards, max_depth)
+    keys, nothing, shards = keys.view(np.uint64), np.zeros(len(keys)), shards_for(sizes.get(-1))
+    return Contexts(keys, finder(keys)(parents.view(np.uint64)), depths, nothing, nothing, shards, max_depth)
 
 
-def _count_followers(texts: DataFrame, contexts: Contexts) -> DataFrame:
-    """One row per shard, with its packed triples of word, context and count."""
-    size = len(contexts.keys)
+def _count_shards(texts: DataFrame, contexts: Contexts, wanted: range, min_count: int, min_gain: float) -> DataFrame:
+    """One row for each `wanted` shard that gets any tokens. The range holds all shards of the trunk or none."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            symbols, levels = contexts.walk(_tokens(block["text"])[0])
-            words, word_of = distinct(symbols)
-            pairs = np.concatenate([word_of * size, *(word_of[at] * size + nodes for at, nodes in levels)])
-            pairs, counts = np.unique(pairs, return_counts=True)
-            word_of, nodes = np.divmod(pairs, size)
-            symbols = words[word_of]
-            triples = np.column_stack([symbols, nodes.astype(np.uint64), counts.astype(np.uint64)])
-            yield pa.record_batch(list(deal(triples, contexts.shard_of(symbols, nodes))), ["shard", "body"])
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        triples, _ = unpack(parts["body"].combine_chunks(), 3)
-        pairs = distinct(triples[:, 0])[1] * size + triples[:, 1].view(np.int64)
-        triples = triples.take(sorting_order(pairs), axis=0)
-        starts = run_offsets(triples[:, 0], triples[:, 1])[:-1]
-        summed = np.column_stack([triples.take(starts, axis=0)[:, :2], np.add.reduceat(triples[:, 2], starts)])
-        return pa.table({"shard": parts["shard"][:1], "body": pack(summed, np.array([0, len(summed)]))})
-
-    return texts.mapInArrow(count, _COUNTS).groupBy("shard").applyInArrow(add_up, _COUNTS)
-
-
-def _sum_by_node(contexts: Contexts, counts: DataFrame, measure, width: int) -> np.ndarray:
-    """Sum over all shards the `width` columns of values that `measure(shard)` returns beside their nodes."""
+            tokens, offsets = _tokens(block["text"])
+            symbols, nodes = contexts.walk(tokens)
+            if 0 in wanted:
+                yield pa.record_batch(list(_deal_followers(contexts, symbols, nodes)), ["shard", "body"])
+            exits = contexts.leave_trunk(nodes, offsets)
+            yield pa.record_batch(list(_deal_events(contexts, symbols, exits, wanted)), ["shard", "body"])
+
+    def count(parts: pa.Table) -> pa.Table:
+        sent, _ = unpack_columns(parts["body"].combine_chunks())
+        body = repeats = candidates = pa.nulls(1, pa.binary())
+        if parts["shard"][0].as_py() < contexts.shards:
+            body, repeats = _count_followers(contexts, sent)
+        else:
+            steps = list(_count_events(contexts, sent, min_count, min_gain))
+            candidates = pack_columns(chain(*steps)) if len(steps[0].names) else candidates
+        return pa.table({"shard": parts["shard"][:1], "body": body, "repeats": repeats, "candidates": candidates})
+
+    return texts.mapInArrow(send, _COUNTS).groupBy("shard").applyInArrow(count, _COUNTED)
+
+
+def _summed(contexts: Contexts, symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = None) -> Columns:
+    """The distinct pairs of a symbol and a node, each with the sum of its `counts` or its number of occurrences."""
+    sums = np.bincount(examples_of(symbols.view(np.uint64) + contexts.keys.take(nodes)), counts)
+    rows = np.flatnonzero(sums > 0)
+    return symbols.take(rows), nodes.take(rows), sums.take(rows).astype(np.int64)
+
+
+def _deal_followers(contexts: Contexts, symbols: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """A block's messages to the trunk's shards: triples of a word, its deepest node and their count.
+
+    A shard hands these on to the shorter contexts. Only a frequent word's count at the root lies in another shard.
+    """
+    size, (symbols, nodes, counts) = len(contexts.keys), _summed(contexts, symbols, nodes)
+    at_root = np.bincount(np.minimum(symbols, size), counts * (nodes > 0))[:size].astype(np.int64)
+    words = np.flatnonzero(at_root)
+    triples = list(map(np.append, (symbols, nodes, counts), (words, np.zeros_like(words), at_root[words])))
+    return deal_columns(triples, contexts.shard_of(*triples[:2]))
+
+
+def _count_followers(contexts: Contexts, sent: Columns) -> tuple[pa.Array, pa.Array]:
+    """A shard's packed triples of word, context and count, and its `repeats`, which are all that the tests need.
+
+    Those are the columns of the triples that count more than one, and the number of all others for every node.
+    """
+    depths, levels, handed_on = contexts.depths.take(sent[1]), [], np.zeros((3, 0), np.int64)
+    for depth in range(depths.max(), -1, -1):
+        own = np.flatnonzero(depths == depth)
+        symbols, nodes, counts = _summed(contexts, *map(np.append, (column.take(own) for column in sent), handed_on))
+        levels.append((symbols, nodes, counts))
+        going = np.flatnonzero((symbols >= len(contexts.keys)) | (depth > 1))
+        handed_on = symbols.take(going), contexts.parents.take(nodes.take(going)), counts.take(going)
+    symbols, nodes, counts = triples = list(map(np.concatenate, zip(*reversed(levels))))
+    order, repeated = sorting_order(symbols), np.flatnonzero(counts > 1)
+    singles = np.bincount(nodes[counts == 1], minlength=len(contexts.keys))
+    body = _cell(np.column_stack([column.take(order) for column in triples]))
+    return body, pack_columns([*(column.take(repeated) for column in triples), singles])
+
+
+def _cell(rows: np.ndarray) -> pa.Array:
+    """The stored form of a shard, whose rows ascend in their first column."""
+    return pack(rows.view(np.uint64), np.array([0, len(rows)]))
+
+
+def _sum_by_node(contexts: Contexts, repeats: DataFrame, measure, width: int) -> np.ndarray:
+    """Sum over all shards the `width` columns that `measure(shard, singles)` returns, with a value for every node."""
     size = len(contexts.keys)
     names = [f"value_{number}" for number in range(width)]
 
@@ -372,193 +437,203 @@ def _sum_by_node(contexts: Contexts, counts: DataFrame, measure, width: int) ->
         sums = np.zeros((width, size))
         for batch in batches:
             for row in range(len(batch)):
-                nodes, columns = measure(_Shard(contexts, batch["body"][row : row + 1]))
-                sums += [np.bincount(nodes, column, size) for column in columns]
+                *triples, singles = unpack_columns(batch["body"][row : row + 1])[0]
+                sums += measure(_Shard(contexts, *triples), singles)
         seen = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([seen, *sums[:, seen]], ["node", *names])
 
-    partial = counts.mapInArrow(partial_sums, ", ".join(["node bigint", *(f"{name} double" for name in names)]))
+    schema = ", ".join(["node bigint", *(f"{name} double" for name in names)])
+    partial = _in_few_tasks(repeats, contexts).mapInArrow(partial_sums, schema)
     found = partial.groupBy("node").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     sums = np.zeros((size, width))
     sums[found["node"].to_numpy()] = np.column_stack([found[name].to_numpy() for name in names])
     return sums
 
 
-def _with_totals(contexts: Contexts, counts: DataFrame) -> Contexts:
-    sums = _sum_by_node(contexts, counts, lambda shard: (shard.nodes, [shard.counts, np.ones(len(shard.nodes))]), 2)
-    return replace(contexts, totals=sums[:, 0].astype(np.int64), vocabulary_size=int(sums[0, 1]))
+def _test_trunk(contexts: Contexts, repeats: DataFrame, min_count: int, min_gain: float) -> Contexts:
+    """The trunk with its totals, and with the weights of the nodes that pass the test, found depth by depth."""
+
+    def measure(shard: _Shard, singles: np.ndarray) -> Columns:
+        return [singles + np.bincount(shard.nodes, counts, len(singles)) for counts in (shard.counts, None)]
+
+    sums = _sum_by_node(contexts, repeats, measure, 2)
+    contexts = replace(contexts, totals=sums[:, 0].astype(np.int64), vocabulary_size=int(sums[0, 1]))
+    tested = contexts.totals >= min_count
+    for depth in range(1, contexts.depths[tested].max(initial=0) + 1):
+        gains = _trunk_gains(contexts, repeats, tested & (contexts.depths == depth))
+        chosen = np.array(WEIGHT_CHOICES)[gains.argmax(axis=1)]
+        contexts = replace(contexts, weights=np.where(gains.max(axis=1) >= min_gain, chosen, contexts.weights))
+    return contexts
 
 
-def _gains(contexts: Contexts, counts: DataFrame, tested: np.ndarray) -> np.ndarray:
-    """For each node and weight, the leave-one-out log-likelihood that the node gains on its parent."""
+def _trunk_gains(contexts: Contexts, repeats: DataFrame, tested: np.ndarray) -> np.ndarray:
+    """The `_gains` of the `tested` nodes over all shards, with a row for each node."""
 
-    def measure(shard: _Shard):
+    def measure(shard: _Shard, singles: np.ndarray) -> np.ndarray:
         wanted = np.flatnonzero(tested[shard.nodes])
-        words, nodes, seen = shard.words[wanted], shard.nodes[wanted], shard.counts[wanted]
-        at_root = contexts.root_probability(shard.word_counts(shard.symbols[wanted], words), left_out=1)
-        shorter = shard.probability(words, contexts.parents[nodes], at_root, left_out=1)
-        excess = (seen - 1) / (contexts.totals[nodes] - 1) / shorter - 1
-        return nodes, (seen * np.log1p(weight * excess) for weight in WEIGHT_CHOICES)
+        symbols, nodes, seen = shard.symbols[wanted], shard.nodes[wanted], shard.counts[wanted]
+        at_root = contexts.root_probability(shard.word_counts(symbols), left_out=1)
+        shorter = shard.probability(symbols, contexts.parents[nodes], at_root, left_out=1)
+        return _gains(nodes, seen, (seen - 1) / (contexts.totals[nodes] - 1) / shorter - 1, singles * tested)
 
-    return np.where(tested[:, None], _sum_by_node(contexts, counts, measure, len(WEIGHT_CHOICES)), -np.inf)
+    return np.where(tested[:, None], _sum_by_node(contexts, repeats, measure, len(WEIGHT_CHOICES)), -np.inf)
 
 
-def _branch_names(keys: np.ndarray) -> np.ndarray:
-    return keys >> 64 - HASH_BITS | _IN_BRANCH
+def _gains(nodes: np.ndarray, seen: np.ndarray, excess: np.ndarray, singles: np.ndarray) -> np.ndarray:
+    """For each weight and node, the leave-one-out log-likelihood that the node gains on its parent.
+
+    A word `seen` more than once after one of `nodes` is likelier there by the share `excess` than at the parent.
+    The node's `singles`, the words that it saw once, have no count left and keep only the parent's part.
+    """
+    return np.array(
+        [
+            np.bincount(nodes, seen * np.log1p(weight * excess), len(singles)) + singles * np.log1p(-weight)
+            for weight in WEIGHT_CHOICES
+        ]
+    )
 
 
-def _branch_steps(contexts: Contexts, events: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each step into the branches from 1, the events that go so far and the names of their contexts there."""
-    at, keys = np.arange(len(events)), contexts.keys[events[:, 1]]
-    for step in range(1, contexts.max_depth + 1):
-        older = events[at, step + 1]
-        going = np.flatnonzero(older)
-        at, keys = at.take(going), _extended(keys.take(going), older.take(going))
-        yield step, at, _branch_names(keys)
+def _branch_names(keys: np.ndarray) -> np.ndarray:
+    return (keys >> 64 - HASH_BITS | _IN_BRANCH).view(np.int64)
 
 
-def _branch_events(texts: DataFrame, contexts: Contexts, min_count: int, part: int, parts: int) -> DataFrame:
-    """One row for each shard of branches in this `part`, with its events cut to their longest context of `min_count`.
+def _deal_events(contexts: Contexts, symbols: np.ndarray, exits: _Exits, wanted: range) -> tuple[np.ndarray, pa.Array]:
+    """A block's messages to the `wanted` shards of branches, with an event for each token whose context lies there.
 
-    An event is a packed row of a token's symbol, its deepest node, and the symbols of the words before that node's,
-    the latest first. Those beyond `max_depth` or the start of the text are 0.
+    An event is a token's symbol, its deepest node, and the symbols of the words before that node's, the latest
+    first. Those beyond `max_depth` or the start of the text are 0.
     """
+    shards = contexts.branch_shard_of(exits.nodes, symbols.take(exits.older, mode="wrap"))
+    at = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop) & (exits.steps > 0))
+    nodes, older, steps = (column.take(at) for column in exits)
+    before = (symbols.take(older - step, mode="wrap") * (step < steps) for step in range(contexts.max_depth))
+    return deal_columns(chain([symbols.take(at), nodes], before), shards.take(at))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            tokens, offsets = _tokens(block["text"])
-            symbols, levels = contexts.walk(tokens)
-            exits = contexts.leave_trunk(levels, offsets)
-            shards = contexts.branch_shard_of(exits.nodes, symbols.take(exits.older))
-            chosen = np.flatnonzero(shards % parts == part)
-            chosen = chosen.take(sorting_order(symbols.take(exits.at.take(chosen))))
-            at, nodes, older, steps = (column.take(chosen) for column in exits)
-            before = (symbols.take(older - step, mode="wrap") * (step < steps) for step in range(contexts.max_depth))
-            events = np.column_stack([symbols.take(at), nodes.view(np.uint64), *before])
-            yield pa.record_batch(list(deal(events, shards.take(chosen))), ["shard", "body"])
-
-    def shorten(parts: pa.Table) -> pa.Table:
-        events, _ = unpack(parts["body"].combine_chunks(), contexts.max_depth + 2)
-        for step, at, names in _branch_steps(contexts, events):
-            _, context_of = distinct(names)
-            events[at[np.bincount(context_of)[context_of] < min_count], step + 1 :] = 0
-        kept = np.flatnonzero(events[:, 2])
-        events = events.take(kept[sorting_order(events[kept, 0])], axis=0)
-        return pa.table({"shard": parts["shard"][:1], "body": pack(events, np.array([0, len(events)]))})
-
-    return texts.mapInArrow(send, _COUNTS).groupBy("shard").applyInArrow(shorten, _COUNTS).where("length(body) > 0")
-
-
-def _fit_branches(events: DataFrame, contexts: Contexts, counts: DataFrame, min_gain: float) -> DataFrame:
-    """Compute `_test_branches`, and leave neither the events nor any shuffle on disk."""
-    spark = events.sparkSession
-    with shuffles_released(spark), temporary_folder(spark) as folder:
-        events.write.options(**ROW_BY_ROW).parquet(f"{folder}/events", compression="none")
-        stored = spark.read.schema(_COUNTS).parquet(escape_glob(f"{folder}/events"))
-        return checkpoint(_test_branches(stored, contexts, counts, min_gain))
-
-
-def _test_branches(events: DataFrame, contexts: Contexts, counts: DataFrame, min_gain: float) -> DataFrame:
-    """One row per shard of branches, with packed rows of a retained context, a word, its count and the weight's place.
 
-    The events first ask the trunk's `counts` how likely their words are at the nodes where their branches begin.
+def _count_events(contexts: Contexts, events: Columns, min_count: int, min_gain: float) -> Iterator[_Candidates]:
+    """For each step into the branches, the contexts of `min_count` that can reach `min_gain`.
+
+    A context that no word follows twice gives the word left out no chance of its own. Its gain is thus negative at
+    every weight, whatever its parent predicts, and so is that of each of its extensions.
     """
-    width = contexts.max_depth + 2
+    symbols, links, *before = events
+    at, keys = np.arange(len(symbols)), contexts.keys.take(links)
+    for column in before:
+        older = column.take(at)
+        keys = _extended(keys, older)
+        context_of = examples_of(keys)
+        kept = np.flatnonzero((np.bincount(context_of) >= min_count).take(context_of) & (older > 0))
+        at, keys, links, context_of = (one.take(kept) for one in (at, keys, links, context_of))
+        words = symbols.take(at)
+        pair_of = examples_of(keys + words.view(np.uint64))
+        seen, promising = np.bincount(pair_of, minlength=len(at)), np.full(len(older), min_gain < 0)
+        promising[context_of[seen > 1]] = True
+        kept = np.flatnonzero(promising.take(context_of))
+        rows = kept[seen.take(kept) > 0]
+        rows = rows.take(sorting_order(context_of.take(rows)))
+        cuts, seen = run_offsets(context_of.take(rows)), seen.take(rows)
+        repeated = rows[seen > 1]
+        yield _Candidates(_branch_names(keys[rows[cuts[:-1]]]), np.diff(cuts), words.take(rows), seen, links[repeated])
+        links[repeated] = np.arange(len(repeated))
+        at, keys, links = at.take(kept), keys.take(kept), links.take(pair_of.take(kept))
+
+
+def _test_branches(candidates: DataFrame, contexts: Contexts, repeats: DataFrame, min_gain: float) -> DataFrame:
+    """One row per shard of branches, with packed rows of a retained context, a word, its count and the weight's place.
 
-    def ask(cells: pa.Array) -> Questions:
-        events, _ = unpack(cells, width)
-        return _trunk_questions(contexts, events[:, 0], events[:, 1].astype(np.int64), np.arange(len(events)))
+    The trunk's `repeats` are first asked how likely the repeated words are at the nodes where their branches begin.
+    """
 
-    def answer(questions: np.ndarray, cells: pa.Array) -> np.ndarray:
-        shard = _Shard(contexts, cells)
+    def steps_of(cells: pa.Array) -> Iterator[list[_Candidates]]:
+        for row in range(len(cells)):
+            columns, _ = unpack_columns(cells[row : row + 1])
+            yield [_Candidates(*step) for step in batched(columns, len(_Candidates._fields))]
 
-        def probability(symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            words = shard.find(symbols)
-            at_root = contexts.root_probability(shard.word_counts(symbols, words), left_out=1)
-            return shard.probability(words, nodes, at_root, left_out=1)
+    def ask(cells: pa.Array) -> Lookups:
+        symbols, nodes = zip(*((first.symbols[first.seen > 1], first.links) for first, *_ in steps_of(cells)))
+        keys = np.concatenate(symbols), np.concatenate(nodes)
+        return Lookups(keys, contexts.shard_of(*keys), [np.cumsum(list(map(len, nodes)))])
 
+    def answer(symbols: np.ndarray, nodes: np.ndarray, cells: pa.Array) -> Columns:
+        shard = _Shard(contexts, *unpack_columns(cells)[0][:3])
+        at_root = contexts.root_probability(shard.word_counts(symbols), left_out=1)
         # A probability travels as the two halves of its bits.
-        return in_pieces(probability, *questions.view(np.int64).T).view(np.uint32).reshape(-1, 2).astype(np.uint64)
-
-    def test(rows: pa.Table, _: np.ndarray, answers: np.ndarray) -> pa.Table:
-        events, _ = unpack(rows["body"].combine_chunks(), width)
-        chances = answers.astype(np.uint32).ravel().view(np.float64)
-        shards = contexts.branch_shard_of(events[:, 1], events[:, 2])
-        words, word_of = distinct(events[:, 0])
-        retained = []
-        for _, at, names in _branch_steps(contexts, events):
-            names, context_of = distinct(names)
-            pairs, pair_of = distinct(context_of * len(words) + word_of[at])
-            examples = np.empty(len(pairs), np.int64)
-            examples[pair_of] = at
-            nodes, seen = pairs // len(words), np.bincount(pair_of)
-            excess = (seen - 1) / (np.bincount(context_of)[nodes] - 1) / chances[examples] - 1
-            gains = np.array([np.bincount(nodes, seen * np.log1p(weight * excess)) for weight in WEIGHT_CHOICES])
-            choices, passed = gains.argmax(axis=0)[nodes], gains.max(axis=0)[nodes] >= min_gain
-            chances[at] *= (1 + passed * np.array(WEIGHT_CHOICES)[choices] * excess)[pair_of]
-            columns = names[nodes], events[examples, 0], seen, choices, shards[examples]
-            retained.append(np.column_stack([column[passed].astype(np.uint64) for column in columns]))
-        found = np.concatenate(retained)
-        found = found.take(sorting_order(found[:, 0]), axis=0)
-        return pa.table(list(deal(found[:, :-1], found[:, -1])), ["shard", "body"])
-
-    return ask_shards(events.selectExpr("body", "body AS text"), ask, answer, test, _COUNTS, counts)
+        return np.divmod(shard.probability(symbols, nodes, at_root, left_out=1).view(np.int64), 1 << 32)
+
+    def test(rows: pa.Table, note: Columns, answers: Columns) -> pa.Table:
+        chances = np.split((answers[0] << 32 | answers[1]).view(np.float64), note[0])
+        shards = zip(steps_of(rows["body"].combine_chunks()), chances)
+        bodies = pa.concat_arrays([_cell(_retained(steps, at_trunk, min_gain)) for steps, at_trunk in shards])
+        return pa.table({"shard": rows["shard"], "body": bodies})
+
+    return look_up(candidates.withColumn("text", F.col("body")), repeats, ask, answer, test, _COUNTS)
+
+
+def _retained(steps: list[_Candidates], chances: np.ndarray, min_gain: float) -> np.ndarray:
+    """The rows of the candidates that pass the test, given the trunk's `chances` for the first step's links."""
+    found = []
+    for step, (names, sizes, symbols, seen, links) in enumerate(steps):
+        owners, repeated = owners_of(offsets_of(sizes)), np.flatnonzero(seen > 1)
+        nodes, often, shorter = owners.take(repeated), seen.take(repeated), chances.take(links) if step else chances
+        singles = sizes - np.bincount(nodes, minlength=len(names))
+        totals = singles + np.bincount(nodes, often, len(names))
+        excess = (often - 1) / (totals[nodes] - 1) / shorter - 1
+        gains = _gains(nodes, often, excess, singles)
+        choices, passed = gains.argmax(axis=0), gains.max(axis=0) >= min_gain
+        chances = shorter * (1 + (passed * np.array(WEIGHT_CHOICES)[choices])[nodes] * excess)
+        found.append((names, sizes, symbols, seen, choices, passed))
+    names, sizes, symbols, seen, choices, passed = map(np.concatenate, zip(*found))
+    kept = np.flatnonzero(passed).take(sorting_order(names[passed]))
+    rows, owners = ranges(offsets_of(sizes)[kept], sizes[kept]), np.repeat(kept, sizes[kept])
+    return np.column_stack([names.take(owners), symbols.take(rows), seen.take(rows), choices.take(owners)])
+
+
+def _filter_marks(names: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's word in a filter of `size` words, and its two bits there."""
+    return (names >> 12 & 0xFFFFFFFF) * size >> 32, 1 << (names & 63) | 1 << (names >> 6 & 63)
 
 
 def _branch_filter(contexts: Contexts, counts: DataFrame) -> np.ndarray:
-    """A bit for every retained context of a branch. Another context that shares it costs only a needless question."""
-    retained = np.zeros(min(contexts.shards * _FILTER_WORDS, _MOST_FILTER_WORDS), np.uint64)
+    """The bits of every retained context of a branch. Another context that shares them costs a needless question."""
+    retained = np.zeros(min(contexts.shards * _FILTER_WORDS, _MOST_FILTER_WORDS), np.int64)
     size = len(retained)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.zeros(size, np.int64)
         for batch in batches:
             for row in range(len(batch)):
                 names = unpack(batch["body"][row : row + 1], 4)[0][:, 0]
-                names = names[run_offsets(names)[:-1]].view(np.int64)
-                yield pa.record_batch([(names >> 6) % size, 1 << (names & 63)], ["word", "bits"])
+                np.bitwise_or.at(marked, *_filter_marks(names[run_offsets(names)[:-1]].view(np.int64), size))
+        words = np.flatnonzero(marked)
+        yield pa.record_batch([words, marked[words]], ["word", "bits"])
 
-    marks = counts.where(F.col("shard") >= contexts.shards).mapInArrow(mark, "word bigint, bits bigint")
+    branches = _in_few_tasks(counts.where(F.col("shard") >= contexts.shards), contexts)
+    marks = branches.mapInArrow(mark, "word bigint, bits bigint")
     found = marks.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    retained[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    retained[found["word"].to_numpy()] = found["bits"].to_numpy()
     return retained
 
 
-def _trunk_questions(contexts: Contexts, symbols: np.ndarray, nodes: np.ndarray, owners: np.ndarray) -> Questions:
-    """The distinct pairs of a symbol and a node."""
-    words, word_of = distinct(symbols)
-    pairs, asked = distinct(word_of * len(contexts.keys) + nodes)
-    word_of, nodes = np.divmod(pairs, len(contexts.keys))
-    keys = np.column_stack([words[word_of], nodes.astype(np.uint64)])
-    return Questions(keys, contexts.shard_of(words[word_of], nodes), owners, asked)
-
-
-def _branch_questions(
-    contexts: Contexts, symbols: np.ndarray, exits: _Exits, retained: np.ndarray, seats: np.ndarray
-) -> Questions:
-    """The distinct pairs of a symbol and a context that may be `retained`. Each step owns the next of the `seats`."""
-    found, going, keys = [], np.arange(len(exits.at)), contexts.keys.take(exits.nodes)
-    for step in range(1, contexts.max_depth + 1):
-        keys = _extended(keys, symbols.take(exits.older.take(going) - (step - 1)))
-        names = _branch_names(keys)
-        likely = np.flatnonzero(retained[(names >> 6) % len(retained)] >> (names & 63) & 1)
-        found.append((going[likely], names[likely], seats[exits.at[going[likely]]] + step))
-        further = np.flatnonzero(exits.steps.take(going) > step)
-        going, keys = going.take(further), keys.take(further)
-    asking, names, owners = map(np.concatenate, zip(*found))
-    words = symbols[exits.at[asking]]
-    pairs, asked = distinct(distinct(words)[1] * len(names) + distinct(names)[1])
-    examples = np.empty(len(pairs), np.int64)
-    examples[asked] = np.arange(len(asked))
-    shards = contexts.branch_shard_of(exits.nodes[asking[examples]], symbols[exits.older[asking[examples]]])
-    return Questions(np.column_stack([words[examples], names[examples]]), shards, owners, asked)
-
-
-def _branch_answers(questions: np.ndarray, cells: pa.Array) -> np.ndarray:
+def _likely_branches(contexts: Contexts, symbols: np.ndarray, exits: _Exits, retained: np.ndarray) -> Iterator[Columns]:
+    """For each step into the branches, the tokens whose context there may be `retained`, its name and its shard."""
+
+    def marked(keys: np.ndarray) -> np.ndarray:
+        words, bits = _filter_marks(_branch_names(keys), len(retained))
+        return retained.take(words) & bits == bits
+
+    keys = contexts.keys.take(exits.nodes)
+    for step in range(contexts.max_depth):
+        keys = _extended(keys, symbols.take(exits.older - step, mode="wrap"))
+        likely = np.flatnonzero(in_pieces(marked, keys) & (exits.steps > step))
+        shards = contexts.branch_shard_of(exits.nodes.take(likely), symbols.take(exits.older.take(likely)))
+        yield likely, _branch_names(keys.take(likely)), shards
+
+
+def _branch_answers(asked_symbols: np.ndarray, asked_names: np.ndarray, cells: pa.Array) -> Columns:
     """Each word's count after its context, and that context's total and weight in one number; 0 if not retained."""
-    names, symbols, counts, choices = np.ascontiguousarray(unpack(cells, 4)[0].T)
-    asked_symbols, asked_names = np.ascontiguousarray(questions.T)
-    starts, none = run_offsets(names)[:-1], np.uint64(0)
+    names, symbols, counts, choices = unpack(cells, 4)[0].view(np.int64).T
+    starts = run_offsets(names)[:-1]
     about = np.add.reduceat(counts, starts) * len(WEIGHT_CHOICES) + choices[starts]
-    rows = _index_in(mix(asked_names) + asked_symbols, mix(names) + symbols)
-    nodes = _index_in(asked_names, names[starts])
-    return np.column_stack([np.append(counts, none)[rows], np.append(about, none)[nodes]])
+    rows = finder(pair_keys(symbols, names))(pair_keys(asked_symbols, asked_names))
+    nodes = finder(names[starts].view(np.uint64))(asked_names.view(np.uint64))
+    return np.append(counts, 0).take(rows), np.append(about, 0).take(nodes)
